@@ -3,14 +3,15 @@
 ``merged`` is the result of `merge_ranks`, with one row per day, title and SPU.
 """
 
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.distances import each_pair, footrule, spearman_rho
-from rankflow.operators.comparison import renumber_shared, stack_ranks
-from rankflow.operators.groups import top_rows
+from rankflow.operators.comparison import rank_per_row, renumber_shared
+from rankflow.operators.groups import Groups, top_rows
 from rankflow.operators.keys import ENTRY, LIST, RANK_COLUMNS
 from rankflow.operators.rankings import FRANCHISE_PREFERENCE, TITLE_PREFERENCE
 
@@ -19,45 +20,49 @@ def _short_ranks() -> dict[str, Column]:
     return {name: F.col(column) for name, column in RANK_COLUMNS.items()}
 
 
-def coverage(merged: DataFrame) -> DataFrame:
+def _first_places(
+    merged: Groups, keep: Sequence[str], ranks: Mapping[str, Column], depth: int
+) -> Groups:
+    """(``keep``..., ranking, place) for the first ``depth`` SPUs by each of the named ranks."""
+
+    def first(rows: DataFrame) -> DataFrame:
+        ranked = rank_per_row(rows, keep, ranks)
+        return top_rows(ranked, [*LIST, "ranking"], ["rank", "spu"], depth, "place")
+
+    return merged.transform(first)
+
+
+def coverage(merged: Groups) -> DataFrame:
     """Per list, how many SPUs have exactly each combination of the three ranks."""
     held = [F.when(rank.isNotNull(), name) for name, rank in _short_ranks().items()]
     partial = ["_".join(names) for size in (1, 2) for names in combinations(RANK_COLUMNS, size)]
-    return (
-        merged.withColumn("held", F.concat_ws("_", *held))
-        .groupBy(*LIST)
-        .agg(
-            F.count("*").alias("spus"),
-            *(F.count_if(F.col("held") == names).alias(f"only_{names}") for names in partial),
-            F.count_if(F.col("held") == "_".join(RANK_COLUMNS)).alias("all_three"),
-        )
+    return merged.with_columns(held=F.concat_ws("_", *held)).summarise(
+        F.count("*").alias("spus"),
+        *(F.count_if(F.col("held") == names).alias(f"only_{names}") for names in partial),
+        F.count_if(F.col("held") == "_".join(RANK_COLUMNS)).alias("all_three"),
     )
 
 
-def shared_correlations(merged: DataFrame) -> DataFrame:
+def shared_correlations(merged: Groups) -> DataFrame:
     """Per list and pair of rankings, footrule and Spearman's rho over the SPUs that both have."""
-    pairs = merged.withColumns(_short_ranks()).select(*ENTRY, each_pair()).dropna()
-    return (
-        renumber_shared(pairs, [*LIST, "pair"])
-        .groupBy(*LIST, "pair")
-        .agg(
-            F.count("*").alias("n"),
-            footrule("first_place", "second_place").alias("footrule"),
-            spearman_rho("first_place", "second_place").alias("rho"),
-        )
+    pairs = merged.with_columns(**_short_ranks()).select(*ENTRY, each_pair())
+    return renumber_shared(pairs.dropna(), ["pair"]).summarise(
+        F.count("*").alias("n"),
+        footrule("first_place", "second_place").alias("footrule"),
+        spearman_rho("first_place", "second_place").alias("rho"),
+        within=["pair"],
     )
 
 
-def top_overlap(merged: DataFrame, depth: int = 10, persistence: float = 0.9) -> DataFrame:
+def top_overlap(merged: Groups, depth: int = 10, persistence: float = 0.9) -> DataFrame:
     """Per list and pair of rankings, how far their first ``depth`` SPUs are the same.
 
     ``weighted_overlap`` is the rank-biased overlap of Webber, Moffat and Zobel (2010), cut off at
     that depth: a reader goes on to the next place with the probability ``persistence``.
     """
-    ranks = stack_ranks(merged, ENTRY, _short_ranks())
-    top = top_rows(ranks, [*LIST, "ranking"], ["rank", "spu"], depth, "place")
-    places = top.groupBy(*ENTRY).agg(
-        *(F.min(F.when(F.col("ranking") == r, F.col("place"))).alias(r) for r in RANK_COLUMNS)
+    places = _first_places(merged, ENTRY, _short_ranks(), depth).summarise(
+        *(F.min(F.when(F.col("ranking") == r, F.col("place"))).alias(r) for r in RANK_COLUMNS),
+        within=["spu"],
     )
     # A shared SPU counts at every depth from the later of its two places on.
     at_depth = [(1 - persistence) * persistence ** (d - 1) / d for d in range(1, depth + 1)]
@@ -79,18 +84,16 @@ def top_overlap(merged: DataFrame, depth: int = 10, persistence: float = 0.9) ->
     )
 
 
-def ndcg_of_sales(merged: DataFrame, depth: int = 10) -> DataFrame:
+def ndcg_of_sales(merged: Groups, depth: int = 10) -> DataFrame:
     """Per list with sales, how high operators and recommender put the units sold (NDCG)."""
-    gains = merged.withColumn("gain", F.greatest("units", F.lit(0)))
+    gains = merged.with_columns(gain=F.greatest("units", F.lit(0)))
     orders = {
         "operation": F.col("r1_operation"),
         "recommendation": F.col("r3_recommendation"),
         "ideal": F.when(F.col("gain") > 0, -F.col("gain")),
     }
-    ranks = stack_ranks(gains, [*ENTRY, "gain"], orders)
-    top = top_rows(ranks, [*LIST, "ranking"], ["rank", "spu"], depth, "place")
     discounted = F.col("gain") / F.log2(F.col("place") + 1)
-    values = top.groupBy(*LIST).agg(
+    values = _first_places(gains, [*ENTRY, "gain"], orders, depth).summarise(
         *(F.sum(F.when(F.col("ranking") == o, discounted).otherwise(0.0)).alias(o) for o in orders)
     )
     return values.where(F.col("ideal") > 0).select(
@@ -112,15 +115,11 @@ def type_agreement(preference_ranks: DataFrame) -> DataFrame:
         .groupBy(*name, "spu")
         .agg(best(TITLE_PREFERENCE).alias("first"), best(FRANCHISE_PREFERENCE).alias("second"))
     )
-    return (
-        renumber_shared(ranks, name)
-        .groupBy(*name)
-        .agg(
-            F.count("first").alias("video_spus"),
-            F.count("second").alias("ip_spus"),
-            F.count("first_place").alias("n"),
-            footrule("first_place", "second_place").alias("footrule"),
-            (F.min_by("spu", "first") == F.min_by("spu", "second")).alias("same_leader"),
-        )
-        .where(F.least("video_spus", "ip_spus") > 0)
+    compared = renumber_shared(Groups.of(ranks, name)).summarise(
+        F.count("first").alias("video_spus"),
+        F.count("second").alias("ip_spus"),
+        F.count("first_place").alias("n"),
+        footrule("first_place", "second_place").alias("footrule"),
+        (F.min_by("spu", "first") == F.min_by("spu", "second")).alias("same_leader"),
     )
+    return compared.where(F.least("video_spus", "ip_spus") > 0)

@@ -1,13 +1,11 @@
 """Checks of the sources, and accounts of what the rank jobs drop, split or multiply."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.calendar import day_of_hour
 from rankflow.operators import catalogs, impressions, orders
-from rankflow.operators.joins import look_up
+from rankflow.operators.joins import look_up, stack
 from rankflow.operators.keys import ENTRY, LIST
 from rankflow.operators.rankings import ranked_grades
 from rankflow.sources.tables import Sources
@@ -15,7 +13,7 @@ from rankflow.sources.tables import Sources
 
 def _side_by_side(key: str, *counts: DataFrame) -> DataFrame:
     """One row for each key in any of the tables, with all their counts; a missing one is 0."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    stacked = stack(*counts)
     sums = [F.sum(name).alias(name) for name in stacked.columns if name != key]
     return stacked.groupBy(key).agg(*sums).fillna(0)
 

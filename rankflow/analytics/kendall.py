@@ -1,7 +1,7 @@
 """Kendall's tau-b between the filled rankings, counted without ever forming a pair of rows.
 
 Two different ranks, written in base four, share some leading digits and then differ in one. So at
-each digit position, the rows are grouped by the digits before it. Within such a group, running
+each digit position, the rows are grouped by the digits before it. Within such a branch, running
 counts of each digit along the other ranking tell every row how many earlier rows have a smaller
 digit, and how many a greater one. Each couple of rows is counted at exactly one position, which
 makes the work n log n for a list of n.
@@ -13,56 +13,47 @@ from pyspark.sql import functions as F
 from rankflow.functions.distances import each_pair
 from rankflow.operators.groups import Groups
 from rankflow.operators.keys import LIST
-from rankflow.runtime import checkpoint
 
 _DIGIT_BITS = 2
 _DIGITS = range(1 << _DIGIT_BITS)
-_COMPARISON = [*LIST, "pair"]
+_BRANCH = ["pair", "shift", "prefix"]
 
 
-def kendall_correlations(filled: DataFrame) -> DataFrame:
+def kendall_correlations(filled: Groups) -> DataFrame:
     """Per list of `fill_ranks` and pair of rankings: n, concordant, discordant and tau_b."""
-    # No filled rank exceeds the length of its list.
-    pairs = checkpoint(filled.drop("spu", "null_num")).select(*LIST, "length", each_pair())
-    untied = F.sqrt(F.col("first").cast("double") * F.col("second"))
-    return (
-        _ordered_couples(pairs)
-        .join(_untied_couples(pairs), _COMPARISON)
-        .withColumn("tau_b", F.try_divide(F.col("concordant") - F.col("discordant"), untied))
-        .select(*_COMPARISON, F.col("length").alias("n"), "concordant", "discordant", "tau_b")
+    here = [F.col(f"here_{d}") for d in _DIGITS]
+    counted = filled.transform(_count_digits).with_running_sums(
+        ["first"], within=_BRANCH, **{f"so_far_{d}": here[d] for d in _DIGITS}
+    )
+    earlier = [F.col(f"so_far_{d}") - here[d] for d in _DIGITS]
+    rising = sum(here[d] * sum(earlier[:d]) for d in _DIGITS[1:])
+    falling = sum(earlier[d] * sum(here[:d]) for d in _DIGITS[1:])
+    same_first = sum(here[d] * sum(here[:d]) for d in _DIGITS[1:])
+    same_digit = sum(here[d] * earlier[d] for d in _DIGITS)
+    last_digit = F.col("shift") == 0
+    couples = counted.summarise(
+        F.sum(F.when(last_digit, sum(here))).alias("n"),
+        F.sum(rising).alias("concordant"),
+        F.sum(falling).alias("discordant"),
+        F.sum(same_first).alias("tied_in_first"),
+        F.sum(F.when(last_digit, same_digit)).alias("tied_in_second"),
+        within=["pair"],
     )
+    strict = (F.col("concordant") + F.col("discordant")).cast("double")
+    untied = F.sqrt((strict + F.col("tied_in_first")) * (strict + F.col("tied_in_second")))
+    tau = F.try_divide(F.col("concordant") - F.col("discordant"), untied)
+    return couples.withColumn("tau_b", tau).drop("tied_in_first", "tied_in_second")
 
 
-def _ordered_couples(pairs: DataFrame) -> DataFrame:
-    """The couples that both ranks order strictly, split into concordant and discordant."""
+def _count_digits(filled: DataFrame) -> DataFrame:
+    """Per branch and first rank, how many rows have each digit in their second rank."""
+    # No filled rank exceeds the length of its list.
     bits = F.length(F.bin(F.col("length") - 1))
-    shifts = F.sequence(F.lit(0), bits - 1, F.lit(_DIGIT_BITS))
     leading = F.call_function("shiftright", F.col("second") - 1, F.col("shift"))
-    branch = [*_COMPARISON, "shift", "prefix"]
-    steps = (
-        pairs.withColumn("shift", F.explode(shifts))
+    return (
+        filled.withColumn("shift", F.explode(F.sequence(F.lit(0), bits - 1, F.lit(_DIGIT_BITS))))
+        .select(*LIST, "shift", each_pair())
         .withColumn("prefix", F.shiftright(leading, _DIGIT_BITS))
-        .groupBy(*branch, "first")
+        .groupBy(*LIST, *_BRANCH, "first")
         .agg(*(F.count_if(leading % len(_DIGITS) == d).alias(f"here_{d}") for d in _DIGITS))
     )
-    here = [F.col(f"here_{d}") for d in _DIGITS]
-    so_far = {f"so_far_{d}": here[d] for d in _DIGITS}
-    counted = Groups.of(steps, branch).with_running_sums(["first"], **so_far).rows
-    earlier = [F.col(f"so_far_{d}") - here[d] for d in _DIGITS]
-    rising = sum(here[d] * sum(earlier[:d]) for d in _DIGITS[1:])
-    falling = sum(here[d] * sum(earlier[d + 1 :]) for d in _DIGITS[:-1])
-    return counted.groupBy(*_COMPARISON).agg(
-        F.sum(rising).alias("concordant"), F.sum(falling).alias("discordant")
-    )
-
-
-def _untied_couples(pairs: DataFrame) -> DataFrame:
-    """The number of couples that differ in the ``first`` rank, and in the ``second``."""
-    sides = ["first", "second"]
-    ranks = pairs.unpivot([*_COMPARISON, "length"], sides, "side", "rank")
-    ties = ranks.groupBy(*_COMPARISON, "length", "side", "rank").count()
-    # Seen from both of its rows, every couple is counted twice.
-    with_others = F.col("count") * (F.col("length") - F.col("count"))
-    return ties.groupBy(*_COMPARISON, "length").agg(
-        *(F.shiftright(F.sum(F.when(F.col("side") == s, with_others)), 1).alias(s) for s in sides)
-    )

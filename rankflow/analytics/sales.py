@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from rankflow.functions.calendar import DAYS_PER_WEEK, add_days, day_number
 from rankflow.operators.groups import Groups, top_rows
 from rankflow.operators.keys import ENTRY, LIST
-from rankflow.operators.rankings import best_selling_first
+from rankflow.operators.rankings import most_units_first
 from rankflow.runtime import checkpoint_measured
 
 
 def best_sellers(daily_units: DataFrame, size: int) -> DataFrame:
     """The first ``size`` ranks of each known title's sales ranking, without ranking the rest."""
     titled = daily_units.where(F.col("cid_title").isNotNull())
-    return top_rows(titled, LIST, best_selling_first(), size, "rank_num")
+    return top_rows(titled, LIST, [most_units_first(), "spu"], size, "rank_num")
 
 
 def best_seller_streaks(daily_units: DataFrame, size: int = 3) -> DataFrame:
@@ -46,7 +46,8 @@ def trailing_sales_ranks(daily_units: DataFrame, days: int = DAYS_PER_WEEK) -> D
         .groupBy(*ENTRY)
         .agg(F.count("*").alias("sale_days"), F.sum("tot_product_num").alias("units"))
     )
-    return Groups.of(trailing, LIST).numbered("rank_num", best_selling_first("units")).rows
+    best_first = [F.col("units").desc_nulls_last(), "spu"]
+    return Groups.of(trailing, LIST).numbered("rank_num", best_first).rows
 
 
 def sales_cube(enriched_orders: DataFrame) -> DataFrame:

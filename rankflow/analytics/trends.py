@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from rankflow.functions.calendar import DAYS_PER_WEEK, add_days, day_number, week_start
 from rankflow.functions.distances import displacement, footrule, greatest_displacement
 from rankflow.operators import impressions, orders, rankings
-from rankflow.operators.comparison import renumber_shared, stack_ranks
+from rankflow.operators.comparison import rank_per_row, renumber_shared
 from rankflow.operators.disagreement import list_distances
 from rankflow.operators.groups import Groups
-from rankflow.operators.joins import look_up
+from rankflow.operators.joins import look_up, stack
 from rankflow.operators.keys import ENTRY, LIST
 from rankflow.runtime import checkpoint
 from rankflow.sources.tables import Sources
@@ -32,22 +32,18 @@ def day_to_day_changes(merged: DataFrame) -> DataFrame:
         F.struct(add_days(day, 1).alias("imp_date"), rank.alias("first"), no_rank.alias("second")),
     )
     paired = (
-        stack_ranks(merged, ENTRY, names)
+        rank_per_row(merged, ENTRY, names)
         .select("cid_title", "spu", "ranking", F.inline(roles))
         .groupBy(*ENTRY, "ranking")
         .agg(F.min("first").alias("first"), F.min("second").alias("second"))
     )
-    return (
-        renumber_shared(paired, [*LIST, "ranking"])
-        .groupBy(*LIST, "ranking")
-        .agg(
-            F.count("first_place").alias("kept"),
-            F.count_if(F.col("first").isNull()).alias("entered"),
-            F.count_if(F.col("second").isNull()).alias("dropped"),
-            footrule("first_place", "second_place").alias("footrule"),
-        )
-        .where(F.col("kept") + F.least("entered", "dropped") > 0)
+    changes = renumber_shared(Groups.of(paired, [*LIST, "ranking"])).summarise(
+        F.count("first_place").alias("kept"),
+        F.count_if(F.col("first").isNull()).alias("entered"),
+        F.count_if(F.col("second").isNull()).alias("dropped"),
+        footrule("first_place", "second_place").alias("footrule"),
     )
+    return changes.where(F.col("kept") + F.least("entered", "dropped") > 0)
 
 
 def lead_and_lag(preference_ranks: DataFrame, sales_ranks: DataFrame, reach: int = 3) -> DataFrame:
@@ -56,24 +52,22 @@ def lead_and_lag(preference_ranks: DataFrame, sales_ranks: DataFrame, reach: int
     A smaller distance at positive lags means that the recommender anticipates sales.
     """
     lags = F.sequence(F.lit(-reach), F.lit(reach))
-    preferred = (
-        preference_ranks.groupBy("imp_date", F.col("prefer_name").alias("cid_title"), "spu")
-        .agg(F.min("rank_num").alias("first"))
-    )
+    named = preference_ranks.withColumnRenamed("prefer_name", "cid_title")
+    preferred = named.groupBy(*ENTRY).agg(F.min("rank_num").alias("first"))
     sold = (
         sales_ranks.select(*ENTRY, F.col("rank_num").alias("second"))
         .withColumn("lag_days", F.explode(lags))
         .withColumn("imp_date", add_days(F.col("imp_date"), -F.col("lag_days")))
     )
-    days = (
-        renumber_shared(preferred.join(sold, ENTRY), [*LIST, "lag_days"])
-        .groupBy(*LIST, "lag_days")
-        .agg(F.count("*").alias("n"), displacement("first_place", "second_place").alias("moved"))
-        .where(F.col("n") >= 2)
+    matched = Groups.of(preferred.join(sold, ENTRY), [*LIST, "lag_days"])
+    days = renumber_shared(matched).summarise(
+        F.count("*").alias("n"), displacement("first_place", "second_place").alias("moved")
     )
     pooled = F.sum("moved") / F.sum(greatest_displacement(F.col("n")))
-    return days.groupBy("cid_title", "lag_days").agg(
-        F.count("*").alias("days"), pooled.alias("footrule")
+    return (
+        days.where(F.col("n") >= 2)
+        .groupBy("cid_title", "lag_days")
+        .agg(F.count("*").alias("days"), pooled.alias("footrule"))
     )
 
 
@@ -95,8 +89,7 @@ def weekly_distances(sources: Sources) -> DataFrame:
         .select(*key, "grade")
     )
     scores = (
-        positions.unionByName(units, allowMissingColumns=True)
-        .unionByName(grades, allowMissingColumns=True)
+        stack(positions, units, grades)
         .groupBy(*week, "spu")
         .agg(
             F.min("position").alias("position"),
@@ -107,10 +100,10 @@ def weekly_distances(sources: Sources) -> DataFrame:
     ranked = (
         Groups.of(scores.dropna(), week)
         .numbered("r1", ["position", "spu"])
-        .numbered("r2", rankings.best_selling_first("units"))
+        .numbered("r2", [F.col("units").desc(), "spu"])
         .numbered("r3", [F.col("grade").desc(), "spu"])
     )
-    return list_distances(ranked.rows, week)
+    return list_distances(ranked)
 
 
 def undisplayed_favourites(merged: DataFrame, top: int = 5) -> DataFrame:

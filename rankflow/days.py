@@ -6,7 +6,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 from itertools import batched
 from operator import or_
@@ -34,6 +34,12 @@ def shift_day(day: int, days: int) -> int:
     return int((date.fromisoformat(str(day)) + timedelta(days)).strftime("%Y%m%d"))
 
 
+def shift_hour(hour: int, hours: int) -> int:
+    """The yyyyMMddHH hour that lies ``hours`` clock hours after ``hour``."""
+    shifted = datetime.strptime(str(hour), "%Y%m%d%H") + timedelta(hours=hours)
+    return int(shifted.strftime("%Y%m%d%H"))
+
+
 @dataclass(frozen=True)
 class Days:
     """A set of yyyyMMdd days, held as ascending inclusive spans so that filters reach the scan."""
@@ -52,6 +58,11 @@ class Days:
         """Exactly the given days, which need not be consecutive."""
         return cls._joining((day, day) for day in map(parse_day, days))
 
+    @classmethod
+    def of_hours(cls, hours: Iterable[int]) -> Days:
+        """The days of the given yyyyMMddHH hours."""
+        return cls.of({hour // 100 for hour in hours})
+
     @classmethod
     def found_in(cls, rows: DataFrame, day: Column | str = "imp_date") -> Days:
         """The days that occur in a column. The calendar bounds how many are fetched."""

@@ -41,6 +41,13 @@ def add_days(day: Column, days: Column | int) -> Column:
     return day_of(F.date_add(as_date(day), days))
 
 
+def add_hours(hour: Column, hours: Column) -> Column:
+    """The yyyyMMddHH hour that lies ``hours`` clock hours later."""
+    since_midnight = hour % 100 + hours
+    day = add_days(day_of_hour(hour), floor_div(since_midnight, 24).cast("int"))
+    return day * 100 + F.pmod(since_midnight, F.lit(24))
+
+
 def week_start(day: Column) -> Column:
     """The yyyyMMdd Monday on or before a day."""
     return add_days(day, -F.weekday(as_date(day)))

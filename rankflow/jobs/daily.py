@@ -5,7 +5,6 @@ exactly those days of its table, and returns the rows that the table then holds
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,16 @@ from pyspark.sql import functions as F
 from rankflow.days import ALL_DAYS, Days, DaysLike
 from rankflow.jobs.logs import logged_run
 from rankflow.operators.collection import collect_ranks
+from rankflow.operators.groups import Groups
+from rankflow.operators.joins import stack
 from rankflow.operators.keys import RANK_COLUMNS
-from rankflow.operators.rankings import Rankings, position_ranks, preference_ranks, sales_ranks
+from rankflow.operators.rankings import (
+    position_ranks,
+    preference_ranks,
+    rank_all,
+    sales_ranks,
+    stack_rankings,
+)
 from rankflow.runtime import concurrently
 from rankflow.sources.tables import Sources
 from rankflow.storage.rank_tables import POSITION_RANK, PREFERENCE_RANK, RANK_COLLECTION, SALES_RANK
@@ -54,24 +61,26 @@ def store_preference_ranks(sources: Sources, warehouse: Warehouse, days: DaysLik
     return _store(warehouse, PREFERENCE_RANK, days, lambda run: preference_ranks(sources.on(run)))
 
 
-def stored_rankings(warehouse: Warehouse, days: Days = ALL_DAYS) -> Rankings:
-    """The three rankings as the daily jobs have stored them."""
+def stored_rankings(warehouse: Warehouse, days: Days = ALL_DAYS) -> Groups:
+    """The three rankings as the daily jobs have stored them, stacked by day and title."""
     tables = (POSITION_RANK, SALES_RANK, PREFERENCE_RANK)
-    return Rankings(*(warehouse.read(table, days) for table in tables))
+    return stack_rankings(*(warehouse.read(table, days) for table in tables))
 
 
 def store_rank_collection(warehouse: Warehouse, days: DaysLike) -> DataFrame:
     """Put the three stored rankings side by side."""
-    return _store(
-        warehouse, RANK_COLLECTION, days, lambda run: collect_ranks(stored_rankings(warehouse, run))
-    )
+
+    def build(run: Days) -> DataFrame:
+        return collect_ranks(stored_rankings(warehouse, run)).rows
+
+    return _store(warehouse, RANK_COLLECTION, days, build)
 
 
 def rebuild_rank_collection(sources: Sources, warehouse: Warehouse, days: DaysLike) -> DataFrame:
     """Store the collection straight from the sources, where the rank tables aren't wanted."""
 
     def build(run: Days) -> DataFrame:
-        return collect_ranks(Rankings.compute(sources.on(run)))
+        return collect_ranks(rank_all(sources.on(run))).rows
 
     return _store(warehouse, RANK_COLLECTION, days, build)
 
@@ -103,8 +112,7 @@ def stored_entries(warehouse: Warehouse, days: Days) -> DataFrame:
             sum(F.coalesce(rank, F.lit(0)) for rank in ranks).alias("rank_sum"),
         )
 
-    parts = [entries(name, *layout) for name, layout in MANIFEST_TABLES.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return stack(*(entries(name, *layout) for name, layout in MANIFEST_TABLES.items()))
 
 
 def run_day(sources: Sources, warehouse: Warehouse, day: int | str) -> DataFrame:

@@ -75,22 +75,22 @@ def _loading(
             yield records, loaded
 
 
-def ingest_action_log(warehouse: Warehouse, folder: str, load_days: DaysLike | None = None) -> None:
+def ingest_action_log(warehouse: Warehouse, folder: str, days: DaysLike | None = None) -> None:
     """Load the given days' subfolders of JSON lines, or all that are there.
 
     An action is filed under its own day however late it is delivered. Loading a subfolder again
     replaces what it gave before. A line without an hour belongs to no day and is quarantined.
     """
     all_lines = read_action_lines(warehouse.spark, folder)
-    with _loading("action log ingest", all_lines, "load_date", load_days) as (lines, days):
+    with _loading("action log ingest", all_lines, "load_date", days) as (lines, loaded):
         hour = F.col("action.imp_hour")
         actions = lines.where(hour.isNotNull()).select(
             "action.*", day_of_hour(hour).alias("imp_date"), "load_date"
         )
         concurrently(
             warehouse.spark,
-            lambda: warehouse.replace(ACTION_LOG, actions, "load_date", days),
-            lambda: warehouse.replace_days(ACTION_QUARANTINE, lines.where(hour.isNull()), days),
+            lambda: warehouse.replace(ACTION_LOG, actions, "load_date", loaded),
+            lambda: warehouse.replace_days(ACTION_QUARANTINE, lines.where(hour.isNull()), loaded),
         )
 
 

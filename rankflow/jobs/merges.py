@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.days import Days
+from rankflow.days import Days, DaysLike
 from rankflow.jobs.logs import logged_run
 from rankflow.operators.history import title_periods
+from rankflow.sources.tables import Sources
 from rankflow.storage.table import Field, Table
 from rankflow.storage.versioned import VERSION, VersionedTable
 from rankflow.storage.warehouse import Warehouse
@@ -64,20 +65,21 @@ TITLE_HISTORY = Table(
 )
 
 
-def merge_order_changes(warehouse: Warehouse, changes: DataFrame) -> Days:
-    """Insert new orders and update known ones; return the partitions that were rewritten.
+def merge_order_changes(sources: Sources, warehouse: Warehouse, days: DaysLike) -> Days:
+    """Merge the days' order changes into the current states; return the partitions rewritten.
 
     Batches may come in any order and more than once: an older day never overwrites a newer state.
     Orders are filed by their latest change, so days that hold only settled orders stay untouched.
     """
+    changes = sources.on(Days.parse(days)).trade_orders
     table = VersionedTable(warehouse, ORDER_STATE)
     held = table.read().select("order_id", "change_dates", "last_date")
     merged_before = F.array_contains("change_dates", F.col("imp_date")).eqNullSafe(True)
     keys = changes.select("order_id", "imp_date").distinct()
     news = keys.join(held, "order_id", "left").where(~merged_before)
-    days = Days.found_in(news, F.explode(F.array("imp_date", "last_date")))
-    if not days:
-        return days
+    touched = Days.found_in(news, F.explode(F.array("imp_date", "last_date")))
+    if not touched:
+        return touched
 
     state = [field.name for field in _LAST_STATE]
     incoming = changes.join(news, ["order_id", "imp_date"], "left_semi").select(
@@ -88,7 +90,7 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame) -> Days:
     )
     dates = F.sort_array(F.array_distinct(F.flatten(F.collect_set("change_dates"))))
     merged = (
-        table.read(days)
+        table.read(touched)
         .unionByName(incoming)
         .groupBy("order_id")
         .agg(
@@ -98,8 +100,8 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame) -> Days:
         .select("order_id", "change_dates", "latest.*")
     )
     with logged_run(ORDER_STATE.name, days):
-        table.replace_days(merged, days)
-    return days
+        table.replace_days(merged, touched)
+    return touched
 
 
 def current_orders(warehouse: Warehouse) -> DataFrame:
@@ -117,8 +119,9 @@ def current_orders(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def merge_goods_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> Days:
-    """Fold whole days of goods snapshots into the catalog; return the days that were new to it."""
+def merge_goods_snapshots(sources: Sources, warehouse: Warehouse, days: DaysLike) -> Days:
+    """Fold the days' goods snapshots into the catalog; return the days that were new to it."""
+    snapshots = sources.on(Days.parse(days)).goods_snapshots
     table = VersionedTable(warehouse, GOODS_CATALOG)
     known = table.days
     new = Days.of(day for day in Days.found_in(snapshots) if day not in known)
@@ -139,13 +142,13 @@ def merge_goods_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> Days:
             F.when(F.col("title").isNotNull(), day).alias("title_date"),
         )
     )
-    days = new
+    touched = new
     if known:
         # The goods of the newest day so far may lose their listing, and delisted ones may return.
         seen_again = table.read().join(listings.select("goods_id").distinct(), "goods_id")
-        days |= Days.of([known.last]) | Days.found_in(seen_again, "last_date")
+        touched |= Days.of([known.last]) | Days.found_in(seen_again, "last_date")
     merged = (
-        table.read(days)
+        table.read(touched)
         .drop("listed")
         .unionByName(incoming)
         .groupBy("goods_id")
@@ -156,10 +159,10 @@ def merge_goods_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> Days:
             F.max_by("title", "title_date").alias("title"),
             F.max("title_date").alias("title_date"),
         )
-        .withColumn("listed", F.col("last_date") == days.last)
+        .withColumn("listed", F.col("last_date") == touched.last)
     )
     with logged_run(GOODS_CATALOG.name, new):
-        table.replace_days(merged, days)
+        table.replace_days(merged, touched)
     return new
 
 
@@ -168,8 +171,8 @@ def current_goods(warehouse: Warehouse) -> DataFrame:
     return VersionedTable(warehouse, GOODS_CATALOG).read().drop("title_date")
 
 
-def store_title_history(warehouse: Warehouse, content_snapshots: DataFrame) -> DataFrame:
+def store_title_history(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Rebuild the history of content titles from all snapshots, and read it back."""
     with logged_run(TITLE_HISTORY.name, "all snapshots"):
-        warehouse.overwrite(TITLE_HISTORY, title_periods(content_snapshots))
+        warehouse.overwrite(TITLE_HISTORY, title_periods(sources.content_snapshots))
     return warehouse.read(TITLE_HISTORY)

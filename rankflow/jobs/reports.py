@@ -3,11 +3,13 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rankflow.days import Days
+from rankflow.days import Days, DaysLike
 from rankflow.jobs.logs import logged_run
-from rankflow.operators.disagreement import title_distances
-from rankflow.operators.groups import sorted_and_numbered
+from rankflow.operators.disagreement import distances_by_day
+from rankflow.operators.groups import Groups, sorted_and_numbered
+from rankflow.operators.keys import LIST
 from rankflow.storage.rank_tables import RANK_COLLECTION
 from rankflow.storage.warehouse import Warehouse
 
@@ -25,8 +27,8 @@ def disagreement_report(
     warehouse: Warehouse, first_day: int | str, last_day: int | str, title: str
 ) -> DataFrame:
     """How far one title's three rankings disagree, day by day in ascending order."""
-    days = Days.between(first_day, last_day)
-    return title_distances(warehouse.read(RANK_COLLECTION), days, title)
+    stored = warehouse.read(RANK_COLLECTION, Days.between(first_day, last_day))
+    return distances_by_day(Groups.of(stored.where(F.col("cid_title") == title), LIST))
 
 
 def query_table(
@@ -61,3 +63,8 @@ def publish_collection(collection: DataFrame, folder: str) -> DataFrame:
         in_order = lines.sortWithinPartitions("imp_date", "line_no")
         in_order.write.partitionBy("imp_date").parquet(folder, mode="errorifexists")
     return collection.sparkSession.read.schema(lines.schema).parquet(folder).select(*lines.columns)
+
+
+def publish_stored_collection(warehouse: Warehouse, days: DaysLike, folder: str) -> DataFrame:
+    """Write the given days of the stored collection to a new folder in reading order."""
+    return publish_collection(warehouse.read(RANK_COLLECTION, Days.parse(days)), folder)

@@ -1,60 +1,49 @@
-"""Two ways of putting the three rankings side by side."""
+"""Two ways of putting the three rankings side by side.
+
+Both start from the rankings stacked by day and title, as `rank_all` and `stack_rankings` give them,
+and keep that partitioning. No join is needed, and the steps that follow need no new shuffle.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankflow.operators.groups import Groups
 from rankflow.operators.keys import ENTRY, RANK_COLUMNS
-from rankflow.operators.rankings import Rankings
-
-
-def _position(ranks: DataFrame) -> DataFrame:
-    return ranks.select(*ENTRY, F.col("rank_num").alias("r1_operation"))
-
-
-def _sales(ranks: DataFrame) -> DataFrame:
-    return ranks.select(
-        *ENTRY, F.col("rank_num").alias("r2_product_num"), F.col("tot_product_num").alias("units")
-    )
-
-
-def _preference(ranks: DataFrame) -> DataFrame:
-    named = ranks.withColumnRenamed("prefer_name", "cid_title")
-    return named.select(*ENTRY, F.col("rank_num").alias("r3_recommendation"))
 
 
 def pair_position_with_sales(position: DataFrame, sales: DataFrame) -> DataFrame:
-    """The full outer join of the two rankings. Rows without a title match nothing."""
-    return _position(position).join(_sales(sales).drop("units"), ENTRY, "full")
+    """The full outer join of two rank tables. Rows without a title match nothing."""
+    shown = position.select(*ENTRY, F.col("rank_num").alias("r1_operation"))
+    sold = sales.select(*ENTRY, F.col("rank_num").alias("r2_product_num"))
+    return shown.join(sold, ENTRY, "full")
 
 
-def collect_ranks(rankings: Rankings) -> DataFrame:
-    """The rank collection: a full outer join in which sales and preferences match by display.
+def collect_ranks(stacked: Groups) -> Groups:
+    """The rank collection: sales and preference ranks, each fully outer joined to position ranks.
 
     An SPU that was sold and graded but not displayed therefore has separate rows for the two,
-    and a displayed SPU has a row for each of its preference ranks, whichever their type.
+    a displayed SPU has a row for each of its preference ranks, whichever their type, and rows
+    without a title match nothing.
     """
-    paired = pair_position_with_sales(rankings.position, rankings.sales)
-    graded = _preference(rankings.preference)
-    displayed = F.col("r1_operation").isNotNull()
-    # A left and an anti join make up the full join, because Spark can't split a hot key in that,
-    # and one SPU may be graded any number of times.
-    with_grade = graded.join(paired.where(displayed), ENTRY, "left")
-    without_grade = paired.withColumn("displayed", displayed).join(
-        graded.select(*ENTRY).distinct().withColumn("displayed", F.lit(True)),
-        [*ENTRY, "displayed"],
-        "left_anti",
-    )
-    return with_grade.unionByName(without_grade, allowMissingColumns=True).select(
-        *ENTRY, *RANK_COLUMNS.values()
+    r1, r2, r3 = map(F.col, RANK_COLUMNS.values())
+    # An SPU has at most one position rank and one sales rank, so the sum is that rank, or 0.
+    entries = stacked.with_totals(
+        within=["spu"],
+        shown=F.coalesce(r1, F.lit(0)),
+        sold=F.coalesce(r2, F.lit(0)),
+        grades=r3.isNotNull().cast("int"),
     )
+    matched = F.col("cid_title").isNotNull() & (F.col("shown") > 0)
+    carries_match = r3.isNotNull() | (r1.isNotNull() & (F.col("grades") == 0))
+    ranks = [
+        F.when(matched, F.col("shown")).otherwise(r1).alias("r1_operation"),
+        F.when(matched & (F.col("sold") > 0), F.col("sold")).otherwise(r2).alias("r2_product_num"),
+        r3,
+    ]
+    return entries.where(~matched | carries_match).select(*ENTRY, *ranks)
 
 
-def merge_ranks(rankings: Rankings) -> DataFrame:
+def merge_ranks(stacked: Groups) -> Groups:
     """Exactly one row per day, title and SPU, with its best rank of each kind and its units."""
-    stacked = (
-        _position(rankings.position)
-        .unionByName(_sales(rankings.sales), allowMissingColumns=True)
-        .unionByName(_preference(rankings.preference), allowMissingColumns=True)
-    )
     values = [F.min(name).alias(name) for name in (*RANK_COLUMNS.values(), "units")]
-    return stacked.dropna(subset=ENTRY).groupBy(*ENTRY).agg(*values)
+    return stacked.transform(lambda rows: rows.dropna(subset=ENTRY).groupBy(*ENTRY).agg(*values))

@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from rankflow.operators.groups import Groups
 
 
-def stack_ranks(rows: DataFrame, keep: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
+def rank_per_row(rows: DataFrame, keep: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
     """One row (``keep``..., ranking, rank) for each of the named ranks that a row has."""
-    named = rows.select(*keep, *(rank.alias(name) for name, rank in ranks.items()))
-    return named.unpivot(list(keep), list(ranks), "ranking", "rank").dropna(subset="rank")
+    each = (F.struct(F.lit(name).alias("ranking"), ranks[name].alias("rank")) for name in ranks)
+    return rows.select(*keep, F.inline(F.array(*each))).dropna(subset="rank")
 
 
-def renumber_shared(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def renumber_shared(lists: Groups, within: Sequence[str] = ()) -> Groups:
     """Number the SPUs that have both the ranks ``first`` and ``second`` 1..n by each of them.
 
     The numbers go to ``first_place`` and ``second_place``, which are null for the other rows.
     """
     shared = F.col("first").isNotNull() & F.col("second").isNotNull()
-    groups = Groups.of(rows, by)
     for rank in ("first", "second"):
         place = f"{rank}_place"
-        groups = groups.numbered(place, [shared.desc(), rank, "spu"])
-        groups = groups.with_columns(**{place: F.when(shared, F.col(place))})
-    return groups.rows
+        lists = lists.numbered(place, [shared.desc(), rank, "spu"], within)
+        lists = lists.with_columns(**{place: F.when(shared, F.col(place))})
+    return lists

@@ -1,27 +1,25 @@
 """How far the three rankings of a list disagree, as normalised footrule distances."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.days import Days
 from rankflow.functions.distances import RANK_PAIRS, pairwise_footrules
-from rankflow.operators.filling import compared_rows, fill_ranks
-from rankflow.operators.keys import LIST
+from rankflow.operators.filling import fill_ranks
+from rankflow.operators.groups import Groups
 
 
-def list_distances(ranks: DataFrame, by: Sequence[str] = tuple(LIST)) -> DataFrame:
+def list_distances(lists: Groups) -> DataFrame:
     """Per list, its length ``n`` and the three distances between complete ranks r1, r2 and r3."""
-    return ranks.groupBy(*by).agg(F.count("*").alias("n"), *pairwise_footrules())
+    return lists.summarise(F.count("*").alias("n"), *pairwise_footrules())
 
 
-def collection_distances(collection: DataFrame) -> DataFrame:
+def collection_distances(collection: Groups) -> DataFrame:
     """`list_distances` of every day and title in the rank collection, after filling its gaps."""
-    return list_distances(fill_ranks(compared_rows(collection)))
+    return list_distances(fill_ranks(collection))
 
 
-def title_distances(collection: DataFrame, days: Days, title: str) -> DataFrame:
-    """One title's three distances, day by day in ascending order."""
-    distances = list_distances(fill_ranks(compared_rows(collection, days, title)))
-    return distances.select("imp_date", *RANK_PAIRS).orderBy("imp_date")
+def distances_by_day(title_collection: Groups) -> DataFrame:
+    """The three distances of a single title's collection, day by day in ascending order."""
+    distances = collection_distances(title_collection).select("imp_date", *RANK_PAIRS)
+    # With one row per day, a sort by ranges would only compute the rows again to sample them.
+    return distances.repartition(1).sortWithinPartitions("imp_date")

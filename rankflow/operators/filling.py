@@ -1,24 +1,21 @@
-"""Complete three partial rankings of a list, so that they can be compared row by row."""
+"""Complete the three partial rankings of a list, so that they can be compared row by row."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.days import ALL_DAYS, Days
 from rankflow.operators.groups import Groups
-from rankflow.operators.keys import ENTRY, LIST, RANK_COLUMNS
+from rankflow.operators.keys import ENTRY, RANK_COLUMNS
 
 
-def compared_rows(ranks: DataFrame, days: Days = ALL_DAYS, title: str | None = None) -> DataFrame:
-    """The rows of SPUs that were displayed or sold, under one title or under any known one."""
-    titled = F.col("cid_title").isNotNull() if title is None else F.col("cid_title") == title
-    present = F.col("r1_operation").isNotNull() | F.col("r2_product_num").isNotNull()
-    return ranks.where(days.covers("imp_date") & titled & present)
+def compared_rows(lists: Groups) -> Groups:
+    """The rows that have a title and whose SPU was displayed or sold."""
+    present = F.coalesce("r1_operation", "r2_product_num").isNotNull()
+    return lists.where(F.col("cid_title").isNotNull() & present)
 
 
-def measure_lists(compared: DataFrame) -> Groups:
+def measure_lists(compared: Groups) -> Groups:
     """Add each list's ``length`` and, as ``null_num``, its rows without a position rank."""
     undisplayed = F.col("r1_operation").isNull().cast("int")
-    return Groups.of(compared, LIST).with_totals(length=F.lit(1), null_num=undisplayed)
+    return compared.with_totals(length=F.lit(1), null_num=undisplayed)
 
 
 def fill_position(lists: Groups) -> Groups:
@@ -42,19 +39,19 @@ def fill_preference(lists: Groups) -> Groups:
     return placed.with_columns(r3=F.when(rank.isNull(), F.col("length")).otherwise(F.col("r3")))
 
 
-def fill_ranks(compared: DataFrame) -> DataFrame:
+def fill_ranks(collection: Groups) -> Groups:
     """Give every compared row of the rank collection all three ranks.
 
     r1 numbers a list 1..length, while r2 and r3 may repeat.
     """
-    lists = fill_position(fill_sales(fill_preference(measure_lists(compared))))
-    filled = lists.numbered("r1", ["r1_filled", "spu", "r2", "r3"]).rows
+    lists = fill_position(fill_sales(fill_preference(measure_lists(compared_rows(collection)))))
+    filled = lists.numbered("r1", ["r1_filled", "spu", "r2", "r3"])
     return filled.select(*ENTRY, "r1", "r2", "r3", "length", "null_num")
 
 
-def place_missing_last(merged: DataFrame) -> Groups:
+def place_missing_last(merged: Groups) -> Groups:
     """Number the compared rows 1..n three times, as r1, r2 and r3, with missing ranks last."""
-    lists = Groups.of(compared_rows(merged).select(*ENTRY, *RANK_COLUMNS.values()), LIST)
+    lists = compared_rows(merged)
     for name, column in RANK_COLUMNS.items():
         lists = lists.numbered(name, [F.col(column).asc_nulls_last(), "spu"])
-    return lists
+    return lists.select(*ENTRY, *RANK_COLUMNS)

@@ -40,8 +40,9 @@ def max_group_rows(spark: SparkSession) -> int:
 class Groups:
     """Rows grouped by the columns ``by``; null is a key like any other.
 
-    ``short`` holds the groups of at most `max_group_rows` rows. ``long`` holds the rest, if there
-    is any, and ``pieces`` says into how many parts that rest has to be cut.
+    ``short`` holds the groups that had at most `max_group_rows` rows when they were measured.
+    ``long`` holds the rest, if there is any, and ``pieces`` says into how many parts to cut it.
+    Where a method takes ``within``, those columns divide the groups further.
     """
 
     by: tuple[str, ...]
@@ -51,102 +52,134 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str]) -> Groups:
-        """Measure the groups. This computes the rows and keeps them in a checkpoint."""
-        limit = max_group_rows(rows.sparkSession)
-        # The id tells equal rows apart. The checkpoint pins it, so retried tasks see the same one.
-        identified = rows.withColumn(_ROW, F.monotonically_increasing_id())
-        stored, total = checkpoint_measured(identified, F.count("*"))
-        if total <= limit:
-            return cls(tuple(by), stored.drop(_ROW))
+        """Compute the rows once, into a checkpoint, and measure their groups."""
+        stored, total = checkpoint_measured(rows, F.count("*"))
+        if total <= max_group_rows(rows.sparkSession):
+            return cls(tuple(by), stored)
+        return cls.of_stored(stored, by)
 
+    @classmethod
+    def of_stored(cls, rows: DataFrame, by: Sequence[str]) -> Groups:
+        """Measure the groups of rows that are cheap to read again, such as those of a table."""
+        limit = max_group_rows(rows.sparkSession)
         bucket = F.pmod(F.xxhash64(*by), F.lit(_BUCKETS))
-        sizes = stored.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_size"))
+        sizes = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_size"))
         full, long_rows = checkpoint_measured(sizes.where(F.col("_size") > limit), F.sum("_size"))
         if not long_rows:
-            return cls(tuple(by), stored.drop(_ROW))
-
+            return cls(tuple(by), rows)
         short, long = (
-            stored.join(F.broadcast(full), bucket == F.col("_bucket"), how)
+            rows.join(F.broadcast(full), bucket == F.col("_bucket"), how)
             for how in ("left_anti", "left_semi")
         )
-        return cls(tuple(by), short.drop(_ROW), long, math.ceil(2 * long_rows / limit))
+        return cls(tuple(by), short, long, math.ceil(2 * long_rows / limit))
 
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        return self.short if self.long is None else self.short.unionByName(self.long.drop(_ROW))
+        return self.short if self.long is None else self.short.unionByName(self.long)
+
+    def gathered(self) -> Groups:
+        """Bring each short group into one partition now, so that steps ``within`` it need not."""
+        return replace(self, short=self.short.repartition(*self.by))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
-        """Apply a step that adds columns or drops rows, and so makes no group longer."""
+        """Apply a step that treats each group on its own, and at most multiplies it a few times."""
         long = None if self.long is None else step(self.long)
         return replace(self, short=step(self.short), long=long)
 
+    def where(self, condition: Column) -> Groups:
+        return self.transform(lambda rows: rows.where(condition))
+
+    def select(self, *columns: Column | str) -> Groups:
+        return self.transform(lambda rows: rows.select(*columns))
+
     def with_columns(self, **columns: Column) -> Groups:
-        """Add or replace columns that depend on their own row only."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
-    def with_totals(self, **values: Column) -> Groups:
+    def dropna(self) -> Groups:
+        return self.transform(lambda rows: rows.dropna())
+
+    def join(self, lookup: DataFrame, key: str) -> Groups:
+        """Add the columns of a table that has one row per key."""
+        return self.transform(lambda rows: rows.join(lookup, key))
+
+    def summarise(self, *aggregates: Column, within: Sequence[str] = ()) -> DataFrame:
+        """One row per group, with its keys and the given aggregates."""
+        return self.transform(lambda rows: rows.groupBy(*self.by, *within).agg(*aggregates)).rows
+
+    def with_totals(self, within: Sequence[str] = (), **values: Column) -> Groups:
         """Give every row its group's sum of each value. The values must not be null."""
-        whole = Window.partitionBy(*self.by)
+        keys = [*self.by, *within]
+        whole = Window.partitionBy(*keys)
         short = self.short.withColumns({name: F.sum(v).over(whole) for name, v in values.items()})
         if self.long is None:
             return replace(self, short=short)
-        salted = self._in_pieces(self.long, F.pmod(F.xxhash64(_ROW), F.lit(self.pieces)))
-        long = self._add_piece_sums(salted, values, whole, {name: F.lit(0) for name in values})
+        nothing = dict.fromkeys(values, F.lit(0))
+        long = _add_piece_sums(_pin_pieces(self.long, keys), keys, values, whole, nothing)
         return replace(self, short=short, long=long)
 
-    def numbered(self, name: str, order: Order) -> Groups:
+    def numbered(self, name: str, order: Order, within: Sequence[str] = ()) -> Groups:
         """Number each group's rows 1..n in the given order."""
-        return self._accumulate(order, {name: F.lit(1)}, lambda _: F.row_number()).with_columns(
-            **{name: F.col(name).cast("long")}
-        )
+        counted = self._accumulate(order, within, {name: F.lit(1)}, lambda _: F.row_number())
+        return counted.with_columns(**{name: F.col(name).cast("long")})
 
-    def with_running_sums(self, order: Order, **values: Column) -> Groups:
+    def with_running_sums(
+        self, order: Order, within: Sequence[str] = (), **values: Column
+    ) -> Groups:
         """Sum each value over the rows up to and including this one. None may be null."""
-        return self._accumulate(order, values, F.sum)
+        return self._accumulate(order, within, values, F.sum)
 
     def _accumulate(
-        self, order: Order, values: Mapping[str, Column], running: Callable[[Column], Column]
+        self,
+        order: Order,
+        within: Sequence[str],
+        values: Mapping[str, Column],
+        running: Callable[[Column], Column],
     ) -> Groups:
-        def so_far(window: WindowSpec) -> dict[str, Column]:
-            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        def so_far(*keys: str) -> dict[str, Column]:
+            ordered = Window.partitionBy(*keys).orderBy(*order)
+            frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return {name: running(value).over(frame) for name, value in values.items()}
 
-        short = self.short.withColumns(so_far(Window.partitionBy(*self.by).orderBy(*order)))
+        keys = [*self.by, *within]
+        short = self.short.withColumns(so_far(*keys))
         if self.long is None:
             return replace(self, short=short)
 
-        # Range boundaries come from a sample, so they are pinned before being used twice.
-        ranged = self.long.repartitionByRange(self.pieces, *self.by, *order, _ROW)
-        pieces = checkpoint(self._in_pieces(ranged, F.spark_partition_id()))
-        earlier = Window.partitionBy(*self.by).orderBy(_PIECE)
-        long = self._add_piece_sums(
-            pieces,
-            values,
-            earlier.rowsBetween(Window.unboundedPreceding, -1),
-            so_far(Window.partitionBy(_PIECE).orderBy(*order, _ROW)),
-        )
+        # A run of equal rows is cut too, by the partitions that they come from.
+        origins = self.long.withColumn(_PIECE, F.spark_partition_id())
+        ranges = origins.repartitionByRange(self.pieces, *keys, *order, _PIECE)
+        in_order = Window.partitionBy(*keys).orderBy(_PIECE)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        long = _add_piece_sums(_pin_pieces(ranges, keys), keys, values, earlier, so_far(_PIECE))
         return replace(self, short=short, long=long)
 
-    def _in_pieces(self, rows: DataFrame, number: Column) -> DataFrame:
-        # As fields of a struct, null keys equal each other in the join below.
-        return rows.withColumn(_PIECE, F.struct(*self.by, number.alias("_number")))
 
-    def _add_piece_sums(
-        self,
-        rows: DataFrame,
-        values: Mapping[str, Column],
-        pieces: WindowSpec,
-        own: Mapping[str, Column],
-    ) -> DataFrame:
-        """Set each named column to ``own`` plus the value's sum over a window of pieces."""
-        sums = rows.groupBy(*self.by, _PIECE).agg(*(F.sum(v).alias(n) for n, v in values.items()))
-        carried = F.struct(*(F.coalesce(F.sum(n).over(pieces), F.lit(0)).alias(n) for n in values))
-        return (
-            rows.join(sums.select(_PIECE, carried.alias("_carried")), _PIECE)
-            .withColumns({name: own[name] + F.col("_carried")[name] for name in values})
-            .drop(_PIECE, "_carried")
-        )
+def _pin_pieces(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make a piece of each group's rows in each partition.
+
+    The checkpoint sees to it that the pieces are the same whenever they are read or retried.
+    """
+    # As fields of a struct, null keys equal each other in a join.
+    piece = F.struct(*keys, F.spark_partition_id().alias("_number"))
+    return checkpoint(rows.withColumn(_PIECE, piece))
+
+
+def _add_piece_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    pieces: WindowSpec,
+    own: Mapping[str, Column],
+) -> DataFrame:
+    """Set each named column to ``own`` plus the value's sum over a window of pieces."""
+    sums = rows.groupBy(*keys, _PIECE).agg(*(F.sum(values[name]).alias(name) for name in values))
+    carried = (F.coalesce(F.sum(name).over(pieces), F.lit(0)).alias(name) for name in values)
+    return (
+        rows.join(sums.select(_PIECE, F.struct(*carried).alias("_carried")), _PIECE)
+        .withColumns({name: own[name] + F.col("_carried")[name] for name in values})
+        .drop(_PIECE, "_carried")
+    )
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, size: int, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.calendar import day_of_hour
+from rankflow.functions.calendar import MICROS_PER_SECOND, day_of_hour
 from rankflow.functions.parsing import content_id, display_slot
 from rankflow.operators import catalogs
 from rankflow.operators.groups import Groups
@@ -19,6 +19,9 @@ IMPRESSION = "imp"
 CLICK = "click"
 CART = "cart"
 
+# How long after an impression a click still counts as its click.
+CLICK_WINDOW_MICROS = 10 * 60 * MICROS_PER_SECOND
+
 # What the catalogs need to know about an impression.
 DISPLAY = ["imp_date", "cid", "goods_id"]
 

@@ -1,8 +1,23 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Ways of combining tables that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rankflow.runtime import checkpoint_measured
+
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, with null in the columns that their own table lacks.
+
+    Grouping the stack by a key does the work of a full outer join of any number of tables, in one
+    shuffle and with partial aggregation.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def look_up(
@@ -15,3 +30,14 @@ def look_up(
     every row of a hot key in one task. Rebalancing the summary, the smaller side, prevents that.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def measured_side(summary: DataFrame) -> DataFrame:
+    """Checkpoint a table of numbers and texts that is about to be joined, and measure it.
+
+    It is broadcast if it proves small. Otherwise it is shuffled, and Spark splits hot keys.
+    """
+    texts = [name for name, data_type in summary.dtypes if data_type == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(summary.columns)
+    stored, size = checkpoint_measured(summary, F.sum(row_bytes))
+    return stored.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge")

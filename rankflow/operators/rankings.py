@@ -3,17 +3,13 @@
 Ties always go by SPU name, so the same input gives the same ranks in every run.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators import impressions, orders
-from rankflow.operators.groups import Groups, Order
-from rankflow.operators.keys import ENTRY, LIST, PREFERENCE_LIST
-from rankflow.runtime import concurrently
+from rankflow.operators.groups import Groups
+from rankflow.operators.joins import stack
+from rankflow.operators.keys import ENTRY, LIST, PREFERENCE_LIST, RANK_COLUMNS
 from rankflow.sources.tables import Sources
 
 # The kinds of preference that are ranked: for a title and for a franchise.
@@ -47,26 +43,35 @@ def ranked_grades(preference_grades: DataFrame) -> DataFrame:
     return preference_grades.where(kept).select(*PREFERENCE_LIST, "spu", "grade")
 
 
-def best_selling_first(units: str = "tot_product_num") -> Order:
-    """The order of a sales ranking."""
-    return [F.col(units).desc_nulls_last(), "spu"]
+def highest_display_first() -> Column:
+    """The smallest mean slot first, after the SPUs that have none."""
+    return F.col("new_item_idx").asc_nulls_first()
+
+
+def most_units_first() -> Column:
+    """The most units first, and SPUs without a total last."""
+    return F.col("tot_product_num").desc_nulls_last()
+
+
+def best_grade_first() -> Column:
+    """The highest grade first, after NaN, and SPUs without a grade last."""
+    return F.col("grade").desc_nulls_last()
 
 
 def rank_by_position(positions: DataFrame) -> DataFrame:
-    """Add ``rank_num`` per day and title: the smallest mean slot first, after those without one."""
-    order = [F.col("new_item_idx").asc_nulls_first(), "spu"]
-    return Groups.of(positions, LIST).numbered("rank_num", order).rows
+    """Add ``rank_num`` to mean positions, per day and title."""
+    return Groups.of(positions, LIST).numbered("rank_num", [highest_display_first(), "spu"]).rows
 
 
 def rank_by_sales(units: DataFrame) -> DataFrame:
-    """Add ``rank_num`` per day and title: the most units first."""
-    return Groups.of(units, LIST).numbered("rank_num", best_selling_first()).rows
+    """Add ``rank_num`` to the units sold, per day and title."""
+    return Groups.of(units, LIST).numbered("rank_num", [most_units_first(), "spu"]).rows
 
 
 def rank_by_preference(grades: DataFrame) -> DataFrame:
-    """Add ``rank_num`` per day, type and name: the highest grade first. Repeats rank separately."""
-    order = [F.col("grade").desc_nulls_last(), F.col("spu").asc_nulls_first()]
-    return Groups.of(grades, PREFERENCE_LIST).numbered("rank_num", order).rows
+    """Add ``rank_num`` to grades, per day, type and name. Repeated rows rank separately."""
+    lists = Groups.of_stored(grades, PREFERENCE_LIST)
+    return lists.numbered("rank_num", [best_grade_first(), "spu"]).rows
 
 
 def position_ranks(sources: Sources) -> DataFrame:
@@ -84,21 +89,38 @@ def preference_ranks(sources: Sources) -> DataFrame:
     return rank_by_preference(ranked_grades(sources.preference_grades))
 
 
-@dataclass(frozen=True)
-class Rankings:
-    """The three rankings, computed from the sources or read from their tables."""
-
-    position: DataFrame
-    sales: DataFrame
-    preference: DataFrame
-
-    @classmethod
-    def compute(cls, sources: Sources) -> Rankings:
-        return cls(
-            *concurrently(
-                sources.spark,
-                lambda: position_ranks(sources),
-                lambda: sales_ranks(sources),
-                lambda: preference_ranks(sources),
-            )
-        )
+def rank_scores(positions: DataFrame, units: DataFrame, grades: DataFrame) -> Groups:
+    """All three rankings in one shuffle and one sort, in the form of `stack_rankings`."""
+    # Within one ranking, the scores of the other two are null throughout.
+    order = [highest_display_first(), most_units_first(), best_grade_first(), "spu"]
+    lists = Groups.of(_labelled(positions, units, grades), LIST).gathered()
+    return _one_column_each(lists.numbered("rank_num", order, within=["ranking", "prefer_type"]))
+
+
+def rank_all(sources: Sources) -> Groups:
+    """`rank_scores` of everything in the sources."""
+    grades = ranked_grades(sources.preference_grades)
+    return rank_scores(daily_positions(sources), orders.daily_units(sources), grades)
+
+
+def stack_rankings(position: DataFrame, sales: DataFrame, preference: DataFrame) -> Groups:
+    """The rows of the three rank tables, grouped by day and title.
+
+    Each has its SPU and exactly one of r1_operation, r2_product_num and r3_recommendation;
+    a sales row also has its ``units``.
+    """
+    lists = Groups.of_stored(_labelled(position, sales, preference), LIST)
+    return _one_column_each(lists).gathered()
+
+
+def _labelled(position: DataFrame, sales: DataFrame, preference: DataFrame) -> DataFrame:
+    parts = (position, sales, preference.withColumnRenamed("prefer_name", "cid_title"))
+    return stack(*(rows.withColumn("ranking", F.lit(r)) for r, rows in zip(RANK_COLUMNS, parts)))
+
+
+def _one_column_each(lists: Groups) -> Groups:
+    ranks = (
+        F.when(F.col("ranking") == ranking, F.col("rank_num")).alias(column)
+        for ranking, column in RANK_COLUMNS.items()
+    )
+    return lists.select(*ENTRY, *ranks, F.col("tot_product_num").alias("units"))

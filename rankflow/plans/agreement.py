@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.analytics import agreement, kendall
-from rankflow.plans.distances import RANKS_FILLED_SQL, ranks_filled
+from rankflow.operators.filling import fill_ranks
+from rankflow.plans.distances import RANKS_FILLED_SQL
 from rankflow.plans.ranks import (
     MERGED_RANKS_SQL,
     PREFERENCE_RANKS_SQL,
-    merged_ranks,
+    collected_lists,
+    merged_lists,
     preference_ranks,
 )
 
@@ -23,7 +25,7 @@ unnest(['r1_r2', 'r2_r3', 'r1_r3']) AS pair, unnest([r1, r2, r1]) AS x, unnest([
 
 def rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many SPUs each combination of the three rankings covers."""
-    return agreement.coverage(merged_ranks(spark, data_dir))
+    return agreement.coverage(merged_lists(spark, data_dir))
 
 
 RANK_COVERAGE_SQL = f"""
@@ -41,7 +43,7 @@ FROM ({_SHORT_RANKS_SQL}) GROUP BY ALL
 
 def shared_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footrule and Spearman's rho of each pair of rankings, over the SPUs that both contain."""
-    return agreement.shared_correlations(merged_ranks(spark, data_dir))
+    return agreement.shared_correlations(merged_lists(spark, data_dir))
 
 
 SHARED_CORRELATIONS_SQL = f"""
@@ -59,7 +61,7 @@ FROM gaps GROUP BY imp_date, cid_title, pair
 
 def kendall_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kendall's tau-b of each pair of filled rankings."""
-    return kendall.kendall_correlations(ranks_filled(spark, data_dir))
+    return kendall.kendall_correlations(fill_ranks(collected_lists(spark, data_dir)))
 
 
 KENDALL_CORRELATIONS_SQL = f"""
@@ -76,7 +78,7 @@ WHERE a.r1 <= b.r1 GROUP BY imp_date, cid_title, pair, length
 
 def top_ten_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pair of rankings agrees on its first ten SPUs."""
-    return agreement.top_overlap(merged_ranks(spark, data_dir), depth=10)
+    return agreement.top_overlap(merged_lists(spark, data_dir), depth=10)
 
 
 TOP_TEN_OVERLAP_SQL = f"""
@@ -100,7 +102,7 @@ FROM depths GROUP BY ALL
 
 def sales_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high the operators and the recommender put the units sold, as NDCG at ten."""
-    return agreement.ndcg_of_sales(merged_ranks(spark, data_dir), depth=10)
+    return agreement.ndcg_of_sales(merged_lists(spark, data_dir), depth=10)
 
 
 SALES_NDCG_SQL = f"""

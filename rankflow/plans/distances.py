@@ -1,16 +1,19 @@
 """From the rank collection to the footrule distances, with every step open to inspection."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankflow.functions.distances import footrule
 from rankflow.operators import disagreement, filling
-from rankflow.operators.collection import collect_ranks
 from rankflow.operators.groups import Groups
-from rankflow.operators.keys import ENTRY, LIST
-from rankflow.operators.rankings import Rankings
-from rankflow.plans.ranks import MERGED_RANKS_SQL, RANK_COLLECTION_SQL, merged_ranks, rank_collection
+from rankflow.operators.keys import ENTRY
+from rankflow.plans.ranks import (
+    MERGED_RANKS_SQL,
+    RANK_COLLECTION_SQL,
+    collected_lists,
+    merged_lists,
+)
 from rankflow.plans.report_scope import IN_REPORT_SQL, REPORT_MONTH, REPORT_TITLE
-from rankflow.sources.tables import Sources
 
 LIST_DISTANCES_SQL = """
 count(*) AS n,
@@ -20,14 +23,22 @@ sum(abs(r1 - r3)) / nullif(n * n // 2, 0) AS r1_r3
 """
 
 
-def month_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank collection of the report month; the sources' other days aren't read."""
-    return collect_ranks(Rankings.compute(Sources.from_folder(spark, data_dir).on(REPORT_MONTH)))
+def _measured_lists(spark: SparkSession, data_dir: str) -> Groups:
+    return filling.measure_lists(filling.compared_rows(collected_lists(spark, data_dir)))
+
+
+def _report_lists(spark: SparkSession, data_dir: str) -> Groups:
+    return collected_lists(spark, data_dir, REPORT_MONTH).where(F.col("cid_title") == REPORT_TITLE)
+
+
+def _distance(spark: SparkSession, data_dir: str, first: str, second: str) -> DataFrame:
+    filled = filling.fill_ranks(collected_lists(spark, data_dir))
+    return filled.summarise(footrule(first, second).alias("distance"))
 
 
 def compared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the collection that enter a distance: titled, and displayed or sold."""
-    return filling.compared_rows(rank_collection(spark, data_dir))
+    return filling.compared_rows(collected_lists(spark, data_dir)).rows
 
 
 COMPARED_ROWS_SQL = f"""
@@ -36,10 +47,6 @@ WHERE cid_title IS NOT NULL AND coalesce(r1_operation, r2_product_num) IS NOT NU
 """
 
 
-def _measured_lists(spark: SparkSession, data_dir: str) -> Groups:
-    return filling.measure_lists(compared_rows(spark, data_dir))
-
-
 def measured_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compared rows with their list's length and its number of undisplayed rows."""
     return _measured_lists(spark, data_dir).rows
@@ -93,7 +100,7 @@ SELECT imp_date, cid_title, spu, r3_recommendation, r3 FROM ({_FILLED_ROWS_SQL})
 
 def ranks_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three complete ranks of every compared row, for all titles and days."""
-    return filling.fill_ranks(compared_rows(spark, data_dir))
+    return filling.fill_ranks(collected_lists(spark, data_dir)).rows
 
 
 RANKS_FILLED_SQL = f"""
@@ -105,8 +112,7 @@ WINDOW placed AS (PARTITION BY imp_date, cid_title ORDER BY r1_filled, spu, r2,
 
 def report_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete ranks behind the report on one title and month."""
-    compared = filling.compared_rows(month_collection(spark, data_dir), title=REPORT_TITLE)
-    return filling.fill_ranks(compared).select(*ENTRY, "r1", "r2", "r3")
+    return filling.fill_ranks(_report_lists(spark, data_dir)).rows.select(*ENTRY, "r1", "r2", "r3")
 
 
 REPORT_RANKS_SQL = f"""
@@ -116,7 +122,7 @@ SELECT * EXCLUDE (length, null_num) FROM ({RANKS_FILLED_SQL}) WHERE {IN_REPORT_S
 
 def disagreement_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three footrule distances of every title and day."""
-    return disagreement.collection_distances(rank_collection(spark, data_dir))
+    return disagreement.collection_distances(collected_lists(spark, data_dir))
 
 
 DISAGREEMENT_BY_TITLE_SQL = f"""
@@ -127,8 +133,7 @@ FROM ({RANKS_FILLED_SQL}) GROUP BY imp_date, cid_title
 
 def title_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on one title and month, from the sources without storing a table."""
-    collection = month_collection(spark, data_dir)
-    return disagreement.title_distances(collection, REPORT_MONTH, REPORT_TITLE)
+    return disagreement.distances_by_day(_report_lists(spark, data_dir))
 
 
 TITLE_DISAGREEMENT_SQL = f"""
@@ -137,11 +142,6 @@ WHERE {IN_REPORT_SQL} ORDER BY imp_date
 """
 
 
-def _distance(spark: SparkSession, data_dir: str, first: str, second: str) -> DataFrame:
-    lists = ranks_filled(spark, data_dir).groupBy(*LIST)
-    return lists.agg(footrule(first, second).alias("distance"))
-
-
 def position_sales_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footrule distance between display order and sales, per day and title."""
     return _distance(spark, data_dir, "r1", "r2")
@@ -174,8 +174,7 @@ SELECT imp_date, cid_title, r1_r3 AS distance FROM ({DISAGREEMENT_BY_TITLE_SQL})
 
 def disagreement_missing_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three distances with missing ranks placed last, which keeps them between 0 and 1."""
-    ranks = filling.place_missing_last(merged_ranks(spark, data_dir))
-    return disagreement.list_distances(ranks.rows)
+    return disagreement.list_distances(filling.place_missing_last(merged_lists(spark, data_dir)))
 
 
 RANKS_MISSING_LAST_SQL = f"""

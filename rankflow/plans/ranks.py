@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankflow.days import ALL_DAYS, Days
 from rankflow.operators import collection, history, orders, rankings
-from rankflow.operators.rankings import Rankings
+from rankflow.operators.groups import Groups
 from rankflow.plans.inputs import (
     CARD_ACTIONS_SQL,
     DAILY_GOODS_SQL,
@@ -19,6 +20,16 @@ row_number() OVER (PARTITION BY imp_date, cid_title ORDER BY new_item_idx NULLS
 _MEAN_SLOT_SQL = "CASE WHEN cid_title IS NOT NULL THEN sum(slot) / count(item_idx) END"
 
 
+def collected_lists(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> Groups:
+    """The rank collection by day and title. The sources' other days aren't read."""
+    return collection.collect_ranks(rankings.rank_all(Sources.from_folder(spark, data_dir).on(days)))
+
+
+def merged_lists(spark: SparkSession, data_dir: str) -> Groups:
+    """The merged ranks by day and title."""
+    return collection.merge_ranks(rankings.rank_all(Sources.from_folder(spark, data_dir)))
+
+
 def mean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean slot at which each SPU was displayed, per day and title."""
     return rankings.daily_positions(Sources.from_folder(spark, data_dir))
@@ -112,7 +123,7 @@ FULL JOIN ({SALES_RANKS_SQL}) sold USING (imp_date, cid_title, spu)
 
 def rank_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three ranks side by side; sales and preference ranks meet only on displayed SPUs."""
-    return collection.collect_ranks(Rankings.compute(Sources.from_folder(spark, data_dir)))
+    return collected_lists(spark, data_dir).rows
 
 
 RANK_COLLECTION_SQL = f"""
@@ -129,7 +140,7 @@ FROM paired FULL JOIN graded USING (imp_date, cid_title, spu, displayed)
 
 def merged_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three ranks and the units sold, in exactly one row per day, title and SPU."""
-    return collection.merge_ranks(Rankings.compute(Sources.from_folder(spark, data_dir)))
+    return merged_lists(spark, data_dir).rows
 
 
 BEST_PREFERENCE_RANKS_SQL = f"""

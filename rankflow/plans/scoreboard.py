@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.analytics import scoreboard
 from rankflow.operators.disagreement import collection_distances
-from rankflow.operators.filling import compared_rows, fill_ranks
+from rankflow.operators.filling import fill_ranks
 from rankflow.plans.distances import (
     DISAGREEMENT_BY_TITLE_SQL,
     RANKS_FILLED_SQL,
     disagreement_by_title,
-    month_collection,
 )
-from rankflow.plans.report_scope import IN_REPORT_MONTH_SQL
+from rankflow.plans.ranks import collected_lists
+from rankflow.plans.report_scope import IN_REPORT_MONTH_SQL, REPORT_MONTH
+
+
+def month_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three distances of every title on each day of the report month."""
+    return collection_distances(collected_lists(spark, data_dir, REPORT_MONTH))
 
 
 def recommender_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title, whether the recommender or the operators came closer to sales over the month."""
-    return scoreboard.scoreboard(collection_distances(month_collection(spark, data_dir)))
+    return scoreboard.scoreboard(month_distances(spark, data_dir))
 
 
 RECOMMENDER_SCOREBOARD_SQL = f"""
@@ -31,8 +36,8 @@ FROM ({DISAGREEMENT_BY_TITLE_SQL}) WHERE {IN_REPORT_MONTH_SQL} AND n >= 2 GROUP
 
 def largest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title, the ten SPUs that add most to the month's distance between display and sales."""
-    filled = fill_ranks(compared_rows(month_collection(spark, data_dir)))
-    return scoreboard.largest_gaps(filled, size=10)
+    filled = fill_ranks(collected_lists(spark, data_dir, REPORT_MONTH))
+    return scoreboard.largest_gaps(filled.rows, size=10)
 
 
 LARGEST_GAPS_SQL = f"""

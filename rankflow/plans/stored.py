@@ -1,9 +1,12 @@
 """The daily jobs and the reports on their tables, each run against a new, empty database."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.days import ALL_DAYS, Days
+from rankflow.days import ALL_DAYS
 from rankflow.jobs import backfill, daily, reports
+from rankflow.operators.keys import PREFERENCE_LIST
 from rankflow.plans.ranks import (
     POSITION_RANKS_SQL,
     PREFERENCE_RANKS_SQL,
@@ -27,6 +30,10 @@ WHERE imp_date BETWEEN :first_day AND :last_day AND cid_title = :title
 GROUP BY spu
 """
 
+LIST_SIZES_STATEMENT = """
+SELECT imp_date, prefer_type, prefer_name, count(DISTINCT spu) FROM IDENTIFIER(:table) GROUP BY ALL
+"""
+
 
 def position_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the position ranks of all days, and read them back."""
@@ -96,6 +103,22 @@ WHERE {IN_REPORT_SQL} AND coalesce(r1_operation, r2_product_num) IS NOT NULL GRO
 """
 
 
+def list_sizes_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every preference list, by SQL text on a source registered as a view."""
+    view = f"grades_{uuid.uuid4().hex}"
+    Sources.from_folder(spark, data_dir).preference_grades.createTempView(view)
+    try:
+        return reports.query_table(spark, view, LIST_SIZES_STATEMENT, {}, [*PREFERENCE_LIST, "spus"])
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+LIST_SIZES_SQL = """
+SELECT imp_date, prefer_type, prefer_name, count(DISTINCT spu) AS spus
+FROM preference_grades GROUP BY ALL
+"""
+
+
 def published_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection with line numbers, as published in reading order."""
     folder = scratch_path(spark, "published")

@@ -95,7 +95,7 @@ def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current state, after merging the daily changes in several batches."""
     sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse.scratch(spark)
     for batch in Days.found_in(sources.trade_orders).split(MERGE_BATCHES):
-        merges.merge_order_changes(warehouse, sources.on(batch).trade_orders)
+        merges.merge_order_changes(sources, warehouse, batch)
     return merges.current_orders(warehouse)
 
 
@@ -112,7 +112,7 @@ def current_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods catalog, after merging the daily snapshots in several batches."""
     sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse.scratch(spark)
     for batch in Days.found_in(sources.goods_snapshots).split(MERGE_BATCHES):
-        merges.merge_goods_snapshots(warehouse, sources.on(batch).goods_snapshots)
+        merges.merge_goods_snapshots(sources, warehouse, batch)
     return merges.current_goods(warehouse)
 
 
@@ -127,8 +127,8 @@ FROM goods_snapshots WHERE goods_id IS NOT NULL GROUP BY goods_id
 
 def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the periods in which each content id kept one title, and read them back."""
-    snapshots = Sources.from_folder(spark, data_dir).content_snapshots
-    return merges.store_title_history(Warehouse.scratch(spark), snapshots)
+    sources = Sources.from_folder(spark, data_dir)
+    return merges.store_title_history(sources, Warehouse.scratch(spark))
 
 
 TITLE_HISTORY_SQL = """

@@ -80,6 +80,17 @@ def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, An
     return stored, observation.get["measure"]
 
 
+def table_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `checkpoint_measured`, but by way of a Parquet table in the shared folder.
+
+    A checkpoint inherits the size estimate of its plan, which repeated self-joins blow up until
+    planning stalls. A table is planned by its true size.
+    """
+    path, observation = scratch_path(rows.sparkSession, "step"), Observation()
+    rows.observe(observation, measure.alias("measure")).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["measure"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions in the block. Lost blocks are recomputed from their source."""
