@@ -36,6 +36,13 @@ def as_date(day: Column) -> Column:
     return F.make_date(*(part.cast("int") for part in (day / 10_000, day / 100 % 100, day % 100)))
 
 
+def is_valid_hour(hour: Column) -> Column:
+    """Whether a number is a yyyyMMddHH hour of the calendar; never null."""
+    parts = (hour / 1_000_000, hour / 10_000 % 100, hour / 100 % 100, hour % 100)
+    time = F.try_make_timestamp_ntz(*(part.try_cast("int") for part in parts), F.lit(0), F.lit(0))
+    return time.isNotNull() & hour.between(1000_00_00_00, 9999_99_99_99)
+
+
 def add_days(day: Column, days: Column | int) -> Column:
     """The yyyyMMdd day that lies ``days`` calendar days later."""
     return day_of(F.date_add(as_date(day), days))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.days import Days, DaysLike
-from rankflow.functions.calendar import day_of_hour
+from rankflow.functions.calendar import day_of_hour, is_valid_hour
 from rankflow.jobs.logs import logged_run
 from rankflow.operators.orders import books_payment, has_pay_time
 from rankflow.runtime import cached, concurrently
@@ -79,18 +79,19 @@ def ingest_action_log(warehouse: Warehouse, folder: str, days: DaysLike | None =
     """Load the given days' subfolders of JSON lines, or all that are there.
 
     An action is filed under its own day however late it is delivered. Loading a subfolder again
-    replaces what it gave before. A line without an hour belongs to no day and is quarantined.
+    replaces what it gave before. A line without a valid hour has no day, and is quarantined too.
     """
     all_lines = read_action_lines(warehouse.spark, folder)
     with _loading("action log ingest", all_lines, "load_date", days) as (lines, loaded):
         hour = F.col("action.imp_hour")
-        actions = lines.where(hour.isNotNull()).select(
+        sound = is_valid_hour(hour)
+        actions = lines.where(sound).select(
             "action.*", day_of_hour(hour).alias("imp_date"), "load_date"
         )
         concurrently(
             warehouse.spark,
             lambda: warehouse.replace(ACTION_LOG, actions, "load_date", loaded),
-            lambda: warehouse.replace_days(ACTION_QUARANTINE, lines.where(hour.isNull()), loaded),
+            lambda: warehouse.replace_days(ACTION_QUARANTINE, lines.where(~sound), loaded),
         )
 
 
@@ -123,13 +124,16 @@ def order_outcome() -> Column:
     )
 
 
-def ingest_trade_orders(warehouse: Warehouse, folder: str, days: DaysLike | None = None) -> None:
+def ingest_trade_orders(
+    warehouse: Warehouse, folder: str, days: DaysLike | None = None, line_end: str | None = None
+) -> None:
     """Load the given days' subfolders of CSV extracts, or all that are there.
 
     Loading a day again replaces it, both among the accepted rows and in the quarantine.
     """
-    extracts = read_order_extracts(warehouse.spark, folder).withColumn("outcome", order_outcome())
-    with _loading("trade order ingest", extracts, "imp_date", days) as (records, loaded):
+    extracts = read_order_extracts(warehouse.spark, folder, line_end)
+    judged = extracts.withColumn("outcome", order_outcome())
+    with _loading("trade order ingest", judged, "imp_date", days) as (records, loaded):
         accepted = F.col("outcome") == ACCEPTED
         concurrently(
             warehouse.spark,

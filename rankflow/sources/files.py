@@ -36,11 +36,14 @@ def read_action_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.withColumn("action", F.when(sound, F.col("parsed.action"))).drop("parsed")
 
 
-def read_order_extracts(spark: SparkSession, folder: str) -> DataFrame:
+def read_order_extracts(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """The order rows of the CSV files in ``<folder>/imp_date=<yyyyMMdd>/``.
 
     An empty field is null and a quoted one, ``""``, is empty text. ``unparsed`` holds the raw text
     of a record that doesn't fit the declared types. A file with another header is an error.
+
+    Name the ``line_end`` of files whose records end in CR LF. Left to detect it, the parser would
+    also turn a CR LF inside a quoted value into a line feed.
     """
     return spark.read.csv(
         folder,
@@ -48,6 +51,7 @@ def read_order_extracts(spark: SparkSession, folder: str) -> DataFrame:
         columnNameOfCorruptRecord="unparsed",
         enforceSchema=False,
         multiLine=True,
+        lineSep=line_end,
         # By default, empty text also stands for null. This marker occurs in no file.
         nullValue=uuid.uuid4().hex,
         **CSV_DIALECT,

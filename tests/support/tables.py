@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankflow import Sources
 from rankflow.operators.groups import Groups
 from rankflow.operators.keys import LIST
-from rankflow.sources.schemas import SOURCE_COLUMNS
+from rankflow.sources.schemas import SOURCE_COLUMNS, ddl
 
 DAY = 20211105
 
@@ -33,9 +33,10 @@ def arrow_table(columns: Mapping[str, str], rows: Sequence[Mapping]) -> pa.Table
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
-    columns = dict(column.split() for column in ddl.split(","))
-    return spark.createDataFrame(arrow_table(columns, [dict(zip(columns, row)) for row in rows]))
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    columns = dict(column.split() for column in schema.split(","))
+    named = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(arrow_table(columns, named), schema)
 
 
 def ranked_lists(spark: SparkSession, rows: Sequence[tuple]) -> Groups:
@@ -48,7 +49,8 @@ def make_sources(spark: SparkSession, **tables: Sequence[Mapping]) -> Sources:
     """Sources with the given rows; the other tables are empty."""
 
     def read(name: str) -> DataFrame:
-        return spark.createDataFrame(arrow_table(SOURCE_COLUMNS[name], tables.get(name, [])))
+        columns = SOURCE_COLUMNS[name]
+        return spark.createDataFrame(arrow_table(columns, tables.get(name, [])), ddl(columns))
 
     return Sources(spark, read)
 
