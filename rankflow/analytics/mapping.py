@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from rankflow.operators import catalogs
 from rankflow.operators.components import component_roots
 from rankflow.operators.joins import look_up, stack
-from rankflow.operators.similarity import candidate_pairs, order_tokens
+from rankflow.operators.nearest import nearest_sets
 from rankflow.runtime import checkpoint
 from rankflow.sources.tables import Sources
 
-# Space, tab, line feed and the ideographic space.
-_IGNORED_CHARACTERS = " \t\n　"
-
-# Most unmapped titles are respellings. A search for close matches has few candidates and settles
-# them, so only the rest takes part in the search at the lower threshold that was asked for.
-_CLOSE_MATCH = 0.8
+_IGNORED_CHARACTERS = " \t\n\N{IDEOGRAPHIC SPACE}"
 
 
 def spu_families(spu_map: DataFrame) -> DataFrame:
@@ -47,55 +42,27 @@ def trigrams(title: Column) -> Column:
 def suggest_spus(sources: Sources, threshold: float = 0.5) -> DataFrame:
     """For each unmapped product title, the most similar mapped one, and its SPU.
 
-    Similarity is the Jaccard index of the `trigrams`, and has to reach ``threshold``.
+    Similarity is the exact Jaccard index of the `trigrams`, and has to reach ``threshold``.
+    The search misses a title's best match with a probability of at most 2%.
     """
     used = stack(
         catalogs.daily_goods(sources.goods_snapshots).select("product_title"),
         sources.trade_orders.select("product_title"),
-        catalogs.mapping_rows(sources.spu_map).dropna(),
     )
-    distinct = used.groupBy("product_title").agg(F.min("spu_title").alias("spu_title"))
-    mapped = F.col("spu_title").isNotNull()
     titles = checkpoint(
-        distinct.withColumns({"grams": trigrams(F.col("product_title")), "mapped": mapped})
-    )
+        used.distinct()
+        .join(catalogs.unambiguous_mapping(sources.spu_map), "product_title", "full")
+        .withColumn("tokens", trigrams(F.col("product_title")))
+    ).where(F.size("tokens") > 0)
+    unmapped, mapped = titles.where("spu_title IS NULL"), titles.where("spu_title IS NOT NULL")
     # Titles with the same grams are compared once, through the first of them.
-    sets = checkpoint(
-        titles.groupBy("mapped", "grams").agg(
-            F.min("product_title").alias("id"),
-            F.min_by("spu_title", "product_title").alias("spu_title"),
-        )
-    )
-    tokens = order_tokens(sets.select("id", "mapped", F.explode("grams").alias("token")))
-    known, wanted = tokens.where("mapped"), tokens.where("NOT mapped")
-
-    matches = []
-    for level in sorted({threshold, max(threshold, _CLOSE_MATCH)}, reverse=True):
-        matches.append(checkpoint(_best_matches(wanted, known, sets, level)))
-        wanted = wanted.join(matches[-1], "id", "left_anti")
-    unmapped = titles.where("NOT mapped").select("product_title", "grams")
-    return unmapped.join(stack(*matches), "grams").select(
-        "product_title", "matched_title", "spu_title", "similarity"
-    )
-
-
-def _best_matches(wanted: DataFrame, known: DataFrame, sets: DataFrame, level: float) -> DataFrame:
-    candidates = stack(
-        candidate_pairs(wanted, known, level).toDF("id", "matched_title"),
-        candidate_pairs(known, wanted, level).toDF("matched_title", "id"),
+    queries, known = (
+        rows.groupBy("tokens").agg(F.min("product_title").alias("id")) for rows in (unmapped, mapped)
     )
-    ours = sets.where("NOT mapped").select("id", "grams")
-    theirs = sets.where("mapped").selectExpr("id AS matched_title", "grams AS other", "spu_title")
-    shared = F.size(F.array_intersect("grams", "other"))
-    similarity = shared / (F.size("grams") + F.size("other") - shared)
-    best = F.min(F.struct(-F.col("similarity"), "matched_title", "spu_title", "similarity"))
+    spus = mapped.select(F.col("product_title").alias("match"), "spu_title")
+    found = nearest_sets(queries, known, threshold).join(spus, "match").join(queries, "id")
     return (
-        candidates.distinct()
-        .join(theirs, "matched_title")
-        .join(ours, "id")
-        .withColumn("similarity", similarity)
-        .where(F.col("similarity") >= level)
-        .groupBy("id", "grams")
-        .agg(best.alias("best"))
-        .select("id", "grams", "best.matched_title", "best.spu_title", "best.similarity")
+        unmapped.drop("spu_title")
+        .join(found, "tokens")
+        .select("product_title", F.col("match").alias("matched_title"), "spu_title", "similarity")
     )

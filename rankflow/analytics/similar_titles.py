@@ -34,7 +34,7 @@ def similar_titles(displayed: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     tokens = order_tokens(members.join(distinct_sets, "id", "left_semi"))
     itself = distinct_sets.selectExpr("id AS smaller", "id AS larger", "size AS shared")
-    overlaps = _overlaps(candidate_pairs(tokens, tokens, threshold).distinct(), tokens)
+    overlaps = _overlaps(candidate_pairs(tokens, threshold), tokens)
     sized = overlaps.unionByName(itself.withColumn("sizes", 2 * F.col("shared")))
     jaccard = F.col("shared") / (F.col("sizes") - F.col("shared"))
     similar = sized.withColumn("jaccard", jaccard).where(F.col("jaccard") >= threshold)

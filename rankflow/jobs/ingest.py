@@ -81,10 +81,11 @@ def ingest_action_log(warehouse: Warehouse, folder: str, days: DaysLike | None =
     An action is filed under its own day however late it is delivered. Loading a subfolder again
     replaces what it gave before. A line without a valid hour has no day, and is quarantined too.
     """
-    all_lines = read_action_lines(warehouse.spark, folder)
+    hour = F.col("action.imp_hour")
+    sound = is_valid_hour(hour)
+    kept_if_broken = {name: F.when(~sound, F.col(name)) for name in ("file", "line")}
+    all_lines = read_action_lines(warehouse.spark, folder).withColumns(kept_if_broken)
     with _loading("action log ingest", all_lines, "load_date", days) as (lines, loaded):
-        hour = F.col("action.imp_hour")
-        sound = is_valid_hour(hour)
         actions = lines.where(sound).select(
             "action.*", day_of_hour(hour).alias("imp_date"), "load_date"
         )

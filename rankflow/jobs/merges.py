@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankflow.days import Days, DaysLike
 from rankflow.jobs.logs import logged_run
 from rankflow.operators.history import title_periods
+from rankflow.runtime import checkpoint_measured
 from rankflow.sources.tables import Sources
 from rankflow.storage.table import Field, Table
 from rankflow.storage.versioned import VERSION, VersionedTable
@@ -75,14 +76,17 @@ def merge_order_changes(sources: Sources, warehouse: Warehouse, days: DaysLike)
     table = VersionedTable(warehouse, ORDER_STATE)
     held = table.read().select("order_id", "change_dates", "last_date")
     merged_before = F.array_contains("change_dates", F.col("imp_date")).eqNullSafe(True)
-    keys = changes.select("order_id", "imp_date").distinct()
-    news = keys.join(held, "order_id", "left").where(~merged_before)
-    touched = Days.found_in(news, F.explode(F.array("imp_date", "last_date")))
+    state = [field.name for field in _LAST_STATE]
+    distinct = changes.select("order_id", "imp_date", *state).distinct()
+    news, new_and_former_days = checkpoint_measured(
+        distinct.join(held, "order_id", "left").where(~merged_before),
+        F.array_union(F.collect_set("imp_date"), F.collect_set("last_date")),
+    )
+    touched = Days.of(new_and_former_days)
     if not touched:
         return touched
 
-    state = [field.name for field in _LAST_STATE]
-    incoming = changes.join(news, ["order_id", "imp_date"], "left_semi").select(
+    incoming = news.select(
         "order_id",
         F.array("imp_date").alias("change_dates"),
         *state,

@@ -23,7 +23,8 @@ _PRIOR_TITLES = 8
 def propose_spus(daily_units: DataFrame, size: int = 10) -> DataFrame:
     """Per title with sales, the ``size`` best graded SPUs that sold only under other titles."""
     sales = daily_units.where(F.col("cid_title").isNotNull() & (F.col("tot_product_num") > 0))
-    sold = checkpoint(sales.groupBy("cid_title", "spu").agg(F.count("*").alias("days")))
+    titles = Groups.of(sales.groupBy("cid_title", "spu").agg(F.count("*").alias("days")), ["cid_title"])
+    sold = titles.rows
     members = checkpoint(_circle_members(sold))
 
     sizes = members.groupBy("circle").agg(F.count("*").alias("titles"))
@@ -34,9 +35,14 @@ def propose_spus(daily_units: DataFrame, size: int = 10) -> DataFrame:
     lists = Groups.of(graded, ["circle"]).numbered("place", best_first).rows
 
     # A title that sells k SPUs finds enough new ones within the first size + k places.
-    places = members.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("spus") + size)))
+    # Each of its SPUs asks for one of those places, and the first for the rest.
+    last_place = F.col("number") + size
+    places = F.sequence(F.when(F.col("number") == 1, 1).otherwise(last_place), last_place)
     candidates = (
-        places.join(lists, ["circle", "place"])
+        titles.numbered("number", ["spu"])
+        .rows.select("cid_title", F.explode(places).alias("place"))
+        .join(members, "cid_title")
+        .join(lists, ["circle", "place"])
         .groupBy("cid_title", "spu")
         .agg(F.max("grade").alias("grade"))
         .join(sold, ["cid_title", "spu"], "left_anti")
@@ -46,7 +52,7 @@ def propose_spus(daily_units: DataFrame, size: int = 10) -> DataFrame:
 
 
 def _circle_members(sold: DataFrame) -> DataFrame:
-    """(cid_title, spus, circle) for every circle of every title. The one of all has no host."""
+    """(cid_title, circle) for every circle of every title. The one of all has no host."""
     homes = sold.groupBy("spu").agg(
         F.min_by("cid_title", F.struct(-F.col("days"), "cid_title")).alias("host"),
         F.count("*").alias("sellers"),
@@ -67,9 +73,9 @@ def _circle_members(sold: DataFrame) -> DataFrame:
     )
     hosts = F.array_distinct(F.array("cid_title", "host", F.lit(None)))
     return (
-        sold.groupBy("cid_title")
-        .agg(F.count("*").alias("spus"))
+        sold.select("cid_title")
+        .distinct()
         .join(chosen, "cid_title", "left")
-        .select("cid_title", "spus", F.explode(hosts).alias("host"))
-        .select("cid_title", "spus", F.struct("host").alias("circle"))
+        .select("cid_title", F.explode(hosts).alias("host"))
+        .select("cid_title", F.struct("host").alias("circle"))
     )

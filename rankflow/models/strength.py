@@ -18,7 +18,7 @@ _LEVEL = [*LIST, "total"]
 def selling_strengths(daily_units: DataFrame, iterations: int = 10) -> DataFrame:
     """Per SPU, its ``lists``, the ``wins`` in which it outsold another, and its ``strength``."""
     totals = daily_units.select(*ENTRY, F.col("tot_product_num").alias("total")).dropna()
-    lists = Groups.of(totals, LIST).with_columns(spus=F.lit(1))
+    lists = Groups.of(totals, LIST)
     fitted = _update(lists.with_columns(strength=F.lit(1.0)))
     for _ in range(iterations - 1):
         fitted = _update(lists.join(measured_side(fitted.select("spu", "strength")), "spu"))
@@ -26,15 +26,13 @@ def selling_strengths(daily_units: DataFrame, iterations: int = 10) -> DataFrame
 
 
 def _update(lists: Groups) -> DataFrame:
-    outcomes = _contests(lists.short).select("spu", "won", "load")
+    """A row wins against the field of all rows that sold at most as much, itself included.
+
+    Each win puts a load of 1 / (the field's strength) on every row of that field.
+    """
+    outcomes = _short_list_outcomes(lists.short)
     if lists.long is not None:
-        # SPUs with equal totals fare alike. Pooling them shortens a list for good, because
-        # k different totals take about k * k / 2 units.
-        levels = lists.long.groupBy(*_LEVEL).agg(
-            F.sum("spus").alias("spus"), F.sum("strength").alias("strength")
-        )
-        pooled = lists.long.select(*_LEVEL, "spu").join(_contests(levels), _LEVEL)
-        outcomes = outcomes.unionByName(pooled.select("spu", "won", "load"))
+        outcomes = outcomes.unionByName(_long_list_outcomes(lists.long))
     wins = F.count_if("won")
     return outcomes.groupBy("spu").agg(
         F.count("*").alias("lists"),
@@ -43,15 +41,23 @@ def _update(lists: Groups) -> DataFrame:
     )
 
 
-def _contests(rows: DataFrame) -> DataFrame:
-    """Add whether a row ``won``, and its ``load``: 1 / field for each win that it took part in."""
+def _short_list_outcomes(rows: DataFrame) -> DataFrame:
     upwards = Window.partitionBy(*LIST).orderBy("total")
     downwards = Window.partitionBy(*LIST).orderBy(F.col("total").desc())
-    contested = rows.withColumns(
-        {
-            "won": F.col("total") > F.min("total").over(upwards),
-            "field": F.sum("strength").over(upwards),
-        }
-    )
+    won = F.col("total") > F.min("total").over(upwards)
+    contests = rows.withColumns({"won": won, "field": F.sum("strength").over(upwards)})
+    charge = F.when(F.col("won"), 1 / F.col("field")).otherwise(0.0)
+    return contests.select("spu", "won", F.sum(charge).over(downwards).alias("load"))
+
+
+def _long_list_outcomes(rows: DataFrame) -> DataFrame:
+    # Rows with equal totals fare alike, so they are pooled. That leaves few, however long the list.
+    pooled = rows.groupBy(*_LEVEL).agg(F.count("*").alias("spus"), F.sum("strength").alias("sum"))
     charge = F.when(F.col("won"), F.col("spus") / F.col("field")).otherwise(0.0)
-    return contested.withColumn("load", F.sum(charge).over(downwards))
+    levels = (
+        Groups.of(pooled, LIST)
+        .with_running_sums(["total"], field=F.col("sum"), field_size=F.col("spus"))
+        .with_columns(won=F.col("field_size") > F.col("spus"))
+        .with_running_sums([F.col("total").desc()], load=charge)
+    )
+    return rows.join(levels.rows, _LEVEL).select("spu", "won", "load")

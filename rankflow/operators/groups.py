@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rankflow.runtime import checkpoint, checkpoint_measured, small_frame
 
 MAX_GROUP_ROWS = "spark.rankflow.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 500_000
 
 # Groups are measured in this many hash buckets, which bounds the broadcast of the full ones.
 # A short group that shares a bucket with a long one merely takes the slower way.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rankflow.runtime import checkpoint_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_PAIRS_PER_TASK = 1_000_000
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -41,3 +42,23 @@ def measured_side(summary: DataFrame) -> DataFrame:
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(summary.columns)
     stored, size = checkpoint_measured(summary, F.sum(row_bytes))
     return stored.hint("broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge")
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many join that spreads the pairs of a crowded key over several tasks.
+
+    Spark judges skew by the bytes that go into a join, which says nothing about the pairs that come
+    out. So the pairs are counted first. Both inputs are read twice, and should be cheap.
+    """
+    sides = stack(left.select(key, F.lit(1).alias("left")), right.select(key, F.lit(1).alias("right")))
+    parts = F.least(F.ceil(F.count("left") * F.count("right") / MAX_PAIRS_PER_TASK), F.count("left"))
+    crowded = measured_side(sides.groupBy(key).agg(parts.alias("_parts")).where("_parts > 1"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.join(crowded, key, "left").fillna(1, subset="_parts")
+        return counted.withColumn("_salt", salt).drop("_parts")
+
+    one_part = F.pmod(F.xxhash64(*left.columns), F.col("_parts"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    copies = salted(right, every_part).hint("merge")
+    return salted(left, one_part).join(copies, [key, "_salt"]).drop("_salt")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.groups import Groups
-from rankflow.operators.joins import look_up
+from rankflow.operators.joins import look_up, spread_join
 from rankflow.runtime import checkpoint
 
 
@@ -22,22 +22,23 @@ def order_tokens(members: DataFrame) -> DataFrame:
     return checkpoint(ordered.rows)
 
 
-def candidate_pairs(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
+def candidate_pairs(tokens: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ids (smaller, larger), of sets in that order of size, that may be similar.
 
-    Both inputs are rows of one `order_tokens` result. Sets of equal size fit either role.
+    ``tokens`` is the result of `order_tokens`. Sets of equal size fit either role.
     """
     # Sets of sizes a and b are similar if they share at least this much of a + b.
     share = threshold / (1 + threshold)
-    small = _front(smaller, "smaller", 2 * share)
-    large = _front(larger, "larger", threshold)
+    small = _front(tokens, "smaller", 2 * share)
+    large = _front(tokens, "larger", threshold)
     needed = share * (F.col("smaller_size") + F.col("larger_size"))
     return (
-        small.join(large, "token")
+        spread_join(small, large, "token")
         .where(F.col("smaller_size") <= F.col("larger_size"))
         .where(_reaches(F.least("smaller_left", "larger_left"), needed))
         .where(F.col("smaller") != F.col("larger"))
         .select("smaller", "larger")
+        .distinct()
     )
 
 

@@ -46,10 +46,11 @@ def mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.suggest_spus(Sources.from_folder(spark, data_dir), threshold=0.5)
 
 
-MAPPING_SUGGESTIONS_SQL = """
+# The best matches of all. The suggestions may miss a few, and may break ties differently.
+BEST_TITLE_MATCHES_SQL = """
 WITH titles AS (
     SELECT product_title, min(spu_title) AS spu_title,
-           translate(product_title, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ \t\n　',
+           translate(product_title, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ \t\n\N{IDEOGRAPHIC SPACE}',
                      'abcdefghijklmnopqrstuvwxyz') AS plain
     FROM (SELECT product_title, spu_title FROM spu_map WHERE spu_title IS NOT NULL
           UNION SELECT title, NULL FROM goods_snapshots

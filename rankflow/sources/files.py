@@ -22,7 +22,9 @@ def read_action_lines(spark: SparkSession, folder: str) -> DataFrame:
     Columns: load_date, file, line, and the parsed ``action``. That is null unless the line is
     exactly one JSON object whose values fit the declared types.
     """
-    lines = spark.read.schema("line string, load_date bigint").text(folder)
+    lines = spark.read.schema("line string").text(folder)
+    nothing_delivered = "load_date" not in lines.columns and not lines.inputFiles()
+    load_date = F.lit(None) if nothing_delivered else F.col("load_date")
     # Spark's parser ignores whatever follows a complete object, but not inside an enclosing one.
     enclosed = F.from_json(
         F.concat(F.lit('{"action":'), "line", F.lit(',"complete":true}')),
@@ -30,7 +32,10 @@ def read_action_lines(spark: SparkSession, folder: str) -> DataFrame:
         {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"},
     )
     parsed = lines.select(
-        "load_date", F.col("_metadata.file_path").alias("file"), "line", enclosed.alias("parsed")
+        load_date.cast("long").alias("load_date"),
+        F.col("_metadata.file_path").alias("file"),
+        "line",
+        enclosed.alias("parsed"),
     )
     sound = F.col("parsed.complete") & F.col("parsed.unparsed").isNull()
     return parsed.withColumn("action", F.when(sound, F.col("parsed.action"))).drop("parsed")

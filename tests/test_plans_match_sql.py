@@ -76,7 +76,6 @@ STATEMENTS = {
     scoreboard.disagreement_alerts: scoreboard.DISAGREEMENT_ALERTS_SQL,
     similarity.spu_families: similarity.SPU_FAMILIES_SQL,
     similarity.titles_with_similar_assortments: similarity.SIMILAR_TITLES_SQL,
-    similarity.mapping_suggestions: similarity.MAPPING_SUGGESTIONS_SQL,
     stored.position_rank_job: ranks.POSITION_RANKS_SQL,
     stored.sales_rank_job: ranks.SALES_RANKS_SQL,
     stored.preference_rank_job: ranks.PREFERENCE_RANKS_SQL,
@@ -130,7 +129,7 @@ def test_with_long_groups_cut_into_pieces(spark, configure, odd_dir, query):
     distances.disagreement_by_title,
     stored.rank_disagreement_report,
     display.order_slot_attribution,
-    similarity.mapping_suggestions,
+    similarity.spu_families,
 )
 def test_on_the_sample_tables(spark, data_root, query):
     data_dir = f"{data_root}/sf0.01"

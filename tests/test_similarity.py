@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from rankflow.analytics.mapping import spu_families, suggest_spus, trigrams
 from rankflow.analytics.similar_titles import similar_titles
+from rankflow.operators import joins
 from rankflow.operators.similarity import candidate_pairs, order_tokens
-from tests.support.compare import assert_same_rows
+from rankflow.plans.similarity import BEST_TITLE_MATCHES_SQL, mapping_suggestions
+from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.tables import filing, frame, goods, make_sources, order
 
 
@@ -41,7 +43,7 @@ def test_similar_titles_are_exactly_those_of_comparing_all_pairs(spark, threshol
 def test_a_token_that_every_set_has_makes_no_candidates(spark):
     rows = [(i, token) for i in range(200) for token in ("gift box", f"own {i}")]
     tokens = order_tokens(frame(spark, "id bigint, token string", rows))
-    assert candidate_pairs(tokens, tokens, 0.5).isEmpty()
+    assert candidate_pairs(tokens, 0.5).isEmpty()
 
 
 def test_trigrams_are_runs_of_code_points(spark):
@@ -72,3 +74,23 @@ def test_suggestions_take_the_most_similar_mapped_title(spark):
             *(("abcdxyz", "abcdxy", "other", 0.8), ("cdef", "abcdef", "first", 0.5)),
         ],
     )
+
+
+@pytest.mark.parametrize("tables", ["odd rows", "sf0.01"])
+def test_nearly_all_suggestions_are_the_best_match(spark, data_root, odd_dir, tables):
+    data_dir = odd_dir if tables == "odd rows" else f"{data_root}/{tables}"
+    best = {row[0]: row[3] for row in tuples(run_sql(BEST_TITLE_MATCHES_SQL, data_dir))}
+    suggested = tuples(mapping_suggestions(spark, data_dir).select("product_title", "similarity"))
+    assert len(suggested) == len(dict(suggested))
+    assert all(0.5 <= similarity <= best[title] for title, similarity in suggested)
+    assert len(best.items() & suggested) >= 0.98 * len(best) > 0
+
+
+def test_the_pairs_of_a_crowded_key_are_spread_and_all_kept(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(joins, "MAX_PAIRS_PER_TASK", 50)
+    rows = [("crowded", i) for i in range(40)] + [("rare", 1), (None, 2)]
+    left, right = (frame(spark, f"key string, {name} bigint", rows) for name in "ab")
+    joined = joins.spread_join(left, right, "key")
+    assert_same_rows(joined, [(k, a, b) for k, a in rows for other, b in rows if k and k == other])
+    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 800
