@@ -7,7 +7,7 @@ from rankflow.functions.calendar import day_of_hour
 from rankflow.operators import catalogs, impressions, orders
 from rankflow.operators.joins import look_up, stack
 from rankflow.operators.keys import ENTRY, LIST
-from rankflow.operators.rankings import ranked_grades
+from rankflow.operators.rankings import is_ranked_grade
 from rankflow.sources.tables import Sources
 
 
@@ -36,7 +36,7 @@ def source_readiness(sources: Sources) -> DataFrame:
         F.sum("count").alias("action_rows"), F.count("*").alias("action_hours")
     )
     content = catalogs.daily_content(sources.content_snapshots)
-    grades = ranked_grades(sources.preference_grades)
+    grades = sources.preference_grades
     # A day also counts if all it has is a content snapshot before the closing hour.
     opened = sources.content_snapshots.select(day_of_hour(F.col("imp_hour")).alias("imp_date"))
     counts = _side_by_side(
@@ -46,7 +46,7 @@ def source_readiness(sources: Sources) -> DataFrame:
         _rows_and_repeats(content, "cid", "content_rows", "repeated_cids"),
         _rows_and_repeats(sources.goods_snapshots, "goods_id", "goods_rows", "repeated_goods"),
         sources.trade_orders.groupBy("imp_date").agg(F.count("*").alias("order_rows")),
-        grades.groupBy("imp_date").agg(F.count("*").alias("grade_rows")),
+        grades.groupBy("imp_date").agg(F.count_if(is_ranked_grade()).alias("grade_rows")),
     )
     scarcest = F.least("action_rows", "content_rows", "goods_rows", "order_rows", "grade_rows")
     return counts.withColumn("ready", scarcest > 0)

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.calendar import DAYS_PER_WEEK, add_days, day_number
 from rankflow.operators.groups import Groups, top_rows
+from rankflow.operators.joins import stack
 from rankflow.operators.keys import ENTRY, LIST
 from rankflow.operators.rankings import most_units_first
 from rankflow.runtime import checkpoint_measured
 
+_GRAND_TOTAL = 7
+
 
 def best_sellers(daily_units: DataFrame, size: int) -> DataFrame:
     """The first ``size`` ranks of each known title's sales ranking, without ranking the rest."""
@@ -55,12 +58,16 @@ def sales_cube(enriched_orders: DataFrame) -> DataFrame:
 
     ``level`` adds 4, 2 and 1 where the day, the title and the SPU are summed over.
     """
+    # A row of nulls adds to no sum or count, but makes sure that there is a grand total.
+    blank = enriched_orders.sparkSession.range(1, numPartitions=1)
     return (
-        enriched_orders.cube(*ENTRY)
+        stack(enriched_orders, blank)
+        .cube(*ENTRY)
         .agg(
             F.grouping_id().cast("int").alias("level"),
             F.sum("product_num").alias("units"),
             F.count_distinct("order_id").alias("order_count"),
         )
+        .where((F.col("order_count") > 0) | (F.col("level") == _GRAND_TOTAL))
         .select("level", *ENTRY, "units", "order_count")
     )

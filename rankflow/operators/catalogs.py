@@ -44,6 +44,12 @@ def spu_or_title() -> Column:
     return F.coalesce("spu_title", "product_title")
 
 
+def goods_spus(goods_snapshots: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each day's titled goods with their ``spu``, once for every row of the mapping they match."""
+    mapped = daily_goods(goods_snapshots).join(mapping, "product_title", "left")
+    return mapped.withColumn("spu", spu_or_title())
+
+
 def count_copies(catalog: DataFrame, name: str) -> DataFrame:
     """Each distinct row once, with the number of its copies in the column ``name``.
 

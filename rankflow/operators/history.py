@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankflow.days import ALL_DAYS, Days
 from rankflow.operators import impressions, rankings
 from rankflow.operators.joins import look_up
 from rankflow.sources.tables import Sources
@@ -56,16 +57,17 @@ def _known_titles(content_snapshots: DataFrame) -> DataFrame:
     )
 
 
-def position_ranks_as_of(sources: Sources) -> DataFrame:
+def position_ranks_as_of(sources: Sources, days: Days = ALL_DAYS) -> DataFrame:
     """The position ranks, with each impression under the title last known at its hour.
 
     This ranks a day before its closing snapshot exists, and later snapshots never change it.
+    The title may come from a snapshot before ``days``.
     """
-    shown = impressions.card_impressions(sources.app_actions)
+    shown = impressions.card_impressions(sources.on(days).app_actions)
     hourly = impressions.display_totals(shown, [*impressions.DISPLAY, "imp_hour"])
     hour, until = F.col("imp_hour"), F.col("known_until")
     in_force = (hour >= F.col("known_from")) & (until.isNull() | (hour < until))
     titles = _known_titles(sources.content_snapshots)
     titled = look_up(hourly, titles, (F.col("cid") == F.col("known_cid")) & in_force)
-    positions = rankings.mean_positions(impressions.weigh_by_spu(titled, sources))
+    positions = rankings.mean_positions(impressions.weigh_by_spu(titled, sources.on(days)))
     return rankings.rank_by_position(positions)

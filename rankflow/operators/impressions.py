@@ -53,20 +53,14 @@ def attach_title(rows: DataFrame, content: DataFrame) -> DataFrame:
     return rows.join(content, ["imp_date", "cid"], "left")
 
 
-def attach_spu(rows: DataFrame, goods: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add ``spu`` for every goods row of the same day and id; drop rows that match none."""
-    # Mapping the catalog first spares the far larger ``rows`` a join.
-    spus = goods.join(mapping, "product_title", "left").withColumn("spu", catalogs.spu_or_title())
-    return rows.join(spus.drop("product_title", "spu_title"), ["imp_date", "goods_id"])
-
-
 def enrich_impressions(sources: Sources) -> DataFrame:
-    """One row per card impression and combination of the catalog rows that it matches."""
-    with_spu = attach_spu(
-        card_impressions(sources.app_actions),
-        catalogs.daily_goods(sources.goods_snapshots),
-        catalogs.mapping_rows(sources.spu_map),
-    )
+    """One row per card impression and combination of the catalog rows that it matches.
+
+    An impression of goods without a title that day is dropped.
+    """
+    # Mapping the catalog first spares the far larger log a join.
+    spus = catalogs.goods_spus(sources.goods_snapshots, catalogs.mapping_rows(sources.spu_map))
+    with_spu = card_impressions(sources.app_actions).join(spus, ["imp_date", "goods_id"])
     return attach_title(with_spu, catalogs.daily_content(sources.content_snapshots)).select(
         "event_id", "imp_date", "user_id", "cid", "cid_title", "spu", "item_idx", "slot"
     )
@@ -74,13 +68,13 @@ def enrich_impressions(sources: Sources) -> DataFrame:
 
 def weigh_by_spu(summaries: DataFrame, sources: Sources) -> DataFrame:
     """Add ``spu`` by day and goods_id, and in ``copies`` how often the match is repeated."""
-    matched = attach_spu(
-        summaries,
-        catalogs.count_copies(catalogs.daily_goods(sources.goods_snapshots), "copies"),
-        catalogs.count_copies(catalogs.mapping_rows(sources.spu_map), "filings"),
+    filings = catalogs.count_copies(catalogs.mapping_rows(sources.spu_map), "filings")
+    spus = (
+        catalogs.goods_spus(sources.goods_snapshots, filings)
+        .groupBy("imp_date", "goods_id", "spu")
+        .agg(F.sum(catalogs.copies_or_one("filings")).alias("copies"))
     )
-    copies = F.col("copies") * catalogs.copies_or_one("filings")
-    return matched.withColumn("copies", copies).drop("filings")
+    return summaries.join(spus, ["imp_date", "goods_id"])
 
 
 def weigh_by_entry(summaries: DataFrame, sources: Sources) -> DataFrame:

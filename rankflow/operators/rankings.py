@@ -37,10 +37,14 @@ def daily_positions(sources: Sources) -> DataFrame:
     return mean_positions(impressions.weigh_by_entry(totals, sources))
 
 
+def is_ranked_grade() -> Column:
+    """Whether a grade is one for a title or a franchise."""
+    return F.col("prefer_type").isin(TITLE_PREFERENCE, FRANCHISE_PREFERENCE)
+
+
 def ranked_grades(preference_grades: DataFrame) -> DataFrame:
     """The grades for titles and franchises, from a table or a stream."""
-    kept = F.col("prefer_type").isin(TITLE_PREFERENCE, FRANCHISE_PREFERENCE)
-    return preference_grades.where(kept).select(*PREFERENCE_LIST, "spu", "grade")
+    return preference_grades.where(is_ranked_grade()).select(*PREFERENCE_LIST, "spu", "grade")
 
 
 def highest_display_first() -> Column:

@@ -116,6 +116,9 @@ def odd_shop(seed: int = 1) -> dict[str, list[dict]]:
             *(filing(None, "alone"), filing("", "lamp"), filing("retired", "tote")),
         ],
         "trade_orders": [row for order_id in range(400) for row in _order_changes(dice, order_id)],
-        "preference_grades": [_grade(dice) for _ in range(1500)],
+        "preference_grades": [
+            *(_grade(dice) for _ in range(1500)),
+            grade(kind="topic_interest", day=20211205),
+        ],
     }
     return {name: dice.with_repeats(rows) for name, rows in tables.items()}
