@@ -1,4 +1,4 @@
-"""What the display of goods achieves: reach, clicks and sales per impression, and in which slots."""
+"""What the display of goods achieves: reach, clicks and sales, and in which slots."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow.functions.calendar import DAYS_PER_WEEK, day_number
-from rankflow.operators import impressions, orders
+from rankflow.operators import impressions, orders, rankings
 from rankflow.operators.groups import Groups
 from rankflow.operators.impressions import CART, CLICK, DISPLAY, IMPRESSION
+from rankflow.operators.joins import measured_side
 from rankflow.operators.keys import LIST
+from rankflow.runtime import checkpoint
 from rankflow.sources.tables import Sources
 
 # 2^13 registers keep a sketch at about 4 KB and its standard error near one percent.
@@ -34,15 +36,7 @@ def funnel_by_slot(app_actions: DataFrame) -> DataFrame:
     carted = (F.col("pgid") == impressions.GOODS_LIST_PAGE) & (F.col("ei") == CART)
     steps = app_actions.where(impressions.is_card_action(IMPRESSION, CLICK) | carted)
     return (
-        impressions.parse_actions(steps)
-        .select("event_id", "imp_date", "slot", "ei")
-        .distinct()
-        .groupBy("imp_date", "slot")
-        .agg(
-            F.count_if(F.col("ei") == IMPRESSION).alias("impressions"),
-            F.count_if(F.col("ei") == CLICK).alias("click_count"),
-            F.count_if(F.col("ei") == CART).alias("cart_count"),
-        )
+        impressions.count_distinct_actions(steps, ["imp_date", "slot"])
         .withColumn("click_rate", F.try_divide("click_count", "impressions"))
         .withColumn("cart_rate", F.try_divide("cart_count", "click_count"))
     )
@@ -61,6 +55,46 @@ def conversion_ranks(sources: Sources, min_impressions: int = 20) -> DataFrame:
     return Groups.of(rates, ["cid_title"]).numbered("rank_num", best_first).rows
 
 
+def net_position_ranks(sources: Sources) -> DataFrame:
+    """The position ranks of known titles without what distorts them in the daily job.
+
+    Every action and every match in the catalogs counts once, and an impression only if its slot
+    can be read and lies in the list.
+    """
+    shown = impressions.card_impressions(sources.app_actions).where(F.col("slot") >= 1)
+    events = shown.select("event_id", *DISPLAY, "item_idx", "slot").distinct()
+    totals = impressions.display_totals(events)
+    once = impressions.weigh_by_entry(totals, sources).withColumn("copies", F.lit(1))
+    return rankings.rank_by_position(rankings.mean_positions(once).dropna())
+
+
+def click_ranks(sources: Sources, prior_clicks: float = 2.0) -> DataFrame:
+    """Rank each title's SPUs by their clicks over those that their slots get on average.
+
+    Unlike the click rate, this ``click_lift`` doesn't favour what operators already put on top.
+    ``prior_clicks`` are added to both sides, which keeps rarely shown SPUs near 1.
+    """
+    actions = sources.app_actions.where(impressions.is_card_action(IMPRESSION, CLICK))
+    cells = checkpoint(impressions.count_distinct_actions(actions, [*DISPLAY, "slot"]))
+    rate = F.try_divide(F.sum("click_count"), F.sum("impressions"))
+    rates = cells.groupBy("slot").agg(rate.alias("rate")).dropna()
+    expected = cells.join(measured_side(rates), "slot").withColumn(
+        "expected_clicks", F.col("impressions") * F.col("rate")
+    )
+    counts = ("impressions", "click_count", "expected_clicks")
+    lift = (F.col("click_count") + prior_clicks) / (F.col("expected_clicks") + prior_clicks)
+    offers = (
+        impressions.weigh_by_entry(expected, sources)
+        .groupBy(*_OFFER)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .dropna()
+        # Rounded, so that the order in which doubles were added decides no tie.
+        .withColumn("click_lift", F.round(lift, 9))
+    )
+    best_first = [F.col("click_lift").desc(), "spu"]
+    return Groups.of(offers, ["cid_title"]).numbered("rank_num", best_first).rows
+
+
 def title_reach(sources: Sources) -> DataFrame:
     """Per day and title, about how many users saw its list that day and in the week up to it.
 

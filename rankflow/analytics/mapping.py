@@ -57,7 +57,8 @@ def suggest_spus(sources: Sources, threshold: float = 0.5) -> DataFrame:
     unmapped, mapped = titles.where("spu_title IS NULL"), titles.where("spu_title IS NOT NULL")
     # Titles with the same grams are compared once, through the first of them.
     queries, known = (
-        rows.groupBy("tokens").agg(F.min("product_title").alias("id")) for rows in (unmapped, mapped)
+        rows.groupBy("tokens").agg(F.min("product_title").alias("id"))
+        for rows in (unmapped, mapped)
     )
     spus = mapped.select(F.col("product_title").alias("match"), "spu_title")
     found = nearest_sets(queries, known, threshold).join(spus, "match").join(queries, "id")

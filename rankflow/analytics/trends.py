@@ -82,12 +82,7 @@ def weekly_distances(sources: Sources) -> DataFrame:
         .agg(rankings.mean_slot().alias("position"))
     )
     units = orders.daily_units(sources).select(*key, F.col("tot_product_num").alias("units"))
-    grades = (
-        rankings.ranked_grades(sources.preference_grades)
-        .where(~F.isnan("grade"))
-        .withColumnRenamed("prefer_name", "cid_title")
-        .select(*key, "grade")
-    )
+    grades = rankings.title_grades(sources.preference_grades).select(*key, "grade")
     scores = (
         stack(positions, units, grades)
         .groupBy(*week, "spu")

@@ -40,7 +40,8 @@ def label_impressions(app_actions: DataFrame) -> DataFrame:
             F.min(F.when(F.col("period") != period, F.col("micros"))).alias("first_after"),
         )
     )
-    shown = card_impressions(timed).select("event_id", "user_id", "imp_hour", "micros", *_PRIOR_CLICKS)
+    kept = ["event_id", "user_id", "imp_hour", "micros", *_PRIOR_CLICKS]
+    shown = card_impressions(timed).select(*kept)
     clicked = (F.col("last_here") >= F.col("micros")) | (
         F.col("first_after") <= F.col("micros") + CLICK_WINDOW_MICROS
     )

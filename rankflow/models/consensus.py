@@ -22,9 +22,9 @@ _UNRANKED = 1 << 52
 def median_consensus(merged: Groups) -> DataFrame:
     """Order each list by the median of its three ranks, with missing ranks placed last.
 
-    The footrule distance from this order to the three is at most twice the least possible (Fagin,
-    Kumar and Sivakumar, 2003), and as a rule within a few percent. The least would take an
-    assignment problem per list, which can't be spread over tasks.
+    The footrule distance from this order to the three is at most twice the least possible (Fagin
+    et al., "Comparing and Aggregating Rankings with Ties", 2004), and as a rule within a few
+    percent. The least would take an assignment problem per list, which can't be spread over tasks.
     """
     total = F.col("r1") + F.col("r2") + F.col("r3")
     median = total - F.least(*RANK_COLUMNS) - F.greatest(*RANK_COLUMNS)
@@ -63,7 +63,8 @@ def _walk_in_tasks(short_lists: DataFrame, steps: int, jump: float) -> DataFrame
     return (
         short_lists.groupBy(*LIST)
         .agg(entries.alias("entries"))
-        .select(*LIST, "entries.spu", scores("entries.r1", "entries.r2", "entries.r3").alias("score"))
+        .withColumn("score", scores("entries.r1", "entries.r2", "entries.r3"))
+        .withColumn("spu", F.col("entries.spu"))
         .select(*LIST, F.inline_outer(F.arrays_zip("spu", "score")))
     )
 

@@ -58,7 +58,8 @@ def _with_nearby_days(standings: DataFrame, reach: int) -> DataFrame:
 
     def other_days_mean(standing: Column) -> Column:
         total = F.sum(standing).over(around) - F.zeroifnull(standing)
-        return F.try_divide(total, F.count(standing).over(around) - standing.isNotNull().cast("int"))
+        days = F.count(standing).over(around) - standing.isNotNull().cast("int")
+        return F.try_divide(total, days)
 
     means = {f"{r}_nearby": other_days_mean(F.col(f"{r}_standing")) for r in RANK_COLUMNS}
     return standings.withColumn("day", day_number(F.col("imp_date"))).withColumns(means).drop("day")

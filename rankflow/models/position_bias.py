@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.groups import Groups
-from rankflow.operators.impressions import CLICK, IMPRESSION, is_card_action, parse_actions
+from rankflow.operators.impressions import CLICK, IMPRESSION, count_distinct_actions, is_card_action
 from rankflow.operators.joins import measured_side
 from rankflow.runtime import checkpoint_measured
 
@@ -18,16 +18,8 @@ _ITEM = ["cid", "goods_id"]
 
 def slot_biases(app_actions: DataFrame, iterations: int = 10) -> DataFrame:
     """Per slot, its impressions and clicks, and as ``bias`` its factor relative to slot 1's."""
-    actions = parse_actions(app_actions.where(is_card_action(IMPRESSION, CLICK)))
-    cells = (
-        actions.select("event_id", "ei", *_ITEM, "slot")
-        .distinct()
-        .groupBy(*_ITEM, "slot")
-        .agg(
-            F.count_if(F.col("ei") == IMPRESSION).alias("impressions"),
-            F.count_if(F.col("ei") == CLICK).alias("click_count"),
-        )
-    )
+    actions = app_actions.where(is_card_action(IMPRESSION, CLICK))
+    cells = count_distinct_actions(actions, [*_ITEM, "slot"]).drop("cart_count")
     items = Groups.of(cells.where(F.col("impressions") > 0), _ITEM).dropna()
 
     slots = _refit(items.with_columns(factor=F.lit(1.0)))

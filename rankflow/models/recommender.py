@@ -23,7 +23,8 @@ _PRIOR_TITLES = 8
 def propose_spus(daily_units: DataFrame, size: int = 10) -> DataFrame:
     """Per title with sales, the ``size`` best graded SPUs that sold only under other titles."""
     sales = daily_units.where(F.col("cid_title").isNotNull() & (F.col("tot_product_num") > 0))
-    titles = Groups.of(sales.groupBy("cid_title", "spu").agg(F.count("*").alias("days")), ["cid_title"])
+    sale_days = sales.groupBy("cid_title", "spu").agg(F.count("*").alias("days"))
+    titles = Groups.of(sale_days, ["cid_title"])
     sold = titles.rows
     members = checkpoint(_circle_members(sold))
 

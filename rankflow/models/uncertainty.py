@@ -105,7 +105,7 @@ def _describe_null_distribution(filled: Groups) -> DataFrame:
 
 
 def _ties_per_place(filled: DataFrame) -> DataFrame:
-    """For each place 1..n, the rows that have it as r2, and the gap of the row that has it as r1."""
+    """Per place 1..n, the rows that have it as r2, and the gap of the row that has it as r1."""
     roles = F.array(
         F.expr("struct(r1 AS place, 0 AS ties, abs(r1 - r2) AS gap)"),
         F.expr("struct(r2 AS place, 1 AS ties, 0L AS gap)"),

@@ -36,13 +36,8 @@ def reorder_uplift(sources: Sources) -> DataFrame:
 
 def recommended_slots(positions: DataFrame, preference_grades: DataFrame) -> DataFrame:
     """Each displayed and graded SPU's mean ``slot``, and the ``new_slot`` that its grade earns."""
-    grades = (
-        rankings.ranked_grades(preference_grades)
-        .withColumnRenamed("prefer_name", "cid_title")
-        .dropna()
-        .groupBy(*ENTRY)
-        .agg(F.max("grade").alias("grade"))
-    )
+    entries = rankings.title_grades(preference_grades).groupBy(*ENTRY)
+    grades = entries.agg(F.max("grade").alias("grade"))
     # Unreadable slots can pull a mean below the first slot.
     slots = positions.dropna().select(*ENTRY, F.greatest("new_item_idx", F.lit(1.0)).alias("slot"))
     placed = (

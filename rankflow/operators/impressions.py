@@ -48,6 +48,13 @@ def card_impressions(app_actions: DataFrame) -> DataFrame:
     return parse_actions(app_actions.where(is_card_action(IMPRESSION)))
 
 
+def count_distinct_actions(app_actions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``impressions``, ``click_count`` and ``cart_count`` per group, with each event_id once."""
+    kinds = {"impressions": IMPRESSION, "click_count": CLICK, "cart_count": CART}
+    events = parse_actions(app_actions).select("event_id", "ei", *by).distinct()
+    return events.groupBy(*by).agg(*(F.count_if(F.col("ei") == kinds[k]).alias(k) for k in kinds))
+
+
 def attach_title(rows: DataFrame, content: DataFrame) -> DataFrame:
     """Add the columns of every content row of the same day and cid; null if there is none."""
     return rows.join(content, ["imp_date", "cid"], "left")

@@ -50,8 +50,9 @@ def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Spark judges skew by the bytes that go into a join, which says nothing about the pairs that come
     out. So the pairs are counted first. Both inputs are read twice, and should be cheap.
     """
-    sides = stack(left.select(key, F.lit(1).alias("left")), right.select(key, F.lit(1).alias("right")))
-    parts = F.least(F.ceil(F.count("left") * F.count("right") / MAX_PAIRS_PER_TASK), F.count("left"))
+    sides = stack(left.selectExpr(key, "1 AS left"), right.selectExpr(key, "1 AS right"))
+    pairs = F.count("left") * F.count("right")
+    parts = F.least(F.ceil(pairs / MAX_PAIRS_PER_TASK), F.count("left"))
     crowded = measured_side(sides.groupBy(key).agg(parts.alias("_parts")).where("_parts > 1"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:

@@ -51,7 +51,7 @@ def _signed(sets: DataFrame) -> DataFrame:
         return pd.Series(list(np.column_stack(least).astype(np.int32)))
 
     # Numbers are far cheaper than texts to shuffle and to compare, pair by pair.
-    hashed = sets.select("id", F.transform("tokens", lambda token: F.xxhash64(token)).alias("tokens"))
+    hashed = sets.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
     signed = hashed.withColumn("signature", min_hashes("tokens"))
     return checkpoint(signed.withColumn("number", F.monotonically_increasing_id()))
 

@@ -47,6 +47,12 @@ def ranked_grades(preference_grades: DataFrame) -> DataFrame:
     return preference_grades.where(is_ranked_grade()).select(*PREFERENCE_LIST, "spu", "grade")
 
 
+def title_grades(preference_grades: DataFrame) -> DataFrame:
+    """(imp_date, cid_title, spu, grade) for the ranked grades that are complete and not NaN."""
+    named = ranked_grades(preference_grades).withColumnRenamed("prefer_name", "cid_title")
+    return named.drop("prefer_type").dropna()
+
+
 def highest_display_first() -> Column:
     """The smallest mean slot first, after the SPUs that have none."""
     return F.col("new_item_idx").asc_nulls_first()

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.analytics import agreement, kendall
+from rankflow.analytics import agreement, kendall, ties
 from rankflow.operators.filling import fill_ranks
-from rankflow.plans.distances import RANKS_FILLED_SQL
+from rankflow.plans.distances import LIST_DISTANCES_SQL, RANKS_FILLED_SQL
 from rankflow.plans.ranks import (
+    MEAN_POSITIONS_SQL,
     MERGED_RANKS_SQL,
     PREFERENCE_RANKS_SQL,
+    UNITS_SOLD_SQL,
     collected_lists,
     merged_lists,
     preference_ranks,
 )
+from rankflow.sources.tables import Sources
 
 _SHORT_RANKS_SQL = f"""
 SELECT * RENAME (r1_operation AS r1, r2_product_num AS r2, r3_recommendation AS r3)
@@ -76,6 +79,30 @@ WHERE a.r1 <= b.r1 GROUP BY imp_date, cid_title, pair, length
 """
 
 
+def distances_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three footrule distances when SPUs with equal scores share their places."""
+    return ties.distances_with_ties(Sources.from_folder(spark, data_dir))
+
+
+DISTANCES_WITH_TIES_SQL = f"""
+WITH graded AS (
+    SELECT imp_date, prefer_name AS cid_title, spu, max(grade) AS grade
+    FROM ({PREFERENCE_RANKS_SQL}) WHERE NOT isnan(grade) GROUP BY ALL
+), mid_ranks AS (
+    SELECT imp_date, cid_title, (rank() OVER shown + count(*) OVER shown) / 2 AS r1,
+           (rank() OVER sold + count(*) OVER sold) / 2 AS r2,
+           (rank() OVER liked + count(*) OVER liked) / 2 AS r3
+    FROM ({MEAN_POSITIONS_SQL}) FULL JOIN ({UNITS_SOLD_SQL}) USING (imp_date, cid_title, spu)
+    LEFT JOIN graded USING (imp_date, cid_title, spu) WHERE cid_title IS NOT NULL
+    WINDOW list AS (PARTITION BY imp_date, cid_title),
+           shown AS (list ORDER BY new_item_idx NULLS LAST),
+           sold AS (list ORDER BY tot_product_num DESC NULLS LAST),
+           liked AS (list ORDER BY grade DESC NULLS LAST)
+)
+SELECT imp_date, cid_title, {LIST_DISTANCES_SQL} FROM mid_ranks GROUP BY imp_date, cid_title
+"""
+
+
 def top_ten_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pair of rankings agrees on its first ten SPUs."""
     return agreement.top_overlap(merged_lists(spark, data_dir), depth=10)
@@ -84,8 +111,8 @@ def top_ten_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_TEN_OVERLAP_SQL = f"""
 WITH places AS (
     SELECT imp_date, cid_title, pair,
-           CASE WHEN x IS NOT NULL THEN row_number() OVER (list ORDER BY x NULLS LAST, spu) END AS a,
-           CASE WHEN y IS NOT NULL THEN row_number() OVER (list ORDER BY y NULLS LAST, spu) END AS b
+           CASE WHEN x > 0 THEN row_number() OVER (list ORDER BY x NULLS LAST, spu) END AS a,
+           CASE WHEN y > 0 THEN row_number() OVER (list ORDER BY y NULLS LAST, spu) END AS b
     FROM (SELECT imp_date, cid_title, spu, {_EACH_PAIR_SQL} FROM ({_SHORT_RANKS_SQL}))
     WINDOW list AS (PARTITION BY imp_date, cid_title, pair)
 ), depths AS (

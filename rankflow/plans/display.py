@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rankflow.analytics import attribution, display
 from rankflow.plans.inputs import (
     CARD_ACTIONS_SQL,
+    DAILY_CONTENT_SQL,
+    DAILY_GOODS_SQL,
     IMPRESSIONS_ENRICHED_SQL,
     PAID_ORDERS_ENRICHED_SQL,
     PAID_ORDERS_SQL,
@@ -50,6 +52,50 @@ FROM rates
 """
 
 
+_DISTINCT_MATCHES_SQL = f"""
+JOIN (SELECT DISTINCT imp_date, goods_id, coalesce(spu_title, product_title) AS spu
+      FROM ({DAILY_GOODS_SQL}) LEFT JOIN spu_map USING (product_title)) USING (imp_date, goods_id)
+JOIN (SELECT DISTINCT * FROM ({DAILY_CONTENT_SQL}) WHERE cid_title IS NOT NULL)
+     USING (imp_date, cid)
+"""
+
+
+def net_position_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position ranks net of repeated rows and unreadable slots."""
+    return display.net_position_ranks(Sources.from_folder(spark, data_dir))
+
+
+NET_POSITION_RANKS_SQL = f"""
+SELECT imp_date, cid_title, spu, sum(slot) / count(*) AS new_item_idx,
+       row_number() OVER (PARTITION BY imp_date, cid_title ORDER BY new_item_idx, spu) AS rank_num
+FROM (SELECT DISTINCT * FROM ({CARD_ACTIONS_SQL}) WHERE ei = 'imp' AND slot >= 1)
+{_DISTINCT_MATCHES_SQL}
+GROUP BY imp_date, cid_title, spu
+"""
+
+
+def click_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's SPUs, ranked by their clicks over those that their slots get on average."""
+    return display.click_ranks(Sources.from_folder(spark, data_dir), prior_clicks=2.0)
+
+
+CLICK_RANKS_SQL = f"""
+WITH cards AS (SELECT DISTINCT * FROM ({CARD_ACTIONS_SQL}) WHERE ei IN ('imp', 'click')),
+     rates AS (
+    SELECT slot, count(*) FILTER (ei = 'click') / count(*) FILTER (ei = 'imp') AS rate
+    FROM cards GROUP BY slot HAVING bool_or(ei = 'imp')
+), offers AS (
+    SELECT cid_title, spu, count(*) FILTER (ei = 'imp') AS impressions,
+           count(*) FILTER (ei = 'click') AS click_count,
+           sum(CASE WHEN ei = 'imp' THEN rate ELSE 0 END) AS expected_clicks,
+           round((click_count + 2) / (expected_clicks + 2), 9) AS click_lift
+    FROM cards JOIN rates USING (slot) {_DISTINCT_MATCHES_SQL} GROUP BY cid_title, spu
+)
+SELECT *, row_number() OVER (PARTITION BY cid_title ORDER BY click_lift DESC, spu) AS rank_num
+FROM offers
+"""
+
+
 def order_slot_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid order with the slot in which its buyer last saw the goods."""
     sources = Sources.from_folder(spark, data_dir)

@@ -22,7 +22,8 @@ _MEAN_SLOT_SQL = "CASE WHEN cid_title IS NOT NULL THEN sum(slot) / count(item_id
 
 def collected_lists(spark: SparkSession, data_dir: str, days: Days = ALL_DAYS) -> Groups:
     """The rank collection by day and title. The sources' other days aren't read."""
-    return collection.collect_ranks(rankings.rank_all(Sources.from_folder(spark, data_dir).on(days)))
+    sources = Sources.from_folder(spark, data_dir).on(days)
+    return collection.collect_ranks(rankings.rank_all(sources))
 
 
 def merged_lists(spark: SparkSession, data_dir: str) -> Groups:

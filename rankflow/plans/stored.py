@@ -108,7 +108,8 @@ def list_sizes_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     view = f"grades_{uuid.uuid4().hex}"
     Sources.from_folder(spark, data_dir).preference_grades.createTempView(view)
     try:
-        return reports.query_table(spark, view, LIST_SIZES_STATEMENT, {}, [*PREFERENCE_LIST, "spus"])
+        columns = [*PREFERENCE_LIST, "spus"]
+        return reports.query_table(spark, view, LIST_SIZES_STATEMENT, {}, columns)
     finally:
         spark.catalog.dropTempView(view)
 

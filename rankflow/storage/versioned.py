@@ -12,7 +12,7 @@ VERSION = Field("version", "bigint", "Number of the merge that wrote the partiti
 
 
 class VersionedTable:
-    """A table partitioned by a day and `VERSION`, whose days are replaced all at once or not at all.
+    """A table partitioned by a day and `VERSION`, in which a write is all or nothing.
 
     A write puts the changed days next to their earlier versions, and then publishes them with one
     file in a table of commits. Until then, readers see the previous state. Superseded partitions
@@ -57,5 +57,5 @@ class VersionedTable:
         self._current = self._latest_commits()
 
     def _latest_commits(self) -> list[Row]:
-        latest = [F.max("version").alias("version"), F.max_by("has_rows", "version").alias("has_rows")]
+        latest = (F.max_by(name, "version").alias(name) for name in ("version", "has_rows"))
         return self._warehouse.read(self._commits).groupBy("day").agg(*latest).collect()

@@ -68,7 +68,7 @@ def start_slot_changes(
 
 
 def usual_slots(shown: DataFrame) -> DataFrame:
-    """The most frequent slot per content id, goods and hour; of equally frequent ones, the first."""
+    """The most frequent slot per content id, goods and hour; of several, the smallest."""
     hour = [*_ITEM, "imp_hour", "imp_date"]
     counts = shown.groupBy(*hour, "slot").count()
     usual = F.min_by("slot", F.struct(-F.col("count"), "slot"))
@@ -76,7 +76,7 @@ def usual_slots(shown: DataFrame) -> DataFrame:
 
 
 def changes_since(usual: DataFrame, first_day: int, min_move: int) -> DataFrame:
-    """The changes from a day onwards. Of the days before, only each item's last hour is shuffled."""
+    """The changes from a day onwards. Of the days before, each item's last hour is enough."""
     carried_over = (
         usual.where(F.col("imp_date") < first_day)
         .groupBy(*_ITEM)

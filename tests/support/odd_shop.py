@@ -1,4 +1,4 @@
-"""A small shop full of odd rows. All of it, the broken JSON and times too, is made up for the tests.
+"""A small shop full of odd rows. All of it, the broken JSON too, is made up for the tests.
 
 Values come from small pools, so that nulls, repeats, ties and multiple matches meet each other.
 """
@@ -43,7 +43,8 @@ class _Dice(Random):
 
     def moment(self, day):
         """Times cluster around midnight, and often lie exactly ten minutes or a day apart."""
-        offset = timedelta(hours=self.choice([0, 0, 7, 23, 23]), minutes=self.choice([0, 10, 50, 59]))
+        hours, minutes = self.choice([0, 0, 7, 23, 23]), self.choice([0, 10, 50, 59])
+        offset = timedelta(hours=hours, minutes=minutes)
         return datetime.fromisoformat(str(day)) + offset
 
 

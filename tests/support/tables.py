@@ -42,7 +42,8 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
 def ranked_lists(spark: SparkSession, rows: Sequence[tuple]) -> Groups:
     """Lists of (imp_date, cid_title, spu, r1, r2, r3) and, optionally, units."""
     ranks = "r1_operation bigint, r2_product_num bigint, r3_recommendation bigint, units bigint"
-    return Groups.of(frame(spark, f"imp_date bigint, cid_title string, spu string, {ranks}", rows), LIST)
+    schema = f"imp_date bigint, cid_title string, spu string, {ranks}"
+    return Groups.of(frame(spark, schema, rows), LIST)
 
 
 def make_sources(spark: SparkSession, **tables: Sequence[Mapping]) -> Sources:
@@ -128,7 +129,9 @@ def small_shop(*days: int) -> dict[str, list[dict]]:
             for goods_id in (1, 2)
         ],
         "content_snapshots": [content(day=day) for day in days],
-        "goods_snapshots": [goods(*item, day) for day in days for item in [(1, "mug"), (2, "lamp")]],
+        "goods_snapshots": [
+            goods(*item, day) for day in days for item in [(1, "mug"), (2, "lamp")]
+        ],
         "trade_orders": [order(*sale, day) for day in days for sale in [("mug", 1), ("lamp", 5)]],
         "preference_grades": [
             grade(*liked, day=day) for day in days for liked in [("mug", 0.2), ("lamp", 0.9)]

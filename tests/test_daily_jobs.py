@@ -27,7 +27,8 @@ def test_a_daily_run_stores_its_day_only_and_can_be_repeated(spark, warehouse, c
 
     events = [record.getMessage().partition(" for ")[0] for record in caplog.records]
     assert events[0] == "daily run started"
-    assert events[-3:] == ["rank_collection started", "rank_collection finished", "daily run finished"]
+    assert events[-3:-1] == ["rank_collection started", "rank_collection finished"]
+    assert events[-1] == "daily run finished"
     assert len(events) == 10
 
     assert_same_rows(daily.run_day(sources, warehouse, DAY), manifest)

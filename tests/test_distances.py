@@ -17,11 +17,16 @@ def stacked(spark, both_ways):
         table(ranks, [("T", "all", 1), ("T", "ungraded", 2), (None, "untitled", 1)]),
         table(
             f"{ranks}, tot_product_num bigint",
-            [("T", "unshown", 1, 9), ("T", "all", 2, 5), ("T", "ungraded", 3, 1), (None, "untitled", 1, 2)],
+            [
+                ("T", "unshown", 1, 9),
+                ("T", "all", 2, 5),
+                ("T", "ungraded", 3, 1),
+                (None, "untitled", 1, 2),
+            ],
         ),
         table(
             "prefer_name string, spu string, rank_num bigint",
-            [("T", "all", 1), ("T", "all", 1), ("T", "all", 4), ("T", "unshown", 2), ("T", None, 3)],
+            [*[("T", "all", 1)] * 2, ("T", "all", 4), ("T", "unshown", 2), ("T", None, 3)],
         ),
     )
 
@@ -70,7 +75,9 @@ def test_distances_after_filling(gappy):
 
 def test_missing_ranks_placed_last(gappy):
     assert_same_rows(
-        filling.place_missing_last(gappy).rows.where("cid_title = 'T'").drop("imp_date", "cid_title"),
+        filling.place_missing_last(gappy)
+        .rows.where("cid_title = 'T'")
+        .select("spu", "r1", "r2", "r3"),
         [("a", 1, 3, 2), ("b", 2, 4, 3), ("c", 3, 5, 1), ("d", 4, 1, 4), ("e", 5, 2, 5)],
     )
 

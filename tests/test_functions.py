@@ -35,7 +35,8 @@ def test_display_slot(spark):
 
 
 def test_pay_time(spark):
-    unreadable = [None, "", "2021-02-30 10:00:00", "0000-00-00 00:00:00", "2021-11-05", "1636106400"]
+    unreadable = [None, "", "2021-02-30 10:00:00", "0000-00-00 00:00:00"]
+    unreadable += ["2021-11-05", "1636106400"]
     unreadable += ["2021-11-05T10:00:00", "2021-11-05 24:00:00", "2021-11-05 10:00:00 "]
     # This time doesn't exist in the session's zone.
     cases = {"2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30)}
@@ -78,7 +79,11 @@ def test_distances_of_all_short_permutations(spark):
     measured = (
         frame(spark, "id bigint, a bigint, b bigint", rows)
         .groupBy("id")
-        .agg(distances.footrule("a", "b"), distances.footrule("b", "a"), distances.spearman_rho("a", "b"))
+        .agg(
+            distances.footrule("a", "b"),
+            distances.footrule("b", "a"),
+            distances.spearman_rho("a", "b"),
+        )
     )
     for index, distance, mirrored, rho in measured.collect():
         order = list(orders[index])

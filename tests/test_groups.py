@@ -64,7 +64,8 @@ def test_no_piece_of_a_long_group_exceeds_the_limit(spark, configure, monkeypatc
         return pinned[-1]
 
     monkeypatch.setattr(groups, "checkpoint", recording)
-    one_group = spark.range(10_000, numPartitions=40).selectExpr("'hot' AS key", f"{score} AS score")
+    ids = spark.range(10_000, numPartitions=40)
+    one_group = ids.selectExpr("'hot' AS key", f"{score} AS score")
     numbers = Groups.of(one_group, ["key"]).numbered("number", ["score"]).rows.select("number")
 
     assert sorted(tuples(numbers)) == [(number,) for number in range(1, 10_001)]

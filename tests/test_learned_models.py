@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow import Days
-from rankflow.models import clicks, forecast, imputation, position_bias, recommender, segments, uplift
+from rankflow.models import (
+    clicks,
+    forecast,
+    imputation,
+    position_bias,
+    recommender,
+    segments,
+    uplift,
+)
 from rankflow.plans import models
 from rankflow.plans.inputs import CARD_ACTIONS_SQL, DAY_SQL
 from rankflow.plans.ranks import MERGED_RANKS_SQL, UNITS_SOLD_SQL
@@ -22,7 +30,8 @@ DISTANCES = "cid_title string, n bigint, r1_r2 double, r2_r3 double, r1_r3 doubl
 
 def test_proposals_hit_more_later_sales_than_the_most_popular_spus(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    sales = tuples(run_sql(f"FROM ({UNITS_SOLD_SQL}) WHERE tot_product_num > 0", data_dir).drop_null())
+    sold = run_sql(f"FROM ({UNITS_SOLD_SQL}) WHERE tot_product_num > 0", data_dir)
+    sales = tuples(sold.drop_null())
     known = {(title, spu) for day, title, spu, _ in sales if day in models.PROPOSAL_TRAINING_DAYS}
     later = {(title, spu) for _, title, spu, _ in sales} - known
     sellers = Counter(spu for _, spu in known)
@@ -105,7 +114,8 @@ def test_click_labels_and_probabilities_of_odd_rows(spark, odd_dir):
     assert all(0 <= row.probability <= 1 for row in result.collect())
 
     flipped = labelled.withColumn("clicked", F.col("clicked") != (F.col("imp_hour") >= DAY * 100))
-    assert_same_rows(clicks.predict_clicks(flipped, DAY * 100).drop("clicked"), result.drop("clicked"))
+    unmoved = clicks.predict_clicks(flipped, DAY * 100)
+    assert_same_rows(unmoved.drop("clicked"), result.drop("clicked"))
 
 
 def test_segments_are_tight_and_all_in_use(spark, data_root):
@@ -120,7 +130,11 @@ def test_segments_are_tight_and_all_in_use(spark, data_root):
 
 @pytest.mark.parametrize(
     "values, expected",
-    [([], []), ([0.7, 0.2, 0.7], [1, 0, 1]), ([0.0] * 50 + [0.4, 0.41, 2.0, 3.0], [0] * 50 + [1, 1, 2, 3])],
+    [
+        ([], []),
+        ([0.7, 0.2, 0.7], [1, 0, 1]),
+        ([0.0] * 50 + [0.4, 0.41, 2.0, 3.0], [0] * 50 + [1, 1, 2, 3]),
+    ],
 )
 def test_segments_of_few_distinct_points(spark, values, expected):
     rows = [(f"{i:02}", 2, value, 0.5, 0.5) for i, value in enumerate(values)]
@@ -136,7 +150,8 @@ def test_imputed_ranks_come_closer_to_hidden_ones_than_any_constant_place(spark)
             r1, r2, r3 = (order.index(spu) + 1 for order in orders)
             truth[day, str(spu)] = r2
             rows.append((day, "T", str(spu), r1, None if random.random() < 0.3 else r2, r3))
-    result = imputation.impute_ranks(ranked_lists(spark, rows)).rows.orderBy("imp_date", "r2").collect()
+    filled = imputation.impute_ranks(ranked_lists(spark, rows))
+    result = filled.rows.orderBy("imp_date", "r2").collect()
 
     assert [row.r2 for row in result] == [*range(1, n + 1)] * 10
     known = [(row.imp_date, truth[row.imp_date, row.spu]) for row in result if not row.r2_imputed]
@@ -159,15 +174,18 @@ def test_imputed_distances_cover_every_list_and_stay_within_bounds(spark, odd_di
 
 def test_uplift_of_moving_a_good_seller_to_the_top(spark):
     slots = [("weak", 1.0), ("ungraded", 2.0), ("strong", 4.0)]
-    positions = frame(spark, UNITS.replace("tot_product_num bigint", "new_item_idx double"), [(DAY, "Show", *slot) for slot in slots])
+    entry = "imp_date bigint, cid_title string, spu string"
+    positions = frame(spark, f"{entry}, new_item_idx double", [(DAY, "Show", *s) for s in slots])
     grades = make_sources(spark, preference_grades=[grade("weak", 0.1), grade("strong", 0.9)])
     sold = [("weak", 4, 2), ("ungraded", 6, 6), ("strong", 10, 5)]
-    columns = "imp_date bigint, cid_title string, spu string, units bigint, list_units bigint"
-    biases = [(1, 100, 1.0), (4, 50, 0.5), (9, 20, 1 / 3), (12, 0, 0.0), (0, 5, 7.0)]
+    columns = f"{entry}, units bigint, list_units bigint"
+    sales = frame(spark, columns, [(DAY, "Show", *row) for row in sold])
+    curve = [(1, 100, 1.0), (4, 50, 0.5), (9, 20, 1 / 3), (12, 0, 0.0), (0, 5, 7.0)]
+    biases = frame(spark, "slot bigint, click_count bigint, bias double", curve)
 
-    decay = position_bias.bias_decay(frame(spark, "slot bigint, click_count bigint, bias double", biases))
+    decay = position_bias.bias_decay(biases)
     moves = uplift.recommended_slots(positions, grades.preference_grades)
-    result = uplift.estimate_uplift(moves, frame(spark, columns, [(DAY, "Show", *s) for s in sold]), decay)
+    result = uplift.estimate_uplift(moves, sales, decay)
     # Five units double on the way up, and two halve on the way down.
     assert_same_rows(result, [("Show", 1, 20, 13, 4.0, None, 0.2)])
 

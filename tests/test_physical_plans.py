@@ -34,7 +34,8 @@ def tiny_skew_limits(configure):
 
 
 def test_the_position_job_reads_one_day_of_the_log_once(spark, odd_dir, plan_of):
-    plan = plan_of(rankings.daily_positions(Sources.from_folder(spark, odd_dir).on(Days.parse(DAY))))
+    sources = Sources.from_folder(spark, odd_dir).on(Days.parse(DAY))
+    plan = plan_of(rankings.daily_positions(sources))
     (scan,) = [line for line in plan.splitlines() if "app_actions" in line]
     pushed, columns = scan.split("PushedFilters")[1].split("ReadSchema")
     assert f"GreaterThanOrEqual(imp_hour,{DAY}00)" in pushed and "EqualTo(ei,imp)" in pushed
@@ -63,6 +64,6 @@ def test_reading_a_day_of_a_table_prunes_the_other_partitions(spark, warehouse,
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, tiny_skew_limits, plan_of):
     key = F.when(F.col("id") % 5 < 4, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(50_000, numPartitions=8).select("id", key)
-    joined = look_up(rows, rows.groupBy("key").count(), "key").agg(F.sum(F.col("id") + F.col("count")))
+    joined = look_up(rows, rows.groupBy("key").count(), "key").selectExpr("sum(id + count)")
     joined.collect()
     assert "skew=true" in plan_of(joined)

@@ -23,6 +23,7 @@ STATEMENTS = {
     agreement.rank_coverage: agreement.RANK_COVERAGE_SQL,
     agreement.shared_correlations: agreement.SHARED_CORRELATIONS_SQL,
     agreement.kendall_correlations: agreement.KENDALL_CORRELATIONS_SQL,
+    agreement.distances_with_ties: agreement.DISTANCES_WITH_TIES_SQL,
     agreement.top_ten_overlap: agreement.TOP_TEN_OVERLAP_SQL,
     agreement.sales_ndcg: agreement.SALES_NDCG_SQL,
     agreement.preference_type_agreement: agreement.PREFERENCE_TYPE_AGREEMENT_SQL,
@@ -33,6 +34,8 @@ STATEMENTS = {
     audits.collection_audit: audits.COLLECTION_AUDIT_SQL,
     display.slot_funnel: display.SLOT_FUNNEL_SQL,
     display.conversion_ranks: display.CONVERSION_RANKS_SQL,
+    display.net_position_ranks: display.NET_POSITION_RANKS_SQL,
+    display.click_ranks: display.CLICK_RANKS_SQL,
     display.order_slot_attribution: display.ORDER_SLOT_ATTRIBUTION_SQL,
     display.slot_quantiles: display.SLOT_QUANTILES_SQL,
     distances.compared_rows: distances.COMPARED_ROWS_SQL,

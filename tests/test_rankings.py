@@ -9,14 +9,15 @@ NAN = float("nan")
 
 def shop(spark, **tables):
     catalog = [goods(1, "mug"), goods(2, "lamp"), goods(3, "tote")]
-    return make_sources(spark, **{"content_snapshots": [content()], "goods_snapshots": catalog, **tables})
+    usual = {"content_snapshots": [content()], "goods_snapshots": catalog}
+    return make_sources(spark, **usual | tables)
 
 
 def test_an_unreadable_slot_lowers_the_mean_and_a_null_one_does_not(spark):
     shown = [action(1, "3"), action(1, "top"), action(2, "2"), action(2, None), action(3, "top")]
     assert_same_rows(
         rankings.position_ranks(shop(spark, app_actions=shown)),
-        [(DAY, "Show", "tote", None, 1), (DAY, "Show", "mug", 2.0, 2), (DAY, "Show", "lamp", 3.0, 3)],
+        [(DAY, "Show", *row) for row in [("tote", None, 1), ("mug", 2.0, 2), ("lamp", 3.0, 3)]],
     )
 
 
@@ -51,7 +52,9 @@ def test_sales_count_payments_of_the_day_once_per_content_row(spark):
         order(None),
     ]
     sources = shop(
-        spark, trade_orders=[*counted, *ignored, order("cap", None)], content_snapshots=[content()] * 2
+        spark,
+        trade_orders=[*counted, *ignored, order("cap", None)],
+        content_snapshots=[content()] * 2,
     )
     assert_same_rows(
         rankings.sales_ranks(sources),
@@ -60,7 +63,7 @@ def test_sales_count_payments_of_the_day_once_per_content_row(spark):
 
 
 def test_preference_order_with_ties_repeats_and_odd_grades(spark, both_ways):
-    in_order = [("z", NAN), (None, 0.5), ("a", 0.5), ("a", 0.5), ("ｚ", 0.5), ("😀", 0.5), ("a", None)]
+    in_order = [("z", NAN), *((spu, 0.5) for spu in (None, "a", "a", "ｚ", "😀")), ("a", None)]
     grades = [grade(*row) for row in reversed(in_order)]
     grades += [grade("b", 0.1, kind="ip_interest"), grade(kind="topic_interest"), grade(kind=None)]
     ranks = rankings.preference_ranks(make_sources(spark, preference_grades=grades))

@@ -119,7 +119,8 @@ def test_a_click_finds_its_impressions_whichever_comes_first(arrive, warehouse):
     clicked = click(event_id=1, at="20211101 00:05")
     unmatched = [click(event_id=2, user_id=None), click(event_id=3, event_time=None)]
     alone = [(2, None, None, None), (3, None, None, None)]
-    assert_same_rows(run(clicked, *unmatched, action(user_id=None)), [(1, None, None, None), *alone])
+    matches = run(clicked, *unmatched, action(user_id=None))
+    assert_same_rows(matches, [(1, None, None, None), *alone])
 
     at_the_limit = action(item_idx=" 7", event_id=4, at="20211031 23:55")
     with stopping_at("replace", click_matches.CLICK_MATCHES.name):
