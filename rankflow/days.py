@@ -7,9 +7,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
 from itertools import batched
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,7 +133,8 @@ class Days:
 
 
 def _within(column: str, spans: Iterable[tuple[int, int]]) -> Column:
-    return reduce(or_, (F.col(column).between(low, high) for low, high in spans), F.lit(False))
+    ranges = " OR ".join(f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in spans)
+    return F.expr(ranges or "false")
 
 
 DaysLike = Days | int | str | tuple[int | str, int | str]

@@ -133,8 +133,8 @@ def ingest_trade_orders(
     Loading a day again replaces it, both among the accepted rows and in the quarantine.
     """
     extracts = read_order_extracts(warehouse.spark, folder, line_end)
-    judged = extracts.withColumn("outcome", order_outcome())
-    with _loading("trade order ingest", judged, "imp_date", days) as (records, loaded):
+    checked = extracts.withColumn("outcome", order_outcome())
+    with _loading("trade order ingest", checked, "imp_date", days) as (records, loaded):
         accepted = F.col("outcome") == ACCEPTED
         concurrently(
             warehouse.spark,

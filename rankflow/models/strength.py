@@ -5,7 +5,7 @@ Bradley-Terry Models" (2004). One imagined win and one imagined contest per SPU
 positive.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.groups import Groups
@@ -42,12 +42,14 @@ def _update(lists: Groups) -> DataFrame:
 
 
 def _short_list_outcomes(rows: DataFrame) -> DataFrame:
-    upwards = Window.partitionBy(*LIST).orderBy("total")
-    downwards = Window.partitionBy(*LIST).orderBy(F.col("total").desc())
-    won = F.col("total") > F.min("total").over(upwards)
-    contests = rows.withColumns({"won": won, "field": F.sum("strength").over(upwards)})
-    charge = F.when(F.col("won"), 1 / F.col("field")).otherwise(0.0)
-    return contests.select("spu", "won", F.sum(charge).over(downwards).alias("load"))
+    by_total = f"PARTITION BY {', '.join(LIST)} ORDER BY total"
+    contests = rows.selectExpr(
+        "*",
+        f"total > min(total) OVER ({by_total}) AS won",
+        f"sum(strength) OVER ({by_total}) AS field",
+    )
+    load = f"sum(if(won, 1 / field, 0)) OVER ({by_total} DESC) AS load"
+    return contests.selectExpr("spu", "won", load)
 
 
 def _long_list_outcomes(rows: DataFrame) -> DataFrame:

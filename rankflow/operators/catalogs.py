@@ -11,7 +11,7 @@ CLOSING_HOUR = 23
 
 def daily_content(content_snapshots: DataFrame) -> DataFrame:
     """(imp_date, cid, cid_title) from each day's closing snapshot. Repeated rows stay."""
-    return content_snapshots.where(F.col("imp_hour") % 100 == CLOSING_HOUR).select(
+    return content_snapshots.where(f"imp_hour % 100 = {CLOSING_HOUR}").select(
         day_of_hour(F.col("imp_hour")).alias("imp_date"), "cid", F.col("b_title").alias("cid_title")
     )
 

@@ -25,22 +25,28 @@ def collect_ranks(stacked: Groups) -> Groups:
     a displayed SPU has a row for each of its preference ranks, whichever their type, and rows
     without a title match nothing.
     """
-    r1, r2, r3 = map(F.col, RANK_COLUMNS.values())
     # An SPU has at most one position rank and one sales rank, so the sum is that rank, or 0.
     entries = stacked.with_totals(
         within=["spu"],
-        shown=F.coalesce(r1, F.lit(0)),
-        sold=F.coalesce(r2, F.lit(0)),
-        grades=r3.isNotNull().cast("int"),
+        shown=F.zeroifnull("r1_operation"),
+        sold=F.zeroifnull("r2_product_num"),
+        graded=F.zeroifnull("r3_recommendation"),
+    )
+    return entries.transform(_join_by_display)
+
+
+def _join_by_display(entries: DataFrame) -> DataFrame:
+    """Of a displayed SPU, keep the preference rows, or else the position row, with all ranks."""
+    return (
+        entries.withColumn("matched", F.expr("shown > 0 AND cid_title IS NOT NULL"))
+        .where("NOT matched OR r3_recommendation > 0 OR r1_operation > 0 AND graded = 0")
+        .selectExpr(
+            *ENTRY,
+            "if(matched, shown, r1_operation) AS r1_operation",
+            "if(matched, nullif(sold, 0), r2_product_num) AS r2_product_num",
+            "r3_recommendation",
+        )
     )
-    matched = F.col("cid_title").isNotNull() & (F.col("shown") > 0)
-    carries_match = r3.isNotNull() | (r1.isNotNull() & (F.col("grades") == 0))
-    ranks = [
-        F.when(matched, F.col("shown")).otherwise(r1).alias("r1_operation"),
-        F.when(matched & (F.col("sold") > 0), F.col("sold")).otherwise(r2).alias("r2_product_num"),
-        r3,
-    ]
-    return entries.where(~matched | carries_match).select(*ENTRY, *ranks)
 
 
 def merge_ranks(stacked: Groups) -> Groups:

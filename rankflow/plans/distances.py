@@ -1,12 +1,14 @@
 """From the rank collection to the footrule distances, with every step open to inspection."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankflow.functions.distances import footrule
 from rankflow.operators import disagreement, filling
+from rankflow.operators.collection import collect_ranks
 from rankflow.operators.groups import Groups
 from rankflow.operators.keys import ENTRY
+from rankflow.operators.rankings import rank_all
+from rankflow.operators.single_title import narrow_to_title
 from rankflow.plans.ranks import (
     MERGED_RANKS_SQL,
     RANK_COLLECTION_SQL,
@@ -14,6 +16,7 @@ from rankflow.plans.ranks import (
     merged_lists,
 )
 from rankflow.plans.report_scope import IN_REPORT_SQL, REPORT_MONTH, REPORT_TITLE
+from rankflow.sources.tables import Sources
 
 LIST_DISTANCES_SQL = """
 count(*) AS n,
@@ -28,7 +31,8 @@ def _measured_lists(spark: SparkSession, data_dir: str) -> Groups:
 
 
 def _report_lists(spark: SparkSession, data_dir: str) -> Groups:
-    return collected_lists(spark, data_dir, REPORT_MONTH).where(F.col("cid_title") == REPORT_TITLE)
+    month = Sources.from_folder(spark, data_dir).on(REPORT_MONTH)
+    return collect_ranks(rank_all(narrow_to_title(month, REPORT_TITLE)))
 
 
 def _distance(spark: SparkSession, data_dir: str, first: str, second: str) -> DataFrame:

@@ -21,7 +21,7 @@ from rankflow.plans.ranks import collected_lists, merged_lists, merged_ranks, un
 from rankflow.plans.scoreboard import month_distances
 from rankflow.sources.tables import Sources
 
-# What comes after the training days is held out, so that a model can be judged on it.
+# What comes after the training days is held out, so that a model can be tested on it.
 PROPOSAL_TRAINING_DAYS = Days.between(FIRST_DAY, 20211110)
 HELD_OUT_DAYS = Days.between(20211124, 20211130)
 

@@ -1,6 +1,9 @@
 """The rules of the three rankings, on cases worked out by hand."""
 
+import pytest
+
 from rankflow.operators import history, rankings
+from rankflow.operators.single_title import narrow_to_title
 from tests.support.compare import assert_same_rows
 from tests.support.tables import DAY, action, content, filing, goods, grade, make_sources, order
 
@@ -84,3 +87,24 @@ def test_ranking_as_of_the_hour_keeps_the_last_known_title(spark):
         history.position_ranks_as_of(sources),
         [(DAY, None, "mug", None, 1), (DAY, "Old", "mug", 12.5, 1), (DAY, "New", "mug", 24.0, 1)],
     )
+
+
+@pytest.mark.parametrize(
+    "more_cids", [[], ["1.5"], [f"c{i}" for i in range(30)]], ids=["plain", "unusual", "many"]
+)
+def test_narrowing_to_a_title_keeps_its_ranks(spark, more_cids):
+    cids = ["77", *more_cids]
+    spellings = dict(enumerate(['"\\u0037\\u0037"', "77", "15e-1", '"c29"', '"other"']))
+    sources = make_sources(
+        spark,
+        content_snapshots=[*map(content, cids), content("other", "Other"), content("77", "Twin")],
+        goods_snapshots=[goods(goods_id, spelling) for goods_id, spelling in spellings.items()],
+        app_actions=[
+            action(goods_id, udf_kv=f'{{"cur_pg":{{"cid":{spelling}}}}}')
+            for goods_id, spelling in spellings.items()
+        ],
+        trade_orders=[order(cid=cid) for cid in [*cids, "other"]],
+        preference_grades=[grade(), grade(name="Other")],
+    )
+    narrowed = rankings.rank_all(narrow_to_title(sources, "Show")).rows.dropna(subset="cid_title")
+    assert_same_rows(narrowed, rankings.rank_all(sources).rows.where("cid_title = 'Show'"))
