@@ -6,9 +6,10 @@ A command is a job function. The names of its parameters say what the command li
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rankflow.days import Days, parse_day
@@ -49,6 +50,7 @@ COMMANDS: dict[str, Callable] = {
 # These commands answer with rows, which are shown or written to --output.
 _REPORTING = {"run", "report", "restate-mapping"}
 _SHOWN_ROWS = 100
+_OUTPUT_HELP = "a new folder for all the rows, as Parquet"
 
 # The parameters that take a stream, and the source table whose columns it has.
 _STREAMS = {
@@ -89,37 +91,67 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = parameter.name if required else "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, type=parse, help=meaning)
         if name in _REPORTING:
-            command.add_argument("--output", help="a new folder for all the rows, as Parquet")
+            command.add_argument("--output", help=_OUTPUT_HELP)
+    query = commands.add_parser("query", help="Run a ready-made query on the --source-folder.")
+    query.add_argument("query", type=ready_made_query, help="such as audits.source_readiness")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 
+def ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The function ``<module>.<query>`` of `rankflow.plans`."""
+    try:
+        query = pkgutil.resolve_name(f"rankflow.plans.{name}")
+    except (ImportError, AttributeError) as error:
+        raise ValueError(f"no such query: {name}") from error
+    if inspect.signature(query).return_annotation is not DataFrame:
+        raise ValueError(f"not a query: {name}")
+    return query
+
+
 def _open_sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if options.source_folder:
         return Sources.from_folder(spark, options.source_folder)
     return Sources.from_database(spark, options.source_database or options.database)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the parsed command to its end."""
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> object:
     job = COMMANDS[options.command]
     values = {name: value for name, value in vars(options).items() if value is not None}
     for name in _STREAMS.keys() & values.keys():
         values[name] = read_stream(spark, _STREAMS[name], values[name])
     values["warehouse"] = Warehouse(spark, options.database, options.location)
     values["sources"] = _open_sources(spark, options)
-
     wanted = inspect.signature(job).parameters
-    result = job(**{name: value for name, value in values.items() if name in wanted})
+    return job(**{name: value for name, value in values.items() if name in wanted})
+
+
+def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+    """Read the command line; exit with a message if anything about it is wrong."""
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.command == "query" and not options.source_folder:
+        parser.error("a ready-made query needs --source-folder")
+    return options
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the parsed command to its end."""
+    if options.command == "query":
+        result = options.query(spark, options.source_folder)
+    else:
+        result = _run_job(spark, options)
+
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif "output" in values:
+    elif "output" in options and options.output:
         result.write.parquet(options.output)
-    elif options.command in _REPORTING:
+    elif "output" in options:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+    options = parse_options(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     run(build_session(), options)

@@ -3,8 +3,6 @@
 Each job works out which days are affected, and rewrites only those.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,21 +81,22 @@ def store_net_sales_ranks(sources: Sources, warehouse: Warehouse, loaded: DaysLi
 
 
 def restate_mapping(sources: Sources, warehouse: Warehouse, days: DaysLike = ALL_DAYS) -> DataFrame:
-    """Bring the stored position and sales ranks to the SPU mapping in ``sources``.
+    """Bring the stored position and sales ranks to the sources' current SPU mapping.
 
     Returns (ranking, imp_date, cid_title, spu, old_rank, new_rank) for every rank that changed,
     appeared or vanished. The collection of those days is left for its own job to rebuild.
     """
     days = Days.parse(days)
+    scoped = sources.on(days)
 
-    def restate(name: str, table: Table, score: str, rank: Callable[[Sources], DataFrame]):
-        changes = _restate(warehouse, table, score, rank(sources.on(days)), days)
+    def restate(name: str, table: Table, score: str, ranks: DataFrame) -> DataFrame:
+        changes = _restate(warehouse, table, score, ranks, days)
         return changes.select(F.lit(name).alias("ranking"), "*")
 
     position, sales = concurrently(
         warehouse.spark,
-        lambda: restate("position", POSITION_RANK, "new_item_idx", position_ranks),
-        lambda: restate("sales", SALES_RANK, "tot_product_num", sales_ranks),
+        lambda: restate("position", POSITION_RANK, "new_item_idx", position_ranks(scoped)),
+        lambda: restate("sales", SALES_RANK, "tot_product_num", sales_ranks(scoped)),
     )
     return position.unionByName(sales)
 

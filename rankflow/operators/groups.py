@@ -32,7 +32,7 @@ Order = Sequence[Column | str]
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
+    """The most rows that a group may have before it is cut into pieces."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
@@ -71,7 +71,9 @@ class Groups:
             rows.join(F.broadcast(full), bucket == F.col("_bucket"), how)
             for how in ("left_anti", "left_semi")
         )
-        return cls(tuple(by), short, long, math.ceil(2 * long_rows / limit))
+        # Beyond a few pieces for each task of a shuffle, more of them would balance nothing.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(tuple(by), short, long, min(math.ceil(2 * long_rows / limit), 4 * tasks))
 
     @property
     def rows(self) -> DataFrame:

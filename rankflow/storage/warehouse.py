@@ -60,6 +60,12 @@ class Warehouse:
         rows = self.spark.table(name).select(*table.columns)
         return rows if days == ALL_DAYS else rows.where(days.covers(table.day_column))
 
+    def latest_day(self, table: Table, up_to: int) -> int | None:
+        """The greatest day, no later than ``up_to``, for which the table has rows."""
+        days = {partition[0] for partition in self._partitions(self.open(table))}
+        candidates = sorted((day for day in days if day <= up_to), reverse=True)
+        return next((d for d in candidates if not self.read(table, Days.of([d])).isEmpty()), None)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add a few bookkeeping rows as a single file, so that they appear all at once or not."""
         rows.select(*table.columns).coalesce(1).write.insertInto(self.open(table))

@@ -47,7 +47,7 @@ _VIEWER = ["user_id", "goods_id"]
 def start_click_matches(
     actions: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `CLICK_MATCHES` complete for all actions so far."""
+    """Keep the table click_matches complete for all actions so far."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if hours := batches.store_new_events(warehouse, _EVENTS, batch, batch_id, "event_hour"):

@@ -20,7 +20,7 @@ DISTINCT_ACTIONS = batch_table(
 def start_landing(
     actions: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Store each event_id once in `DISTINCT_ACTIONS`, however far apart its copies arrive."""
+    """Store each action once in the table distinct_actions, however far apart its copies arrive."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
         store_new_events(warehouse, DISTINCT_ACTIONS, batch, batch_id, "imp_hour")

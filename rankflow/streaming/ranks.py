@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankflow.analytics.sales import best_sellers
+from rankflow.days import Days
 from rankflow.functions.distances import RANK_PAIRS
 from rankflow.operators import impressions, orders, rankings
 from rankflow.operators.collection import collect_ranks
@@ -72,7 +73,7 @@ def _positions(display_totals: DataFrame, sources: Sources) -> DataFrame:
 def start_position_ranks(
     actions: DataFrame, sources: Sources, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `LIVE_POSITION_RANK` equal to the position ranks of all actions so far."""
+    """Keep the table live_position_rank equal to the position ranks of all actions so far."""
     state = _display_state(LIVE_POSITION_RANK)
 
     def refresh(shown: DataFrame, batch_id: int) -> None:
@@ -90,7 +91,7 @@ def start_sales_board(
     interval: str | None = None,
     size: int = 10,
 ) -> StreamingQuery:
-    """Keep `SALES_BOARD` at the first ``size`` sales ranks of all orders so far.
+    """Keep the table sales_board at each title's best sellers by all orders so far.
 
     The sums of all SPUs are kept, so one that was overtaken can return to the board.
     """
@@ -112,7 +113,7 @@ def start_distances(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `LIVE_DISTANCES` current while the three streams arrive independently.
+    """Keep the table live_distances current while the three streams arrive independently.
 
     They are united into one query, so that two of them never rebuild a day at the same time.
     """
@@ -122,7 +123,7 @@ def start_distances(
         _grade_state(LIVE_DISTANCES): (preference_grades, rankings.ranked_grades),
     }
 
-    def store(state: Table, batch: DataFrame, batch_id: int):
+    def store(state: Table, batch: DataFrame, batch_id: int) -> Days:
         _, reduce_rows = inputs[state]
         own = batch.where(F.col("state") == state.name)
         return store_batch(warehouse, state, reduce_rows(own), batch_id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankflow.days import LAST_DAY, Days
+from rankflow.days import FIRST_DAY, LAST_DAY, Days, shift_day
 from rankflow.operators.impressions import card_impressions
 from rankflow.storage.rank_tables import DAY
 from rankflow.storage.table import Field, Table
@@ -19,6 +19,8 @@ _ITEM_HOUR = (
     Field("imp_hour", "bigint", "Hour, as yyyyMMddHH"),
 )
 
+_SLOT = Field("slot", "bigint", "Most frequent slot of the hour, counted from 1")
+
 SLOT_CHANGES = Table(
     "slot_changes",
     "The hours in which goods were mostly shown in a clearly different slot than before",
@@ -35,7 +37,13 @@ SLOT_CHANGES = Table(
 _USUAL_SLOTS = Table(
     "slot_changes_usual_slots",
     "The most frequent slot per content id, goods and hour",
-    (*_ITEM_HOUR, Field("slot", "bigint", "Slot, counted from 1"), DAY),
+    (*_ITEM_HOUR, _SLOT, DAY),
+)
+
+_OPENING_SLOTS = Table(
+    "slot_changes_opening_slots",
+    "For some days, each item's usual slot in its last hour before that day",
+    (*_ITEM_HOUR, _SLOT, DAY),
 )
 
 _IMPRESSIONS = batch_table(
@@ -49,7 +57,7 @@ _IMPRESSIONS = batch_table(
 def start_slot_changes(
     actions: DataFrame, warehouse: Warehouse, interval: str | None = None, min_move: int = 2
 ) -> StreamingQuery:
-    """Keep `SLOT_CHANGES` at the moves by at least ``min_move`` slots.
+    """Keep the table slot_changes at all the moves that the impressions so far show.
 
     A late impression can add or withdraw a change in its own hour and in the next hour with
     impressions, which may lie on any later day. So changes are rebuilt from its day onwards.
@@ -60,8 +68,10 @@ def start_slot_changes(
             days = Days.of_hours(hours)
             usual = usual_slots(warehouse.read(_IMPRESSIONS, days))
             warehouse.replace_days(_USUAL_SLOTS, usual, days)
-            changes = changes_since(warehouse.read(_USUAL_SLOTS), days.first, min_move)
-            warehouse.replace_days(SLOT_CHANGES, changes, Days.between(days.first, LAST_DAY))
+            onwards = Days.between(days.first, LAST_DAY)
+            opening = _opening_slots(warehouse, days.first)
+            hourly = warehouse.read(_USUAL_SLOTS, onwards).unionByName(opening)
+            warehouse.replace_days(SLOT_CHANGES, slot_moves(hourly, min_move), onwards)
 
     shown = card_impressions(actions).select(*_IMPRESSIONS.data_columns)
     return start_job(shown, warehouse, SLOT_CHANGES.name, refresh, interval)
@@ -75,19 +85,32 @@ def usual_slots(shown: DataFrame) -> DataFrame:
     return counts.groupBy(*hour).agg(usual.alias("slot"))
 
 
-def changes_since(usual: DataFrame, first_day: int, min_move: int) -> DataFrame:
-    """The changes from a day onwards. Of the days before, each item's last hour is enough."""
-    carried_over = (
-        usual.where(F.col("imp_date") < first_day)
-        .groupBy(*_ITEM)
-        .agg(*(F.max_by(name, "imp_hour").alias(name) for name in ("imp_hour", "slot", "imp_date")))
-    )
+def slot_moves(usual: DataFrame, min_move: int) -> DataFrame:
+    """The hours of `usual_slots` that differ by at least ``min_move`` from the item's previous."""
     by_hour = Window.partitionBy(*_ITEM).orderBy("imp_hour")
     return (
-        usual.where(F.col("imp_date") >= first_day)
-        .unionByName(carried_over)
-        .withColumn("previous_hour", F.lag("imp_hour").over(by_hour))
+        usual.withColumn("previous_hour", F.lag("imp_hour").over(by_hour))
         .withColumn("old_slot", F.lag("slot").over(by_hour))
         .withColumnRenamed("slot", "new_slot")
         .where(F.abs(F.col("new_slot") - F.col("old_slot")) >= min_move)
     )
+
+
+def _opening_slots(warehouse: Warehouse, day: int) -> DataFrame:
+    """Each item's last usual slot before the first day that a batch has changed.
+
+    They are carried forward from the latest stored opening, so a batch never reads the whole
+    history. The openings of later days no longer hold, and are cleared.
+    """
+    base = warehouse.latest_day(_OPENING_SLOTS, up_to=day) or FIRST_DAY
+    opening = warehouse.read(_OPENING_SLOTS, Days.of([base]))
+    if base == day:
+        outdated = Days.between(shift_day(day, 1), LAST_DAY)
+    else:
+        outdated = Days.between(day, LAST_DAY)
+        since = warehouse.read(_USUAL_SLOTS, Days.between(base, shift_day(day, -1)))
+        latest = (F.max_by(name, "imp_hour").alias(name) for name in ("imp_hour", "slot"))
+        items = opening.unionByName(since).groupBy(*_ITEM)
+        opening = items.agg(*latest, F.lit(day).cast("long").alias("imp_date"))
+    warehouse.replace_days(_OPENING_SLOTS, opening, outdated)
+    return warehouse.read(_OPENING_SLOTS, Days.of([day]))

@@ -53,7 +53,7 @@ def most_clicked(clicks: DataFrame, size: int) -> DataFrame:
 def start_trending_goods(
     actions: DataFrame, warehouse: Warehouse, interval: str | None = None, size: int = 10
 ) -> StreamingQuery:
-    """Keep `TRENDING_GOODS` current. Windows that are still open are listed too."""
+    """Keep the table trending_goods current. Windows that are still open are listed too."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if hours := store_new_events(warehouse, _CLICKS, batch, batch_id, "event_hour"):

@@ -10,7 +10,7 @@ from tests.support.tables import DAY, action, small_shop, write_sources, write_t
 def run(spark, warehouse):
     def run_command(*arguments):
         words = ["--database", warehouse.database, *map(str, arguments)]
-        cli.run(spark, cli.build_parser().parse_args(words))
+        cli.run(spark, cli.parse_options(words))
 
     return run_command
 
@@ -28,14 +28,28 @@ def test_a_streaming_command_ends_once_it_has_caught_up(run, warehouse, tmp_path
     assert warehouse.read(DISTINCT_ACTIONS).count() == 1
 
 
-@pytest.mark.parametrize("arguments", [["run", "20211131"], ["sales", "20211102..20211101"], []])
+def test_a_ready_made_query_by_name(run, tmp_path, capsys):
+    run("--source-folder", write_sources(tmp_path, **small_shop(DAY)), "query", "ranks.units_sold")
+    assert "lamp" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        [],
+        ["run", "20211131"],
+        ["sales", "20211102..20211101"],
+        ["query", "ranks.units_sold"],
+        *(["--source-folder", "x", "query", name] for name in ("no.such", "ranks.merged_lists")),
+    ],
+)
 def test_bad_arguments_are_rejected_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):
-        cli.build_parser().parse_args(arguments)
+        cli.parse_options(arguments)
 
 
 @pytest.mark.parametrize("command", [[], *([name] for name in cli.COMMANDS)], ids=str)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
-        cli.build_parser().parse_args([*command, "--help"])
+        cli.parse_options([*command, "--help"])
     assert "usage: rankflow" in capsys.readouterr().out

@@ -1,5 +1,7 @@
 """Every ready-made query that plain SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rankflow.operators.groups import MAX_GROUP_ROWS
@@ -109,9 +111,22 @@ def each(*queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The outcome per selected query. They run side by side, as each leaves most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    queries = [item.callspec.params["query"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
+
+
 @each(*STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+def test_on_odd_rows(comparisons, query):
+    comparisons[query].result()
 
 
 @each(

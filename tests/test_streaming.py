@@ -140,3 +140,14 @@ def test_late_impressions_add_and_withdraw_slot_changes(arrive, warehouse):
     with stopping_at("replace", slot_changes.SLOT_CHANGES.name):
         run(action(1, "4", at="20211110 12:00"))
     assert_same_rows(run(), [(2021111012, 2021110108, 1, 5)])
+
+
+def test_slot_changes_hold_when_batches_jump_back_and_forth_in_time(arrive, warehouse):
+    slots = {"1101 08": "0", "1120 08": "3", "1120 09": "6", "1110 08": "9", "1120 07": "8"}
+    for hour, item_idx in slots.items():
+        stream = arrive([action(1, item_idx, at=f"2021{hour}:00")])
+        slot_changes.start_slot_changes(stream, warehouse).awaitTermination()
+    assert_same_rows(
+        warehouse.read(slot_changes.SLOT_CHANGES).select("imp_hour", "old_slot", "new_slot"),
+        [(2021111008, 1, 10), (2021112008, 9, 4), (2021112009, 4, 7)],
+    )
