@@ -1,20 +1,24 @@
 """Kendall's tau-b between the filled rankings, counted without ever forming a pair of rows.
 
-Two different ranks, written in base four, share some leading digits and then differ in one. So at
+Two different ranks, written in base eight, share some leading digits and then differ in one. So at
 each digit position, the rows are grouped by the digits before it. Within such a branch, running
 counts of each digit along the other ranking tell every row how many earlier rows have a smaller
 digit, and how many a greater one. Each couple of rows is counted at exactly one position, which
 makes the work n log n for a list of n.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import accumulate
+from operator import mul
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.distances import each_pair
 from rankflow.operators.groups import Groups
 from rankflow.operators.keys import LIST
 
-_DIGIT_BITS = 2
+_DIGIT_BITS = 3
 _DIGITS = range(1 << _DIGIT_BITS)
 _BRANCH = ["pair", "shift", "prefix"]
 
@@ -26,17 +30,13 @@ def kendall_correlations(filled: Groups) -> DataFrame:
         ["first"], within=_BRANCH, **{f"so_far_{d}": here[d] for d in _DIGITS}
     )
     earlier = [F.col(f"so_far_{d}") - here[d] for d in _DIGITS]
-    rising = sum(here[d] * sum(earlier[:d]) for d in _DIGITS[1:])
-    falling = sum(earlier[d] * sum(here[:d]) for d in _DIGITS[1:])
-    same_first = sum(here[d] * sum(here[:d]) for d in _DIGITS[1:])
-    same_digit = sum(here[d] * earlier[d] for d in _DIGITS)
     last_digit = F.col("shift") == 0
     couples = counted.summarise(
         F.sum(F.when(last_digit, sum(here))).alias("n"),
-        F.sum(rising).alias("concordant"),
-        F.sum(falling).alias("discordant"),
-        F.sum(same_first).alias("tied_in_first"),
-        F.sum(F.when(last_digit, same_digit)).alias("tied_in_second"),
+        F.sum(_couples_above(here, earlier)).alias("concordant"),
+        F.sum(_couples_above(earlier, here)).alias("discordant"),
+        F.sum(_couples_above(here, here)).alias("tied_in_first"),
+        F.sum(F.when(last_digit, sum(map(mul, here, earlier)))).alias("tied_in_second"),
         within=["pair"],
     )
     strict = (F.col("concordant") + F.col("discordant")).cast("double")
@@ -45,6 +45,11 @@ def kendall_correlations(filled: Groups) -> DataFrame:
     return couples.withColumn("tau_b", tau).drop("tied_in_first", "tied_in_second")
 
 
+def _couples_above(upper: Sequence[Column], lower: Sequence[Column]) -> Column:
+    """From two counts of rows per digit, the couples in which ``upper`` has the greater digit."""
+    return sum(map(mul, upper[1:], accumulate(lower)))
+
+
 def _count_digits(filled: DataFrame) -> DataFrame:
     """Per branch and first rank, how many rows have each digit in their second rank."""
     # No filled rank exceeds the length of its list.
