@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Where an action's JSON payload names the content of the page that it happened on.
-CONTENT_ID_PATH = "$.cur_pg.cid"
+CONTENT_ID_PATH = "cur_pg.cid"
 
 # A cast alone would also accept tabs around a number, and dates without a time.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
@@ -13,7 +13,9 @@ _PAY_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 def content_id(payload: Column) -> Column:
     """The page's cid, a JSON number as its text; null if it is absent or the JSON is broken."""
-    return F.get_json_object(payload, CONTENT_ID_PATH)
+    # Spark's parser ignores whatever follows a complete object, but not inside an array.
+    enclosed = F.concat(F.lit("["), payload, F.lit("]"))
+    return F.get_json_object(enclosed, f"$[0].{CONTENT_ID_PATH}")
 
 
 def display_slot(item_idx: Column) -> Column:

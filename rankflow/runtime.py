@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     # Split the hot partition of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed measures arrive as events, which a full queue would drop on a job of many tasks.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A daily run generates more classes than the default keeps, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows down the building of plans.

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rankflow.sources.schemas import APP_ACTIONS, SOURCE_COLUMNS, TRADE_ORDERS, ddl
 
-# RFC 4180: a quote inside a quoted value is doubled, and a backslash means nothing special.
+# RFC 4180: a quote inside a quoted value is doubled, and no other character escapes anything.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -18,6 +18,7 @@ def test_content_id(spark):
     # The broken payloads are made up for the test.
     unreadable = [None, "", "[]", '{"cur_pg":{}}', '{"cur_pg":{"cid":null}}']
     unreadable += ['{"cur_pg":{"cid":"a"},"app":{"v', '{"cur_pg":"{\\"cid\\":\\"a\\"}"}']
+    unreadable += ['{"cur_pg":{"cid":"a"}}' + junk for junk in ("}", " x", "{}")]
     cases = {
         '{"ref_pg":{"cid":"b"},"cur_pg":{"cid":"a"}}': "a",
         '{\n "cur_pg": {\n  "cid": 3000011711\n }\n}': "3000011711",

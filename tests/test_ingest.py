@@ -67,7 +67,7 @@ def test_loading_actions_again_adds_nothing_and_feeds_the_position_job(spark, wa
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_text_survives_a_csv_extract(warehouse, tmp_path, line_end):
-    parts = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "\\N", "😀", "#"]
+    parts = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "\\N", "😀", "#", "\0"]
     texts = sorted({"".join(triple) for triple in product(parts, repeat=3)})
     rows = [order(text, cid=cid) for text in texts for cid in ("", None)]
     deliver(tmp_path / f"imp_date={DAY}", [",".join(CSV_COLUMNS), *map(csv_line, rows)], line_end)
