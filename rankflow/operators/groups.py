@@ -13,9 +13,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankflow.operators.joins import measured_side
 from rankflow.runtime import checkpoint, checkpoint_measured, small_frame
 
 MAX_GROUP_ROWS = "spark.rankflow.maxGroupRows"
@@ -110,78 +111,84 @@ class Groups:
         return self.transform(lambda rows: rows.groupBy(*self.by, *within).agg(*aggregates)).rows
 
     def with_totals(self, within: Sequence[str] = (), **values: Column) -> Groups:
-        """Give every row its group's sum of each value. The values must not be null."""
-        keys = [*self.by, *within]
-        whole = Window.partitionBy(*keys)
+        """Give every row its group's sum of each value."""
+        if within:
+            return self._subdivided(within, lambda finer: finer.with_totals(**values))
+        whole = Window.partitionBy(*self.by)
         short = self.short.withColumns({name: F.sum(v).over(whole) for name, v in values.items()})
-        if self.long is None:
-            return replace(self, short=short)
-        nothing = dict.fromkeys(values, F.lit(0))
-        long = _add_piece_sums(_pin_pieces(self.long, keys), keys, values, whole, nothing)
+        long = None if self.long is None else _join_totals(checkpoint(self.long), self.by, values)
         return replace(self, short=short, long=long)
 
     def numbered(self, name: str, order: Order, within: Sequence[str] = ()) -> Groups:
         """Number each group's rows 1..n in the given order."""
-        counted = self._accumulate(order, within, {name: F.lit(1)}, lambda _: F.row_number())
+        keys = [*self.by, *within]
+        counted = self._accumulate(keys, order, {name: F.lit(1)}, lambda _: F.row_number())
         return counted.with_columns(**{name: F.col(name).cast("long")})
 
     def with_running_sums(
         self, order: Order, within: Sequence[str] = (), **values: Column
     ) -> Groups:
         """Sum each value over the rows up to and including this one. None may be null."""
-        return self._accumulate(order, within, values, F.sum)
+        if within:
+            return self._subdivided(within, lambda finer: finer.with_running_sums(order, **values))
+        return self._accumulate(self.by, order, values, F.sum)
+
+    def _subdivided(self, within: Sequence[str], step: Callable[[Groups], Groups]) -> Groups:
+        """Apply a step to finer groups. Those of long groups are measured, as most are short."""
+        keys = (*self.by, *within)
+        long = None if self.long is None else step(Groups.of(self.long, keys)).rows
+        return replace(self, short=step(Groups(keys, self.short)).rows, long=long)
 
     def _accumulate(
         self,
+        keys: Sequence[str],
         order: Order,
-        within: Sequence[str],
         values: Mapping[str, Column],
         running: Callable[[Column], Column],
     ) -> Groups:
-        def so_far(*keys: str) -> dict[str, Column]:
-            ordered = Window.partitionBy(*keys).orderBy(*order)
+        def so_far(*group: str) -> dict[str, Column]:
+            ordered = Window.partitionBy(*group).orderBy(*order)
             frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return {name: running(value).over(frame) for name, value in values.items()}
 
-        keys = [*self.by, *within]
         short = self.short.withColumns(so_far(*keys))
         if self.long is None:
             return replace(self, short=short)
-
-        # A run of equal rows is cut too, by the partitions that they come from.
-        origins = self.long.withColumn(_PIECE, F.spark_partition_id())
-        ranges = origins.repartitionByRange(self.pieces, *keys, *order, _PIECE)
-        in_order = Window.partitionBy(*keys).orderBy(_PIECE)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        long = _add_piece_sums(_pin_pieces(ranges, keys), keys, values, earlier, so_far(_PIECE))
-        return replace(self, short=short, long=long)
+        pieces = _cut(self.long, keys, order, self.pieces)
+        continued = {name: own + F.col("_earlier")[name] for name, own in so_far(_PIECE).items()}
+        long = pieces.join(_earlier_sums(pieces, keys, values), _PIECE).withColumns(continued)
+        return replace(self, short=short, long=long.drop(_PIECE, "_earlier"))
 
 
-def _pin_pieces(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Make a piece of each group's rows in each partition.
+def _cut(rows: DataFrame, keys: Sequence[str], order: Order, pieces: int) -> DataFrame:
+    """Mark each row with its piece: a range of its group's order.
 
-    The checkpoint sees to it that the pieces are the same whenever they are read or retried.
+    The ranges come from a sample. The checkpoint sees to it that they are the same whenever the
+    rows are read again or a task is retried.
     """
+    # A run of equal rows is cut too, by the partitions that they come from.
+    origins = rows.withColumn(_PIECE, F.spark_partition_id())
+    ranges = origins.repartitionByRange(pieces, *keys, *order, _PIECE)
     # As fields of a struct, null keys equal each other in a join.
     piece = F.struct(*keys, F.spark_partition_id().alias("_number"))
-    return checkpoint(rows.withColumn(_PIECE, piece))
+    return checkpoint(ranges.withColumn(_PIECE, piece))
 
 
-def _add_piece_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    values: Mapping[str, Column],
-    pieces: WindowSpec,
-    own: Mapping[str, Column],
-) -> DataFrame:
-    """Set each named column to ``own`` plus the value's sum over a window of pieces."""
+def _earlier_sums(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """For each piece, in ``_earlier``, the sums of the values over its group's pieces before it."""
     sums = rows.groupBy(*keys, _PIECE).agg(*(F.sum(values[name]).alias(name) for name in values))
-    carried = (F.coalesce(F.sum(name).over(pieces), F.lit(0)).alias(name) for name in values)
-    return (
-        rows.join(sums.select(_PIECE, F.struct(*carried).alias("_carried")), _PIECE)
-        .withColumns({name: own[name] + F.col("_carried")[name] for name in values})
-        .drop(_PIECE, "_carried")
-    )
+    before = Window.partitionBy(*keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (F.zeroifnull(F.sum(name).over(before)).alias(name) for name in values)
+    return sums.select(_PIECE, F.struct(*earlier).alias("_earlier"))
+
+
+def _join_totals(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Long groups are few, so their totals as a rule go to the rows, which stay where they are."""
+    renamed = {key: f"_{key}" for key in keys}
+    totals = rows.groupBy(*keys).agg(*(F.sum(values[name]).alias(name) for name in values))
+    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    joined = rows.join(measured_side(totals.withColumnsRenamed(renamed)), same_group)
+    return joined.drop(*renamed.values())
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, size: int, name: str) -> DataFrame:

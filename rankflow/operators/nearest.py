@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.joins import spread_join, stack
-from rankflow.runtime import checkpoint
+from rankflow.runtime import checkpoint, checkpoint_measured
 
 # The greatest probability with which a search may miss its best match.
 MISS_PROBABILITY = 0.02
 
 _HASHES = 256
-_BAND_WIDTHS = (10, 6, 4, 3, 2, 1)
+_BAND_WIDTHS = (22, 14, 10, 6, 4, 3, 2, 1)
 
 
 def nearest_sets(queries: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -28,9 +28,11 @@ def nearest_sets(queries: DataFrame, known: DataFrame, threshold: float) -> Data
     Both inputs have a unique ``id`` and a non-empty array of distinct ``tokens``. The similarity
     is exact. Of equally similar candidates, the least id is taken.
     """
-    queries, known = _signed(queries), _signed(known)
+    queries = checkpoint(_signed(queries))
+    known, size = checkpoint_measured(_signed(known), F.count("*"))
     matches = []
-    for width in _BAND_WIDTHS:
+    # The more sets there are, the wider a band it takes to tell them apart.
+    for width in (w for w in _BAND_WIDTHS if 2**w <= max(size, 2)):
         sure_from = (1 - MISS_PROBABILITY ** (1 / (_HASHES // width))) ** (1 / width)
         last = sure_from <= threshold or width == _BAND_WIDTHS[-1]
         matches.append(checkpoint(_best(queries, known, width, threshold if last else sure_from)))
@@ -41,6 +43,7 @@ def nearest_sets(queries: DataFrame, known: DataFrame, threshold: float) -> Data
 
 
 def _signed(sets: DataFrame) -> DataFrame:
+    """Add each set's min-hashes, and a ``number`` that holds once the rows are checkpointed."""
     multipliers = np.random.default_rng(0).integers(1 << 63, size=_HASHES, dtype=np.uint64) * 2 + 1
 
     @F.pandas_udf("array<int>")
@@ -53,7 +56,7 @@ def _signed(sets: DataFrame) -> DataFrame:
     # Numbers are far cheaper than texts to shuffle and to compare, pair by pair.
     hashed = sets.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
     signed = hashed.withColumn("signature", min_hashes("tokens"))
-    return checkpoint(signed.withColumn("number", F.monotonically_increasing_id()))
+    return signed.withColumn("number", F.monotonically_increasing_id())
 
 
 def _buckets(sets: DataFrame, width: int) -> DataFrame:
