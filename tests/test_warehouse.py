@@ -48,6 +48,12 @@ def test_a_write_without_any_rows_clears_its_days(spark, filled):
     assert_same_rows(filled.read(NOTES), [(20211102, "b")])
 
 
+def test_the_latest_day_skips_cleared_and_later_days(spark, filled):
+    filled.replace_days(NOTES, notes(spark, []), Days.parse(20211102))
+    assert filled.latest_day(NOTES, up_to=20211102) == 20211101
+    assert filled.latest_day(NOTES, up_to=20211031) is None
+
+
 def test_rows_are_sorted_within_each_file(spark, warehouse):
     rows = [(20211101 + i % 2, str(i * 37 % 101)) for i in range(100)]
     warehouse.replace_days(NOTES, notes(spark, rows), ALL_DAYS)
