@@ -49,7 +49,9 @@ class _Shard:
         ends = len(vocabulary) + np.arange(len(texts))
         self.index = SuffixArray(np.insert(numbers, words.bounds[1:], ends))
         self.word_counts = words.counts
-        self.queries = pc.index_in(items.vocabulary, vocabulary).fill_null(-1).to_numpy()[items.words]
+        self.queries = pc.index_in(items.vocabulary, vocabulary).fill_null(-1).to_numpy()[
+            items.words
+        ]
         starts = np.arange(len(items.words))
         remaining = items.bounds[items.item_of_suffix + 1] - starts
         self.longest, self.positions = self.index.longest_matches(self.queries, starts, remaining)
@@ -62,7 +64,10 @@ class _Shard:
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = _BENCHMARK_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = _BENCHMARK_BYTES,
 ) -> DataFrame:
     """The documents with n_words, n_hit, hits, item_ids and contaminated.
 
@@ -79,7 +84,9 @@ def find_contamination(
     rows = documents.select(F.struct("*").alias("row"), F.array().alias("finds"))
     for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
         found = per_text(partial(_overlaps, items, window), finds, "row.text", _SHARD_BYTES)
-        rows = (store(rows) if number else rows).withColumn("finds", F.concat("finds", F.array(found)))
+        rows = (store(rows) if number else rows).withColumn(
+            "finds", F.concat("finds", F.array(found))
+        )
     hits = F.sort_array(F.array_distinct(F.flatten("finds.hits")))
     return unwrap(
         rows,
@@ -141,7 +148,9 @@ def longest_matches(
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     """The benchmark is measured, and goes to the tasks in blocks of about ``block_bytes``."""
-    items = benchmark.select("item_id", F.col("text").cast("binary")).dropna(subset="text").distinct()
+    items = benchmark.select(
+        "item_id", F.col("text").cast("binary")
+    ).dropna(subset="text").distinct()
     size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 1
     count = -(-size // block_bytes)
     for block in range(count):
@@ -174,7 +183,9 @@ def _overlaps(items: _Items, window: int, texts: list[bytes]) -> pa.Array:
         return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), values)
 
     columns = per_document(document, hits), per_document(pairs["document"].to_numpy(), item_ids)
-    return pa.StructArray.from_arrays([shard.word_counts, *columns], ["n_words", "hits", "item_ids"])
+    return pa.StructArray.from_arrays(
+        [shard.word_counts, *columns], ["n_words", "hits", "item_ids"]
+    )
 
 
 def _distinct(**columns: np.ndarray | pa.ChunkedArray) -> pa.Table:

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings within a label, by binary codes and exact checks of the likely pairs.
 
 Equal vectors are merged first. Every different vector gets a binary code and a correction factor,
-which are stored. Vectors then meet in tiles of bounded size, where the codes estimate their cosines;
-only a pair whose confidence bound reaches the threshold is computed exactly. A tile gives out a count
-and at most one link per vector, never the pairs themselves.
+which are stored. Vectors then meet in tiles of bounded size, where the codes estimate their
+cosines; only a pair whose confidence bound reaches the threshold is computed exactly. A tile gives
+out a count and at most one link per vector, never the pairs themselves.
 
 A label so large that it pays is first dealt into cells by the signs of random projections, several
 times over, so that the work grows far more slowly than the square of its size.
@@ -132,7 +132,11 @@ class _Tiles:
                 alike = batch.filter((shapes == shape).all(axis=1))
                 unit = _unit_vectors(alike["embedding"])
                 codes, factors = binary_codes.encode(self._rotate(unit))
-                added = [list(map(bytes, codes)), factors, self._cells(unit, int(shape[1])).tolist()]
+                added = [
+                    list(map(bytes, codes)),
+                    factors,
+                    self._cells(unit, int(shape[1])).tolist(),
+                ]
                 names = [*alike.column_names, "code", "factor", "cells"]
                 yield pa.record_batch([*alike.columns, *map(pa.array, added)], names)
 
@@ -167,7 +171,9 @@ class _Tiles:
         rotated, factors = self._rotate(unit), coded["factor"].to_numpy()
         bits, threshold = rotated.shape[1], self.search.threshold
         codes = np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint8).reshape(-1, bits // 8)
-        margin = self.search.standard_errors * binary_codes.standard_errors(factors, bits, threshold)
+        margin = self.search.standard_errors * binary_codes.standard_errors(
+            factors, bits, threshold
+        )
         least = (threshold - margin - _ROUNDING_SLACK).astype(np.float32)
         return binary_codes.estimate_cosines(codes, factors, rotated) >= least[:, None]
 

@@ -12,8 +12,8 @@ def drop_common_lines(
 ) -> DataFrame:
     """The documents with their common lines taken out of ``text``, plus n_lines and n_dropped.
 
-    Lines end at ``\\n``. They are equal if they differ only in the case of A to Z and in white space
-    at their ends. A line is common if it then has ``min_length`` characters and is found in
+    Lines end at ``\\n``. They are equal if they differ only in the case of A to Z and in white
+    space at their ends. A line is common if it then has ``min_length`` characters and is found in
     ``min_documents`` documents. It stays only in the one with the largest id.
 
     A null or empty text is one empty line, and comes back empty. Rows that share a doc_id count as
@@ -49,7 +49,9 @@ def _long_lines(documents: DataFrame, min_length: int) -> DataFrame:
         .select("row_key", F.posexplode(_lines("text")).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length("line") >= min_length)
-        .select("row_key", "position", F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash"))
+        .select(
+            "row_key", "position", F.unhex(F.md5(ascii_lower(F.col("line")))).alias("line_hash")
+        )
     )
 
 

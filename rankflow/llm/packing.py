@@ -46,10 +46,10 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows whose ``length`` is between 1 and ``capacity``.
 
-    A full piece is a sequence by itself and is not shuffled. The others are dealt evenly into groups
-    of about ``group_size`` at most, whatever their ids, and each group is packed by bin completion.
-    The search may take ``steps_per_piece``; every piece is placed however far it gets. Offsets in a
-    sequence are gapless from 0. Other columns stay as they are.
+    A full piece is a sequence by itself and is not shuffled. The others are dealt evenly into
+    groups of about ``group_size`` at most, whatever their ids, and each group is packed by bin
+    completion. The search may take ``steps_per_piece``; every piece is placed however far it gets.
+    Offsets in a sequence are gapless from 0. Other columns stay as they are.
     """
     short = F.col("length") < capacity
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(
@@ -97,7 +97,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     counts = -(-np.diff(offsets) // capacity)
     document = np.repeat(np.arange(len(counts)), counts)
     piece = ranges(np.zeros_like(counts), counts)

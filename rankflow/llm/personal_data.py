@@ -54,7 +54,9 @@ RULES = {
     "email": Rule(rf"(?:\G|(?<![A-Za-z0-9._%+-])){_EMAIL}", lambda _: F.lit(True)),
     "ip": Rule(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _has_byte_parts),
     "card": Rule(r"[0-9](?:[ -]?[0-9])++", _is_card_number),
-    "phone": Rule(r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
+    "phone": Rule(
+        r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)
+    ),
 }
 
 # What may be an identifier: six or more characters that are groups of digits, or one token with a
@@ -140,7 +142,9 @@ def _mentions(documents: DataFrame) -> DataFrame:
         return F.when(F.size(side) >= len(places), named)
 
     patterns = F.array(
-        pattern("before", -1), pattern("before", -2, -1), pattern("after", 1), pattern("after", 1, 2)
+        pattern("before", -1), pattern("before", -2, -1), pattern("after", 1), pattern(
+            "after", 1, 2
+        )
     )
     return beside.select(
         "row_key",
@@ -174,9 +178,9 @@ def _discover(documents: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
 def _pattern_graph(documents: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The edges (side, phrase, identifier, is_seed, weight) of patterns that can earn trust.
 
-    A pattern's selectivity is the share of its phrase's occurrences in the whole corpus that have an
-    identifier on that side; it keeps "the _" from being trusted. That selectivity is divided among
-    the pattern's identifiers and one more, which stands for those yet unseen.
+    A pattern's selectivity is the share of its phrase's occurrences in the whole corpus that have
+    an identifier on that side; it keeps "the _" from being trusted. That selectivity is divided
+    among the pattern's identifiers and one more, which stands for those yet unseen.
     """
     links = mentions.select(
         F.inline("patterns"), "identifier", F.col("seed_kind").isNotNull().alias("is_seed")

@@ -74,7 +74,9 @@ def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
     return per_text(model.probabilities, "double", text)
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows whose text scores at least ``min_score``, unchanged and without a shuffle."""
     return documents.where(quality_score(model) >= min_score)
 

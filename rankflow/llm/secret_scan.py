@@ -13,9 +13,11 @@ from rankflow.llm.spans import let, matches, sort_spans
 from rankflow.llm.staging import store
 from rankflow.operators.joins import look_up
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+
 # Each kind's pattern. The first group is the value.
 RULES = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": rf"""(?i:{_SECRET_NAMES})["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"(AKIA[A-Z0-9]{12,})",
     "hex": r"([0-9a-f]{32,})",
 }
@@ -102,7 +104,9 @@ def _with_opaque_tokens(ruled: Column) -> Column:
     """Add the tokens that look random, but for those that end where a rule's find ends."""
     tokens = F.filter(
         _values("opaque", _OPAQUE),
-        lambda token: F.size(F.array_distinct(F.split(token.value, ""))) >= _MIN_DIFFERENT_CHARACTERS,
+        lambda token: F.size(
+            F.array_distinct(F.split(token.value, ""))
+        ) >= _MIN_DIFFERENT_CHARACTERS,
     )
     new = let(ruled["end"], lambda ends: F.filter(tokens, lambda t: ~F.array_contains(ends, t.end)))
     return F.concat(ruled, new)

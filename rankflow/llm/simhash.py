@@ -110,7 +110,9 @@ def _links(nodes: DataFrame, count: int, reach: int, shard_size: int) -> DataFra
     )
 
 
-def _deal(top: VantageTree, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(
+    top: VantageTree, reach: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A pair in two shards needs to meet only once, so fingerprints visit later shards only."""
     for batch in batches:
         nodes, rows = batch["node"].to_numpy(), []

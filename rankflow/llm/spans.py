@@ -46,7 +46,9 @@ def _running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, power: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        return F.transform(
+            sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0))
+        )
 
     def summed(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))

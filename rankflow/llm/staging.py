@@ -44,7 +44,7 @@ def join_side(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, not at a later garbage collection."""
+    """Have Spark free each action's shuffle files when it ends, not at a garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

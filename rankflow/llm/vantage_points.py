@@ -17,7 +17,7 @@ def distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 class _Ball(NamedTuple):
-    """Points within ``radius`` of the vantage point go inside. A child is a ball or a leaf number."""
+    """Points within ``radius`` of the vantage point go inside. A leaf is only its number."""
 
     vantage: int
     radius: int
