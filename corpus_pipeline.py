@@ -1,7 +1,7 @@
 """From raw documents to a plan of packed training sequences.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus
-tables. All but the last return the columns that they were given.
+Each stage takes the session, the documents that the stage before it kept, and the folder of the
+corpus tables. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
