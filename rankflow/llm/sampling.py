@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankflow.llm.staging import store
+from rankflow.llm.staging import join_side, store
 
 
 def sample_by_label(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
@@ -12,20 +12,20 @@ def sample_by_label(examples: DataFrame, max_rows: int, max_bytes: int) -> DataF
     Each label gets at most ``max_rows`` different texts and an equal share of ``max_bytes``, taken
     in the order of their hashes. Empty texts and null labels are no examples.
     """
+    usable = store(examples.select("label", "text_hash", "size").dropna().where("size > 0"))
+    labels = join_side(usable.groupBy("label").agg(F.approx_count_distinct("text_hash").alias("n")))
+    share = max_bytes // max(labels.count(), 1)
+    # Hashes are spread evenly, so a label's first rows can be told before they meet in one task.
+    early = F.col("text_hash") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / F.col("n")
     of_label = Window.partitionBy("label").orderBy("text_hash")
-    candidates = store(
-        examples.where("label IS NOT NULL AND size > 0")
-        .select("label", "text_hash", "size")
-        .distinct()
-        # Spark applies this limit in every task before the shuffle, so no label gathers in one.
-        .withColumn("place", F.row_number().over(of_label))
-        .where(F.col("place") <= max_rows)
-    )
-    share = max_bytes // max(candidates.select("label").distinct().count(), 1)
     return (
-        candidates.where(F.col("size") <= share)
-        .withColumn("taken", F.sum("size").over(of_label))
-        .where(F.col("taken") <= share)
+        usable.join(labels, "label")
+        .where(early & (F.col("size") <= share))
+        .distinct()
+        .withColumns(
+            {"place": F.row_number().over(of_label), "taken": F.sum("size").over(of_label)}
+        )
+        .where((F.col("place") <= max_rows) & (F.col("taken") <= share))
         .select("label", "text_hash")
     )
 
