@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators import impressions
-from rankflow.operators.joins import look_up
+from rankflow.operators.joins import look_up, spread_join
 from rankflow.operators.similarity import candidate_pairs, order_tokens
 from rankflow.runtime import checkpoint
 from rankflow.sources.tables import Sources
@@ -42,9 +42,9 @@ def similar_titles(displayed: DataFrame, threshold: float = 0.5) -> DataFrame:
     def having(role: str, name: str) -> DataFrame:
         return titles.select(F.col("id").alias(role), F.struct("size", "title").alias(name))
 
+    with_one = spread_join(having("smaller", "one"), checkpoint(similar), "smaller")
     return (
-        similar.join(having("smaller", "one"), "smaller")
-        .join(having("larger", "other"), "larger")
+        spread_join(checkpoint(with_one), having("larger", "other"), "larger")
         # Sets of equal size were found in both roles.
         .where(F.col("one") < F.col("other"))
         .select(

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.runtime import checkpoint_measured
+from rankflow.runtime import checkpoint_measured, shuffle_tasks
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_PAIRS_PER_TASK = 1_000_000
+_MAX_STRETCHES = 1 << 21
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -54,12 +55,29 @@ def spread_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     pairs = F.count("left") * F.count("right")
     parts = F.least(F.ceil(pairs / MAX_PAIRS_PER_TASK), F.count("left"))
     crowded = measured_side(sides.groupBy(key).agg(parts.alias("_parts")).where("_parts > 1"))
+    tasks = shuffle_tasks(left.sparkSession)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         counted = rows.join(crowded, key, "left").fillna(1, subset="_parts")
-        return counted.withColumn("_salt", salt).drop("_parts")
+        # Without a fixed number, Spark would merge partitions that are small on the way in.
+        return counted.withColumn("_salt", salt).drop("_parts").repartition(tasks, key, "_salt")
 
     one_part = F.pmod(F.xxhash64(*left.columns), F.col("_parts"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     copies = salted(right, every_part).hint("merge")
     return salted(left, one_part).join(copies, [key, "_salt"]).drop("_salt")
+
+
+def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down, without a shuffle, to about the rows whose integer key is wanted.
+
+    The range of the wanted keys reaches the scan. Within it, keys are matched in stretches that are
+    as short as a bounded broadcast allows, so some other rows may stay.
+    """
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return rows.limit(0)
+    stretch = F.expr(f"`{key}` div {(high - low) // _MAX_STRETCHES + 1}")
+    stretches = F.broadcast(wanted.select(stretch.alias("_stretch")).distinct())
+    in_range = rows.where(F.col(key).between(low, high))
+    return in_range.join(stretches, stretch == F.col("_stretch"), "left_semi")

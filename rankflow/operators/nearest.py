@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.joins import spread_join, stack
-from rankflow.runtime import checkpoint, checkpoint_measured
+from rankflow.runtime import checkpoint
 
 # The greatest probability with which a search may miss its best match.
 MISS_PROBABILITY = 0.02
 
 _HASHES = 256
-_BAND_WIDTHS = (22, 14, 10, 6, 4, 3, 2, 1)
+_BAND_WIDTHS = (16, 8, 4, 3, 2, 1)
 
 
 def nearest_sets(queries: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -28,11 +28,9 @@ def nearest_sets(queries: DataFrame, known: DataFrame, threshold: float) -> Data
     Both inputs have a unique ``id`` and a non-empty array of distinct ``tokens``. The similarity
     is exact. Of equally similar candidates, the least id is taken.
     """
-    queries = checkpoint(_signed(queries))
-    known, size = checkpoint_measured(_signed(known), F.count("*"))
+    queries, known = checkpoint(_signed(queries)), checkpoint(_signed(known))
     matches = []
-    # The more sets there are, the wider a band it takes to tell them apart.
-    for width in (w for w in _BAND_WIDTHS if 2**w <= max(size, 2)):
+    for width in _BAND_WIDTHS:
         sure_from = (1 - MISS_PROBABILITY ** (1 / (_HASHES // width))) ** (1 / width)
         last = sure_from <= threshold or width == _BAND_WIDTHS[-1]
         matches.append(checkpoint(_best(queries, known, width, threshold if last else sure_from)))
@@ -59,15 +57,31 @@ def _signed(sets: DataFrame) -> DataFrame:
     return signed.withColumn("number", F.monotonically_increasing_id())
 
 
-def _buckets(sets: DataFrame, width: int) -> DataFrame:
+def _buckets(sets: DataFrame, width: int, name: str) -> DataFrame:
+    """A row per set and band: its ``bucket``, and the set with its buckets of the earlier bands."""
     starts = F.sequence(F.lit(1), F.lit(_HASHES - width + 1), F.lit(width))
-    buckets = F.transform(starts, lambda start: F.xxhash64(F.slice("signature", start, width)))
-    return sets.select("number", F.explode(buckets).alias("bucket"))
+    bands = F.transform(starts, lambda start: F.xxhash64(start, F.slice("signature", start, width)))
+    earlier = F.slice("bands", 1, F.col("band")).alias("earlier")
+    return (
+        sets.select("number", F.size("tokens").alias("size"), bands.alias("bands"))
+        .select("*", F.posexplode("bands").alias("band", "bucket"))
+        .select("bucket", F.struct("number", "size", earlier).alias(name))
+    )
+
+
+def _candidates(queries: DataFrame, known: DataFrame, width: int, at_least: float) -> DataFrame:
+    """The pairs of fitting sizes that share a bucket, each from the first band in which they do."""
+    sizes = "own.size", "theirs.size"
+    return (
+        spread_join(_buckets(queries, width, "own"), _buckets(known, width, "theirs"), "bucket")
+        .where(F.least(*sizes) >= at_least * F.greatest(*sizes) - 1e-9)
+        .where(~F.arrays_overlap("own.earlier", "theirs.earlier"))
+        .selectExpr("own.number", "theirs.number AS candidate")
+    )
 
 
 def _best(queries: DataFrame, known: DataFrame, width: int, at_least: float) -> DataFrame:
-    theirs = _buckets(known, width).withColumnRenamed("number", "candidate")
-    pairs = spread_join(_buckets(queries, width), theirs, "bucket").drop("bucket").distinct()
+    pairs = _candidates(queries, known, width, at_least)
     candidates = known.selectExpr("number AS candidate", "id AS match", "tokens AS other")
     shared = F.size(F.array_intersect("tokens", "other"))
     sizes = F.size("tokens") + F.size("other")

@@ -40,6 +40,13 @@ def test_similar_titles_are_exactly_those_of_comparing_all_pairs(spark, threshol
     assert_same_rows(found, [pair for pair in every_pair if pair[3] >= threshold])
 
 
+def test_the_pairs_of_many_equal_assortments_come_from_several_tasks(spark):
+    rows = [(f"title {i}", "gift box") for i in range(2000)]
+    pairs = similar_titles(frame(spark, "cid_title string, spu string", rows))
+    per_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_999_000 and max(per_task) < 1_200_000
+
+
 def test_a_token_that_every_set_has_makes_no_candidates(spark):
     rows = [(i, token) for i in range(200) for token in ("gift box", f"own {i}")]
     tokens = order_tokens(frame(spark, "id bigint, token string", rows))
@@ -86,8 +93,7 @@ def test_nearly_all_suggestions_are_the_best_match(spark, data_root, odd_dir, ta
     assert len(best.items() & suggested) >= 0.98 * len(best) > 0
 
 
-def test_the_pairs_of_a_crowded_key_are_spread_and_all_kept(spark, configure, monkeypatch):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_the_pairs_of_a_crowded_key_are_spread_and_all_kept(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_PAIRS_PER_TASK", 50)
     rows = [("crowded", i) for i in range(40)] + [("rare", 1), (None, 2)]
     left, right = (frame(spark, f"key string, {name} bigint", rows) for name in "ab")
