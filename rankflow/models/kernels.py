@@ -40,19 +40,17 @@ def resampled_mean_quantiles(values: np.ndarray, shares: list[float], draws: int
     return np.quantile(values[picks].mean(axis=1), shares, method="inverted_cdf")
 
 
-def random_displacements(n: int, common: int, others: tuple[int, ...], draws: int) -> np.ndarray:
-    """Sorted sums of |place - rank| when the places 1..n are dealt to n ranks at random.
+def random_displacements(ranks: np.ndarray, ties: np.ndarray, draws: int, seed: int) -> np.ndarray:
+    """Sorted sums of |place - rank| when the places 1..n are dealt at random to n rows.
 
-    All ranks equal ``common`` except ``others``. Only the places of those have to be drawn,
-    so the cost doesn't depend on n.
+    ``ties`` says how many rows have each of the ``ranks``. Only the places of the rows outside the
+    most common rank have to be drawn.
     """
-    random = np.random.default_rng([n, len(others)])
-    # Floyd's sampling without replacement, for all draws at once.
-    places = np.zeros((draws, len(others)), dtype=np.int64)
-    for column, highest in enumerate(range(n - len(others) + 1, n + 1)):
-        pick = random.integers(1, highest + 1, size=draws)
-        places[:, column] = np.where((places[:, :column].T == pick).any(axis=0), highest, pick)
-    places = random.permuted(places, axis=1)
+    n, common = int(ties.sum()), int(ranks[ties.argmax()])
+    others = np.repeat(ranks, np.where(ranks == common, 0, ties))
+    random = np.random.default_rng([n, len(others), seed])
+    # With evenly drawn shares, all ways to leave the other places between these are equally likely.
+    skipped = random.multinomial(n - len(others), random.dirichlet(np.ones(len(others) + 1), draws))
+    places = random.permuted(np.cumsum(skipped[:, :-1] + 1, axis=1), axis=1)
     all_common = math.comb(common, 2) + math.comb(n - common + 1, 2)
-    changes = np.abs(places - np.array(others, dtype=np.int64)) - np.abs(places - common)
-    return np.sort(all_common + changes.sum(axis=1))
+    return np.sort(all_common + (np.abs(places - others) - np.abs(places - common)).sum(axis=1))

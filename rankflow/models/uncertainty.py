@@ -1,9 +1,5 @@
 """How much of a measured distance may be chance. Draws are seeded, so results can be repeated."""
 
-import functools
-from statistics import NormalDist
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +7,11 @@ from pyspark.sql import functions as F
 from rankflow.analytics.scoreboard import comparable_days
 from rankflow.models.kernels import random_displacements, resampled_mean_quantiles
 from rankflow.operators.groups import Groups
+from rankflow.operators.joins import look_up
 from rankflow.operators.keys import LIST
+from rankflow.runtime import checkpoint, shuffle_tasks
 
-# A sum over more rows than this, not counting those with the most common rank, is close to normal.
-_MAX_SIMULATED_ROWS = 32
+_PLACES_PER_BLOCK = 2_000_000
 
 
 def gap_intervals(
@@ -51,67 +48,43 @@ def gap_intervals(
 def chance_of_agreement(filled: Groups, draws: int = 4000) -> DataFrame:
     """Per list, how likely a random display order would match sales at least as well.
 
-    Where few rows differ from the most common sales rank, their places are drawn at random.
-    Otherwise the sum is taken as normal, with its exact mean and variance (Hoeffding, "A
-    Combinatorial Central Limit Theorem", 1951). Neither way needs the list in one task.
+    Random orders are drawn in the same way at every length. A list enters only by its shape: how
+    many rows share each sales rank. Equal shapes are simulated once, and the draws for a large one
+    are spread over tasks in blocks.
     """
 
-    @F.pandas_udf("double")
-    def p_values(lists: pd.DataFrame) -> pd.Series:
-        simulate = functools.lru_cache(maxsize=1024)(random_displacements)
-
-        def p_value(row) -> float:
-            if row.n - row.ties[0] > _MAX_SIMULATED_ROWS:
-                # The sum moves in steps of two, so half a step corrects for continuity.
-                return NormalDist(row.mean, max(row.variance, 1.0) ** 0.5).cdf(row.observed + 1)
-            others = tuple(np.repeat(row.ranks[1:], row.ties[1:]))
-            sums = simulate(row.n, int(row.ranks[0]), others, draws)
-            return np.searchsorted(sums, row.observed, side="right") / draws
-
-        return pd.Series(map(p_value, lists.itertuples()), dtype="float64")
-
-    described = _describe_null_distribution(filled.where(F.col("length") >= 2))
-    p_value = p_values(F.struct("n", "observed", "mean", "variance", "ranks", "ties"))
-    return described.select(*LIST, "n", "observed", p_value.alias("p_value"))
-
-
-def _describe_null_distribution(filled: Groups) -> DataFrame:
-    """Per list, the moments of the sum of |place - r2|, and the most common values of r2."""
-    n, place, ties = F.col("length").cast("double"), F.col("place"), F.col("ties")
-    rank_sum = ties.cast("double") * place
-    places = (
-        filled.transform(_ties_per_place)
-        .with_totals(all_ranks=rank_sum)
-        .with_running_sums(["place"], rows_so_far=ties, ranks_so_far=rank_sum)
-        .numbered("commonness", [ties.desc(), "place"])
-    )
-    # Sums over the table of |place - r2|: along a row whose r2 is this place, and down its column.
-    along = (place * (place - 1.0) + (n - place) * (n - place + 1)) / 2
-    squares_along = n * (n * n - 1) / 12 + n * (place - (n + 1) / 2) ** 2
-    down = place * (2 * F.col("rows_so_far") - n) + F.col("all_ranks") - 2 * F.col("ranks_so_far")
-    mean = F.sum(ties * along / n)
-    spread = F.sum(ties * (squares_along - along**2 / n) - down**2 / n) + mean**2
+    @F.pandas_udf("array<long>")
+    def draws_at_most(blocks: pd.DataFrame) -> pd.Series:
+        return pd.Series(
+            random_displacements(b.ranks, b.ties, b.draws, b.start).searchsorted(b.sums, "right")
+            for b in blocks.itertuples()
+        )
 
-    is_common = (ties > 0) & (F.col("commonness") <= _MAX_SIMULATED_ROWS + 1)
-    common = F.collect_list(F.when(is_common, F.struct("commonness", place.alias("ranks"), ties)))
-    described = places.summarise(
-        F.count("*").alias("n"),
-        F.sum("gap").alias("observed"),
-        mean.alias("mean"),
-        (spread / (F.count("*") - 1)).alias("variance"),
-        F.sort_array(common).alias("common"),
+    lists = checkpoint(_shapes(filled))
+    block_draws = F.ceil(_PLACES_PER_BLOCK / (F.col("n") - F.array_max("ties") + 1))
+    chances = (
+        lists.groupBy("shape", "n", "ranks", "ties")
+        .agg(F.collect_set("observed").alias("sums"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(draws - 1), block_draws)))
+        .withColumn("draws", F.least(block_draws, draws - F.col("start")))
+        .repartition(shuffle_tasks(lists.sparkSession), "shape", "start")
+        .withColumn("hits", draws_at_most(F.struct("ranks", "ties", "draws", "start", "sums")))
+        .select("shape", F.inline(F.arrays_zip("sums", "hits")))
+        .groupBy("shape", F.col("sums").alias("observed"))
+        .agg((F.sum("hits") / draws).alias("p_value"))
     )
-    return described.select("*", "common.ranks", "common.ties")
+    return look_up(lists, chances, ["shape", "observed"]).select(*LIST, "n", "observed", "p_value")
 
 
-def _ties_per_place(filled: DataFrame) -> DataFrame:
-    """Per place 1..n, the rows that have it as r2, and the gap of the row that has it as r1."""
-    roles = F.array(
-        F.expr("struct(r1 AS place, 0 AS ties, abs(r1 - r2) AS gap)"),
-        F.expr("struct(r2 AS place, 1 AS ties, 0L AS gap)"),
-    )
+def _shapes(filled: Groups) -> DataFrame:
+    """Per list of two or more rows: the observed sum, and the number of rows with each r2."""
+    gaps = F.sum(F.abs(F.col("r1") - F.col("r2")))
+    per_rank = filled.summarise(F.count("*").alias("ties"), gaps.alias("gap"), within=["r2"])
+    counts = F.sort_array(F.collect_list(F.struct(F.col("r2").alias("ranks"), "ties")))
+    shape = F.struct(*(F.xxhash64(F.lit(seed), "counts") for seed in (1, 2)))
     return (
-        filled.select(*LIST, "length", F.inline(roles))
-        .groupBy(*LIST, "length", "place")
-        .agg(F.sum("ties").alias("ties"), F.sum("gap").alias("gap"))
+        per_rank.groupBy(*LIST)
+        .agg(F.sum("ties").alias("n"), F.sum("gap").alias("observed"), counts.alias("counts"))
+        .where(F.col("n") >= 2)
+        .select(*LIST, "n", "observed", "counts.ranks", "counts.ties", shape.alias("shape"))
     )

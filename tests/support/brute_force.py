@@ -23,15 +23,23 @@ def walk(ranks: Sequence[tuple], steps: int) -> np.ndarray:
 
 
 def least_footrule_cost(ranks: Sequence[tuple]) -> int:
-    """The cost of the best order, by trying every set of rows for the first places."""
-    best = [0] * (1 << len(ranks))
-    for taken in range(1, len(best)):
-        best[taken] = min(
-            best[taken ^ (1 << last)] + sum(abs(taken.bit_count() - rank) for rank in ranks[last])
-            for last in range(len(ranks))
-            if taken >> last & 1
-        )
-    return best[-1]
+    """The cost of the best order: rows join one by one, each along its cheapest chain of moves."""
+    n = len(ranks)
+    cost = np.abs(np.array(ranks)[:, :, None] - np.arange(1, n + 1)).sum(axis=1)
+    holder = np.full(n, -1)
+    for row in range(n):
+        extra, came_from, taken = cost[row].copy(), np.full(n, -1), np.flatnonzero(holder >= 0)
+        while len(taken):
+            moved = cost[holder[taken]] + (extra[taken] - cost[holder[taken], taken])[:, None]
+            if not (better := moved.min(axis=0) < extra).any():
+                break
+            extra[better] = moved.min(axis=0)[better]
+            came_from[better] = taken[moved.argmin(axis=0)][better]
+        place = min(np.flatnonzero(holder < 0), key=lambda free: extra[free])
+        while came_from[place] >= 0:
+            holder[place], place = holder[came_from[place]], came_from[place]
+        holder[place] = row
+    return int(cost[holder, np.arange(n)].sum())
 
 
 def strengths(lists: Sequence[Sequence[tuple]], iterations: int) -> list[tuple]:

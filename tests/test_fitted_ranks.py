@@ -52,11 +52,10 @@ def test_the_median_order_is_nearly_the_best_possible(spark, data_root):
     result = tuples(models.median_consensus_ranks(spark, f"{data_root}/sf0.001"))
     for rows in grouped(result, 2).values():
         assert sorted(row[4] for row in rows) == list(range(1, len(rows) + 1))
-        if len(rows) <= 12:
-            own = sum(abs(row[4] - rank) for row in rows for rank in row[1:4])
-            best = brute_force.least_footrule_cost([row[1:4] for row in rows])
-            assert own <= 2 * best
-            cost, least = cost + own, least + best
+        own = sum(abs(row[4] - rank) for row in rows for rank in row[1:4])
+        best = brute_force.least_footrule_cost([row[1:4] for row in rows])
+        assert best <= own <= 2 * best
+        cost, least = cost + own, least + best
     assert 0 < cost <= 1.05 * least
 
 
@@ -133,6 +132,22 @@ def test_the_chance_of_agreement_is_close_to_that_of_shuffling(spark, configure,
     assert_same_rows(uncertainty.chance_of_agreement(reshuffled), result)
 
 
+@pytest.mark.parametrize("max_rows", [10_000, 1000])
+def test_the_chance_of_agreement_when_one_spu_fills_most_rows(
+    spark, configure, monkeypatch, max_rows
+):
+    configure(MAX_GROUP_ROWS, max_rows)
+    monkeypatch.setattr(uncertainty, "_PLACES_PER_BLOCK", 30 * max_rows)
+    rows = [(DAY, str(k), f"spu {i}", i, i, None) for k in (33, 34, 200) for i in range(2, k + 1)]
+    rows += [(DAY, str(k), "spu 1", 1, 1, r3) for k in (33, 34, 200) for r3 in range(1, 3001)]
+    filled = fill_ranks(ranked_lists(spark, rows))
+    lists = grouped(tuples(filled.rows.select(*LIST, "r1", "r2")), 2)
+    chances = {row[:2]: row[4] for row in tuples(uncertainty.chance_of_agreement(filled))}
+    assert chances == pytest.approx(
+        {key: brute_force.chance(lists[key]) for key in lists}, abs=0.03
+    )
+
+
 def test_bootstrap_intervals_cut_off_the_right_shares(spark):
     random = np.random.default_rng(6)
     gaps = {"skewed": random.exponential(size=10), "even": random.normal(size=30)}
