@@ -16,24 +16,28 @@ _LONG_RUN_DAYS = 4 * DAYS_PER_WEEK
 def forecast_units(merged: DataFrame, days: Days) -> DataFrame:
     """For each of the days, predict the units of every SPU that sold in the week before it.
 
-    The model is linear and learns from the days before the first one. A prediction uses nothing of
-    its own day or later, so ``actual_units`` next to it is a fair test.
+    The model is linear and learns from all days before the first one; if there are none, the weekly
+    mean stands in. A prediction uses nothing of its own day or later, so ``actual_units`` next to
+    it is a fair test.
     """
     history = _recent_history(merged.where(F.col("imp_date") <= days.last))
     history, first_day = checkpoint_measured(history, F.min(day_number(F.col("imp_date"))))
     days_known = day_number(F.col("imp_date")) - (first_day or 0) + 1
-    weekly_mean = F.col("week_units") / DAYS_PER_WEEK
+    # Rates per day known, so that the first days of the history are examples like any other.
+    week_days = F.least(days_known, F.lit(DAYS_PER_WEEK))
     features = [
-        weekly_mean,
+        F.col("week_units") / week_days,
         # Without its best day, a week isn't swayed by a bulk order.
-        F.col("week_units") - F.col("best_day_units"),
-        F.col("week_sale_days"),
+        (F.col("week_units") - F.col("best_day_units")) / F.greatest(week_days - 1, F.lit(1)),
+        F.col("week_sale_days") / week_days,
         F.col("long_run_sale_days") / F.least(days_known, F.lit(_LONG_RUN_DAYS)),
         F.col("last_prominence"),
-        F.col("week_prominence"),
-        F.col("week_preference"),
+        F.col("week_prominence") / week_days,
+        F.col("week_preference") / week_days,
+        1 / week_days,
     ]
-    training = history.where((F.col("imp_date") < days.first) & (days_known >= DAYS_PER_WEEK))
+    training = history.where(F.col("imp_date") < days.first)
+    weekly_mean = F.col("week_units") / DAYS_PER_WEEK
     prediction = F.greatest(fit_linear(training, features, "actual_units", weekly_mean), F.lit(0.0))
     predicted = history.where(days.covers("imp_date")).select(
         *ENTRY, "actual_units", prediction.alias("predicted_units")

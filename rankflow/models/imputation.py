@@ -4,6 +4,9 @@ Ranks are first turned into standings between -0.5 (best) and 0.5, so that lists
 share one model. For each ranking, a linear model learns the standing from the SPU's other two
 standings, and from its mean standings under the same title on the days around. A missing rank is
 then slotted in where the model expects it. The known ranks keep their order.
+
+A missing sales rank is no gap in the data: the SPU sold nothing. Such SPUs stay behind all that
+have a sales rank, and the model orders only that tail.
 """
 
 from functools import partial
@@ -29,9 +32,10 @@ def impute_ranks(merged: Groups, nearby_days: int = 3) -> Groups:
     fits = (partial(_fit, lists.rows, ranking) for ranking in RANK_COLUMNS)
     for ranking, expected in zip(RANK_COLUMNS, concurrently(lists.short.sparkSession, *fits)):
         standing = F.col(f"{ranking}_standing")
+        sellers_first = ["r2_imputed"] if ranking == "r2" else []
         lists = lists.with_columns(
             **{"sort_key": F.coalesce(standing, expected), f"{ranking}_imputed": standing.isNull()}
-        ).numbered(ranking, ["sort_key", "spu"])
+        ).numbered(ranking, [*sellers_first, "sort_key", "spu"])
     return lists.select(*ENTRY, *RANK_COLUMNS, *(f"{r}_imputed" for r in RANK_COLUMNS))
 
 

@@ -2,15 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.analytics.scoreboard import comparable_days, mean_distances
 from rankflow.runtime import checkpoint, checkpoint_measured
 
-# A start can leave a segment empty, above all among few titles. Then the next one is tried.
-_STARTS = ("k-means||", *["random"] * 9)
-
 
 def segment_titles(distances: DataFrame, segments: int = 4) -> DataFrame:
     """Each title's three mean distances and its k-means ``segment``, counted from 0.
@@ -18,24 +15,42 @@ def segment_titles(distances: DataFrame, segments: int = 4) -> DataFrame:
     Segments are numbered by the distance between display order and sales at their centre.
     """
     titles = checkpoint(comparable_days(distances).groupBy("cid_title").agg(*mean_distances()))
-    means = titles.columns[1:]
-    squared_distances = [
-        sum((F.col(mean) - coordinate) ** 2 for mean, coordinate in zip(means, centre))
-        for centre in sorted(_centres(titles.select(*means), segments))
-    ]
-    to_centres = F.array(*squared_distances).cast("array<double>")
-    nearest = F.array_position(to_centres, F.array_min(to_centres)) - 1
-    return titles.withColumn("segment", nearest.cast("int"))
+    points = titles.withColumn("point", F.array(*titles.columns[1:]))
+    return points.withColumn("segment", _nearest(sorted(_centres(points, segments)))).drop("point")
+
+
+def _squared_distances(centres: list[list[float]]) -> Column:
+    squares = (sum((F.col("point")[i] - x) ** 2 for i, x in enumerate(c)) for c in centres)
+    return F.array(*squares).cast("array<double>")
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    squares = _squared_distances(centres)
+    return (F.array_position(squares, F.array_min(squares)) - 1).cast("int")
 
 
 def _centres(points: DataFrame, k: int) -> list[list[float]]:
-    weighted = points.groupBy(F.array(*points.columns).alias("point")).count()
-    distinct, size = checkpoint_measured(weighted.sortWithinPartitions("point"), F.count("*"))
+    weighted = points.groupBy("point").count().sortWithinPartitions("point")
+    distinct, size = checkpoint_measured(weighted, F.count("*"))
     if size <= k:
         return [row.point for row in distinct.collect()]
     features = distinct.withColumn("features", array_to_vector("point"))
-    for seed, start in enumerate(_STARTS):
-        model = KMeans(k=k, weightCol="count", initMode=start, seed=seed, maxIter=50).fit(features)
-        if sum(members > 0 for members in model.summary.clusterSizes) == k:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+    model = KMeans(k=k, weightCol="count", seed=0, maxIter=50).fit(features)
+    return reseed_empty_centres(distinct, [centre.tolist() for centre in model.clusterCenters()], k)
+
+
+def reseed_empty_centres(
+    points: DataFrame, centres: list[list[float]], k: int
+) -> list[list[float]]:
+    """Replace unused or missing centres by the farthest point, until k of them are in use.
+
+    There must be at least k different points. A centre that lies on a point keeps that point, so
+    this takes k rounds at most.
+    """
+    while True:
+        farthest = F.max(F.struct(F.array_min(_squared_distances(centres)), "point"))
+        used = dict(points.groupBy(_nearest(centres)).agg(farthest).collect())
+        centres = [centres[number] for number in sorted(used)]
+        if len(centres) == k:
+            return centres
+        centres.append(max(used.values()).point)

@@ -91,6 +91,13 @@ def test_without_training_days_the_forecast_is_the_weekly_mean(spark):
     assert_same_rows(predicted, [(DAY + 1, "T", "mug", 0, 2.0, 1)])
 
 
+def test_the_forecast_learns_from_less_than_a_week(spark):
+    sales = [(DAY + i, "T", f"spu {n}", None, n, None, n) for i in range(4) for n in (2, 5, 11)]
+    predicted = forecast.forecast_units(ranked_lists(spark, sales).rows, Days.parse(DAY + 4))
+    units = sorted(row.predicted_units for row in predicted.collect())
+    assert units == pytest.approx([2, 5, 11], abs=0.05)
+
+
 def test_click_predictions_rank_and_fit_held_out_impressions(spark, data_root):
     result = models.click_predictions(spark, f"{data_root}/sf0.01").toPandas()
     clicked, others = result.clicked.sum(), (~result.clicked).sum()
@@ -142,21 +149,40 @@ def test_segments_of_few_distinct_points(spark, values, expected):
     assert [row.segment for row in result.collect()] == expected
 
 
+def test_empty_segments_start_again_from_the_farthest_points(spark):
+    points = frame(spark, "x double", [(0.0,), (1.0,), (5.0,), (9.0,)]).selectExpr("array(x) point")
+    assert segments.reseed_empty_centres(points, [[0.5], [-99.0]], 3) == [[0.5], [9.0], [5.0]]
+
+
+def test_unsold_spus_stay_behind_the_sellers_in_the_order_of_the_model(spark):
+    # The operators put the fifth-best seller last, below ten SPUs that sell nothing.
+    shown = [0, 1, 2, 3, *range(5, 20), 4]
+    rows = [
+        (day, "T", str(99 - spu), shown.index(spu) + 1, spu + 1 if spu < 10 else None, None)
+        for day in (DAY, DAY + 9)
+        for spu in range(20)
+    ]
+    filled = imputation.impute_ranks(ranked_lists(spark, rows)).rows
+    assert_same_rows(
+        filled.select("spu", "r2"), [(str(99 - spu), spu + 1) for spu in range(20)] * 2
+    )
+
+
 def test_imputed_ranks_come_closer_to_hidden_ones_than_any_constant_place(spark):
     random, n, rows, truth = Random(8), 20, [], {}
     for day in range(DAY, DAY + 10):
         orders = [sorted(range(n), key=lambda spu: spu + random.gauss(0, 2)) for _ in range(3)]
         for spu in range(n):
             r1, r2, r3 = (order.index(spu) + 1 for order in orders)
-            truth[day, str(spu)] = r2
-            rows.append((day, "T", str(spu), r1, None if random.random() < 0.3 else r2, r3))
+            truth[day, str(spu)] = r3
+            rows.append((day, "T", str(spu), r1, r2, None if random.random() < 0.3 else r3))
     filled = imputation.impute_ranks(ranked_lists(spark, rows))
-    result = filled.rows.orderBy("imp_date", "r2").collect()
+    result = filled.rows.orderBy("imp_date", "r3").collect()
 
-    assert [row.r2 for row in result] == [*range(1, n + 1)] * 10
-    known = [(row.imp_date, truth[row.imp_date, row.spu]) for row in result if not row.r2_imputed]
+    assert [row.r3 for row in result] == [*range(1, n + 1)] * 10
+    known = [(row.imp_date, truth[row.imp_date, row.spu]) for row in result if not row.r3_imputed]
     assert known == sorted(known)
-    hidden, imputed = np.array([(truth[r.imp_date, r.spu], r.r2) for r in result if r.r2_imputed]).T
+    hidden, imputed = np.array([(truth[r.imp_date, r.spu], r.r3) for r in result if r.r3_imputed]).T
     assert np.abs(hidden - imputed).mean() < 0.5 * np.abs(hidden - np.median(hidden)).mean()
 
 
