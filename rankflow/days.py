@@ -38,6 +38,11 @@ def shift_hour(hour: int, hours: int) -> int:
     return int(shifted.strftime("%Y%m%d%H"))
 
 
+def among(column: str, moments: Iterable[int]) -> Column:
+    """Whether a column holds one of the given days or hours, as a filter that reaches the scan."""
+    return F.expr(f"`{column}` IN ({', '.join(map(str, sorted(moments))) or 'NULL'})")
+
+
 @dataclass(frozen=True)
 class Days:
     """A set of yyyyMMdd days, held as ascending inclusive spans so that filters reach the scan."""
@@ -94,10 +99,6 @@ class Days:
     def last(self) -> int:
         return self.spans[-1][1]
 
-    def widened(self, before: int = 0, after: int = 0) -> Days:
-        """These days together with their neighbours."""
-        return Days.of(shift_day(day, step) for day in self for step in range(-before, after + 1))
-
     def split(self, parts: int) -> list[Days]:
         """These days in order, cut into at most ``parts`` batches of about equal size."""
         days = list(self)

@@ -1,5 +1,6 @@
 """The four tables that the daily run maintains."""
 
+from rankflow.functions.distances import RANK_PAIRS
 from rankflow.storage.table import Field, Table
 
 DAY = Field("imp_date", "bigint", "Day, as yyyyMMdd")
@@ -59,3 +60,17 @@ RANK_COLLECTION = Table(
     ),
     sort_by=("cid_title", "r1_operation"),
 )
+
+RANK_DISTANCES = Table(
+    "rank_distances",
+    "Normalised footrule distances between position (r1), sales (r2) and preference (r3) ranks",
+    (
+        DAY,
+        TITLE,
+        Field("n", "bigint", "Rows compared"),
+        *(Field(pair, "double", "Distance; null if n is 1") for pair in RANK_PAIRS),
+    ),
+    sort_by=("cid_title",),
+)
+
+RANK_TABLES = (POSITION_RANK, SALES_RANK, PREFERENCE_RANK, RANK_COLLECTION, RANK_DISTANCES)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections.abc import Set
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,49 +60,76 @@ class Warehouse:
         rows = self.spark.table(name).select(*table.columns)
         return rows if days == ALL_DAYS else rows.where(days.covers(table.day_column))
 
+    def days(self, table: Table) -> Days:
+        """The days for which the table has a partition, which may be empty."""
+        return Days.of(partition[0] for partition in self._partitions(self.open(table)))
+
     def latest_day(self, table: Table, up_to: int) -> int | None:
         """The greatest day, no later than ``up_to``, for which the table has rows."""
-        days = {partition[0] for partition in self._partitions(self.open(table))}
-        candidates = sorted((day for day in days if day <= up_to), reverse=True)
+        candidates = sorted((day for day in self.days(table) if day <= up_to), reverse=True)
         return next((d for d in candidates if not self.read(table, Days.of([d])).isEmpty()), None)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add a few bookkeeping rows as a single file, so that they appear all at once or not."""
         rows.select(*table.columns).coalesce(1).write.insertInto(self.open(table))
 
+    def extend(self, table: Table, rows: DataFrame) -> Days:
+        """Add rows to a partitioned table, in new files; return their days."""
+        written = self._insert(table, _rebalanced(table, rows), overwrite=False)
+        return Days.of(partition[0] for partition in written)
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of a table without partitions."""
-        ordered = rows.select(*table.columns).sortWithinPartitions(*table.sort_by)
+        rows = rows.select(*table.columns)
+        ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
         ordered.write.insertInto(self.open(table), overwrite=True)
 
+    def clear(self, table: Table, partition: Partition = ()) -> None:
+        """Overwrite one partition, or a table without partitions, with no rows."""
+        spec = ", ".join(f"{k} = {v}" for k, v in zip(table.partition_by, partition, strict=True))
+        target = f"{self.open(table)} PARTITION ({spec})" if spec else self.open(table)
+        nothing = ", ".join("NULL" for _ in table.data_columns)
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nothing} WHERE false")
+
     def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
         """Make the given days hold exactly their part of ``rows``. Other days stay untouched."""
         within = rows if days == ALL_DAYS else rows.where(days.covers(table.day_column))
         self.replace(table, within, table.day_column, days)
 
-    def replace(self, table: Table, rows: DataFrame, column: str, values: Container[int]) -> Days:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        column: str,
+        values: Days | Set[int],
+        rebalance: bool = True,
+    ) -> Days:
         """Put ``rows`` in place of the partitions in which ``column`` is one of ``values``.
 
-        Those of them that get no rows are cleared. Returns the days that got rows.
+        Those of them that get no rows are cleared. Returns the days that got rows. Without
+        ``rebalance``, each task of ``rows`` writes its own files.
         """
         name = self.open(table)
         position = table.partition_by.index(column)
-        replaced = {found for found in self._partitions(name) if found[position] in values}
+        # The calendar bounds the days of a table, but not the partitions inside them.
+        specs = [f"PARTITION ({column} = {value})" for value in values] if position else [""]
+        listed = (found for spec in specs for found in self._partitions(name, spec))
+        replaced = {found for found in listed if found[position] in values}
+        dealt = _rebalanced(table, rows) if rebalance else rows
+        written = self._insert(table, dealt, overwrite=True)
+        for partition in replaced - written:
+            self.clear(table, partition)
+        return Days.of(partition[0] for partition in written)
 
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> set[Partition]:
         observation = Observation()
         (
             rows.select(*table.data_columns, *table.partition_by)
-            # Rebalancing spreads a large day over many tasks and gathers small days into few.
-            .hint("rebalance", *table.partition_by)
             .observe(observation, F.collect_set(F.array(*table.partition_by)).alias("written"))
             .sortWithinPartitions(*table.partition_by, *table.sort_by)
-            .write.insertInto(name, overwrite=True)
+            .write.insertInto(self.open(table), overwrite=overwrite)
         )
-        written = {tuple(partition) for partition in observation.get["written"]}
-
-        for partition in replaced - written:
-            self._clear(table, name, partition)
-        return Days.of(partition[0] for partition in written)
+        return {tuple(partition) for partition in observation.get["written"]}
 
     def _create(self, table: Table, name: str) -> None:
         try:
@@ -124,11 +151,11 @@ class Warehouse:
                 "without which writing one day would erase the others"
             )
 
-    def _partitions(self, name: str) -> list[Partition]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        return [tuple(map(int, re.findall(r"=(\d+)", spec))) for (spec,) in listed]
+    def _partitions(self, name: str, spec: str = "") -> list[Partition]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {name} {spec}").collect()
+        return [tuple(map(int, re.findall(r"=(\d+)", found))) for (found,) in listed]
 
-    def _clear(self, table: Table, name: str, partition: Partition) -> None:
-        spec = ", ".join(f"{key} = {value}" for key, value in zip(table.partition_by, partition))
-        nothing = ", ".join("NULL" for _ in table.data_columns)
-        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing spreads a large day over many tasks and gathers small days into few."""
+    return rows.select(*table.columns).hint("rebalance", *table.partition_by)

@@ -1,27 +1,33 @@
-"""What the streaming jobs share: their state is kept in tables, by day and micro-batch.
+"""What the streaming jobs share: their state is kept in tables, by day.
 
 A row counts on its own day however late it comes, so no watermark may ever close a day, and Spark's
-state store would only grow. Instead, each micro-batch stores its contribution under its batch id,
-and then the results of just the days it touched are rebuilt. After a stop, Spark offers the
-unfinished batch again under the same id. It then replaces what it had stored, so nothing is lost or
-doubled. A job's checkpoint lies next to its tables, as the two are only valid together.
+state store would only grow. Instead, each micro-batch adds its rows to a `BatchLog`, and then the
+results that it touched are rebuilt. After a stop, Spark offers the unfinished batch again under the
+same id. What it had stored is then taken out first, so nothing is lost or doubled. A job's
+checkpoint lies next to its tables, as the two are only valid together.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from posixpath import dirname
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankflow.days import Days
+from rankflow.days import Days, among
 from rankflow.functions.calendar import day_of_hour
 from rankflow.jobs.logs import logged_run
 from rankflow.runtime import cached
+from rankflow.storage.compaction import Combine, count_files, finish_rewrite, rewrite_days
 from rankflow.storage.table import Field, Table, fields_of
 from rankflow.storage.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
+# A day is compacted once it has this many files beyond twice those that its rows need.
+SPARE_FILES = 12
+
 
 def start_job(
     stream: DataFrame,
@@ -53,37 +59,94 @@ def batch_table(
     day: str = "imp_date",
     sort_by: tuple[str, ...] = (),
 ) -> Table:
-    """A table of the given columns, partitioned by a day and the batch that brought the rows."""
-    partitions = (
-        Field(day, "bigint", "Day, as yyyyMMdd"),
+    """A table of the given columns and the batch that brought each row, partitioned by a day."""
+    added = (
         Field(BATCH_ID, "bigint", "Micro-batch that brought the row"),
+        Field(day, "bigint", "Day, as yyyyMMdd"),
     )
-    return Table(name, comment, (*fields_of(columns), *partitions), (day, BATCH_ID), sort_by)
-
+    return Table(name, comment, (*fields_of(columns), *added), (day,), sort_by)
 
-def store_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> Days:
-    """Store the rows as all that the batch adds to a `batch_table`; return their days."""
-    stamped = rows.withColumn(BATCH_ID, F.lit(batch_id))
-    return warehouse.replace(table, stamped, BATCH_ID, {batch_id})
 
+class BatchLog:
+    """One run's way of writing to a `batch_table`.
 
-def read_hours(warehouse: Warehouse, table: Table, hour: str, hours: Collection[int]) -> DataFrame:
-    """The rows of a `batch_table` whose column ``hour`` holds one of the yyyyMMddHH hours."""
-    listed = ", ".join(map(str, sorted(hours))) or "NULL"
-    return warehouse.read(table, Days.of_hours(hours)).where(f"{hour} IN ({listed})")
-
-
-def store_new_events(
-    warehouse: Warehouse, table: Table, events: DataFrame, batch_id: int, hour: str
-) -> set[int]:
-    """Store the events that no batch has brought before; return the hours that this one covers.
-
-    Copies of an event share its hour, so only the stored events of those hours are looked at.
+    Days are compacted as their small files pile up. Given a way to ``combine`` rows, such as
+    `summing` or `latest`, their rows stop growing with the number of batches too.
     """
-    with cached(events):
-        hours = {value for (value,) in events.select(hour).distinct().collect()}
-        earlier = read_hours(warehouse, table, hour, hours).where(F.col(BATCH_ID) < batch_id)
-        new = events.distinct().join(earlier, "event_id", "left_anti")
-        dated = new.withColumn(table.day_column, day_of_hour(F.col(hour)))
-        store_batch(warehouse, table, dated, batch_id)
-    return hours
+
+    def __init__(self, warehouse: Warehouse, table: Table, combine: Combine | None = None) -> None:
+        self._warehouse, self._table, self._combine = warehouse, table, combine
+        self._resumed = False
+
+    def add(self, rows: DataFrame, batch_id: int) -> Days:
+        """Store the rows as all that the batch adds; return their days."""
+        self._resume(batch_id)
+        days = self._warehouse.extend(self._table, rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        self._compact(days, batch_id)
+        return days
+
+    def add_new_events(self, events: DataFrame, batch_id: int, hour: str) -> set[int]:
+        """Store the events that no batch has brought before; return the hours that this one covers.
+
+        Copies of an event share its hour, so only the stored events of those hours are looked at.
+        """
+        self._resume(batch_id)
+        with cached(events):
+            hours = {value for (value,) in events.select(hour).distinct().collect()}
+            new = events.distinct().join(self.read_hours(hour, hours), "event_id", "left_anti")
+            self.add(new.withColumn(self._table.day_column, day_of_hour(F.col(hour))), batch_id)
+        return hours
+
+    def read(self, days: Days) -> DataFrame:
+        """The rows of the given days, combined."""
+        rows = self._warehouse.read(self._table, days)
+        return self._combine(rows) if self._combine else rows
+
+    def read_hours(self, hour: str, hours: Collection[int]) -> DataFrame:
+        """The rows whose column ``hour`` holds one of the yyyyMMddHH hours."""
+        return self.read(Days.of_hours(hours)).where(among(hour, hours))
+
+    def _resume(self, batch_id: int) -> None:
+        """A failure ends a run, so only its first batch can have been stored before."""
+        if self._resumed:
+            return
+        warehouse, table = self._warehouse, self._table
+        warehouse.spark.catalog.recoverPartitions(warehouse.open(table))
+        if batch_id or warehouse.days(table):
+            finish_rewrite(warehouse, table)
+            repeated = F.col(BATCH_ID) == batch_id
+            days = Days.found_in(warehouse.read(table).where(repeated), table.day_column)
+            rewrite_days(warehouse, table, days, lambda rows: rows.where(~repeated))
+        self._resumed = True
+
+    def _compact(self, days: Days, batch_id: int) -> None:
+        """The rows of the running batch stay apart, as they may have to be taken out again."""
+
+        def combine_earlier(rows: DataFrame) -> DataFrame:
+            earlier = F.col(BATCH_ID) < batch_id
+            return self._combine(rows.where(earlier)).unionByName(rows.where(~earlier))
+
+        paths = self._warehouse.read(self._table, days).inputFiles()
+        if max(Counter(map(dirname, paths)).values(), default=0) > SPARE_FILES:
+            files = count_files(self._warehouse.read(self._table, days), self._table.day_column)
+            crowded = files.where(F.col("files") > 2 * F.col("need") + SPARE_FILES)
+            days = Days.found_in(crowded, self._table.day_column)
+            rewrite_days(self._warehouse, self._table, days, self._combine and combine_earlier)
+
+
+def summing(*by: str) -> Combine:
+    """Combine the rows of each key by adding up their other columns."""
+    return _combining(by, F.sum)
+
+
+def latest(*by: str) -> Combine:
+    """Combine the rows of each key by keeping that of the latest batch."""
+    return _combining(by, lambda name: F.max_by(name, BATCH_ID))
+
+
+def _combining(by: Sequence[str], aggregate: Callable[[str], Column]) -> Combine:
+    def combine(rows: DataFrame) -> DataFrame:
+        values = (aggregate(c).alias(c) for c in rows.columns if c not in (*by, BATCH_ID))
+        return rows.groupBy(*by).agg(*values, F.max(BATCH_ID).alias(BATCH_ID))
+
+    return combine

@@ -4,16 +4,17 @@ A pair never stops matching, so each batch only adds the pairs that its new even
 a click has no match can change with any batch, and is therefore decided on reading.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankflow.days import ALL_DAYS, Days, shift_hour
 from rankflow.functions.calendar import epoch_micros, floor_div, hour_of
 from rankflow.operators.impressions import CLICK, CLICK_WINDOW_MICROS, IMPRESSION, is_card_action
+from rankflow.operators.joins import spread_join
 from rankflow.storage.warehouse import Warehouse
 from rankflow.streaming import batches
-from rankflow.streaming.batches import BATCH_ID
+from rankflow.streaming.batches import BATCH_ID, BatchLog
 
 CLICK_MATCHES = batches.batch_table(
     "click_matches",
@@ -41,20 +42,19 @@ _EVENTS = batches.batch_table(
     sort_by=("event_hour", "ei"),
 )
 
-_VIEWER = ["user_id", "goods_id"]
+_MEETING = ["user_id", "goods_id", "period", "new_impression"]
 
 
 def start_click_matches(
     actions: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table click_matches complete for all actions so far."""
+    stored, matches = BatchLog(warehouse, _EVENTS), BatchLog(warehouse, CLICK_MATCHES)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if hours := batches.store_new_events(warehouse, _EVENTS, batch, batch_id, "event_hour"):
+        if hours := stored.add_new_events(batch, batch_id, "event_hour"):
             around = {shift_hour(hour, step) for hour in hours for step in (-1, 0, 1)}
-            pairs = _pairs(batches.read_hours(warehouse, _EVENTS, "event_hour", around))
-            completed = pairs.where(F.col(BATCH_ID) == batch_id)
-            batches.store_batch(warehouse, CLICK_MATCHES, completed, batch_id)
+            matches.add(_new_pairs(stored.read_hours("event_hour", around), batch_id), batch_id)
 
     time = F.col("event_time")
     events = actions.where(is_card_action(IMPRESSION, CLICK)).withColumns(
@@ -68,24 +68,36 @@ def matched_clicks(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
     """The stored pairs, and a row with a null impression_id for each click that has none."""
     events = warehouse.read(_EVENTS, days)
     clicks = events.where(F.col("ei") == CLICK).select(F.col("event_id").alias("click_id"))
-    pairs = warehouse.read(CLICK_MATCHES, days).select(*CLICK_MATCHES.data_columns)
+    pairs = warehouse.read(CLICK_MATCHES, days).drop(BATCH_ID, CLICK_MATCHES.day_column)
     return clicks.join(pairs, "click_id", "left")
 
 
-def _pairs(events: DataFrame) -> DataFrame:
-    """All matching pairs, each under the batch that brought the later of its two events."""
-    # With the period in the join key, a busy user's clicks meet only the impressions near them.
-    period = floor_div(F.col("micros"), CLICK_WINDOW_MICROS)
-    event = F.struct("event_id", "item_idx", "micros", "event_date", BATCH_ID)
-    clicks = events.where(F.col("ei") == CLICK).select(
-        *_VIEWER, F.explode(F.array(period, period - 1)).alias("period"), event.alias("click")
-    )
-    shown = events.where(F.col("ei") == IMPRESSION).select(
-        *_VIEWER, period.alias("period"), event.alias("shown")
-    )
+def _new_pairs(events: DataFrame, batch_id: int) -> DataFrame:
+    """The matching pairs of which this batch brought the click, the impression or both.
+
+    With the period in the join key, a busy user's clicks meet only the impressions near them. With
+    the impression's newness in it, two old events never meet again.
+    """
+    is_new, period = F.col(BATCH_ID) == batch_id, floor_div(F.col("micros"), CLICK_WINDOW_MICROS)
+
+    def side(action: str, name: str, periods: Column, newness: Column) -> DataFrame:
+        return (
+            events.where(F.col("ei") == action)
+            .withColumn("period", periods)
+            .withColumn("new_impression", newness)
+            .dropna(subset=_MEETING)
+            .select(
+                F.struct(*_MEETING).alias("meeting"),
+                F.struct("event_id", "item_idx", "micros", "event_date").alias(name),
+            )
+        )
+
+    this_and_last = F.explode(F.array(period, period - 1))
+    new_and_perhaps_old = F.explode(F.array_distinct(F.array(F.lit(True), ~is_new)))
+    clicks = side(CLICK, "click", this_and_last, new_and_perhaps_old)
     delay = F.col("click.micros") - F.col("shown.micros")
     return (
-        clicks.join(shown, [*_VIEWER, "period"])
+        spread_join(side(IMPRESSION, "shown", period, is_new), clicks, "meeting")
         .where(delay.between(0, CLICK_WINDOW_MICROS))
         .select(
             F.col("click.event_id").alias("click_id"),
@@ -93,6 +105,5 @@ def _pairs(events: DataFrame) -> DataFrame:
             "shown.item_idx",
             floor_div(delay, 1000).alias("delay_ms"),
             "click.event_date",
-            F.greatest(f"click.{BATCH_ID}", f"shown.{BATCH_ID}").alias(BATCH_ID),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rankflow.functions.calendar import hour_number
 from rankflow.sources.schemas import APP_ACTIONS
 from rankflow.storage.warehouse import Warehouse
-from rankflow.streaming.batches import batch_table, start_job, store_new_events
+from rankflow.streaming.batches import BatchLog, batch_table, start_job
 
 DISTINCT_ACTIONS = batch_table(
     "distinct_actions",
@@ -21,9 +21,10 @@ def start_landing(
     actions: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Store each action once in the table distinct_actions, however far apart its copies arrive."""
+    landed = BatchLog(warehouse, DISTINCT_ACTIONS)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        store_new_events(warehouse, DISTINCT_ACTIONS, batch, batch_id, "imp_hour")
+        landed.add_new_events(batch, batch_id, "imp_hour")
 
     return start_job(actions, warehouse, DISTINCT_ACTIONS.name, land, interval)
 

@@ -13,48 +13,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankflow.analytics.sales import best_sellers
 from rankflow.days import Days
-from rankflow.functions.distances import RANK_PAIRS
 from rankflow.operators import impressions, orders, rankings
 from rankflow.operators.collection import collect_ranks
 from rankflow.operators.disagreement import collection_distances
 from rankflow.operators.joins import stack
 from rankflow.runtime import cached, concurrently
 from rankflow.sources.tables import Sources
-from rankflow.storage.rank_tables import DAY, POSITION_RANK, SALES_RANK, TITLE
-from rankflow.storage.table import Field, Table
+from rankflow.storage.rank_tables import POSITION_RANK, RANK_DISTANCES, SALES_RANK
+from rankflow.storage.table import Table
 from rankflow.storage.warehouse import Warehouse
-from rankflow.streaming.batches import batch_table, start_job, store_batch
+from rankflow.streaming.batches import BatchLog, batch_table, start_job, summing
 
 LIVE_POSITION_RANK = replace(POSITION_RANK, name="live_position_rank")
 
 SALES_BOARD = replace(SALES_RANK, name="sales_board", comment="Each title's best sellers per day")
 
-LIVE_DISTANCES = Table(
-    "live_distances",
-    "Normalised footrule distances between position (r1), sales (r2) and preference (r3) ranks",
-    (
-        DAY,
-        TITLE,
-        Field("n", "bigint", "Rows compared"),
-        *(Field(pair, "double", "Distance; null if n is 1") for pair in RANK_PAIRS),
-    ),
-    sort_by=("cid_title",),
-)
+LIVE_DISTANCES = replace(RANK_DISTANCES, name="live_distances")
 
 
-def _display_state(result: Table) -> Table:
+def _display_log(warehouse: Warehouse, result: Table) -> BatchLog:
     columns = {"cid": "string", "goods_id": "bigint", "slot_sum": "bigint", "slot_count": "bigint"}
-    return batch_table(f"{result.name}_displays", "Sums of display slots per batch", columns)
+    table = batch_table(f"{result.name}_displays", "Partial sums of display slots", columns)
+    return BatchLog(warehouse, table, summing(*impressions.DISPLAY))
 
 
-def _sales_state(result: Table) -> Table:
+def _sales_log(warehouse: Warehouse, result: Table) -> BatchLog:
     columns = {"cid": "string", "product_title": "string", "product_num": "bigint"}
-    return batch_table(f"{result.name}_sales", "Sums of paid units per batch", columns)
+    table = batch_table(f"{result.name}_sales", "Partial sums of paid units", columns)
+    return BatchLog(warehouse, table, summing("imp_date", "cid", "product_title"))
 
 
-def _grade_state(result: Table) -> Table:
+def _grade_log(warehouse: Warehouse, result: Table) -> BatchLog:
     columns = {"prefer_type": "string", "prefer_name": "string", "spu": "string", "grade": "double"}
-    return batch_table(f"{result.name}_grades", "Preference grades per batch", columns)
+    return BatchLog(warehouse, batch_table(f"{result.name}_grades", "Preference grades", columns))
 
 
 def _shown(actions: DataFrame) -> DataFrame:
@@ -74,11 +65,11 @@ def start_position_ranks(
     actions: DataFrame, sources: Sources, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table live_position_rank equal to the position ranks of all actions so far."""
-    state = _display_state(LIVE_POSITION_RANK)
+    displays = _display_log(warehouse, LIVE_POSITION_RANK)
 
     def refresh(shown: DataFrame, batch_id: int) -> None:
-        if days := store_batch(warehouse, state, impressions.display_totals(shown), batch_id):
-            positions = _positions(warehouse.read(state, days), sources.on(days))
+        if days := displays.add(impressions.display_totals(shown), batch_id):
+            positions = _positions(displays.read(days), sources.on(days))
             warehouse.replace_days(LIVE_POSITION_RANK, rankings.rank_by_position(positions), days)
 
     return start_job(_shown(actions), warehouse, LIVE_POSITION_RANK.name, refresh, interval)
@@ -95,11 +86,11 @@ def start_sales_board(
 
     The sums of all SPUs are kept, so one that was overtaken can return to the board.
     """
-    state = _sales_state(SALES_BOARD)
+    sales = _sales_log(warehouse, SALES_BOARD)
 
     def refresh(paid: DataFrame, batch_id: int) -> None:
-        if days := store_batch(warehouse, state, orders.product_totals(paid), batch_id):
-            units = orders.units_sold(warehouse.read(state, days), sources.on(days))
+        if days := sales.add(orders.product_totals(paid), batch_id):
+            units = orders.units_sold(sales.read(days), sources.on(days))
             warehouse.replace_days(SALES_BOARD, best_sellers(units, size), days)
 
     return start_job(_paid(trade_orders), warehouse, SALES_BOARD.name, refresh, interval)
@@ -117,23 +108,19 @@ def start_distances(
 
     They are united into one query, so that two of them never rebuild a day at the same time.
     """
-    inputs = {
-        _display_state(LIVE_DISTANCES): (_shown(actions), impressions.display_totals),
-        _sales_state(LIVE_DISTANCES): (_paid(trade_orders), orders.product_totals),
-        _grade_state(LIVE_DISTANCES): (preference_grades, rankings.ranked_grades),
-    }
+    streams = _shown(actions), _paid(trade_orders), preference_grades
+    reducers = impressions.display_totals, orders.product_totals, rankings.ranked_grades
+    logs = [log(warehouse, LIVE_DISTANCES) for log in (_display_log, _sales_log, _grade_log)]
 
-    def store(state: Table, batch: DataFrame, batch_id: int) -> Days:
-        _, reduce_rows = inputs[state]
-        own = batch.where(F.col("state") == state.name)
-        return store_batch(warehouse, state, reduce_rows(own), batch_id)
+    def store(number: int, batch: DataFrame, batch_id: int) -> Days:
+        return logs[number].add(reducers[number](batch.where(F.col("stream") == number)), batch_id)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            stores = (partial(store, state, batch, batch_id) for state in inputs)
+            stores = (partial(store, number, batch, batch_id) for number in range(len(logs)))
             displayed, sold, graded = concurrently(warehouse.spark, *stores)
         if days := displayed | sold | graded:
-            displays, sales, grades = (warehouse.read(state, days) for state in inputs)
+            displays, sales, grades = (log.read(days) for log in logs)
             ranks = rankings.rank_scores(
                 _positions(displays, sources.on(days)),
                 orders.units_sold(sales, sources.on(days)),
@@ -141,5 +128,5 @@ def start_distances(
             )
             warehouse.replace_days(LIVE_DISTANCES, collection_distances(collect_ranks(ranks)), days)
 
-    tagged = (rows.withColumn("state", F.lit(state.name)) for state, (rows, _) in inputs.items())
+    tagged = (rows.withColumn("stream", F.lit(number)) for number, rows in enumerate(streams))
     return start_job(stack(*tagged), warehouse, LIVE_DISTANCES.name, refresh, interval)

@@ -9,7 +9,7 @@ from rankflow.operators.impressions import card_impressions
 from rankflow.storage.rank_tables import DAY
 from rankflow.storage.table import Field, Table
 from rankflow.storage.warehouse import Warehouse
-from rankflow.streaming.batches import batch_table, start_job, store_new_events
+from rankflow.streaming.batches import BATCH_ID, BatchLog, batch_table, latest, start_job
 
 _ITEM = ["cid", "goods_id"]
 
@@ -21,6 +21,8 @@ _ITEM_HOUR = (
 
 _SLOT = Field("slot", "bigint", "Most frequent slot of the hour, counted from 1")
 
+_SLOT_COLUMNS = {field.name: field.type for field in (*_ITEM_HOUR, _SLOT)}
+
 SLOT_CHANGES = Table(
     "slot_changes",
     "The hours in which goods were mostly shown in a clearly different slot than before",
@@ -34,10 +36,10 @@ SLOT_CHANGES = Table(
     sort_by=("cid", "goods_id", "imp_hour"),
 )
 
-_USUAL_SLOTS = Table(
+_USUAL_SLOTS = batch_table(
     "slot_changes_usual_slots",
-    "The most frequent slot per content id, goods and hour",
-    (*_ITEM_HOUR, _SLOT, DAY),
+    "The most frequent slot per content id, goods and hour; the latest row holds",
+    _SLOT_COLUMNS,
 )
 
 _OPENING_SLOTS = Table(
@@ -49,7 +51,7 @@ _OPENING_SLOTS = Table(
 _IMPRESSIONS = batch_table(
     "slot_changes_impressions",
     "Each card impression with a content id, goods and slot once",
-    {"event_id": "bigint", **{f.name: f.type for f in _ITEM_HOUR}, "slot": "bigint"},
+    {"event_id": "bigint", **_SLOT_COLUMNS},
     sort_by=("imp_hour",),
 )
 
@@ -60,20 +62,21 @@ def start_slot_changes(
     """Keep the table slot_changes at all the moves that the impressions so far show.
 
     A late impression can add or withdraw a change in its own hour and in the next hour with
-    impressions, which may lie on any later day. So changes are rebuilt from its day onwards.
+    impressions, which may lie on any later day. So changes are rebuilt from its day onwards, from
+    the hourly slots. Of the impressions themselves, a batch reads only the hours that it touches.
     """
+    stored = BatchLog(warehouse, _IMPRESSIONS)
+    usual = BatchLog(warehouse, _USUAL_SLOTS, latest(*_ITEM, "imp_hour", "imp_date"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if hours := store_new_events(warehouse, _IMPRESSIONS, batch.dropna(), batch_id, "imp_hour"):
-            days = Days.of_hours(hours)
-            usual = usual_slots(warehouse.read(_IMPRESSIONS, days))
-            warehouse.replace_days(_USUAL_SLOTS, usual, days)
+        if hours := stored.add_new_events(batch.dropna(), batch_id, "imp_hour"):
+            days = usual.add(usual_slots(stored.read_hours("imp_hour", hours)), batch_id)
             onwards = Days.between(days.first, LAST_DAY)
-            opening = _opening_slots(warehouse, days.first)
-            hourly = warehouse.read(_USUAL_SLOTS, onwards).unionByName(opening)
+            opening = _opening_slots(warehouse, usual, days.first)
+            hourly = usual.read(onwards).drop(BATCH_ID).unionByName(opening)
             warehouse.replace_days(SLOT_CHANGES, slot_moves(hourly, min_move), onwards)
 
-    shown = card_impressions(actions).select(*_IMPRESSIONS.data_columns)
+    shown = card_impressions(actions).select("event_id", *_SLOT_COLUMNS)
     return start_job(shown, warehouse, SLOT_CHANGES.name, refresh, interval)
 
 
@@ -96,7 +99,7 @@ def slot_moves(usual: DataFrame, min_move: int) -> DataFrame:
     )
 
 
-def _opening_slots(warehouse: Warehouse, day: int) -> DataFrame:
+def _opening_slots(warehouse: Warehouse, usual: BatchLog, day: int) -> DataFrame:
     """Each item's last usual slot before the first day that a batch has changed.
 
     They are carried forward from the latest stored opening, so a batch never reads the whole
@@ -108,7 +111,7 @@ def _opening_slots(warehouse: Warehouse, day: int) -> DataFrame:
         outdated = Days.between(shift_day(day, 1), LAST_DAY)
     else:
         outdated = Days.between(day, LAST_DAY)
-        since = warehouse.read(_USUAL_SLOTS, Days.between(base, shift_day(day, -1)))
+        since = usual.read(Days.between(base, shift_day(day, -1))).drop(BATCH_ID)
         latest = (F.max_by(name, "imp_hour").alias(name) for name in ("imp_hour", "slot"))
         items = opening.unionByName(since).groupBy(*_ITEM)
         opening = items.agg(*latest, F.lit(day).cast("long").alias("imp_date"))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankflow.days import Days, shift_hour
+from rankflow.days import among, shift_hour
 from rankflow.functions.calendar import add_hours, day_of_hour, hour_of
 from rankflow.operators.groups import top_rows
 from rankflow.operators.impressions import CLICK, is_card_action
 from rankflow.storage.table import Field, Table
 from rankflow.storage.warehouse import Warehouse
-from rankflow.streaming.batches import batch_table, start_job, store_new_events
+from rankflow.streaming.batches import BatchLog, batch_table, latest, start_job
 
 WINDOW_HOURS = 3
 
@@ -36,6 +36,13 @@ _CLICKS = batch_table(
     sort_by=("event_hour",),
 )
 
+_PLACES = batch_table(
+    "trending_goods_places",
+    "The places of the windows that each batch touched; a place's latest row holds",
+    {name: "bigint" for name in TRENDING_GOODS.data_columns},
+    day="window_date",
+)
+
 
 def most_clicked(clicks: DataFrame, size: int) -> DataFrame:
     """From distinct clicks with goods_id and event_hour, the first ``size`` goods per window."""
@@ -53,15 +60,21 @@ def most_clicked(clicks: DataFrame, size: int) -> DataFrame:
 def start_trending_goods(
     actions: DataFrame, warehouse: Warehouse, interval: str | None = None, size: int = 10
 ) -> StreamingQuery:
-    """Keep the table trending_goods current. Windows that are still open are listed too."""
+    """Keep the table trending_goods current. Windows that are still open are listed too.
+
+    A batch counts again only the windows that its clicks lie in.
+    """
+    stored = BatchLog(warehouse, _CLICKS)
+    places = BatchLog(warehouse, _PLACES, latest("window_date", "window_start", "place"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if hours := store_new_events(warehouse, _CLICKS, batch, batch_id, "event_hour"):
-            # Around midnight, a click lies in windows of the day before.
-            days = Days.of_hours(hours | {shift_hour(hour, 1 - WINDOW_HOURS) for hour in hours})
-            top = most_clicked(warehouse.read(_CLICKS, days.widened(after=1)), size)
+        if hours := stored.add_new_events(batch, batch_id, "event_hour"):
+            starts = {shift_hour(hour, -step) for hour in hours for step in range(WINDOW_HOURS)}
+            covered = {shift_hour(start, step) for start in starts for step in range(WINDOW_HOURS)}
+            top = most_clicked(stored.read_hours("event_hour", covered), size)
             dated = top.withColumn("window_date", day_of_hour(F.col("window_start")))
-            warehouse.replace_days(TRENDING_GOODS, dated, days)
+            days = places.add(dated.where(among("window_start", starts)), batch_id)
+            warehouse.replace_days(TRENDING_GOODS, places.read(days), days)
 
     clicks = actions.where(is_card_action(CLICK)).dropna(subset=["goods_id", "event_time"])
     timed = clicks.select("event_id", "goods_id", hour_of(F.col("event_time")).alias("event_hour"))

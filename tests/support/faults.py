@@ -17,10 +17,10 @@ def stopping_at(method: str, table_name: str) -> Iterator[None]:
     """Expect the block to fail because a write of the warehouse to the named table does."""
     write = getattr(Warehouse, method)
 
-    def failing(warehouse: Warehouse, table: Table, *arguments: object) -> object:
+    def failing(warehouse: Warehouse, table: Table, *arguments, **options) -> object:
         if table.name == table_name:
             raise RuntimeError("stopped for the test")
-        return write(warehouse, table, *arguments)
+        return write(warehouse, table, *arguments, **options)
 
     with mock.patch.object(Warehouse, method, failing):
         with pytest.raises(Exception, match="stopped for the test"):

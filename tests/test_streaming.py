@@ -4,17 +4,17 @@ import uuid
 
 import pytest
 
-from rankflow import Sources
+from rankflow import ALL_DAYS, Sources
 from rankflow.plans.distances import DISAGREEMENT_BY_TITLE_SQL
 from rankflow.plans.ranks import POSITION_RANKS_SQL
 from rankflow.sources.files import read_stream
 from rankflow.sources.schemas import APP_ACTIONS
-from rankflow.streaming import click_matches, landing, ranks, slot_changes, trending
-from rankflow.streaming.batches import start_job
+from rankflow.streaming import batches, click_matches, landing, ranks, slot_changes, trending
+from rankflow.streaming.batches import BatchLog, batch_table, start_job, summing
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.faults import stopping_at, stored_files
 from tests.support.odd_shop import odd_shop
-from tests.support.tables import DAY, action, make_sources, order, small_shop, write_table
+from tests.support.tables import DAY, action, frame, make_sources, order, small_shop, write_table
 
 
 @pytest.fixture
@@ -42,6 +42,24 @@ def test_batches_are_planned_adaptively(arrive, warehouse):
     assert settings == [(1, "true")]
 
 
+def test_files_and_rows_stop_growing_over_many_batches_despite_stops(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "SPARE_FILES", 1)
+    table = batch_table("sums", "Partial sums", {"units": "bigint"})
+    rows = frame(spark, "imp_date bigint, units bigint", [(DAY, 1), (DAY + 1, 10)])
+    log = BatchLog(warehouse, table, summing("imp_date"))
+    for batch_id in range(11):
+        if batch_id == 3:
+            with stopping_at("replace", table.name):
+                log.add(rows, batch_id)
+            # At the worst moment, a day's old files are gone and its new ones not yet in place.
+            warehouse.clear(table, (DAY,))
+            log = BatchLog(warehouse, table, summing("imp_date"))
+        log.add(rows, batch_id)
+        assert len(stored_files(warehouse, table)) <= 6 and warehouse.read(table).count() <= 8
+    assert list(warehouse.days(table)) == [DAY, DAY + 1]
+    assert_same_rows(log.read(ALL_DAYS).select("imp_date", "units"), [(DAY, 11), (DAY + 1, 110)])
+
+
 def test_position_ranks_equal_those_of_the_batch_job(spark, arrive, warehouse, odd_dir):
     sources, actions = Sources.from_folder(spark, odd_dir), odd_shop()["app_actions"]
     with stopping_at("replace", ranks.LIVE_POSITION_RANK.name):
@@ -74,7 +92,7 @@ def test_distances_do_not_depend_on_which_stream_runs_ahead(spark, arrive, wareh
         ranks.start_distances(*streams, sources, warehouse).awaitTermination()
 
     nothing, everything = slice(0), slice(None)
-    with stopping_at("replace", "live_distances_sales"):
+    with stopping_at("extend", "live_distances_sales"):
         run(app_actions=slice(900), trade_orders=everything, preference_grades=nothing)
     run(app_actions=slice(900, None), trade_orders=nothing, preference_grades=nothing)
     run(app_actions=nothing, trade_orders=nothing, preference_grades=everything)
@@ -123,7 +141,7 @@ def test_a_click_finds_its_impressions_whichever_comes_first(arrive, warehouse):
     assert_same_rows(matches, [(1, None, None, None), *alone])
 
     at_the_limit = action(item_idx=" 7", event_id=4, at="20211031 23:55")
-    with stopping_at("replace", click_matches.CLICK_MATCHES.name):
+    with stopping_at("extend", click_matches.CLICK_MATCHES.name):
         run(at_the_limit, action(event_id=5, at="20211031 23:54:59.999999"))
     matches = run(clicked, at_the_limit, click(event_id=6, at="20211031 23:55"))
     assert_same_rows(matches, [(1, 4, " 7", 600_000), (6, 4, " 7", 0), (6, 5, "0", 0), *alone])
