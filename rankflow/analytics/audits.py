@@ -35,7 +35,7 @@ def source_readiness(sources: Sources) -> DataFrame:
     actions = hours.groupBy(day_of_hour(F.col("imp_hour")).alias("imp_date")).agg(
         F.sum("count").alias("action_rows"), F.count("*").alias("action_hours")
     )
-    content = catalogs.daily_content(sources.content_snapshots)
+    content = catalogs.daily_content(sources)
     grades = sources.preference_grades
     # A day also counts if all it has is a content snapshot before the closing hour.
     opened = sources.content_snapshots.select(day_of_hour(F.col("imp_hour")).alias("imp_date"))
@@ -75,7 +75,7 @@ def impression_outcomes(sources: Sources) -> DataFrame:
         )
     )
     content = (
-        catalogs.daily_content(sources.content_snapshots)
+        catalogs.daily_content(sources)
         .groupBy("imp_date", "cid")
         .agg(F.count("*").alias("content_matches"), F.count("cid_title").alias("titles"))
     )

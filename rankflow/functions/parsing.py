@@ -1,21 +1,63 @@
 """Typed values out of the sources' free-text columns. What can't be read becomes null."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Where an action's JSON payload names the content of the page that it happened on.
-CONTENT_ID_PATH = "cur_pg.cid"
-
 # A cast alone would also accept tabs around a number, and dates without a time.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _PAY_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# The usual payload: objects two levels deep, without blanks, arrays, fractions or escapes. Listed
+# one by one, the ASCII characters are matched by a single look-up, which ranges are not.
+_UNESCAPED = re.escape("".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\'))
+_CHARACTERS = rf"[{_UNESCAPED}]*+(?:[^\x00-\x7F]++[{_UNESCAPED}]*+)*+"
+_SCALAR = rf'(?:"{_CHARACTERS}"|0|[1-9][0-9]*+|true|false|null)'
+_FIELD = rf'"{_CHARACTERS}":{_SCALAR}'
+_OTHER_FIELD = rf'(?!"cid"){_FIELD}'
+_OTHER_MEMBER = rf'(?!"cur_pg")"{_CHARACTERS}":(?:\{{{_FIELD}(?:,{_FIELD})*+\}}|{_SCALAR})'
+_CID = rf'"cid":("?)((?<="){_CHARACTERS}|[1-9][0-9]*+)\1'
+_PAGE = rf'"cur_pg":\{{(?:{_OTHER_FIELD},)*+{_CID}(?:,{_OTHER_FIELD})*+\}}'
+_USUAL_PAYLOAD = rf"\A\{{(?:{_OTHER_MEMBER},)*+{_PAGE}(?:,{_OTHER_MEMBER})*+\}}\z"
+
+_NUMERIC_CID = r'("cid"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def strict_json(text: Column, fields: str) -> Column:
+    """A struct of the given fields if the text is exactly one JSON object that fits; else null.
+
+    Spark's parser ignores whatever follows a complete object. So the text is put into an array, and
+    a seal with its hash behind it, which the text can't supply itself. The seal has to come out as
+    the second and last element.
+    """
+    seal = F.xxhash64(text)
+    parsed = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}")),
+        f"items array<struct<{fields}, _seal bigint>>, unparsed string",
+        {
+            "columnNameOfCorruptRecord": "unparsed",
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
+    )
+
+    def if_sound(found: Column) -> Column:
+        sound = found.unparsed.isNull() & (F.get(found.items, 1)["_seal"] == seal)
+        return F.when(sound, F.get(found.items, 0).dropFields("_seal"))
+
+    # Inside a function, the parsed value is computed once however often it is used.
+    return F.transform(F.array(parsed), if_sound)[0]
+
 
 def content_id(payload: Column) -> Column:
-    """The page's cid, a JSON number as its text; null if it is absent or the JSON is broken."""
-    # Spark's parser ignores whatever follows a complete object, but not inside an array.
-    enclosed = F.concat(F.lit("["), payload, F.lit("]"))
-    return F.get_json_object(enclosed, f"$[0].{CONTENT_ID_PATH}")
+    """``$.cur_pg.cid``, a JSON number as its text; null if it is absent or the JSON is broken.
+
+    One expression both validates and reads the usual payload. Only the others go to a parser.
+    """
+    usual = F.nullif(F.regexp_extract(payload, _USUAL_PAYLOAD, 2), F.lit(""))
+    as_written = F.regexp_replace(payload, _NUMERIC_CID, '$1"$2"')
+    return F.coalesce(usual, strict_json(as_written, "cur_pg struct<cid: string>").cur_pg.cid)
 
 
 def display_slot(item_idx: Column) -> Column:

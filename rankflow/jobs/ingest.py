@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.days import Days, DaysLike
-from rankflow.functions.calendar import day_of_hour, is_valid_hour
+from rankflow.functions.calendar import is_valid_hour
 from rankflow.jobs.logs import logged_run
+from rankflow.operators.impressions import parse_actions
 from rankflow.operators.orders import books_payment, has_pay_time
 from rankflow.runtime import cached, concurrently
 from rankflow.sources import schemas
@@ -26,7 +27,13 @@ _LOAD_DATE = Field("load_date", "bigint", "Day of the folder that the line came
 ACTION_LOG = Table(
     "app_actions",
     "The action log by the day of each action, and within it by the day of its delivery",
-    (*fields_of(schemas.APP_ACTIONS), Field("imp_date", "bigint", "Day of imp_hour"), _LOAD_DATE),
+    (
+        *fields_of(schemas.APP_ACTIONS),
+        Field("cid", "string", "Content id in udf_kv, so that no query has to parse that again"),
+        Field("slot", "bigint", "item_idx plus 1, if it is an integer"),
+        Field("imp_date", "bigint", "Day of imp_hour"),
+        _LOAD_DATE,
+    ),
     partition_by=("imp_date", "load_date"),
     sort_by=("pgid", "eid", "ei", "imp_hour"),
 )
@@ -86,9 +93,7 @@ def ingest_action_log(warehouse: Warehouse, folder: str, days: DaysLike | None =
     kept_if_broken = {name: F.when(~sound, F.col(name)) for name in ("file", "line")}
     all_lines = read_action_lines(warehouse.spark, folder).withColumns(kept_if_broken)
     with _loading("action log ingest", all_lines, "load_date", days) as (lines, loaded):
-        actions = lines.where(sound).select(
-            "action.*", day_of_hour(hour).alias("imp_date"), "load_date"
-        )
+        actions = parse_actions(lines.where(sound).select("action.*", "load_date"))
         concurrently(
             warehouse.spark,
             lambda: warehouse.replace(ACTION_LOG, actions, "load_date", loaded),

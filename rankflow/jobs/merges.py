@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankflow.days import Days, DaysLike
 from rankflow.jobs.logs import logged_run
 from rankflow.operators.history import title_periods
+from rankflow.operators.joins import near_keys
 from rankflow.runtime import checkpoint_measured
 from rankflow.sources.tables import Sources
 from rankflow.storage.table import Field, Table
@@ -71,10 +72,13 @@ def merge_order_changes(sources: Sources, warehouse: Warehouse, days: DaysLike)
 
     Batches may come in any order and more than once: an older day never overwrites a newer state.
     Orders are filed by their latest change, so days that hold only settled orders stay untouched.
+    The stored states are cut down to the batch's order ids before they are shuffled.
     """
     changes = sources.on(Days.parse(days)).trade_orders
     table = VersionedTable(warehouse, ORDER_STATE)
-    held = table.read().select("order_id", "change_dates", "last_date")
+    held = near_keys(
+        table.read().select("order_id", "change_dates", "last_date"), changes, "order_id"
+    )
     merged_before = F.array_contains("change_dates", F.col("imp_date")).eqNullSafe(True)
     state = [field.name for field in _LAST_STATE]
     distinct = changes.select("order_id", "imp_date", *state).distinct()

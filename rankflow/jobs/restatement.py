@@ -3,19 +3,30 @@
 Each job works out which days are affected, and rewrites only those.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.days import ALL_DAYS, Days, DaysLike
 from rankflow.functions.calendar import day_of_hour
-from rankflow.jobs.daily import store_position_ranks
+from rankflow.jobs.daily import store_position_ranks, store_rank_collection
 from rankflow.jobs.logs import logged_run
+from rankflow.operators.collection import collect_ranks
+from rankflow.operators.joins import near_keys
 from rankflow.operators.keys import ENTRY
-from rankflow.operators.orders import paid_orders, refunded_orders
-from rankflow.operators.rankings import position_ranks, sales_ranks
+from rankflow.operators.orders import paid_orders, refunds
+from rankflow.operators.rankings import position_ranks, sales_ranks, stack_rankings
 from rankflow.runtime import checkpoint_measured, concurrently, small_frame
 from rankflow.sources.tables import Sources
-from rankflow.storage.rank_tables import POSITION_RANK, SALES_RANK
+from rankflow.storage.rank_tables import (
+    DAY,
+    POSITION_RANK,
+    PREFERENCE_RANK,
+    RANK_COLLECTION,
+    SALES_RANK,
+    TITLE,
+)
 from rankflow.storage.table import Field, Table
 from rankflow.storage.warehouse import Warehouse
 
@@ -36,17 +47,41 @@ NET_SALES_RANK = Table(
     sort_by=SALES_RANK.sort_by,
 )
 
+REFUNDED_ORDERS = Table(
+    "net_sales_refunds",
+    "The refunded orders, by the day on which the refund was booked",
+    (DAY, Field("order_id", "bigint", "Order")),
+    sort_by=("order_id",),
+)
+
+MAPPING_CHANGES = Table(
+    "mapping_rank_changes",
+    "Every rank that a restatement of the SPU mapping changed, added or removed",
+    (
+        Field("ranking", "string", "'position' or 'sales'"),
+        DAY,
+        TITLE,
+        Field("spu", "string", "SPU"),
+        Field("old_rank", "bigint", "Null if the SPU had no rank"),
+        Field("new_rank", "bigint", "Null if the SPU has no rank now"),
+        Field("restatement", "bigint", "Number of the restatement"),
+    ),
+    partition_by=("imp_date", "restatement"),
+    sort_by=("cid_title", "spu"),
+)
+
 
 def catch_up_position_ranks(sources: Sources, warehouse: Warehouse) -> Days:
     """Rank again the days that actions loaded since the last catch-up belong to; return them.
 
-    The record of progress is written last, so an interrupted catch-up is simply repeated.
+    Those that the collection already holds are collected again. The record of progress is written
+    last, so an interrupted catch-up is simply repeated.
     """
     mark = F.max(F.struct("load_hour", "actions"))
     processed = tuple(warehouse.read(PROCESSED_LOADS).agg(mark).first()[0] or (0, 0))
     # One row per hour. The last hour processed is counted again, as it may have been incomplete.
     loads = (
-        sources.app_actions.where(F.col("load_hour") >= processed[0])
+        loaded_since(sources.app_actions, processed[0])
         .groupBy("load_hour")
         .agg(F.count("*"), F.collect_set(day_of_hour(F.col("imp_hour"))))
         .collect()
@@ -55,25 +90,38 @@ def catch_up_position_ranks(sources: Sources, warehouse: Warehouse) -> Days:
     touched = Days.of(day for days in news.values() for day in days)
     if touched:
         store_position_ranks(sources, warehouse, touched)
+        if collected := _collected_days(warehouse, touched):
+            store_rank_collection(warehouse, collected)
         hour, actions = max(news)
         record = small_frame(warehouse.spark, load_hour=[hour], actions=[actions])
         warehouse.append(PROCESSED_LOADS, record)
     return touched
 
 
+def loaded_since(actions: DataFrame, hour: int) -> DataFrame:
+    """The actions loaded from an hour on. Of a log filed by load_date, only those days are read."""
+    if "load_date" in actions.columns:
+        actions = actions.where(F.col("load_date") >= hour // 100)
+    return actions.where(F.col("load_hour") >= hour)
+
+
 def store_net_sales_ranks(sources: Sources, warehouse: Warehouse, loaded: DaysLike) -> Days:
     """Rank the newly loaded days net of refunds, and again the days whose sales they refund.
 
-    ``sources`` holds all orders loaded so far. Returns the days that were written.
+    ``sources`` holds all orders loaded so far. Refunds are remembered in a table of their own, and
+    earlier orders are searched only near the ids of the new ones. Returns the days written.
     """
     loaded = Days.parse(loaded)
     orders = sources.trade_orders
-    is_new = loaded.covers("imp_date")
-    newly_refunded = refunded_orders(orders.where(is_new))
-    undone = paid_orders(orders.where(~is_new)).join(newly_refunded, "order_id", "left_semi")
-    days = loaded | Days.found_in(undone)
-    kept = paid_orders(orders.where(days.covers("imp_date"))).distinct()
-    net = kept.join(refunded_orders(orders), "order_id", "left_anti")
+    # The first run takes note of all refunds that there are.
+    noted = loaded if warehouse.days(NET_SALES_RANK) else ALL_DAYS
+    warehouse.replace_days(REFUNDED_ORDERS, refunds(orders), noted)
+    new_refunds = warehouse.read(REFUNDED_ORDERS, loaded)
+    earlier = near_keys(orders.where(~loaded.covers("imp_date")), new_refunds, "order_id")
+    days = loaded | Days.found_in(paid_orders(earlier).join(new_refunds, "order_id", "left_semi"))
+    kept = paid_orders(orders.where(days.covers("imp_date")))
+    refunded = near_keys(warehouse.read(REFUNDED_ORDERS), kept, "order_id")
+    net = kept.join(refunded, "order_id", "left_anti").distinct()
     with logged_run(NET_SALES_RANK.name, days):
         ranks = sales_ranks(sources.on(days).replace(trade_orders=net))
         warehouse.replace_days(NET_SALES_RANK, ranks, days)
@@ -84,38 +132,61 @@ def restate_mapping(sources: Sources, warehouse: Warehouse, days: DaysLike = ALL
     """Bring the stored position and sales ranks to the sources' current SPU mapping.
 
     Returns (ranking, imp_date, cid_title, spu, old_rank, new_rank) for every rank that changed,
-    appeared or vanished. The collection of those days is left for its own job to rebuild.
+    appeared or vanished. That list is kept in the table mapping_rank_changes, and the collection
+    follows. The rank tables are written last, so an interrupted restatement is simply repeated.
     """
     days = Days.parse(days)
     scoped = sources.on(days)
-
-    def restate(name: str, table: Table, score: str, ranks: DataFrame) -> DataFrame:
-        changes = _restate(warehouse, table, score, ranks, days)
-        return changes.select(F.lit(name).alias("ranking"), "*")
-
     position, sales = concurrently(
         warehouse.spark,
-        lambda: restate("position", POSITION_RANK, "new_item_idx", position_ranks(scoped)),
-        lambda: restate("sales", SALES_RANK, "tot_product_num", sales_ranks(scoped)),
+        lambda: _compare(warehouse, POSITION_RANK, "position", position_ranks(scoped), days),
+        lambda: _compare(warehouse, SALES_RANK, "sales", sales_ranks(scoped), days),
     )
-    return position.unionByName(sales)
-
-
-def _restate(
-    warehouse: Warehouse, table: Table, score: str, ranks: DataFrame, days: Days
-) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
+    moves = position.moves.unionByName(sales.moves)
+    if touched := position.days | sales.days:
+        with logged_run("restatement of the mapping", touched):
+            _keep_changes(warehouse, moves)
+            if collected := _collected_days(warehouse, touched):
+                ranks = position.ranks, sales.ranks, warehouse.read(PREFERENCE_RANK)
+                stacked = stack_rankings(*(r.where(collected.covers("imp_date")) for r in ranks))
+                warehouse.replace_days(RANK_COLLECTION, collect_ranks(stacked).rows, collected)
+            for table, change in ((POSITION_RANK, position), (SALES_RANK, sales)):
+                if change.days:
+                    warehouse.replace_days(table, change.ranks, change.days)
+    return moves
+
+
+class _Change(NamedTuple):
+    ranks: DataFrame  # all the new ranks
+    moves: DataFrame
+    days: Days  # those on which a rank or a score differs
+
+
+def _compare(
+    warehouse: Warehouse, table: Table, name: str, ranks: DataFrame, days: Days
+) -> _Change:
+    def side(rows: DataFrame, role: str) -> DataFrame:
+        values = F.struct(*(column for column in table.columns if column not in ENTRY))
         # As fields of a struct, null titles equal each other.
-        return rows.select(F.struct(*ENTRY).alias("entry"), F.struct(score, "rank_num").alias(name))
+        return rows.select(F.struct(*ENTRY).alias("entry"), values.alias(role))
 
     both = side(warehouse.read(table, days), "old").join(side(ranks, "new"), "entry", "full")
     # The differences are set aside first, because the write replaces the files they come from.
     differences, changed = checkpoint_measured(
         both.where(~F.col("old").eqNullSafe(F.col("new"))), F.collect_set("entry.imp_date")
     )
-    if touched := Days.of(changed):
-        with logged_run(f"restatement of {table.name}", touched):
-            warehouse.replace_days(table, ranks, touched)
     old, new = F.col("old.rank_num"), F.col("new.rank_num")
-    moved = differences.where(~old.eqNullSafe(new))
-    return moved.select("entry.*", old.alias("old_rank"), new.alias("new_rank"))
+    moves = differences.where(~old.eqNullSafe(new)).select(
+        F.lit(name).alias("ranking"), "entry.*", old.alias("old_rank"), new.alias("new_rank")
+    )
+    return _Change(ranks, moves, Days.of(changed))
+
+
+def _keep_changes(warehouse: Warehouse, moves: DataFrame) -> None:
+    number = 1 + (warehouse.read(MAPPING_CHANGES).agg(F.max("restatement")).first()[0] or 0)
+    numbered = moves.withColumn("restatement", F.lit(number))
+    warehouse.replace(MAPPING_CHANGES, numbered, "restatement", {number})
+
+
+def _collected_days(warehouse: Warehouse, days: Days) -> Days:
+    return Days.of(day for day in warehouse.days(RANK_COLLECTION) if day in days)

@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.calendar import day_of_hour
+from rankflow.sources.tables import Sources
 
-# The hour of the content snapshot that stands for its whole day.
-CLOSING_HOUR = 23
 
-
-def daily_content(content_snapshots: DataFrame) -> DataFrame:
+def daily_content(sources: Sources) -> DataFrame:
     """(imp_date, cid, cid_title) from each day's closing snapshot. Repeated rows stay."""
-    return content_snapshots.where(f"imp_hour % 100 = {CLOSING_HOUR}").select(
+    return sources.closing_snapshots.select(
         day_of_hour(F.col("imp_hour")).alias("imp_date"), "cid", F.col("b_title").alias("cid_title")
     )
 

@@ -33,14 +33,17 @@ def is_card_action(*actions: str) -> Column:
 
 
 def parse_actions(app_actions: DataFrame) -> DataFrame:
-    """Add ``imp_date``, ``cid`` and ``slot``. Spark computes only those that a query uses."""
-    return app_actions.withColumns(
-        {
-            "imp_date": day_of_hour(F.col("imp_hour")),
-            "cid": content_id(F.col("udf_kv")),
-            "slot": display_slot(F.col("item_idx")),
-        }
-    )
+    """Add ``imp_date``, ``cid`` and ``slot``, unless they were stored when the log was loaded.
+
+    Spark computes only those that a query uses.
+    """
+    derived = {
+        "imp_date": day_of_hour(F.col("imp_hour")),
+        "cid": content_id(F.col("udf_kv")),
+        "slot": display_slot(F.col("item_idx")),
+    }
+    stored = app_actions.columns
+    return app_actions.withColumns({name: derived[name] for name in derived if name not in stored})
 
 
 def card_impressions(app_actions: DataFrame) -> DataFrame:
@@ -68,19 +71,15 @@ def enrich_impressions(sources: Sources) -> DataFrame:
     # Mapping the catalog first spares the far larger log a join.
     spus = catalogs.goods_spus(sources.goods_snapshots, catalogs.mapping_rows(sources.spu_map))
     with_spu = card_impressions(sources.app_actions).join(spus, ["imp_date", "goods_id"])
-    return attach_title(with_spu, catalogs.daily_content(sources.content_snapshots)).select(
+    return attach_title(with_spu, catalogs.daily_content(sources)).select(
         "event_id", "imp_date", "user_id", "cid", "cid_title", "spu", "item_idx", "slot"
     )
 
 
 def weigh_by_spu(summaries: DataFrame, sources: Sources) -> DataFrame:
     """Add ``spu`` by day and goods_id, and in ``copies`` how often the match is repeated."""
-    filings = catalogs.count_copies(catalogs.mapping_rows(sources.spu_map), "filings")
-    spus = (
-        catalogs.goods_spus(sources.goods_snapshots, filings)
-        .groupBy("imp_date", "goods_id", "spu")
-        .agg(F.sum(catalogs.copies_or_one("filings")).alias("copies"))
-    )
+    mapped = catalogs.goods_spus(sources.goods_snapshots, catalogs.mapping_rows(sources.spu_map))
+    spus = catalogs.count_copies(mapped.select("imp_date", "goods_id", "spu"), "copies")
     return summaries.join(spus, ["imp_date", "goods_id"])
 
 
@@ -90,7 +89,7 @@ def weigh_by_entry(summaries: DataFrame, sources: Sources) -> DataFrame:
     Sums weighted by ``copies`` equal the sums over `enrich_impressions`. Summarising first keeps
     the log itself out of the joins, and with it the bulk of a popular title or a pinned product.
     """
-    content = catalogs.count_copies(catalogs.daily_content(sources.content_snapshots), "titlings")
+    content = catalogs.count_copies(catalogs.daily_content(sources), "titlings")
     matched = attach_title(weigh_by_spu(summaries, sources), content)
     copies = F.col("copies") * catalogs.copies_or_one("titlings")
     return matched.withColumn("copies", copies).drop("titlings")

@@ -33,9 +33,10 @@ def paid_orders(trade_orders: DataFrame) -> DataFrame:
     return trade_orders.where(books_payment() & paid_on_own_day())
 
 
-def refunded_orders(trade_orders: DataFrame) -> DataFrame:
-    """The order_id, once each, of the orders with a row that books a refund."""
-    return trade_orders.where(F.col("order_status") == REFUNDED).select("order_id").distinct()
+def refunds(trade_orders: DataFrame) -> DataFrame:
+    """(imp_date, order_id), once each, of the rows that book a refund."""
+    refunded = trade_orders.where(F.col("order_status") == REFUNDED)
+    return refunded.select("imp_date", "order_id").distinct()
 
 
 def _attach_spu(orders: DataFrame, spu_map: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def _attach_spu(orders: DataFrame, spu_map: DataFrame) -> DataFrame:
 def enrich_paid_orders(sources: Sources) -> DataFrame:
     """One row per paid order row and combination of the titles and SPUs that it matches."""
     with_spu = _attach_spu(paid_orders(sources.trade_orders), sources.spu_map)
-    return attach_title(with_spu, catalogs.daily_content(sources.content_snapshots)).select(
+    return attach_title(with_spu, catalogs.daily_content(sources)).select(
         "order_id", "imp_date", "cid_title", "spu", "product_num", "mapped"
     )
 
@@ -63,7 +64,7 @@ def product_totals(paid: DataFrame) -> DataFrame:
 
 def units_sold(totals: DataFrame, sources: Sources) -> DataFrame:
     """Per day, title and SPU, in ``tot_product_num``, the units of `product_totals`."""
-    content = catalogs.count_copies(catalogs.daily_content(sources.content_snapshots), "titlings")
+    content = catalogs.count_copies(catalogs.daily_content(sources), "titlings")
     matched = attach_title(_attach_spu(totals, sources.spu_map), content)
     units = F.sum(F.col("product_num") * catalogs.copies_or_one("titlings"))
     return matched.groupBy(*ENTRY).agg(units.alias("tot_product_num"))

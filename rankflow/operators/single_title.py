@@ -1,34 +1,25 @@
 """Carry the title of a single-title report down to the scans, which Spark can't do by itself."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import functions as F
 
+from rankflow.operators.impressions import parse_actions
+from rankflow.operators.joins import measured_side
 from rankflow.sources.tables import Sources
 
-_MAX_SEARCHED_CIDS = 20
-
 
 def narrow_to_title(sources: Sources, title: str) -> Sources:
     """Sources that give this title the same rankings as ``sources`` do, and no other title any.
 
-    Parsing the JSON is most of the cost of reading the log. A payload can name one of the title's
-    content ids only if its raw text contains that id or an escape, so the others needn't be parsed.
-    For a title with many or unusual ids, all payloads are.
+    Actions and orders are cut down to the title's content ids before anything is shuffled.
     """
     content = sources.content_snapshots.where(F.col("b_title") == title)
-    narrowed = sources.replace(
+    cids = measured_side(content.select(F.col("cid").alias("own_cid")).dropna().distinct())
+    # A plain equality would make Spark parse each payload a second time, to filter out nulls.
+    of_title = F.col("cid").eqNullSafe(F.col("own_cid"))
+    actions = parse_actions(sources.app_actions).join(cids, of_title).drop("own_cid")
+    return sources.replace(
         content_snapshots=content,
         preference_grades=sources.preference_grades.where(F.col("prefer_name") == title),
-    )
-    known_cids = content.select("cid").dropna().distinct()
-    cids = [cid for (cid,) in known_cids.take(_MAX_SEARCHED_CIDS + 1)]
-    # An id like 1.5 could also be a JSON number that is spelt differently in the payload.
-    if len(cids) > _MAX_SEARCHED_CIDS or not all(cid.isalnum() for cid in cids):
-        return narrowed
-    may_name_title = reduce(or_, (F.col("udf_kv").contains(text) for text in [*cids, "\\"]))
-    return narrowed.replace(
-        app_actions=sources.app_actions.where(may_name_title),
-        trade_orders=sources.trade_orders.where(F.col("cid").isin(cids)),
+        app_actions=actions,
+        trade_orders=sources.trade_orders.join(cids, of_title, "left_semi"),
     )

@@ -67,7 +67,7 @@ SELECT event_id, imp_date, cid, goods_id, item_idx FROM ({CARD_ACTIONS_SQL}) WHE
 
 def daily_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's version of the content catalog."""
-    return catalogs.daily_content(Sources.from_folder(spark, data_dir).content_snapshots)
+    return catalogs.daily_content(Sources.from_folder(spark, data_dir))
 
 
 DAILY_CONTENT_SQL = """

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.functions.parsing import strict_json
 from rankflow.sources.schemas import APP_ACTIONS, SOURCE_COLUMNS, TRADE_ORDERS, ddl
 
 # RFC 4180: a quote inside a quoted value is doubled, and no other character escapes anything.
@@ -26,20 +27,12 @@ def read_action_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.schema("line string").text(folder)
     nothing_delivered = "load_date" not in lines.columns and not lines.inputFiles()
     load_date = F.lit(None) if nothing_delivered else F.col("load_date")
-    # Spark's parser ignores whatever follows a complete object, but not inside an enclosing one.
-    enclosed = F.from_json(
-        F.concat(F.lit('{"action":'), "line", F.lit(',"complete":true}')),
-        f"action struct<{ddl(APP_ACTIONS)}>, complete boolean, unparsed string",
-        {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"},
-    )
-    parsed = lines.select(
+    return lines.select(
         load_date.cast("long").alias("load_date"),
         F.col("_metadata.file_path").alias("file"),
         "line",
-        enclosed.alias("parsed"),
+        strict_json(F.col("line"), ddl(APP_ACTIONS)).alias("action"),
     )
-    sound = F.col("parsed.complete") & F.col("parsed.unparsed").isNull()
-    return parsed.withColumn("action", F.when(sound, F.col("parsed.action"))).drop("parsed")
 
 
 def read_order_extracts(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:

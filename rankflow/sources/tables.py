@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankflow.days import ALL_DAYS, Days
+from rankflow.days import ALL_DAYS, Days, among
 from rankflow.sources.schemas import SOURCE_COLUMNS, ddl
 
+# The hour of the content snapshot that stands for its whole day.
+CLOSING_HOUR = 23
+_MAX_LISTED_DAYS = 100
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -18,6 +23,7 @@ class Sources:
 
     spark: SparkSession
     read: Callable[[str], DataFrame]
+    days: Days = ALL_DAYS
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -43,7 +49,11 @@ class Sources:
         """The same sources with the given rows in place of the named tables."""
         if unknown := sorted(tables.keys() - SOURCE_COLUMNS.keys()):
             raise ValueError(f"no such source table: {', '.join(unknown)}")
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self.read(name))
+
+        def read(table: str) -> DataFrame:
+            return tables[table] if table in tables else self.read(table)
+
+        return Sources(self.spark, read, self.days)
 
     def on(self, days: Days) -> Sources:
         """Only the rows of the given days, by filters that prune partitions and row groups."""
@@ -58,7 +68,7 @@ class Sources:
                 rows = rows.where(days.covers_hour("imp_hour"))
             return rows
 
-        return Sources(self.spark, read)
+        return Sources(self.spark, read, days)
 
     @property
     def app_actions(self) -> DataFrame:
@@ -70,6 +80,17 @@ class Sources:
         """Full copies of the content catalog, several a day."""
         return self.read("content_snapshots")
 
+    @property
+    def closing_snapshots(self) -> DataFrame:
+        """The copy of the content catalog that stands for each whole day."""
+        days = list(islice(self.days, _MAX_LISTED_DAYS + 1))
+        if len(days) > _MAX_LISTED_DAYS:
+            return self.content_snapshots.where(F.col("imp_hour") % 100 == CLOSING_HOUR)
+        # Unlike a remainder, a list of hours lets the scan skip the other copies.
+        return self.content_snapshots.where(
+            among("imp_hour", [d * 100 + CLOSING_HOUR for d in days])
+        )
+
     @property
     def goods_snapshots(self) -> DataFrame:
         """A full copy of the goods catalog per day."""

@@ -18,12 +18,21 @@ def test_content_id(spark):
     # The broken payloads are made up for the test.
     unreadable = [None, "", "[]", '{"cur_pg":{}}', '{"cur_pg":{"cid":null}}']
     unreadable += ['{"cur_pg":{"cid":"a"},"app":{"v', '{"cur_pg":"{\\"cid\\":\\"a\\"}"}']
-    unreadable += ['{"cur_pg":{"cid":"a"}}' + junk for junk in ("}", " x", "{}")]
+    unreadable += ['{"cur_pg":{"cid":"a"}}' + junk for junk in ("}", " x", "{}", "]", "] junk")]
+    unreadable += ['{"cur_pg":{"cid":"a"}}' + junk for junk in (',{"x":1}', ",1", ",", "]}")]
+    unreadable += ["{'cur_pg':{'cid':'a'}}", '[{"cur_pg":{"cid":"a"}}]', '{"cur_pg":{"cid":01}}']
+    unreadable += [
+        '{"cur_pg":{"cid":"a"},"x":%s}' % value for value in ('"\t"', "NaN", '"\\q"', "")
+    ]
     cases = {
         '{"ref_pg":{"cid":"b"},"cur_pg":{"cid":"a"}}': "a",
         '{\n "cur_pg": {\n  "cid": 3000011711\n }\n}': "3000011711",
         '{"cur_pg":{"cid":"\\u0061"}}': "a",
         '{"cur_pg":{"cid":""}}': "",
+        '{"cur_pg":{"cid":1.50}}': "1.50",
+        '{"cur_pg":{"tab":0,"cid":77}}': "77",
+        '{"cur_pg":{"cid":"直播 & 😀 ]"},"x":null}': "直播 & 😀 ]",
+        ' {"x":[{"y":-1e3},"it\'s"],"cur_pg":{"cid":"a"}}\n': "a",
         '{"cur_pg":{"cid":"null"}}': "null",
     }
     assert_maps(spark, parsing.content_id, cases | dict.fromkeys(unreadable))

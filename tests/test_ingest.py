@@ -1,5 +1,3 @@
-import json
-from datetime import datetime
 from itertools import product
 
 import pytest
@@ -8,28 +6,9 @@ from rankflow import Sources
 from rankflow.jobs import daily, ingest
 from rankflow.sources.schemas import APP_ACTIONS, TRADE_ORDERS
 from tests.support.compare import assert_same_rows
+from tests.support.deliveries import CSV_COLUMNS, csv_line, deliver, json_line
 from tests.support.tables import DAY, action, make_sources, order, small_shop
 
-CSV_COLUMNS = [name for name in TRADE_ORDERS if name != "imp_date"]
-
-
-def deliver(folder, lines, line_end="\n"):
-    folder.mkdir(exist_ok=True)
-    (folder / "part-0").write_bytes("".join(line + line_end for line in lines).encode())
-
-
-def json_line(row):
-    return json.dumps(row, default=datetime.isoformat, ensure_ascii=False)
-
-
-def csv_line(row):
-    def field(value):
-        if isinstance(value, str):
-            return '"' + value.replace('"', '""') + '"'
-        return "" if value is None else str(value)
-
-    return ",".join(field(row[name]) for name in CSV_COLUMNS)
-
 
 def test_actions_come_back_exactly_and_broken_lines_are_kept_whole(warehouse, tmp_path):
     sound = [
@@ -39,12 +18,14 @@ def test_actions_come_back_exactly_and_broken_lines_are_kept_whole(warehouse, tm
     # These corrupted lines are made up for the test.
     line = json_line(action())
     broken = [line[:-1], line + line, line + "}", line + " x", f"[{line}]", "", "null", "{}"]
+    broken += [line + junk for junk in (',"x":1', ',"complete":true}', "]}", f",{line}", ",null")]
     broken += [json_line(action(goods_id="x")), json_line(action(imp_hour=2021113100))]
     deliver(tmp_path / f"load_date={DAY}", [*map(json_line, sound), *broken])
     ingest.ingest_action_log(warehouse, str(tmp_path))
 
     expected = [(*(row[c] for c in APP_ACTIONS), row["imp_hour"] // 100, DAY) for row in sound]
-    assert_same_rows(warehouse.read(ingest.ACTION_LOG), expected)
+    log = warehouse.read(ingest.ACTION_LOG)
+    assert_same_rows(log.drop("cid", "slot"), expected)
     file = f"file:{tmp_path}/load_date={DAY}/part-0"
     assert_same_rows(warehouse.read(ingest.ACTION_QUARANTINE), [(DAY, file, b) for b in broken])
 

@@ -1,5 +1,5 @@
 from rankflow import ALL_DAYS, Days
-from rankflow.jobs import daily, restatement
+from rankflow.jobs import daily, reports, restatement
 from rankflow.operators.rankings import position_ranks, sales_ranks
 from rankflow.storage.rank_tables import POSITION_RANK, SALES_RANK
 from tests.support.compare import assert_same_rows
@@ -32,6 +32,27 @@ def test_a_load_hour_that_was_still_filling_is_taken_up_again(spark, warehouse):
     assert warehouse.read(POSITION_RANK).count() == 2
 
 
+def test_the_report_is_current_after_a_catch_up_and_after_a_new_mapping(spark, warehouse):
+    def assert_reports(*distances):
+        assert_same_rows(
+            reports.disagreement_report(warehouse, DAY, DAY, "Show"), [(DAY, *distances)]
+        )
+
+    tables = small_shop(DAY)
+    daily.store_all_ranks(make_sources(spark, **tables), warehouse, DAY)
+    assert_reports(1.0, 0.0, 1.0)
+    tables["app_actions"].append(action(1, "9", load_hour=(DAY + 2) * 100))
+    restatement.catch_up_position_ranks(make_sources(spark, **tables), warehouse)
+    assert_reports(0.0, 0.0, 0.0)
+
+    remapped = make_sources(spark, **tables, spu_map=[filing("lamp", "mug")])
+    with stopping_at("replace", SALES_RANK.name):
+        restatement.restate_mapping(remapped, warehouse)
+    restatement.restate_mapping(remapped, warehouse)
+    assert_reports(None, None, None)
+    assert_same_rows(warehouse.read(SALES_RANK), sales_ranks(remapped))
+
+
 def test_a_late_refund_restates_the_day_of_its_sale(spark, warehouse):
     refunded, only_sale = order("lamp", 5), order("lamp", 1, DAY + 2)
     first = [refunded, *[order("mug", 2)] * 2, order("mug", 1, DAY + 1), only_sale]
@@ -71,4 +92,5 @@ def test_a_corrected_mapping_restates_ranks_and_scores(spark, warehouse):
     assert_same_rows(warehouse.read(SALES_RANK), sales_ranks(new))
     assert_same_rows(warehouse.read(POSITION_RANK), position_ranks(new))
     assert restatement.restate_mapping(new, warehouse).isEmpty()
+    assert_same_rows(warehouse.read(restatement.MAPPING_CHANGES), [(*row, 1) for row in expected])
     assert stored_files(warehouse, POSITION_RANK, DAY + 1) == untouched
