@@ -1,5 +1,6 @@
 """Complete the three partial rankings of a list, so that they can be compared row by row."""
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rankflow.operators.groups import Groups
@@ -14,8 +15,11 @@ def compared_rows(lists: Groups) -> Groups:
 
 def measure_lists(compared: Groups) -> Groups:
     """Add each list's ``length`` and, as ``null_num``, its rows without a position rank."""
-    undisplayed = F.col("r1_operation").isNull().cast("int")
-    return compared.with_totals(length=F.lit(1), null_num=undisplayed)
+    return compared.with_totals(**_list_measures())
+
+
+def _list_measures() -> dict[str, Column]:
+    return {"length": F.lit(1), "null_num": F.col("r1_operation").isNull().cast("int")}
 
 
 def fill_position(lists: Groups) -> Groups:
@@ -29,13 +33,14 @@ def fill_sales(lists: Groups) -> Groups:
     return lists.with_columns(r2=F.coalesce("r2_product_num", "length"))
 
 
-def fill_preference(lists: Groups) -> Groups:
+def fill_preference(compared: Groups) -> Groups:
     """Add ``r3``: the place within the list by preference, and the last for every ungraded SPU.
 
     The ungraded rows are counted first, so with m of them the graded ones take m + 1..length.
+    The columns of `measure_lists` are added in the same pass.
     """
     rank = F.col("r3_recommendation")
-    placed = lists.numbered("r3", [rank.asc_nulls_first(), "spu"])
+    placed = compared.numbered("r3", [rank.asc_nulls_first(), "spu"], **_list_measures())
     return placed.with_columns(r3=F.when(rank.isNull(), F.col("length")).otherwise(F.col("r3")))
 
 
@@ -44,7 +49,7 @@ def fill_ranks(collection: Groups) -> Groups:
 
     r1 numbers a list 1..length, while r2 and r3 may repeat.
     """
-    lists = fill_position(fill_sales(fill_preference(measure_lists(compared_rows(collection)))))
+    lists = fill_position(fill_sales(fill_preference(compared_rows(collection))))
     filled = lists.numbered("r1", ["r1_filled", "spu", "r2", "r3"])
     return filled.select(*ENTRY, "r1", "r2", "r3", "length", "null_num")
 

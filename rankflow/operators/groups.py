@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankflow.operators.joins import measured_side
-from rankflow.runtime import checkpoint, checkpoint_measured, small_frame
+from rankflow.runtime import checkpoint, checkpoint_measured, shuffle_tasks, small_frame
 
 MAX_GROUP_ROWS = "spark.rankflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -72,9 +72,10 @@ class Groups:
             rows.join(F.broadcast(full), bucket == F.col("_bucket"), how)
             for how in ("left_anti", "left_semi")
         )
-        # Beyond a few pieces for each task of a shuffle, more of them would balance nothing.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(by), short, long, min(math.ceil(2 * long_rows / limit), 4 * tasks))
+        # Beyond a few pieces for each task of a shuffle, more are made only to bound their size.
+        pieces = min(2 * long_rows / limit, 4 * shuffle_tasks(rows.sparkSession))
+        needed = 2 * long_rows / max(limit, DEFAULT_MAX_GROUP_ROWS)
+        return cls(tuple(by), short, long, math.ceil(max(pieces, needed)))
 
     @property
     def rows(self) -> DataFrame:
@@ -119,10 +120,15 @@ class Groups:
         long = None if self.long is None else _join_totals(checkpoint(self.long), self.by, values)
         return replace(self, short=short, long=long)
 
-    def numbered(self, name: str, order: Order, within: Sequence[str] = ()) -> Groups:
-        """Number each group's rows 1..n in the given order."""
-        keys = [*self.by, *within]
-        counted = self._accumulate(keys, order, {name: F.lit(1)}, lambda _: F.row_number())
+    def numbered(
+        self, name: str, order: Order, within: Sequence[str] = (), **totals: Column
+    ) -> Groups:
+        """Number each group's rows 1..n in the given order.
+
+        Any ``totals`` are added as by `with_totals`, but cost long groups no pass of their own.
+        """
+        keys, ones = [*self.by, *within], {name: F.lit(1)}
+        counted = self._accumulate(keys, order, ones, lambda _: F.row_number(), totals)
         return counted.with_columns(**{name: F.col(name).cast("long")})
 
     def with_running_sums(
@@ -131,7 +137,7 @@ class Groups:
         """Sum each value over the rows up to and including this one. None may be null."""
         if within:
             return self._subdivided(within, lambda finer: finer.with_running_sums(order, **values))
-        return self._accumulate(self.by, order, values, F.sum)
+        return self._accumulate(self.by, order, values, F.sum, totals={})
 
     def _subdivided(self, within: Sequence[str], step: Callable[[Groups], Groups]) -> Groups:
         """Apply a step to finer groups. Those of long groups are measured, as most are short."""
@@ -145,18 +151,22 @@ class Groups:
         order: Order,
         values: Mapping[str, Column],
         running: Callable[[Column], Column],
+        totals: Mapping[str, Column],
     ) -> Groups:
         def so_far(*group: str) -> dict[str, Column]:
             ordered = Window.partitionBy(*group).orderBy(*order)
             frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return {name: running(value).over(frame) for name, value in values.items()}
 
-        short = self.short.withColumns(so_far(*keys))
+        whole = {name: F.sum(v).over(Window.partitionBy(*keys)) for name, v in totals.items()}
+        short = self.short.withColumns(so_far(*keys) | whole)
         if self.long is None:
             return replace(self, short=short)
         pieces = _cut(self.long, keys, order, self.pieces)
         continued = {name: own + F.col("_earlier")[name] for name, own in so_far(_PIECE).items()}
-        long = pieces.join(_earlier_sums(pieces, keys, values), _PIECE).withColumns(continued)
+        long = pieces.join(
+            _other_pieces(pieces, keys, values, totals), _PIECE
+        ).withColumns(continued)
         return replace(self, short=short, long=long.drop(_PIECE, "_earlier"))
 
 
@@ -174,12 +184,17 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Order, pieces: int) -> Dat
     return checkpoint(ranges.withColumn(_PIECE, piece))
 
 
-def _earlier_sums(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """For each piece, in ``_earlier``, the sums of the values over its group's pieces before it."""
-    sums = rows.groupBy(*keys, _PIECE).agg(*(F.sum(values[name]).alias(name) for name in values))
-    before = Window.partitionBy(*keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+def _other_pieces(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], totals: Mapping[str, Column]
+) -> DataFrame:
+    """For each piece, its group's totals, and in ``_earlier`` the sums of the pieces before it."""
+    summed = (F.sum(value).alias(name) for name, value in {**values, **totals}.items())
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     earlier = (F.zeroifnull(F.sum(name).over(before)).alias(name) for name in values)
-    return sums.select(_PIECE, F.struct(*earlier).alias("_earlier"))
+    overall = (F.sum(name).over(whole).alias(name) for name in totals)
+    sums = rows.groupBy(*keys, _PIECE).agg(*summed)
+    return sums.select(_PIECE, F.struct(*earlier).alias("_earlier"), *overall)
 
 
 def _join_totals(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:

@@ -93,7 +93,7 @@ FILLED_SALES_SQL = f"SELECT imp_date, cid_title, spu, r2_product_num, r2 FROM ({
 
 def filled_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each compared row's preference rank before and after renumbering and filling."""
-    filled = filling.fill_preference(_measured_lists(spark, data_dir))
+    filled = filling.fill_preference(filling.compared_rows(collected_lists(spark, data_dir)))
     return filled.rows.select(*ENTRY, "r3_recommendation", "r3")
 
 

@@ -1,17 +1,25 @@
 """The properties of the plans that matter on large data: what is read, shuffled and split."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from rankflow import ALL_DAYS, Days, Sources
 from rankflow.analytics.sales import best_sellers
+from rankflow.jobs.ingest import ingest_action_log
+from rankflow.jobs.restatement import loaded_since
 from rankflow.operators import orders, rankings
-from rankflow.operators.joins import look_up
+from rankflow.operators.filling import fill_ranks
+from rankflow.operators.groups import MAX_GROUP_ROWS
+from rankflow.operators.impressions import card_impressions
+from rankflow.operators.joins import look_up, near_keys
 from rankflow.plans.distances import disagreement_by_title
 from rankflow.storage.rank_tables import RANK_COLLECTION
-from tests.support.tables import DAY, ranked_lists
+from tests.support.compare import assert_same_rows
+from tests.support.deliveries import deliver, json_line
+from tests.support.tables import DAY, action, frame, ranked_lists
 
 
 @pytest.fixture
@@ -40,7 +48,36 @@ def test_the_position_job_reads_one_day_of_the_log_once(spark, odd_dir, plan_of)
     pushed, columns = scan.split("PushedFilters")[1].split("ReadSchema")
     assert f"GreaterThanOrEqual(imp_hour,{DAY}00)" in pushed and "EqualTo(ei,imp)" in pushed
     assert not re.search("event_id|user_id|event_time|load_hour", columns)
-    assert plan.count("get_json_object") == 1
+    assert plan.count("regexp_extract") == plan.count("from_json") == 1
+    assert f"EqualTo(imp_hour,{DAY}23)" in plan
+
+
+def test_the_position_job_shuffles_each_catalog_once(spark, odd_dir, plan_of):
+    plan = plan_of(rankings.daily_positions(Sources.from_folder(spark, odd_dir)))
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_a_catch_up_opens_only_new_loads_and_parses_nothing(spark, warehouse, tmp_path, plan_of):
+    for day in (DAY, DAY + 1):
+        deliver(tmp_path / f"load_date={day}", [json_line(action(load_hour=day * 100))])
+    ingest_action_log(warehouse, str(tmp_path))
+    log = Sources.from_database(spark, warehouse.database).app_actions
+    plan = plan_of(card_impressions(loaded_since(log, (DAY + 1) * 100)))
+    assert f"load_date={DAY + 1}" in plan and f"load_date={DAY}" not in plan
+    assert "json" not in plan
+
+
+@pytest.mark.parametrize("far_key", [7, 1 << 62])
+def test_a_state_is_cut_down_to_a_batch_without_being_shuffled(spark, odd_dir, plan_of, far_key):
+    state = Sources.from_folder(spark, odd_dir).trade_orders.select("order_id")
+    own = state.first().order_id
+    wanted = frame(spark, "order_id bigint", [(own,), (own - far_key,)])
+    near = near_keys(state, wanted, "order_id")
+    plan = plan_of(near)
+    assert f"LessThanOrEqual(order_id,{own})" in plan and "Exchange" not in plan.split("FileScan")[
+        0
+    ]
+    assert_same_rows(near.join(wanted, "order_id"), state.join(wanted, "order_id"))
 
 
 def test_ranking_collecting_filling_and_comparing_share_one_shuffle(spark, odd_dir, plan_of):
@@ -49,6 +86,15 @@ def test_ranking_collecting_filling_and_comparing_share_one_shuffle(spark, odd_d
     assert "Join" not in plan
 
 
+def test_filling_a_long_list_takes_one_checkpoint_per_order(spark, configure):
+    configure(MAX_GROUP_ROWS, 4)
+    lists = ranked_lists(spark, [(DAY, "T", str(spu), spu) for spu in range(1, 10)])
+    with mock.patch.object(type(lists.long), "checkpoint", autospec=True) as checkpoint:
+        checkpoint.side_effect = lambda rows: rows
+        fill_ranks(lists)
+    assert checkpoint.call_count == 2
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir, plan_of):
     top = best_sellers(orders.daily_units(Sources.from_folder(spark, odd_dir)), 3)
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of(top))
