@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.analytics import attribution, display
+from rankflow.analytics import attribution, display, visits
 from rankflow.plans.inputs import (
     CARD_ACTIONS_SQL,
     DAILY_CONTENT_SQL,
@@ -132,3 +132,33 @@ FROM (SELECT cid_title, spu, count(*) AS n, list(slot ORDER BY slot) AS slots
       FROM ({IMPRESSIONS_ENRICHED_SQL})
       WHERE cid_title IS NOT NULL AND slot IS NOT NULL GROUP BY ALL)
 """
+
+
+def list_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits to a goods list: how deep they looked, and where they first clicked."""
+    return visits.list_visits(Sources.from_folder(spark, data_dir).app_actions)
+
+
+LIST_VISITS_SQL = f"""
+WITH on_list AS (
+    SELECT DISTINCT *, epoch_us(event_time) AS micros, ei = 'imp' AND eid = 'goods_card' AS shown,
+           ei = 'click' AND eid = 'goods_card' AS clicked
+    FROM ({PARSED_ACTIONS_SQL}) WHERE pgid = 'page_goods_list_h5'
+     AND user_id IS NOT NULL AND cid IS NOT NULL AND event_time IS NOT NULL
+), gaps AS (
+    SELECT *, micros - lag(micros) OVER (PARTITION BY user_id, cid ORDER BY micros) AS gap
+    FROM on_list
+), numbered AS (
+    SELECT *, 1 + count(*) FILTER (gap > 1800000000)
+                  OVER (PARTITION BY user_id, cid ORDER BY micros) AS visit_no
+    FROM gaps
+)
+SELECT user_id, cid, visit_no, strftime(min(event_time), '%Y%m%d%H')::BIGINT AS start_hour,
+       (max(micros) - min(micros)) // 1000 AS duration_ms, count(*) AS actions,
+       count(*) FILTER (shown) AS impressions, count(*) FILTER (clicked) AS click_count,
+       count(*) FILTER (ei = 'cart') AS cart_count,
+       count(DISTINCT goods_id) FILTER (shown) AS goods_seen,
+       max(slot) FILTER (shown) AS deepest_slot,
+       first(slot ORDER BY micros, event_id) FILTER (clicked) AS first_click_slot
+FROM numbered GROUP BY user_id, cid, visit_no
+"""

@@ -5,9 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.days import ALL_DAYS
-from rankflow.jobs import backfill, daily, reports
+from rankflow.jobs import daily, reports
+from rankflow.jobs.recommended_lists import store_recommended_lists
 from rankflow.operators.keys import PREFERENCE_LIST
 from rankflow.plans.ranks import (
+    MERGED_RANKS_SQL,
     POSITION_RANKS_SQL,
     PREFERENCE_RANKS_SQL,
     RANK_COLLECTION_SQL,
@@ -133,7 +135,7 @@ SELECT row_number() OVER (
 FROM ({RANK_COLLECTION_SQL})
 """
 
-_STORED_ENTRIES_SQL = f"""
+STORED_ENTRIES_SQL = f"""
 SELECT 'position' AS table_name, imp_date, cid_title AS title, spu, rank_num
 FROM ({POSITION_RANKS_SQL})
 UNION ALL SELECT 'sales', imp_date, cid_title, spu, rank_num FROM ({SALES_RANKS_SQL})
@@ -153,28 +155,34 @@ def daily_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_RUN_MANIFEST_SQL = f"""
 SELECT table_name, imp_date, title, count(*) AS row_count, count(DISTINCT spu) AS spus,
        sum(rank_num)::BIGINT AS rank_sum
-FROM ({_STORED_ENTRIES_SQL}) WHERE imp_date = {RUN_DAY} GROUP BY ALL
+FROM ({STORED_ENTRIES_SQL}) WHERE imp_date = {RUN_DAY} GROUP BY ALL
 """
 
 
-def resumed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the month in two attempts, and describe the tables.
-
-    The first stops after fifteen days, with the next day in the position table only.
-    """
-    sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    still_open = backfill.backfill(sources, warehouse, REPORT_MONTH, days_per_step=15, max_steps=1)
-    daily.store_position_ranks(sources, warehouse, still_open.first)
-    backfill.backfill(sources, warehouse, REPORT_MONTH)
-    return backfill.backfill_summary(warehouse, REPORT_MONTH)
-
-
-BACKFILL_SUMMARY_SQL = f"""
-WITH expected AS (
-    SELECT imp_date, unnest(['position', 'sales', 'preference', 'collection']) AS table_name
-    FROM generate_series({REPORT_MONTH.first}, {REPORT_MONTH.last}) AS month(imp_date)
+def published_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the goods lists that the recommender would show on all days, and read them back."""
+    sources = Sources.from_folder(spark, data_dir)
+    return store_recommended_lists(sources, Warehouse.scratch(spark), ALL_DAYS)
+
+
+RECOMMENDED_LISTS_SQL = f"""
+WITH goods AS (
+    SELECT imp_date, goods_id, coalesce(spu_title, title) AS spu
+    FROM goods_snapshots LEFT JOIN spu_map ON product_title = title WHERE goods_id IS NOT NULL
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY imp_date, cid_title ORDER BY
+                  r3_recommendation NULLS LAST, r1_operation NULLS LAST,
+                  r2_product_num NULLS LAST, spu) AS place
+    FROM ({MERGED_RANKS_SQL})
+), offered AS (
+    FROM placed JOIN goods USING (imp_date, spu)
+    QUALIFY row_number() OVER (PARTITION BY imp_date, cid_title, goods_id ORDER BY place) = 1
 )
-SELECT imp_date, table_name, count(rank_num) AS row_count,
-       coalesce(sum(rank_num), 0)::BIGINT AS rank_sum
-FROM expected LEFT JOIN ({_STORED_ENTRIES_SQL}) USING (imp_date, table_name) GROUP BY ALL
+SELECT imp_date, cid_title, goods_id,
+       row_number() OVER (PARTITION BY imp_date, cid_title
+                          ORDER BY place, goods_id) - 1 AS item_idx,
+       spu, CASE WHEN r3_recommendation > 0 THEN 'recommendation'
+                 WHEN r1_operation > 0 THEN 'operation' ELSE 'sales' END AS basis,
+       r1_operation IS NULL AS is_new
+FROM offered
 """

@@ -34,6 +34,7 @@ STATEMENTS = {
     audits.sales_reconciliation: audits.SALES_RECONCILIATION_SQL,
     audits.mapping_audit: audits.MAPPING_AUDIT_SQL,
     audits.collection_audit: audits.COLLECTION_AUDIT_SQL,
+    display.list_visits: display.LIST_VISITS_SQL,
     display.slot_funnel: display.SLOT_FUNNEL_SQL,
     display.conversion_ranks: display.CONVERSION_RANKS_SQL,
     display.net_position_ranks: display.NET_POSITION_RANKS_SQL,
@@ -87,20 +88,17 @@ STATEMENTS = {
     stored.rank_collection_job: ranks.RANK_COLLECTION_SQL,
     stored.rank_disagreement_report: distances.TITLE_DISAGREEMENT_SQL,
     stored.daily_run_manifest: stored.DAILY_RUN_MANIFEST_SQL,
-    stored.resumed_backfill: stored.BACKFILL_SUMMARY_SQL,
     stored.mean_ranks_by_sql: stored.MEAN_RANKS_SQL,
     stored.published_collection: stored.PUBLISHED_COLLECTION_SQL,
     stored.rebuilt_collection: ranks.RANK_COLLECTION_SQL,
     stored.sales_ranks_after_rerun: ranks.SALES_RANKS_SQL,
+    stored.published_recommendations: stored.RECOMMENDED_LISTS_SQL,
     stored.list_sizes_by_sql: stored.LIST_SIZES_SQL,
     trends.rank_stability: trends.RANK_STABILITY_SQL,
     trends.preference_lead_lag: trends.PREFERENCE_LEAD_LAG_SQL,
     trends.weekly_disagreement: trends.WEEKLY_DISAGREEMENT_SQL,
     trends.assortment_gaps: trends.ASSORTMENT_GAPS_SQL,
     trends.slot_move_effect: trends.SLOT_MOVE_EFFECT_SQL,
-    upkeep.ranks_after_late_actions: upkeep.RANKS_AFTER_LATE_ACTIONS_SQL,
-    upkeep.ranks_changed_by_remapping: upkeep.RANKS_CHANGED_BY_REMAPPING_SQL,
-    upkeep.net_sales_ranks: upkeep.NET_SALES_RANKS_SQL,
     upkeep.current_orders: upkeep.CURRENT_ORDERS_SQL,
     upkeep.current_goods: upkeep.CURRENT_GOODS_SQL,
     upkeep.title_history: upkeep.TITLE_HISTORY_SQL,
