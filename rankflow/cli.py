@@ -5,15 +5,27 @@ A command is a job function. The names of its parameters say what the command li
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rankflow.days import Days, parse_day
-from rankflow.jobs import backfill, daily, ingest, merges, reports, restatement
+from rankflow.jobs import (
+    backfill,
+    compaction,
+    daily,
+    ingest,
+    merges,
+    recommended_lists,
+    refresh,
+    reports,
+    restatement,
+)
 from rankflow.jobs.logs import log
 from rankflow.runtime import build_session
 from rankflow.sources.files import read_stream
@@ -29,12 +41,16 @@ COMMANDS: dict[str, Callable] = {
     "collection": daily.store_rank_collection,
     "report": reports.disagreement_report,
     "publish": reports.publish_stored_collection,
+    "sql": reports.query_stored_table,
+    "recommend": recommended_lists.store_recommended_lists,
     "backfill": backfill.backfill,
+    "refresh": refresh.refresh_ranks,
     "catch-up": restatement.catch_up_position_ranks,
     "net-sales": restatement.store_net_sales_ranks,
     "restate-mapping": restatement.restate_mapping,
     "ingest-actions": ingest.ingest_action_log,
     "ingest-orders": ingest.ingest_trade_orders,
+    "compact-actions": compaction.compact_action_log,
     "merge-orders": merges.merge_order_changes,
     "merge-goods": merges.merge_goods_snapshots,
     "title-history": merges.store_title_history,
@@ -47,8 +63,8 @@ COMMANDS: dict[str, Callable] = {
     "live-slots": slot_changes.start_slot_changes,
 }
 
-# These commands answer with rows, which are shown or written to --output.
-_REPORTING = {"run", "report", "restate-mapping"}
+# These commands answer with rows. The first are shown, or all are written to --output.
+_REPORTING = {"run", "report", "sql", "restate-mapping"}
 _SHOWN_ROWS = 100
 _OUTPUT_HELP = "a new folder for all the rows, as Parquet"
 
@@ -59,15 +75,31 @@ _STREAMS = {
     "preference_grades": "preference_grades",
 }
 
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+
+
+def line_end(name: str) -> str:
+    """The characters of a line end that is given by name."""
+    if name not in _LINE_ENDS:
+        raise ValueError(f"no such line end: {name}")
+    return _LINE_ENDS[name]
+
+
 _PARAMETERS = {
     "day": (parse_day, "the day, as yyyyMMdd"),
     "first_day": (parse_day, "the first day, as yyyyMMdd"),
     "last_day": (parse_day, "the last day, as yyyyMMdd"),
     "days": (Days.parse, "a day, as yyyyMMdd, or a range, as first..last"),
+    "loaded": (Days.parse, "the newly loaded day, as yyyyMMdd, or range, as first..last"),
     "days_per_step": (int, "how many days to store at a time"),
     "max_steps": (int, "stop after this many steps"),
     "title": (str, "the content title"),
     "folder": (str, "the folder of the files"),
+    "line_end": (line_end, f"what ends a record: {', '.join(_LINE_ENDS)}"),
+    "table": (str, "a table of the --database"),
+    "sql": (str, "SQL text that calls the table IDENTIFIER(:table), and a parameter :name"),
+    "parameters": (json.loads, "the values of the parameters, as a JSON object"),
+    "columns": (methodcaller("split", ","), "names for the columns, separated by commas"),
     "interval": (str, "keep running, with a batch every so often, such as '5 minutes'"),
     **{name: (str, f"the folder where Parquet files of {name} arrive") for name in _STREAMS},
 }

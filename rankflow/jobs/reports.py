@@ -10,7 +10,7 @@ from rankflow.jobs.logs import logged_run
 from rankflow.operators.disagreement import distances_by_day
 from rankflow.operators.groups import Groups, sorted_and_numbered
 from rankflow.operators.keys import LIST
-from rankflow.storage.rank_tables import RANK_COLLECTION
+from rankflow.storage.rank_tables import RANK_COLLECTION, RANK_TABLES
 from rankflow.storage.warehouse import Warehouse
 
 READING_ORDER = (
@@ -53,6 +53,19 @@ def query_table(
     return result.toDF(*columns)
 
 
+def query_stored_table(
+    warehouse: Warehouse,
+    table: str,
+    sql: str,
+    parameters: Mapping[str, object] | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Run SQL text with bound parameters on a rank table, or on any other table of the database."""
+    known = {rank_table.name: rank_table for rank_table in RANK_TABLES}
+    name = warehouse.open(known[table]) if table in known else f"{warehouse.database}.{table}"
+    return query_table(warehouse.spark, name, sql, parameters or {}, columns)
+
+
 def publish_collection(collection: DataFrame, folder: str) -> DataFrame:
     """Write the collection to a new folder in reading order, with line numbers, and read it back.
 

@@ -1,9 +1,14 @@
 import pytest
 
 from rankflow import cli
+from rankflow.jobs.ingest import ACCEPTED_ORDERS
+from rankflow.jobs.restatement import NET_SALES_RANK
 from rankflow.streaming.landing import DISTINCT_ACTIONS
 from tests.support.compare import assert_same_rows
-from tests.support.tables import DAY, action, small_shop, write_sources, write_table
+from tests.support.deliveries import CSV_COLUMNS, csv_line, deliver, json_line
+from tests.support.tables import DAY, action, order, small_shop, write_sources, write_table
+
+STREAMED = ["app_actions", "trade_orders", "preference_grades"]
 
 
 @pytest.fixture
@@ -28,6 +33,43 @@ def test_a_streaming_command_ends_once_it_has_caught_up(run, warehouse, tmp_path
     assert warehouse.read(DISTINCT_ACTIONS).count() == 1
 
 
+def test_every_command_runs_on_a_small_shop(spark, run, warehouse, tmp_path):
+    tables = small_shop(DAY)
+    source_folder = write_sources(tmp_path / "sources", **tables)
+    actions, orders, grades = streams = [tmp_path / name for name in STREAMED]
+    for folder in streams:
+        write_table(folder / "part.parquet", folder.name, tables[folder.name])
+    deliver(tmp_path / "lines" / f"load_date={DAY}", map(json_line, tables["app_actions"]))
+    extract = [",".join(CSV_COLUMNS), csv_line(order("two\r\nlines"))]
+    deliver(tmp_path / "extracts" / f"imp_date={DAY}", extract, "\r\n")
+    statement = "SELECT spu FROM IDENTIFIER(:table) WHERE rank_num = :place"
+    bound = ["--parameters", '{"place": 1}', "--columns", "best", "--output", tmp_path / "best"]
+    arguments = {
+        **dict.fromkeys(["run", "position", "sales", "preference", "collection"], [DAY]),
+        **dict.fromkeys(
+            ["recommend", "backfill", "net-sales", "merge-orders", "merge-goods"], [DAY]
+        ),
+        **dict.fromkeys(["refresh", "catch-up", "restate-mapping"], []),
+        **dict.fromkeys(["compact-actions", "title-history"], []),
+        **dict.fromkeys(["live-position", "live-actions", "live-trending"], [actions]),
+        **dict.fromkeys(["live-clicks", "live-slots"], [actions]),
+        "live-sales": [orders],
+        "live-distances": [actions, orders, grades],
+        "report": [DAY, DAY, "Show"],
+        "sql": ["sales_rank", statement, *bound],
+        "publish": [DAY, tmp_path / "published"],
+        "ingest-actions": [tmp_path / "lines"],
+        "ingest-orders": [tmp_path / "extracts", "--line-end", "crlf"],
+    }
+    assert arguments.keys() == cli.COMMANDS.keys()
+    for command, own in arguments.items():
+        run("--source-folder", source_folder, command, *own)
+
+    assert spark.read.parquet(str(tmp_path / "best")).first().best == "lamp"
+    assert warehouse.read(ACCEPTED_ORDERS).first().product_title == "two\r\nlines"
+    assert warehouse.read(NET_SALES_RANK).count() == 2
+
+
 def test_a_ready_made_query_by_name(run, tmp_path, capsys):
     run("--source-folder", write_sources(tmp_path, **small_shop(DAY)), "query", "ranks.units_sold")
     assert "lamp" in capsys.readouterr().out
