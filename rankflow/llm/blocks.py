@@ -8,11 +8,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPACE = ord(" ")
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python 4 MB at a time, unless it has a limit of its own.
+
+    Every task holds several copies of a batch outside the heap, and larger ones gain nothing here.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
@@ -28,6 +38,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[sl
         rows = slice(first, max(fitting, first + 1))
         yield rows, texts[rows].to_pylist()
         first = rows.stop
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
