@@ -7,6 +7,7 @@ corpus tables. All but the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.llm.blocks import prefer_small_batches
 from rankflow.llm.corpus import read_table, unwrap
 from rankflow.llm.decontamination import drop_contaminated
 from rankflow.llm.line_dedup import drop_common_lines
@@ -18,6 +19,7 @@ from rankflow.llm.staging import releasing_shuffles, store
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels, none is rejected."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -30,16 +32,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least doc_id, of each group of near copies or of empty texts."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the benchmark. One without words stays."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence. An empty text is one token."""
+    prefer_small_batches(spark)
     return packing_plan(docs)
 
 
