@@ -63,16 +63,23 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Exactly one row of each of the `simhash_groups`, with the least doc_id, unchanged."""
-    keepers = (
-        simhash_groups(documents, shingle_words, max_distance)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("root")
-        .agg(F.min("row_key").alias("row_key"), (F.count("*") > 1).alias("repeated"))
-        .drop("root")
+    members = store(simhash_groups(documents, shingle_words, max_distance))
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    crowds = (
+        members.groupBy("root")
+        .agg(F.min(F.when(is_first, F.col("row_key"))).alias("keeper"), F.count("*").alias("size"))
+        .where("size > 1")
     )
-    kept = with_findings(documents, keepers, how="inner")
-    once = kept.where("repeated").dropDuplicates(["row_key"])
-    return kept.where("NOT repeated").unionByName(once).select("row.*")
+    # Only the exceptions go back to the documents: losers, and keepers whose row is repeated.
+    exceptions = (
+        look_up(members, crowds, "root", "inner")
+        .groupBy("row_key", (F.col("row_key") == F.col("keeper")).alias("keep_once"))
+        .count()
+        .where("NOT keep_once OR count > 1")
+    )
+    judged = with_findings(documents, exceptions.drop("count"))
+    once = judged.where("keep_once").dropDuplicates(["row_key"])
+    return judged.where("keep_once IS NULL").unionByName(once).select("row.*")
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> pa.Array:
