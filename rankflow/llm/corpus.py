@@ -49,9 +49,6 @@ def with_findings(
 
 def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of the struct ``row``, then the results, which replace columns of their name."""
-    own = {
-        name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names
-    }
-    return rows.select(
-        *(own | {name: value.alias(name) for name, value in results.items()}).values()
-    )
+    own = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    named = {name.lower(): value.alias(name) for name, value in (own | results).items()}
+    return rows.select(*named.values())

@@ -49,9 +49,8 @@ class _Shard:
         ends = len(vocabulary) + np.arange(len(texts))
         self.index = SuffixArray(np.insert(numbers, words.bounds[1:], ends))
         self.word_counts = words.counts
-        self.queries = pc.index_in(items.vocabulary, vocabulary).fill_null(-1).to_numpy()[
-            items.words
-        ]
+        own_numbers = pc.index_in(items.vocabulary, vocabulary).fill_null(-1).to_numpy()
+        self.queries = own_numbers[items.words]
         starts = np.arange(len(items.words))
         remaining = items.bounds[items.item_of_suffix + 1] - starts
         self.longest, self.positions = self.index.longest_matches(self.queries, starts, remaining)
@@ -148,9 +147,8 @@ def longest_matches(
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     """The benchmark is measured, and goes to the tasks in blocks of about ``block_bytes``."""
-    items = benchmark.select(
-        "item_id", F.col("text").cast("binary")
-    ).dropna(subset="text").distinct()
+    with_text = benchmark.where(F.col("text").isNotNull())
+    items = with_text.select("item_id", F.col("text").cast("binary")).distinct()
     size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 1
     count = -(-size // block_bytes)
     for block in range(count):

@@ -171,9 +171,8 @@ class _Tiles:
         rotated, factors = self._rotate(unit), coded["factor"].to_numpy()
         bits, threshold = rotated.shape[1], self.search.threshold
         codes = np.frombuffer(b"".join(coded["code"].to_pylist()), np.uint8).reshape(-1, bits // 8)
-        margin = self.search.standard_errors * binary_codes.standard_errors(
-            factors, bits, threshold
-        )
+        errors = binary_codes.standard_errors(factors, bits, threshold)
+        margin = self.search.standard_errors * errors
         least = (threshold - margin - _ROUNDING_SLACK).astype(np.float32)
         return binary_codes.estimate_cosines(codes, factors, rotated) >= least[:, None]
 

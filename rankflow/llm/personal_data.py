@@ -142,9 +142,10 @@ def _mentions(documents: DataFrame) -> DataFrame:
         return F.when(F.size(side) >= len(places), named)
 
     patterns = F.array(
-        pattern("before", -1), pattern("before", -2, -1), pattern("after", 1), pattern(
-            "after", 1, 2
-        )
+        pattern("before", -1),
+        pattern("before", -2, -1),
+        pattern("after", 1),
+        pattern("after", 1, 2),
     )
     return beside.select(
         "row_key",

@@ -102,11 +102,10 @@ def _values(kind: str, pattern: str) -> Column:
 
 def _with_opaque_tokens(ruled: Column) -> Column:
     """Add the tokens that look random, but for those that end where a rule's find ends."""
-    tokens = F.filter(
-        _values("opaque", _OPAQUE),
-        lambda token: F.size(
-            F.array_distinct(F.split(token.value, ""))
-        ) >= _MIN_DIFFERENT_CHARACTERS,
-    )
+
+    def is_varied(token: Column) -> Column:
+        return F.size(F.array_distinct(F.split(token.value, ""))) >= _MIN_DIFFERENT_CHARACTERS
+
+    tokens = F.filter(_values("opaque", _OPAQUE), is_varied)
     new = let(ruled["end"], lambda ends: F.filter(tokens, lambda t: ~F.array_contains(ends, t.end)))
     return F.concat(ruled, new)

@@ -3,6 +3,7 @@
 Places count code points from 0, and a span's end is exclusive.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -24,7 +25,7 @@ def matches(text: Column, pattern: str) -> Column:
     def placed(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(F.get(gaps, i)) + F.length(value))
         return F.transform(
-            _running_sums(steps),
+            _running(operator.add, steps),
             lambda end, i: F.struct(
                 F.get(values, i).alias("value"),
                 (end - F.length(F.get(values, i))).alias("start"),
@@ -41,20 +42,25 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed_if_any)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Sums over doubling distances: n log n steps, where appending one by one would take n²."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Combine each number, none of them negative, with all before it.
 
-    def add_earlier(sums: Column, power: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0))
-        )
+    Doubling the distance takes n log n steps, where appending one by one would take n².
+    """
 
-    def summed(values: Column) -> Column:
+    def with_earlier(so_far: Column, power: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(so_far, lambda x, i: combine(x, _zero_if_null(F.get(so_far, i - back))))
+
+    def combined(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
-        return F.aggregate(powers, values, add_earlier)
+        return F.aggregate(powers, values, with_earlier)
+
+    return let(numbers, combined)
+
 
-    return let(numbers, summed)
+def _zero_if_null(number: Column) -> Column:
+    return F.coalesce(number, F.lit(0))
 
 
 def sort_spans(spans: Column, kinds: Sequence[str], by: Sequence[str]) -> Column:
@@ -72,3 +78,28 @@ def format_spans(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(parts, ",")
+
+
+def mask_spans(text: Column, spans: Column, mask: str = "[removed]") -> Column:
+    """The text with the mask in place of each span, or of each run of spans that overlap."""
+
+    def masked(known: Column) -> Column:
+        def text_between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(known.characters, start + 1, end - start), "")
+
+        def up_to_mask(start: Column, i: Column) -> Column:
+            reached = _zero_if_null(F.get(known.reached, i - 1))
+            return F.when(start >= reached, F.concat(text_between(reached, start), F.lit(mask)))
+
+        rest = text_between(F.array_max(known.reached), F.size(known.characters))
+        return F.concat(F.array_join(F.transform(known.starts, up_to_mask), ""), rest)
+
+    places = F.sort_array(
+        F.transform(spans, lambda span: F.struct(span.start.alias("start"), span.end.alias("end")))
+    )
+    known = F.struct(
+        F.split(text, "").alias("characters"),
+        places.start.alias("starts"),
+        _running(F.greatest, places.end).alias("reached"),
+    )
+    return F.when(F.size(spans) > 0, let(known, masked)).otherwise(text)

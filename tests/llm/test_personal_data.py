@@ -3,7 +3,8 @@
 import random
 import re
 
-from rankflow.llm.personal_data import Bootstrap, find_personal_data
+from rankflow.llm.personal_data import Bootstrap, find_personal_data, rule_spans
+from rankflow.llm.spans import mask_spans
 from tests.llm.corpora import ODD_DOCUMENTS, documents, ids_and_texts, prose
 
 
@@ -71,6 +72,13 @@ def test_long_runs_and_many_finds_take_neither_stack_nor_quadratic_time(spark):
     assert spans[-1][-1][:3] == ("email", 159_994, 159_999)
 
 
+def test_masking_joins_overlapping_spans(spark):
+    masked = {"😀 a@b.c, 1.2.3.4@b.c é": "😀 #, # é", "1.2.3.4": "#", "clean": "clean", "": ""}
+    corpus = documents(spark, list(enumerate(masked)))
+    result = corpus.select("text", mask_spans(corpus.text, rule_spans(corpus.text), "#"))
+    assert dict(result.collect()) == masked
+
+
 def test_trust_passes_from_seeds_over_patterns_to_unseen_identifiers(spark):
     local = [f"030/555 01{i}0" for i in range(4)]
     lines = [f"Ring us on +49 30 555 01{i:02}" for i in range(30)]
