@@ -3,8 +3,8 @@
     P(word | context) = discount(count) * count / total(context)      if the n-gram was seen
                       = weight(context) * P(word | shorter context)   otherwise
 
-The weight gives the words unseen after a context exactly the mass that its discounts freed. Below the
-empty context, all unknown words are one event. No n-gram is pruned, and nothing is broadcast or
+The weight gives the words unseen after a context exactly the mass that its discounts freed. Below
+the empty context, all unknown words are one event. No n-gram is pruned, and nothing is broadcast or
 collected but the discounts: the vocabulary, the counts and the weights are `sharded` tables.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
@@ -13,7 +13,7 @@ Words are told apart by 64-bit hashes, and then numbered.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,6 +36,19 @@ _BLOCK_BYTES = 6 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+@dataclass(frozen=True)
+class KatzSettings:
+    """How a model is fitted."""
+
+    order: int = 2  # the tokens in the longest n-grams
+    max_discounted: int = 5  # larger counts are taken as reliable
+    shard_tokens: int = 2_000_000  # each table has a shard for so many training tokens
+
+    def __post_init__(self) -> None:
+        if self.order < 1:
+            raise ValueError("the order must be at least 1")
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """The stored tables of a model. Each list has an entry for every length of n-grams, from 1."""
@@ -44,46 +57,55 @@ class KatzModel:
     tokens: int
     different_tokens: int
     counts: list[Table] = field(default_factory=list)  # n-gram -> count
-    contexts: list[Table] = field(default_factory=list)  # context -> total, freed, covered
+    contexts: list[Table] = field(default_factory=list)  # context -> total, backoff weight
     discounts: list[np.ndarray] = field(default_factory=list)  # by count; the last holds beyond
 
 
-def fit_katz_model(
-    documents: DataFrame, order: int = 2, max_discounted: int = 5, shard_tokens: int = 2_000_000
-) -> KatzModel:
-    """Count all n-grams of up to ``order`` tokens in every row's text, null as empty.
+def fit_katz_model(documents: DataFrame, settings: KatzSettings = KatzSettings()) -> KatzModel:
+    """Count all n-grams in every row's text, null as empty.
 
-    Counts up to ``max_discounted`` are discounted, unless their Good-Turing estimate is no
-    reduction. A context in which nothing is discounted reserves one more count for unseen words.
-    Each table has a shard for every ``shard_tokens`` of training tokens.
+    A count is not discounted if its Good-Turing estimate is no reduction. A context in which
+    nothing is discounted reserves one more count for unseen words.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
-    with releasing_shuffles(documents.sparkSession), ExitStack() as scratch:
-        with _blocks_of_words(documents) as words:
-            tokens = words.agg(F.sum("tokens")).first()[0] or 0
-            shards = tokens // shard_tokens + 1
-            vocabulary, size = _number_words(words, shards)
-            corpus = scratch.enter_context(stored_briefly(_numbered(words, vocabulary)))
-        model = KatzModel(vocabulary, tokens, size + (tokens > 0))
-        for length in range(1, order + 1):
-            counts = store(sum_by_key(corpus, partial(_occurrences, length), shards))
-            discounts = _good_turing(_counts_of_counts(counts, max_discounted + 1))
-            contexts = _sum_contexts(model, counts, discounts, shards)
-            model.counts.append(Table(counts, shards, 1))
-            model.contexts.append(Table(contexts, shards, 3))
-            model.discounts.append(discounts)
-    return model
+    with _numbered_corpus(documents, F.lit(True), partial(_number_words, settings)) as numbered:
+        return _count(*numbered, settings)
 
 
 def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     """For every row: doc_id, n_tokens, n_known, base_score and score.
 
-    ``score`` is the log10 probability of the whole text. ``base_score`` is that under a unigram model
-    with add-one smoothing, for comparison. A null or empty text is the end token alone. Rows are
-    scored one by one, whether their integer ids are null or repeated. Under a model of no
+    ``score`` is the log10 probability of the whole text. ``base_score`` is that under a unigram
+    model with add-one smoothing, for comparison. A null or empty text is the end token alone. Rows
+    are scored one by one, whether their integer ids are null or repeated. Under a model of no
     documents, every token is unknown and both scores are 0.
     """
+    with _numbered_corpus(documents, F.lit(False), lambda _: model) as numbered:
+        return _score(*numbered)
+
+
+def fit_and_score(
+    documents: DataFrame, training: Column, settings: KatzSettings = KatzSettings()
+) -> tuple[KatzModel, DataFrame]:
+    """Fit a model on the ``training`` rows and score all rows, reading the texts only once."""
+    with _numbered_corpus(documents, training, partial(_number_words, settings)) as (corpus, model):
+        model = _count(corpus, model, settings)
+        return model, _score(corpus, model)
+
+
+def _count(corpus: DataFrame, model: KatzModel, settings: KatzSettings) -> KatzModel:
+    """Add the tables length by length, as the weights of each depend on the shorter model."""
+    shards = model.vocabulary.shards
+    for length in range(1, settings.order + 1):
+        counts = store(sum_by_key(corpus, partial(_occurrences, length), shards))
+        discounts = _good_turing(_counts_of_counts(counts, settings.max_discounted + 1))
+        contexts = _weigh_contexts(model, counts, discounts)
+        model.counts.append(Table(counts, shards, 1))
+        model.contexts.append(Table(contexts, shards, 2))
+        model.discounts.append(discounts)
+    return model
+
+
+def _score(corpus: DataFrame, model: KatzModel) -> DataFrame:
     order, discounts = len(model.counts), model.discounts
     add_one_total = model.tokens + model.different_tokens + 1
 
@@ -92,7 +114,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
 
     def finish(_: int, data: bytes, found: list[np.ndarray]) -> pa.RecordBatch:
         block, (unigram_counts,) = _Block(*unpack(data)), found[0]
-        ids, has_id, lengths = block.documents
+        ids, has_id, lengths, _ = block.documents
         per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
         return pa.record_batch(
             {
@@ -104,22 +126,18 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
             }
         )
 
-    with releasing_shuffles(documents.sparkSession), ExitStack() as scratch:
-        with _blocks_of_words(documents) as words:
-            corpus = scratch.enter_context(stored_briefly(_numbered(words, model.vocabulary)))
-        return store(look_up(corpus, _tables(model), wanted, finish, _SCORES))
+    return store(look_up(corpus, _tables(model), wanted, finish, _SCORES))
 
 
 def _probabilities(found: Sequence[np.ndarray], discounts: Sequence[np.ndarray]) -> np.ndarray:
     """Katz's recursion for every n-gram, from the values that its `_keys` have in the `_tables`."""
     if not discounts:
         return np.ones(1)
-    *shorter, (count,), (total, freed, covered) = found
-    # An unseen context has only the reserved count, and so passes all its mass on.
-    reserved = freed == 0
-    seen = count * _discount_of(count, discounts[-1])
-    unseen = (freed + reserved) / (1 - covered) * _probabilities(shorter, discounts[:-1])
-    return np.where(count > 0, seen, unseen) / (total + reserved)
+    *shorter, (count,), (total, weight) = found
+    # A context that was never seen passes all its mass on.
+    backed_off = np.where(total > 0, weight, 1) * _probabilities(shorter, discounts[:-1])
+    kept = count * _discount_of(count, discounts[-1])
+    return np.divide(kept, total, out=backed_off, where=count > 0)
 
 
 def _tables(model: KatzModel) -> list[Table]:
@@ -140,8 +158,12 @@ def _discount_of(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return discounts.take(counts.astype(np.int64), mode="clip")
 
 
-def _sum_contexts(shorter: KatzModel, counts: DataFrame, discounts: np.ndarray, shards: int) -> DataFrame:
-    """Per context: its count, what the discounts free, and what its words get in the shorter model."""
+def _weigh_contexts(shorter: KatzModel, counts: DataFrame, discounts: np.ndarray) -> DataFrame:
+    """Each context's total and backoff weight.
+
+    Both follow from sums over its n-grams, which therefore never have to meet in one task: their
+    counts, what the discounts free of them, and what their words cover in the shorter model.
+    """
     shorter_discounts = list(shorter.discounts)
 
     def wanted(data: bytes) -> list[np.ndarray]:
@@ -153,8 +175,13 @@ def _sum_contexts(shorter: KatzModel, counts: DataFrame, discounts: np.ndarray,
         terms = np.array([count, count * (1 - _discount_of(count, discounts)), covered])
         return _part(part, *summed([(_context_of(grams), terms)]))
 
+    def weigh(_: int, sums: np.ndarray) -> np.ndarray:
+        total, freed, covered = sums
+        reserved = freed == 0
+        return np.array([total + reserved, (freed + reserved) / (total + reserved) / (1 - covered)])
+
     with stored_briefly(look_up(counts, _tables(shorter), wanted, finish, PARTS)) as partial_sums:
-        return store(sum_by_key(partial_sums, unpack, shards))
+        return store(sum_by_key(partial_sums, unpack, shorter.vocabulary.shards, weigh))
 
 
 def _counts_of_counts(counts: DataFrame, most: int) -> np.ndarray:
@@ -185,10 +212,15 @@ def _good_turing(grams: np.ndarray) -> np.ndarray:
 class _Block(NamedTuple):
     """Some whole texts. Their words are numbered within the block at first, then by the model."""
 
-    documents: np.ndarray  # three rows: the id, whether it has one, the number of tokens
+    documents: np.ndarray  # rows: the id, whether it has one, its tokens, whether it is learned
     tokens: np.ndarray  # one row
     word_hashes: np.ndarray  # one row; empty once the model has numbered the words
 
+    @property
+    def learned(self) -> np.ndarray:
+        """Whether each token belongs to a training text."""
+        return np.repeat(self.documents[3] > 0, self.documents[2])
+
     def grams(self, length: int) -> np.ndarray:
         """A column for every token: the tokens before it, then itself."""
         starts, rows = offsets_of(self.documents[2])[:-1], [self.tokens[0]]
@@ -199,9 +231,21 @@ class _Block(NamedTuple):
 
 
 @contextmanager
-def _blocks_of_words(documents: DataFrame) -> Iterator[DataFrame]:
-    """Parts that hold a `_Block` each. They are stored, so their numbers survive a lost executor."""
+def _numbered_corpus(
+    documents: DataFrame, training: Column, model_for: Callable[[DataFrame], KatzModel]
+) -> Iterator[tuple[DataFrame, KatzModel]]:
+    """Parts that hold a `_Block` each, in the numbers of the model that is found for their words.
+
+    The parts are stored, so that they stay the same when an executor is lost.
+    """
+    with releasing_shuffles(documents.sparkSession), ExitStack() as scratch:
+        with stored_briefly(_blocks_of_words(documents, training)) as words:
+            model = model_for(words)
+            corpus = scratch.enter_context(stored_briefly(_numbered(words, model.vocabulary)))
+        yield corpus, model
+
 
+def _blocks_of_words(documents: DataFrame, training: Column) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in blocks(batch["text"], _BLOCK_BYTES):
@@ -209,32 +253,33 @@ def _blocks_of_words(documents: DataFrame) -> Iterator[DataFrame]:
                 different, numbers = words.numbered()
                 hashes = np.fromiter(map(xxh3_64_intdigest, different.to_numpy(False)), np.uint64)
                 tokens = np.insert(numbers + np.int64(_FIRST_WORD), words.bounds[1:], _BOUNDARY)
-                about = np.array([ids.fill_null(0), ids.is_valid(), words.counts + 1], np.int64)
+                learned, lengths = np.asarray(batch["learned"][rows]), words.counts + 1
+                about = np.array([ids.fill_null(0), ids.is_valid(), lengths, learned], np.int64)
                 data = pack(about, tokens[None], hashes.view(np.int64)[None])
-                yield pa.record_batch({"data": [data], "tokens": [len(tokens)]})
+                yield pa.record_batch({"data": [data], "learned": [lengths[learned].sum()]})
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    parts = texts.mapInArrow(split, "data binary, tokens long")
-    with stored_briefly(parts.withColumn("part", F.monotonically_increasing_id())) as stored:
-        yield stored
+    learned = training.eqNullSafe(True).alias("learned")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", learned)
+    parts = texts.mapInArrow(split, "data binary, learned long")
+    return parts.withColumn("part", F.monotonically_increasing_id())
 
 
-def _number_words(words: DataFrame, shards: int) -> tuple[Table, int]:
-    """The vocabulary and its size. Frequent words get small numbers, which compress best."""
+def _number_words(settings: KatzSettings, words: DataFrame) -> KatzModel:
+    """A model with only a vocabulary. Frequent words get small numbers, which compress best."""
+    tokens = words.agg(F.sum("learned")).first()[0] or 0
+    shards = tokens // settings.shard_tokens + 1
 
     def occurrences(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         block = _Block(*unpack(data))
-        return block.word_hashes, np.bincount(block.tokens[0])[None, _FIRST_WORD:].astype(float)
+        counts = np.bincount(block.tokens[0][block.learned])[_FIRST_WORD:]
+        return block.word_hashes.take(np.flatnonzero(counts), 1), counts[None, counts > 0]
 
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            hashes, (counts,) = unpack(row["data"])
-            numbers = np.argsort(np.argsort(-counts)) * shards + row["part"] + float(_FIRST_WORD)
-            yield _part(row["part"], hashes, numbers[None]).append_column("words", [len(counts)])
+    def number(shard: int, counts: np.ndarray) -> np.ndarray:
+        return np.argsort(np.argsort(-counts)) * float(shards) + shard + _FIRST_WORD
 
-    with stored_briefly(sum_by_key(words, occurrences, shards)) as counted:
-        numbered = store(counted.mapInArrow(number, f"{PARTS}, words long"))
-    return Table(numbered, shards, 1), numbered.agg(F.sum("words")).first()[0] or 0
+    numbers = store(sum_by_key(words, occurrences, shards, number))
+    different_words = numbers.agg(F.sum("keys")).first()[0] or 0
+    return KatzModel(Table(numbers, shards, 1), tokens, different_words + (tokens > 0))
 
 
 def _numbered(words: DataFrame, vocabulary: Table) -> DataFrame:
@@ -249,7 +294,8 @@ def _numbered(words: DataFrame, vocabulary: Table) -> DataFrame:
 
 
 def _occurrences(length: int, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    grams = _Block(*unpack(data)).grams(length)
+    block = _Block(*unpack(data))
+    grams = block.grams(length).compress(block.learned, axis=1)
     return grams, np.ones((1, grams.shape[1]))
 
 

@@ -12,7 +12,7 @@ from rankflow.llm import personal_data, secret_scan
 from rankflow.llm.corpus import in_fold, read_table
 from rankflow.llm.decontamination import find_contamination
 from rankflow.llm.embedding_dedup import embedding_groups
-from rankflow.llm.katz import fit_katz_model, score_documents
+from rankflow.llm.katz import fit_and_score
 from rankflow.llm.language_id import fit_language_model, identify_language
 from rankflow.llm.line_dedup import drop_common_lines
 from rankflow.llm.packing import cut_documents, pack_pieces
@@ -108,7 +108,7 @@ def _span_report(found: DataFrame, kinds: list[str], *more: Column) -> DataFrame
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the rules' finds, and all spans."""
+    """Each document's personal data: counts and a digest of the rules' finds, and all spans."""
     found = personal_data.find_personal_data(_texts(spark, data_dir))
     return _span_report(found, list(personal_data.RULES))
 
@@ -193,8 +193,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a Katz model of six sevenths of the corpus."""
     documents, held_out = _texts(spark, data_dir), in_fold(2, folds=7)
-    model = fit_katz_model(documents.where(~held_out))
-    return score_documents(documents, model).select(
+    model, scores = fit_and_score(documents, training=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

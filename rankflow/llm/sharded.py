@@ -4,13 +4,19 @@ A Spark row per token would cost many times the token itself. So keys are made d
 block first, and travel through Spark's shuffles and Parquet tables in compressed batches: one row
 per block and shard. A frequent key thus reaches its shard once per block, however often it occurs.
 
-Keys are matrices of int64 and values matrices of float64, both with one column per entry. A DataFrame
-of parts has the columns ``part``, a unique number, and ``data``; every part fits into a task.
+With very many shards, those batches would shrink to single keys. A block therefore sends to a few
+hundred places at most. Beyond that number, these are relays, each of which merges the keys of many
+blocks for a range of shards, and sends them on in the same way.
+
+Keys are matrices of int64 and values matrices of float64, both with one column per entry. A
+DataFrame of parts has the columns ``part``, a unique number, and ``data``; every part fits into a
+task.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,120 +26,218 @@ import zstandard
 from pyspark.sql import DataFrame
 
 PARTS = "part long, data binary"
-_MESSAGES = "part long, source long, shard long, data binary"
-_ENTRIES_BEFORE_MERGING = 1 << 20
+_SHARDS = f"{PARTS}, keys long"
+_MESSAGES = "part long, place long, data binary"
+_FAN_OUT = 256
+_ENTRIES_BEFORE_MERGING = 1 << 21
 
 
 @dataclass(frozen=True)
 class Table:
-    """Values by key, dealt into shards by the key's hash. The shards are parts of (keys, values)."""
+    """Values by key, dealt into shards by the key's hash. A shard is a part of (keys, values)."""
 
     parts: DataFrame
     shards: int
     values_per_key: int
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle. Each range of ``span`` shards has ``lanes`` places that receive its keys.
+
+    In the last hop both are 1, and the places are the shards themselves.
+    """
+
+    shards: int
+    span: int = 1
+    lanes: int = 1
+
+    def deal(self, keys: np.ndarray, part: int) -> dict[int, np.ndarray]:
+        """The columns of a part's keys, in ascending order, by the place that they go to."""
+        lane = int(_hashes(np.array([[part]]))[0]) % self.lanes
+        shard = _hashes(keys) % np.uint64(self.shards)
+        ranges = (shard // np.uint64(self.span)).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(ranges, kind="stable")
+        runs = np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1)
+        return {int(ranges[own[0]]) * self.lanes + lane: own for own in runs if len(own)}
+
+
 def pack(*matrices: np.ndarray) -> bytes:
-    """Compress matrices of int64 or float64, with equally significant bytes side by side."""
-    header = [len(matrices), *(n for m in matrices for n in (m.dtype.kind == "f", *m.shape))]
-    planes = (np.ascontiguousarray(m).ravel().view(np.uint8).reshape(-1, 8).T for m in matrices)
-    return zstandard.compress(b"".join(x.tobytes() for x in (np.int64(header), *planes)), 1)
+    """Compress matrices of int64 or float64.
+
+    Equally significant bytes are laid side by side, and those that are 0 throughout are left out.
+    """
+    header, planes = [len(matrices)], []
+    for matrix in matrices:
+        numbers = matrix.ravel().view(np.int64)
+        used_bits = np.bitwise_or.reduce(numbers)
+        header += [matrix.dtype.kind == "f", *matrix.shape, used_bits]
+        planes += [numbers.view(np.uint8)[byte::8] for byte in _used_bytes(used_bits)]
+    return zstandard.compress(np.concatenate([np.int64(header).view(np.uint8), *planes]), 1)
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
     """The matrices that `pack` was given."""
     raw = np.frombuffer(zstandard.decompress(data), np.uint8)
-    offset, matrices = 8 + 24 * int(raw[:8].view(np.int64)[0]), []
-    for is_float, rows, columns in raw[8:offset].view(np.int64).reshape(-1, 3).tolist():
-        planes = raw[offset : offset + 8 * rows * columns].reshape(8, -1)
-        numbers = np.stack(planes, axis=1).view(np.float64 if is_float else np.int64)
+    offset, matrices = 8 + 32 * int(raw[:8].view(np.int64)[0]), []
+    for is_float, rows, columns, used_bits in raw[8:offset].view(np.int64).reshape(-1, 4):
+        numbers = np.zeros(rows * columns, np.float64 if is_float else np.int64)
+        for byte in _used_bytes(used_bits):
+            numbers.view(np.uint8)[byte::8] = raw[offset : offset + len(numbers)]
+            offset += len(numbers)
         matrices.append(numbers.reshape(rows, columns))
-        offset += planes.size
     return matrices
 
 
+def summed(entries: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys among several (keys, values), sorted, with the sums of their values."""
+    keys, values = map(np.hstack, zip(*entries))
+    keys, numbers = _distinct(keys)
+    return keys, np.array([np.bincount(numbers, row, keys.shape[1]) for row in values], float)
+
+
 def sum_by_key(
-    parts: DataFrame, entries: Callable[[bytes], tuple[np.ndarray, np.ndarray]], shards: int
+    parts: DataFrame,
+    entries: Callable[[bytes], Sequence[np.ndarray]],
+    shards: int,
+    finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
-    """The shards of a table with the sums of the (keys, values) that ``entries`` finds in parts."""
+    """The shards of a table of the sums of the (keys, values) that ``entries`` finds in the parts.
+
+    ``finish`` may turn a shard's sums into the values to be kept. ``keys`` counts a shard's keys.
+    """
+    *relays, last = _hops(parts, shards)
+    for hop in relays:
+        parts, entries = _sum_along(hop, parts, entries, _unchanged), unpack
+    return _sum_along(last, parts, entries, finish or _unchanged)
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def look_up(
+    parts: DataFrame,
+    tables: Sequence[Table],
+    wanted: Callable[[bytes], Sequence[np.ndarray]],
+    finish: Callable[[int, bytes, list[np.ndarray]], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Fetch the keys ``wanted`` by each part from each table, and ``finish`` the part with them.
+
+    ``finish`` gets the part's number, its data and each table's values in the order of the keys.
+    The values of a key that a table lacks are 0. The tables must have equally many shards.
+    """
+    hops = _hops(parts, tables[0].shards if tables else 1)
+    return _look_up_along(hops, parts, tables, wanted, finish, schema)
+
+
+def _hops(parts: DataFrame, shards: int) -> list[_Hop]:
+    """The way from parts to shards, on which every relay gets about as much as one part sends."""
+    hops, span = [_Hop(shards)], _FAN_OUT
+    while span < shards:
+        hops.insert(0, _Hop(shards, span, lanes=parts.count() * span // shards + 1))
+        span *= _FAN_OUT
+    return hops
+
+
+def _unchanged(_: int, sums: np.ndarray) -> np.ndarray:
+    return sums
+
+
+def _sum_along(hop: _Hop, parts: DataFrame, entries: Callable, finish: Callable) -> DataFrame:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             keys, values = summed([entries(row["data"])])
-            sums = [(s, pack(keys[:, own], values[:, own])) for s, own in _by_shard(keys, shards)]
+            dealt = hop.deal(keys, row["part"]).items()
+            sums = [(place, pack(keys.take(own, 1), values.take(own, 1))) for place, own in dealt]
             yield from _batch(sums, PARTS)
 
-    def merge(shard: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    def merge(place: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
         for row in rows:
             held.append(unpack(row["data"]))
             waiting += held[-1][0].shape[1]
             if waiting > max(_ENTRIES_BEFORE_MERGING, held[0][0].shape[1]):
                 held, waiting = [summed(held)], 0
-        yield from _batch([(shard, pack(*summed(held)))], PARTS)
+        keys, sums = summed(held)
+        yield from _batch([(place, pack(keys, finish(place, sums)), keys.shape[1])], _SHARDS)
 
-    return _map_groups(parts.mapInArrow(deal, PARTS), ["part"], [], merge, PARTS)
+    return _map_groups(parts.mapInArrow(send, PARTS), "part", [], merge, _SHARDS)
 
 
-def look_up(
+def _look_up_along(
+    hops: Sequence[_Hop],
     parts: DataFrame,
     tables: Sequence[Table],
-    wanted: Callable[[bytes], Sequence[np.ndarray]],
-    finish: Callable[[int, bytes, list[np.ndarray]], pa.RecordBatch],
+    wanted: Callable,
+    finish: Callable,
     schema: str,
 ) -> DataFrame:
-    """Fetch the keys ``wanted`` by each part from each table, and ``finish`` the part with them.
+    """Requests and answers are messages between a part and a place.
 
-    ``finish`` gets the part's number, its data and each table's values in the order of the keys.
-    The values of a key that a table lacks are 0.
+    What a place holds of table t is sorted before its requests, as a message from part -1 - t.
+    Likewise, a part's own data come before its answers, as a message from place -1.
     """
-    shapes = [(table.shards, table.values_per_key) for table in tables]
+    (hop, *further), widths = hops, [table.values_per_key for table in tables]
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            for source, (keys, (shards, _)) in enumerate(zip(wanted(row["data"]), shapes)):
-                keys, _ = _distinct(keys)
-                dealt = _by_shard(keys, shards)
-                requests = [(row["part"], source, s, pack(keys[:, own])) for s, own in dealt]
-                yield from _batch(requests, _MESSAGES)
+            keys = [_distinct(repeated)[0] for repeated in wanted(row["data"])]
+            requests = defaultdict(lambda: [matrix[:, :0] for matrix in keys])
+            for table, matrix in enumerate(keys):
+                for place, own in hop.deal(matrix, row["part"]).items():
+                    requests[place][table] = matrix.take(own, 1)
+            yield from _batch([(row["part"], p, pack(*requests[p])) for p in requests], _MESSAGES)
 
     def receive(part: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         data, found = next(rows)["data"], []
-        answers = {(row["source"], row["shard"]): row["data"] for row in rows}
-        for source, (keys, (shards, width)) in enumerate(zip(wanted(data), shapes)):
-            keys, numbers = _distinct(keys)
-            values = np.zeros((width, keys.shape[1]))
-            for shard, own in _by_shard(keys, shards):
-                if answer := answers.get((source, shard)):
-                    (values[:, own],) = unpack(answer)
-            found.append(values.take(numbers, axis=1))
+        answers = {row["place"]: unpack(row["data"]) for row in rows}
+        for table, (repeated, width) in enumerate(zip(wanted(data), widths)):
+            keys, numbers = _distinct(repeated)
+            values = np.empty((width, keys.shape[1]))
+            for place, own in hop.deal(keys, part).items():
+                for row, answered in zip(values, answers[place][table]):
+                    row[own] = answered
+            found.append(values.take(numbers, 1))
         yield finish(part, data, found)
 
-    # A shard's own row and a part's own row sort before their messages by a -1.
-    stored = [
-        table.parts.selectExpr("-1L", f"{source}L", "part", "data")
-        for source, table in enumerate(tables)
-    ]
-    requests = reduce(DataFrame.union, stored, parts.mapInArrow(ask, _MESSAGES))
-    answers = _map_groups(requests, ["source", "shard"], ["part"], _answer, _MESSAGES)
-    inboxes = answers.union(parts.selectExpr("part", "-1L", "-1L", "data"))
-    return _map_groups(inboxes, ["part"], ["source"], receive, schema)
-
-
-def _answer(address: tuple[int, int], rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    """Hold one shard and stream its requests past it. A shard without entries sends no answers."""
-    first = next(rows)
-    if first["part"] >= 0:
-        return
-    keys, values = unpack(first["data"])
-    find, values = _finder(keys), np.column_stack([values, np.zeros(len(values))])
+    requests = parts.mapInArrow(ask, _MESSAGES)
+    if further:
+        relays = _map_groups(requests, "place", [], _merge_requests, PARTS)
+        held = [_look_up_along(further, relays, tables, unpack, _hold_answers, _MESSAGES)]
+    else:
+        held = [t.parts.selectExpr(f"{-1 - i}L", "part", "data") for i, t in enumerate(tables)]
+    asked = reduce(DataFrame.union, held, requests)
+    answers = _map_groups(asked, "place", ["part"], partial(_answer, widths), _MESSAGES)
+    inboxes = answers.union(parts.selectExpr("part", "-1L", "data"))
+    return _map_groups(inboxes, "part", ["place"], receive, schema)
+
+
+def _merge_requests(place: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    by_table = zip(*(unpack(row["data"]) for row in rows))
+    return _batch([(place, pack(*(_distinct(np.hstack(keys))[0] for keys in by_table)))], PARTS)
+
+
+def _hold_answers(place: int, data: bytes, found: list[np.ndarray]) -> pa.RecordBatch:
+    held = [(-1 - t, place, pack(*entries)) for t, entries in enumerate(zip(unpack(data), found))]
+    return next(_batch(held, _MESSAGES))
+
+
+def _answer(widths: Sequence[int], place: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Hold one place's entries, and stream its requests past them."""
+    held = {}
+
+    def values_of(table: int, keys: np.ndarray) -> np.ndarray:
+        return held[table](keys) if table in held else np.zeros((widths[table], keys.shape[1]))
+
     for row in rows:
-        found = values.take(find(*unpack(row["data"])), axis=1)
-        yield from _batch([(row["part"], *address, pack(found))], _MESSAGES)
+        matrices = unpack(row["data"])
+        if row["part"] >= 0:
+            answer = pack(*(values_of(table, keys) for table, keys in enumerate(matrices)))
+            yield from _batch([(row["part"], place, answer)], _MESSAGES)
+        elif matrices[0].size:
+            held[-1 - row["part"]] = _finder(*matrices)
 
 
-def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that gives each wanted key's column among sorted, different keys, or -1.
+def _finder(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the values of wanted keys, or 0. The keys are sorted and different.
 
     It descends row by row, from the number of a key's prefix to that of the next longer one.
     """
@@ -149,32 +253,36 @@ def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         column = np.zeros(wanted.shape[1], np.int64)
         for (span, known), row in zip(levels, wanted):
             column = np.minimum(np.searchsorted(known, column * span + row), len(known) - 1)
-        return np.where((keys[:, column] == wanted).all(axis=0), column, -1)
+        return np.where((keys.take(column, 1) == wanted).all(axis=0), values.take(column, 1), 0)
 
     return find
 
 
 def _map_groups(
-    rows: DataFrame, by: list[str], order: list[str], process: Callable, schema: str
+    rows: DataFrame, by: str, order: list[str], process: Callable, schema: str
 ) -> DataFrame:
     """Pass each group's key and its sorted rows to a function, which needn't hold them all."""
 
     def each_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, group in groupby(_rows(batches), itemgetter(*by)):
+        for key, group in groupby(_rows(batches), itemgetter(by)):
             yield from process(key, group)
 
-    return rows.repartition(*by).sortWithinPartitions(*by, *order).mapInArrow(each_group, schema)
+    return rows.repartition(by).sortWithinPartitions(by, *order).mapInArrow(each_group, schema)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _batch(rows: list[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+def _batch(rows: Sequence[tuple], schema: str) -> Iterator[pa.RecordBatch]:
     if rows:
         yield pa.record_batch(list(zip(*rows)), [column.split()[0] for column in schema.split(",")])
 
 
+def _used_bytes(used_bits: np.int64) -> list[int]:
+    return [place for place, byte in enumerate(used_bits.tobytes()) if byte]
+
+
 def _hashes(keys: np.ndarray) -> np.ndarray:
     mixed = np.zeros(keys.shape[1], np.uint64)
     for row in keys.view(np.uint64):
@@ -183,20 +291,18 @@ def _hashes(keys: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has some of the keys, with their columns in ascending order."""
-    shard_of = (_hashes(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard_of, kind="stable")
-    if len(order):
-        for own in np.split(order, np.flatnonzero(np.diff(shard_of[order])) + 1):
-            yield int(shard_of[own[0]]), own
-
-
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys, sorted, and every key's number among them.
 
     Keys of several rows must not be negative: the rows are folded into one number for sorting.
     """
+    if len(keys) == 1 and keys.size and 0 <= keys.min() and keys.max() < 8 * keys.size:
+        # Small numbers need no sorting.
+        present = np.zeros(keys.max() + 1, bool)
+        present[keys[0]] = True
+        different, number_of = np.flatnonzero(present), np.empty(len(present), np.int32)
+        number_of[different] = np.arange(len(different))
+        return different[None], number_of.take(keys[0])
     folded = keys[0]
     for row in keys[1:]:
         span = int(row.max(initial=0)) + 1
@@ -207,9 +313,3 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     example = np.empty(len(different), np.int64)
     example[numbers] = np.arange(len(numbers))
     return keys.take(example, axis=1), numbers
-
-
-def summed(entries: list[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = map(np.hstack, zip(*entries))
-    keys, numbers = _distinct(keys)
-    return keys, np.array([np.bincount(numbers, row, keys.shape[1]) for row in values], float)
