@@ -62,7 +62,7 @@ class _Search:
     def run(self) -> list[Bin]:
         goal = least_bins(self.counts, self.capacity)
         branches = [self._bins_around_largest()]
-        next_review = self.volume // 2
+        next_best_fit = self.volume // 2
         while branches and len(self.best) > goal and self.steps_left > 0:
             filled = next(branches[-1], None)
             if filled is None:
@@ -71,9 +71,9 @@ class _Search:
                 continue
             self._take(filled)
             self.path.append(filled)
-            if self.volume <= next_review:
+            if self.volume <= next_best_fit:
                 self._finish_by_best_fit()
-                next_review = self.volume // 2
+                next_best_fit = self.volume // 2
             branches.append(self._bins_around_largest())
         self._finish_by_best_fit()
         return self.best

@@ -71,11 +71,11 @@ _CONTEXT_CHARACTERS = 80
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and for how many rounds trust is passed on."""
+    """When a pattern is trusted, and for how many iterations trust is passed on."""
 
     min_support: int = 3  # different known identifiers of one kind that the pattern stands beside
     min_confidence: float = 0.5
-    rounds: int = 3
+    iterations: int = 3
 
 
 def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -166,7 +166,7 @@ def _discover(documents: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
     )
     edges = _pattern_graph(documents, mentions, bootstrap)
     discovered, total = seeds.limit(0), 0.0
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         patterns = _score_patterns(edges, seeds.unionByName(discovered), bootstrap)
         scored = _score_identifiers(edges.where("NOT is_seed"), patterns)
         before = total

@@ -83,7 +83,7 @@ def test_trust_passes_from_seeds_over_patterns_to_unseen_identifiers(spark):
     local = [f"030/555 01{i}0" for i in range(4)]
     lines = [f"Ring us on +49 30 555 01{i:02}" for i in range(30)]
     lines += [f"Ring us on {number}" for number in local]
-    # No seed follows "Fax", so only the second round can come to trust it.
+    # No seed follows "Fax", so only the second iteration can come to trust it.
     lines += [f"Fax: {number}" for number in [*local, "555-0199"]]
     # Seeds follow "the", but mostly other words do. No known identifier follows "invoice".
     lines += [f"the +49 30 555 02{i:02} the end, the rest, the other" for i in range(9)]
@@ -91,7 +91,7 @@ def test_trust_passes_from_seeds_over_patterns_to_unseen_identifiers(spark):
     rows = [(i, f"{prose(i, 5)}. {line}.") for i, line in enumerate(lines)]
     corpus, phones = documents(spark, rows + rows[-1:]), [("phone", number) for number in local * 2]
 
-    once = find_personal_data(corpus, Bootstrap(rounds=1))
+    once = find_personal_data(corpus, Bootstrap(iterations=1))
     assert discoveries(once) == sorted(phones)
     assert discoveries(find_personal_data(corpus)) == sorted(phones + [("phone", "555-0199")] * 3)
     assert not re.search(
