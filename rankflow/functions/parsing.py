@@ -1,7 +1,5 @@
 """Typed values out of the sources' free-text columns. What can't be read becomes null."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,10 +7,8 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _PAY_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# The usual payload: objects two levels deep, without blanks, arrays, fractions or escapes. Listed
-# one by one, the ASCII characters are matched by a single look-up, which ranges are not.
-_UNESCAPED = re.escape("".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\'))
-_CHARACTERS = rf"[{_UNESCAPED}]*+(?:[^\x00-\x7F]++[{_UNESCAPED}]*+)*+"
+# The usual payload: objects two levels deep, without blanks, arrays, fractions or escapes.
+_CHARACTERS = r'[^"\\\x00-\x1F]*+'
 _SCALAR = rf'(?:"{_CHARACTERS}"|0|[1-9][0-9]*+|true|false|null)'
 _FIELD = rf'"{_CHARACTERS}":{_SCALAR}'
 _OTHER_FIELD = rf'(?!"cid"){_FIELD}'
@@ -41,13 +37,8 @@ def strict_json(text: Column, fields: str) -> Column:
             "allowNonNumericNumbers": "false",
         },
     )
-
-    def if_sound(found: Column) -> Column:
-        sound = found.unparsed.isNull() & (F.get(found.items, 1)["_seal"] == seal)
-        return F.when(sound, F.get(found.items, 0).dropFields("_seal"))
-
-    # Inside a function, the parsed value is computed once however often it is used.
-    return F.transform(F.array(parsed), if_sound)[0]
+    sound = parsed.unparsed.isNull() & (F.get(parsed.items, 1)["_seal"] == seal)
+    return F.when(sound, F.get(parsed.items, 0).dropFields("_seal"))
 
 
 def content_id(payload: Column) -> Column:
@@ -57,7 +48,9 @@ def content_id(payload: Column) -> Column:
     """
     usual = F.nullif(F.regexp_extract(payload, _USUAL_PAYLOAD, 2), F.lit(""))
     as_written = F.regexp_replace(payload, _NUMERIC_CID, '$1"$2"')
-    return F.coalesce(usual, strict_json(as_written, "cur_pg struct<cid: string>").cur_pg.cid)
+    parsed = strict_json(as_written, "cur_pg struct<cid: string>").cur_pg.cid
+    seems_to_have_one = F.get_json_object(payload, "$.cur_pg.cid").isNotNull()
+    return F.coalesce(usual, F.when(seems_to_have_one, parsed))
 
 
 def display_slot(item_idx: Column) -> Column:

@@ -46,9 +46,8 @@ def closed_days(warehouse: Warehouse) -> Days:
 def action_log_summary(warehouse: Warehouse) -> DataFrame:
     """Per day, whether it is closed, what the stored log holds of it, and in how many files."""
     log = warehouse.read(HOURLY_ACTION_LOG)
-    contents = log.groupBy(
-        "imp_date", closed_days(warehouse).covers("imp_date").alias("closed")
-    ).agg(
+    closed = closed_days(warehouse).covers("imp_date").alias("closed")
+    contents = log.groupBy("imp_date", closed).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("actions"),
         F.size(F.collect_set("load_hour")).cast("long").alias("loads"),

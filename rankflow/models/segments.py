@@ -45,7 +45,7 @@ def reseed_empty_centres(
     """Replace unused or missing centres by the farthest point, until k of them are in use.
 
     There must be at least k different points. A centre that lies on a point keeps that point, so
-    this takes k rounds at most.
+    this takes k steps at most.
     """
     while True:
         farthest = F.max(F.struct(F.array_min(_squared_distances(centres)), "point"))

@@ -164,9 +164,8 @@ class Groups:
             return replace(self, short=short)
         pieces = _cut(self.long, keys, order, self.pieces)
         continued = {name: own + F.col("_earlier")[name] for name, own in so_far(_PIECE).items()}
-        long = pieces.join(
-            _other_pieces(pieces, keys, values, totals), _PIECE
-        ).withColumns(continued)
+        others = _other_pieces(pieces, keys, values, totals)
+        long = pieces.join(others, _PIECE).withColumns(continued)
         return replace(self, short=short, long=long.drop(_PIECE, "_earlier"))
 
 

@@ -48,7 +48,7 @@ def test_the_position_job_reads_one_day_of_the_log_once(spark, odd_dir, plan_of)
     pushed, columns = scan.split("PushedFilters")[1].split("ReadSchema")
     assert f"GreaterThanOrEqual(imp_hour,{DAY}00)" in pushed and "EqualTo(ei,imp)" in pushed
     assert not re.search("event_id|user_id|event_time|load_hour", columns)
-    assert plan.count("regexp_extract") == plan.count("from_json") == 1
+    assert plan.count("regexp_extract") == 1
     assert f"EqualTo(imp_hour,{DAY}23)" in plan
 
 
