@@ -12,8 +12,10 @@ import tiktoken
 
 from rankflow.llm.blocks import SPACE, binary_array, offsets_of
 
-# How a byte-level pre-tokenizer splits a text.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level pre-tokenizer splits a text. Taking white space a hundred characters at a time
+# changes no match, but keeps a very long run of it from overflowing the stack for backtracking.
+_BLANKS = r"(?:\s{100}(?=\s\s))*\s+(?!\S)|\s+"
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|" + _BLANKS
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from tests.support.tables import frame
 
 END = 2
-FRAGMENTS = [*" \n\t  \x85'sa1é漢😀.\0", "  ", "'ll", " the", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*" \n\t  \x85'sa1é漢😀.\0", "  ", " " * 99, "'ll", " the", "<|endoftext|>", "<|end"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
@@ -51,6 +51,12 @@ def test_word_by_word_encoding_gives_the_ids_of_the_whole_text(texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def test_a_million_spaces_are_encoded_like_a_few():
+    ids, _ = both_tokenizers()[0].encode([b" " * 1_100_000 + b"x"], END)
+    space, *rest = ids_of("  x")
+    assert ids.tolist() == [space] * 1_099_999 + rest
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelTokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
