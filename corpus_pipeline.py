@@ -1,7 +1,8 @@
 """From raw documents to a plan of packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns that they were given.
+corpus tables. All but the last return the columns that they were given, extra ones included. Nulls
+in other columns than the text pass through, and no documents in means none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,32 +19,42 @@ from rankflow.llm.staging import releasing_shuffles, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels, none is rejected."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null or empty text scores as a typical one, and copies of a row fare alike. Without any
+    labels, every document stays.
+    """
     prefer_small_batches(spark)
     return drop_low_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take common lines out of every text, and update n_chars. A null text becomes empty."""
+    """Take common lines out of every text, and update n_chars. A null text becomes empty.
+
+    Rows that share a doc_id count as one document, and all of them stay.
+    """
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = drop_common_lines(docs.select("doc_id", "text", rest))
     return unwrap(cleaned, text=F.col("text"), n_chars=F.length("text")).to(docs.schema)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least doc_id, of each group of near copies or of empty texts."""
+    """Keep one row, with the least doc_id, of each group of near copies.
+
+    Copies of a row form a group too, and so do all texts that are null or have no words.
+    """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark. One without words stays."""
+    """Drop the documents that quote the benchmark. A null or wordless text stays."""
     prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. An empty text is one token."""
+    """Place every piece of every row in a sequence. A null or empty text is one token."""
     prefer_small_batches(spark)
     return packing_plan(docs)
 
