@@ -1,4 +1,9 @@
-"""Preparation of text corpora for language-model training: scoring, filtering and packing."""
+"""Preparation of text corpora for language-model training: scoring, filtering and packing.
+
+Every operator reads its texts whole, however long, and gives no rows for an empty table. Extra
+input columns may have any names: an operator that returns the documents keeps them, but for those
+that its own results replace, and the others ignore them.
+"""
 
 import sys
 

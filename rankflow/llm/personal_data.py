@@ -71,7 +71,7 @@ _CONTEXT_CHARACTERS = 80
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted, and for how many iterations trust is passed on."""
+    """When a pattern is trusted, and how often trust is passed on."""
 
     min_support: int = 3  # different known identifiers of one kind that the pattern stands beside
     min_confidence: float = 0.5
