@@ -1,25 +1,45 @@
 """Carry the title of a single-title report down to the scans, which Spark can't do by itself."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rankflow.operators.impressions import parse_actions
-from rankflow.operators.joins import measured_side
+from rankflow.operators.joins import MAX_BROADCAST_BYTES
 from rankflow.sources.tables import Sources
 
+_SKETCHED_PLACES = 8
+
 
 def narrow_to_title(sources: Sources, title: str) -> Sources:
     """Sources that give this title the same rankings as ``sources`` do, and no other title any.
 
-    Actions and orders are cut down to the title's content ids before anything is shuffled.
+    Actions and orders are cut down to the title's content ids by a join, however many those
+    are. Payloads that can't name any of them aren't even parsed.
     """
     content = sources.content_snapshots.where(F.col("b_title") == title)
-    cids = measured_side(content.select(F.col("cid").alias("own_cid")).dropna().distinct())
-    # A plain equality would make Spark parse each payload a second time, to filter out nulls.
+    cids = content.select(F.col("cid").alias("own_cid")).dropna()
+    size, shortest, *alphabets = cids.agg(
+        F.zeroifnull(F.sum(F.octet_length("own_cid") + 16)),
+        F.zeroifnull(F.min(F.length("own_cid"))),
+        *(F.collect_set(F.substring("own_cid", i + 1, 1)) for i in range(_SKETCHED_PLACES)),
+    ).first()
+    cids = cids.distinct().hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+    actions = sources.app_actions
+    if "cid" not in actions.columns:
+        actions = actions.where(_may_spell(F.col("udf_kv"), alphabets[:shortest]))
+    # With a plain equality or a semi-join, Spark would parse each payload more than once.
     of_title = F.col("cid").eqNullSafe(F.col("own_cid"))
-    actions = parse_actions(sources.app_actions).join(cids, of_title).drop("own_cid")
     return sources.replace(
         content_snapshots=content,
         preference_grades=sources.preference_grades.where(F.col("prefer_name") == title),
-        app_actions=actions,
+        app_actions=parse_actions(actions).join(cids, of_title).drop("own_cid"),
         trade_orders=sources.trade_orders.join(cids, of_title, "left_semi"),
     )
+
+
+def _may_spell(payload: Column, alphabets: Sequence[Sequence[str]]) -> Column:
+    """Whether a payload has an escape, or a character of each of the alphabets in a row."""
+    escaped = ("".join(rf"\x{{{ord(character):x}}}" for character in own) for own in alphabets)
+    return payload.contains("\\") | payload.rlike("".join(f"[{own}]" for own in escaped))
