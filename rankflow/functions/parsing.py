@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rankflow.functions.binding import let
+
 # A cast alone would also accept tabs around a number, and dates without a time.
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _PAY_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -37,8 +39,12 @@ def strict_json(text: Column, fields: str) -> Column:
             "allowNonNumericNumbers": "false",
         },
     )
-    sound = parsed.unparsed.isNull() & (F.get(parsed.items, 1)["_seal"] == seal)
-    return F.when(sound, F.get(parsed.items, 0).dropFields("_seal"))
+
+    def if_sound(array: Column) -> Column:
+        sound = array.unparsed.isNull() & (F.get(array.items, 1)["_seal"] == seal)
+        return F.when(sound, F.get(array.items, 0).dropFields("_seal"))
+
+    return let(parsed, if_sound)
 
 
 def content_id(payload: Column) -> Column:
@@ -48,9 +54,9 @@ def content_id(payload: Column) -> Column:
     """
     usual = F.nullif(F.regexp_extract(payload, _USUAL_PAYLOAD, 2), F.lit(""))
     as_written = F.regexp_replace(payload, _NUMERIC_CID, '$1"$2"')
-    parsed = strict_json(as_written, "cur_pg struct<cid: string>").cur_pg.cid
+    parsed = let(as_written, lambda text: strict_json(text, "cur_pg struct<cid: string>"))
     seems_to_have_one = F.get_json_object(payload, "$.cur_pg.cid").isNotNull()
-    return F.coalesce(usual, F.when(seems_to_have_one, parsed))
+    return F.coalesce(usual, F.when(seems_to_have_one, parsed.cur_pg.cid))
 
 
 def display_slot(item_idx: Column) -> Column:

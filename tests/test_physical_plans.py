@@ -49,6 +49,7 @@ def test_the_position_job_reads_one_day_of_the_log_once(spark, odd_dir, plan_of)
     assert f"GreaterThanOrEqual(imp_hour,{DAY}00)" in pushed and "EqualTo(ei,imp)" in pushed
     assert not re.search("event_id|user_id|event_time|load_hour", columns)
     assert plan.count("regexp_extract") == 1
+    assert plan.count("from_json") == plan.count("regexp_replace") == 1
     assert f"EqualTo(imp_hour,{DAY}23)" in plan
 
 
@@ -74,9 +75,8 @@ def test_a_state_is_cut_down_to_a_batch_without_being_shuffled(spark, odd_dir, p
     wanted = frame(spark, "order_id bigint", [(own,), (own - far_key,)])
     near = near_keys(state, wanted, "order_id")
     plan = plan_of(near)
-    assert f"LessThanOrEqual(order_id,{own})" in plan and "Exchange" not in plan.split("FileScan")[
-        0
-    ]
+    assert f"LessThanOrEqual(order_id,{own})" in plan
+    assert "Exchange" not in plan.split("FileScan")[0]
     assert_same_rows(near.join(wanted, "order_id"), state.join(wanted, "order_id"))
 
 
