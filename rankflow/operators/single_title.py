@@ -40,6 +40,10 @@ def narrow_to_title(sources: Sources, title: str) -> Sources:
 
 
 def _may_spell(payload: Column, alphabets: Sequence[Sequence[str]]) -> Column:
-    """Whether a payload has an escape, or a character of each of the alphabets in a row."""
+    """Whether a payload has an escape, or a cid that begins with a character of each alphabet.
+
+    The literal key at the start lets the search skip over most of the payload.
+    """
     escaped = ("".join(rf"\x{{{ord(character):x}}}" for character in own) for own in alphabets)
-    return payload.contains("\\") | payload.rlike("".join(f"[{own}]" for own in escaped))
+    beginning = "".join(f"[{own}]" for own in escaped)
+    return payload.contains("\\") | payload.rlike(rf'"cid"\s*:\s*"?{beginning}')
