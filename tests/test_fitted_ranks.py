@@ -44,7 +44,7 @@ def test_the_walk_over_lists_that_are_too_long_for_a_task(spark, configure, odd_
     merged = tuples(run_sql(f"FROM ({MERGED_RANKS_SQL}) WHERE imp_date = {DAY}", odd_dir))
     lists = ranked_lists(spark, merged)
     assert not lists.short.isEmpty() and not lists.long.isEmpty()
-    assert_walked(tuples(consensus.walk_consensus(lists, steps=3)), merged, steps=3)
+    assert_walked(tuples(consensus.walk_consensus(lists)), merged, steps=20)
 
 
 def test_the_median_order_is_nearly_the_best_possible(spark, data_root):
@@ -59,17 +59,17 @@ def test_the_median_order_is_nearly_the_best_possible(spark, data_root):
     assert 0 < cost <= 1.05 * least
 
 
-@pytest.mark.parametrize("max_rows, iterations", [(10_000, 10), (8, 3)])
-def test_selling_strengths(spark, configure, odd_dir, max_rows, iterations):
+@pytest.mark.parametrize("max_rows", [10_000, 8])
+def test_selling_strengths(spark, configure, odd_dir, max_rows):
     configure(MAX_GROUP_ROWS, max_rows)
     units = run_sql(UNITS_SOLD_SQL, odd_dir)
     lists = grouped(tuples(units.drop_null()), 2)
-    fitted = strength.selling_strengths(spark.createDataFrame(units), iterations)
-    assert_same_rows(fitted, brute_force.strengths(list(lists.values()), iterations))
+    fitted = strength.selling_strengths(spark.createDataFrame(units))
+    assert_same_rows(fitted, brute_force.strengths(list(lists.values()), 10))
 
 
-@pytest.mark.parametrize("max_rows, iterations", [(10_000, 10), (8, 3)])
-def test_slot_biases(spark, configure, odd_dir, max_rows, iterations):
+@pytest.mark.parametrize("max_rows", [10_000, 8])
+def test_slot_biases(spark, configure, odd_dir, max_rows):
     configure(MAX_GROUP_ROWS, max_rows)
     cells = f"""
         SELECT goods_id || ' ' || cid AS item, slot,
@@ -77,9 +77,9 @@ def test_slot_biases(spark, configure, odd_dir, max_rows, iterations):
                count(DISTINCT event_id) FILTER (ei = 'click')
         FROM ({CARD_ACTIONS_SQL}) GROUP BY ALL HAVING shown > 0
     """
-    expected = brute_force.slot_biases(tuples(run_sql(cells, odd_dir).drop_null()), iterations)
+    expected = brute_force.slot_biases(tuples(run_sql(cells, odd_dir).drop_null()), 10)
     actions = Sources.from_folder(spark, odd_dir).app_actions
-    assert_same_rows(position_bias.slot_biases(actions, iterations), expected)
+    assert_same_rows(position_bias.slot_biases(actions), expected)
 
 
 def test_there_is_no_bias_without_a_click_in_the_first_slot(spark):
