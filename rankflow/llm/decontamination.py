@@ -1,11 +1,11 @@
 """Finding and removing the training documents that quote a benchmark.
 
-The corpus is never shuffled. Each task cuts its documents into shards, sorts every shard's suffixes
+The search shuffles nothing. Each task cuts its documents into shards, sorts every shard's suffixes
 of words, and looks up every suffix of every benchmark item by binary search. A word is a run of
 ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.llm.blocks import Words, blocks, offsets_of, per_text, ranges
-from rankflow.llm.corpus import unwrap
+from rankflow.llm.corpus import row_key, unwrap, with_findings
 from rankflow.llm.staging import store
 from rankflow.llm.suffix_array import SuffixArray
 
@@ -76,16 +76,19 @@ def find_contamination(
 
     A null text has no words, and an item without words matches nothing. Every row is judged by its
     own text. Items may share an id; one without an id makes hits but isn't named. Other columns
-    stay as they are. A benchmark of more than ``block_bytes`` takes one pass for each block.
+    stay as they are. A benchmark of more than ``block_bytes`` takes one pass for each block;
+    the further passes store only their finds, which are joined to the documents once.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     finds = f"n_words long, hits array<struct<start: long, end: long>>, item_ids array<{id_type}>"
-    rows = documents.select(F.struct("*").alias("row"), F.array().alias("finds"))
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        found = per_text(partial(_overlaps, items, window), finds, "row.text", _SHARD_BYTES)
-        rows = (store(rows) if number else rows).withColumn(
-            "finds", F.concat("finds", F.array(found))
-        )
+
+    def search(items: _Items, text: str) -> Column:
+        return per_text(partial(_overlaps, items, window), finds, text, _SHARD_BYTES)
+
+    item_blocks = _item_blocks(benchmark, block_bytes)
+    first = search(next(item_blocks), "row.text")
+    rows = _with_stored_finds(documents, (search(items, "text") for items in item_blocks))
+    rows = rows.withColumn("finds", F.concat(F.array(first), F.coalesce("finds", F.array())))
     hits = F.sort_array(F.array_distinct(F.flatten("finds.hits")))
     return unwrap(
         rows,
@@ -99,7 +102,7 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, unchanged."""
-    wrapped = documents.select(F.struct("*").alias("document"), "text")
+    wrapped = documents.select(F.struct("*").alias("document"), "doc_id", "text")
     checked = find_contamination(wrapped, benchmark, window)
     return checked.where("NOT contaminated").select("document.*")
 
@@ -157,6 +160,16 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
         yield _Items(own["item_id"].combine_chunks(), *words.numbered(), words.bounds)
 
 
+def _with_stored_finds(documents: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Each document as ``row``, with the ``finds`` of those searches that hit it, or null."""
+    passes = (documents.select(row_key(), search.alias("found")) for search in searches)
+    stored = [store(found.where("size(found.hits) > 0")) for found in passes]
+    if not stored:
+        return documents.select(F.struct("*").alias("row"), F.lit(None).alias("finds"))
+    by_row = reduce(DataFrame.union, stored).groupBy("row_key")
+    return with_findings(documents, by_row.agg(F.collect_set("found").alias("finds")))
+
+
 def _overlaps(items: _Items, window: int, texts: list[bytes]) -> pa.Array:
     """Only the suffixes whose longest match fills a window are traced to all their occurrences."""
     shard, item_of_suffix = _Shard(texts, items), items.item_of_suffix

@@ -1,4 +1,5 @@
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rankflow.llm.decontamination import drop_contaminated, find_contamination, longest_matches
+from rankflow.llm.staging import store
 from rankflow.llm.suffix_array import SuffixArray
 from tests.llm.corpora import ODD_DOCUMENTS, ascii_lower, documents, ids_and_texts, prose
 from tests.support.compare import assert_same_rows
@@ -84,6 +86,14 @@ def test_hits_equal_brute_force(spark, benchmark_items, block_bytes):
     assert found.where("doc_id = 5").first().hits == [(1, 4), (6, 9)]
 
 
+def test_further_blocks_of_a_benchmark_store_their_finds_but_no_texts(spark, benchmark_items):
+    with mock.patch("rankflow.llm.decontamination.store", wraps=store) as storing:
+        find_contamination(documents(spark, CORPUS), benchmark_items, block_bytes=200)
+    stored = [call.args[0] for call in storing.call_args_list]
+    assert stored and all(table.columns == ["row_key", "found"] for table in stored)
+    assert {row.row_key.doc_id for table in stored for row in table.collect()} <= {1, 5, 6, 7}
+
+
 def test_exactly_the_contaminated_documents_are_dropped(spark, benchmark_items):
     corpus = documents(spark, CORPUS)
     clean = [row for row in CORPUS if row[0] not in (1, 5, 6, 7)]
