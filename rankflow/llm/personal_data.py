@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankflow.functions.binding import let
 from rankflow.llm.corpus import row_key, text_or_empty, unwrap, with_findings
-from rankflow.llm.spans import let, matches, sort_spans
-from rankflow.llm.staging import join_side, store
-from rankflow.operators.joins import look_up
+from rankflow.llm.spans import matches, sort_spans
+from rankflow.llm.staging import store
+from rankflow.operators.joins import look_up, near_keys
 from rankflow.runtime import table_measured
 
 
@@ -187,17 +188,16 @@ def _pattern_graph(documents: DataFrame, mentions: DataFrame, bootstrap: Bootstr
         F.inline("patterns"), "identifier", F.col("seed_kind").isNotNull().alias("is_seed")
     )
     edges = store(links.groupBy(*links.columns).agg(F.count("*").alias("mentions")))
-    patterns = join_side(
+    patterns = store(
         edges.groupBy("side", "phrase")
         .agg(F.count("*").alias("identifiers"), F.sum("mentions").alias("filled"))
         .where(F.col("identifiers") >= bootstrap.min_support)
     )
-    selectivity = F.least(F.col("filled") / F.count("*"), F.lit(1.0))
+    # Each task counts its own phrases first, so no shuffle carries a row per word of the corpus.
+    occurrences = near_keys(_phrases(documents), patterns, "phrase").groupBy("phrase").count()
     weights = (
-        _phrases(documents)
-        .join(patterns, "phrase")
-        .groupBy(*patterns.columns)
-        .agg(selectivity.alias("selectivity"))
+        occurrences.join(patterns, "phrase")
+        .withColumn("selectivity", F.least(F.col("filled") / F.col("count"), F.lit(1.0)))
         .where(F.col("selectivity") >= bootstrap.min_confidence)
         .selectExpr("side", "phrase", "selectivity / (identifiers + 1) AS weight")
     )

@@ -8,8 +8,9 @@ functions, and only hashes of the values are shuffled or stored.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankflow.functions.binding import let
 from rankflow.llm.corpus import row_key, text_or_empty, unwrap, with_findings
-from rankflow.llm.spans import let, matches, sort_spans
+from rankflow.llm.spans import matches, sort_spans
 from rankflow.llm.staging import store
 from rankflow.operators.joins import look_up
 
