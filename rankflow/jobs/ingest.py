@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from rankflow.days import Days, DaysLike
 from rankflow.functions.calendar import is_valid_hour
 from rankflow.jobs.logs import logged_run
+from rankflow.operators.groups import gather
 from rankflow.operators.impressions import parse_actions
 from rankflow.operators.orders import books_payment, has_pay_time
-from rankflow.runtime import cached, concurrently
+from rankflow.runtime import concurrently, stored_briefly
 from rankflow.sources import schemas
 from rankflow.sources.files import read_action_lines, read_order_extracts
-from rankflow.storage.table import Field, Table, fields_of
+from rankflow.storage.table import TEXT_COMPRESSION, Field, Table, fields_of
 from rankflow.storage.warehouse import Warehouse
 
 ACCEPTED = "accepted"
@@ -36,6 +37,7 @@ ACTION_LOG = Table(
     ),
     partition_by=("imp_date", "load_date"),
     sort_by=("pgid", "eid", "ei", "imp_hour"),
+    compression=TEXT_COMPRESSION,
 )
 
 ACTION_QUARANTINE = Table(
@@ -76,10 +78,11 @@ def _loading(
     if days is not None:
         days = Days.parse(days)
         records = records.where(days.covers(day_column))
-    with cached(records):
-        loaded = Days.found_in(records, day_column) if days is None else days
+    # A cache would keep the records uncompressed, at many times the size of the stored table.
+    with stored_briefly(records, TEXT_COMPRESSION) as parsed:
+        loaded = Days.found_in(parsed, day_column) if days is None else days
         with logged_run(job, loaded):
-            yield records, loaded
+            yield parsed, loaded
 
 
 def ingest_action_log(warehouse: Warehouse, folder: str, days: DaysLike | None = None) -> None:
@@ -93,10 +96,12 @@ def ingest_action_log(warehouse: Warehouse, folder: str, days: DaysLike | None =
     kept_if_broken = {name: F.when(~sound, F.col(name)) for name in ("file", "line")}
     all_lines = read_action_lines(warehouse.spark, folder).withColumns(kept_if_broken)
     with _loading("action log ingest", all_lines, "load_date", days) as (lines, loaded):
-        actions = parse_actions(lines.where(sound).select("action.*", "load_date"))
+        actions = lines.where(sound).select("action.*", "load_date")
+        in_order = ["load_date", "imp_hour", "event_id"]
+        dealt = parse_actions(gather(actions, in_order, lines.count(), in_ranges=True))
         concurrently(
             warehouse.spark,
-            lambda: warehouse.replace(ACTION_LOG, actions, "load_date", loaded),
+            lambda: warehouse.replace(ACTION_LOG, dealt, "load_date", loaded, rebalance=False),
             lambda: warehouse.replace_days(ACTION_QUARANTINE, lines.where(~sound), loaded),
         )
 

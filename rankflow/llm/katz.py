@@ -27,7 +27,8 @@ from xxhash import xxh3_64_intdigest
 
 from rankflow.llm.blocks import Words, blocks, offsets_of
 from rankflow.llm.sharded import PARTS, Table, look_up, pack, sum_by_key, summed, unpack
-from rankflow.llm.staging import releasing_shuffles, store, stored_briefly
+from rankflow.llm.staging import releasing_shuffles, store
+from rankflow.runtime import stored_briefly
 
 _UNKNOWN = 0
 _BOUNDARY = 1  # ends every text, and stands for the words before its start

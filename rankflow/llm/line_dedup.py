@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.llm.corpus import WHITE_SPACE, ascii_lower, row_key, unwrap, with_findings
-from rankflow.llm.staging import join_side, stored_briefly
+from rankflow.llm.staging import join_side
+from rankflow.runtime import stored_briefly
 
 
 def drop_common_lines(

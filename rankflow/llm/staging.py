@@ -15,7 +15,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back."""
-    return _write(rows, scratch_path(rows.sparkSession, "step"))
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -23,18 +25,6 @@ def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table_measured(rows, F.count("*"))
 
 
-@contextmanager
-def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
-    """Store the rows in a new folder, and remove that folder at the end of the block."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    try:
-        yield _write(rows, path)
-    finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def join_side(rows: DataFrame) -> DataFrame:
     """Store a table that is about to be joined, and broadcast it only if it proves small."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(MAX_BROADCAST_BYTES)))
@@ -51,8 +41,3 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -22,6 +22,9 @@ from rankflow.runtime import checkpoint, checkpoint_measured, shuffle_tasks, sma
 MAX_GROUP_ROWS = "spark.rankflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
+ROWS_PER_TASK = "spark.rankflow.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 200_000
+
 # Groups are measured in this many hash buckets, which bounds the broadcast of the full ones.
 # A short group that shares a bucket with a long one merely takes the slower way.
 _BUCKETS = 1 << 20
@@ -37,6 +40,21 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def gather(rows: DataFrame, keys: Sequence[str], size: int, in_ranges: bool = False) -> DataFrame:
+    """Bring the rows of each key together, in as many tasks as about ``size`` rows need.
+
+    Spark would size the tasks by their compressed bytes, a small part of what several sorts hold.
+    With ``in_ranges``, a value of the first key, such as a day, goes to few tasks and so into few
+    files. The rows are then sampled first, and should be cheap to read again.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(size / int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK))))
+    if needed <= 1:
+        return rows.repartition(*(keys[:1] if in_ranges else keys))
+    tasks = max(needed, min(spark.sparkContext.defaultParallelism, shuffle_tasks(spark)))
+    return rows.repartitionByRange(tasks, *keys) if in_ranges else rows.repartition(tasks, *keys)
+
+
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by the columns ``by``; null is a key like any other.

@@ -110,6 +110,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+    """Store the rows in a new folder, and remove that folder at the end of the block."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    try:
+        rows.write.parquet(path, compression=compression)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     with ThreadPoolExecutor(len(tasks)) as pool:

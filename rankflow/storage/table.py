@@ -9,6 +9,9 @@ from typing import NamedTuple
 # With this option, an overwrite replaces the partitions it has rows for instead of the whole table.
 OVERWRITE_OPTION = "partitionOverwriteMode"
 
+# For rows that are mostly JSON text, which the default codec leaves large.
+TEXT_COMPRESSION = "zstd"
+
 
 class Field(NamedTuple):
     name: str
@@ -30,6 +33,7 @@ class Table:
     fields: tuple[Field, ...]
     partition_by: tuple[str, ...] = ("imp_date",)
     sort_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -50,8 +54,12 @@ class Table:
             for column, data_type, comment in self.fields
         )
         clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"]
+        options = [f"{OVERWRITE_OPTION} 'dynamic'"] if self.partition_by else []
+        if self.compression:
+            options.append(f"compression {sql_text(self.compression)}")
+        if options:
+            clauses.append(f"OPTIONS ({', '.join(options)})")
         if self.partition_by:
-            clauses.append(f"OPTIONS ({OVERWRITE_OPTION} 'dynamic')")
             clauses.append(f"PARTITIONED BY ({', '.join(self.partition_by)})")
         if location:
             clauses.append(f"LOCATION {sql_text(location)}")
