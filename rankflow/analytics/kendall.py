@@ -14,9 +14,9 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.distances import each_pair
+from rankflow.functions.distances import RANK_PAIRS, each_pair
 from rankflow.operators.groups import Groups
-from rankflow.operators.keys import LIST
+from rankflow.operators.keys import LIST, RANK_COLUMNS
 
 _DIGIT_BITS = 3
 _DIGITS = range(1 << _DIGIT_BITS)
@@ -26,7 +26,11 @@ _BRANCH = ["pair", "shift", "prefix"]
 def kendall_correlations(filled: Groups) -> DataFrame:
     """Per list of `fill_ranks` and pair of rankings: n, concordant, discordant and tau_b."""
     here = [F.col(f"here_{d}") for d in _DIGITS]
-    counted = filled.transform(_count_digits).with_running_sums(
+    # A row becomes one for each pair and digit, so the lists are measured again at that size.
+    ranks = filled.rows.select(*LIST, *RANK_COLUMNS, "length")
+    lists = Groups.of(ranks, LIST, weight=len(RANK_PAIRS) * F.size(_shifts())).gathered()
+    digits = lists.transform(_digit_per_row).spread([*_BRANCH, "first"])
+    counted = digits.transform(_count_digits).with_running_sums(
         ["first"], within=_BRANCH, **{f"so_far_{d}": here[d] for d in _DIGITS}
     )
     earlier = [F.col(f"so_far_{d}") - here[d] for d in _DIGITS]
@@ -50,15 +54,24 @@ def _couples_above(upper: Sequence[Column], lower: Sequence[Column]) -> Column:
     return sum(map(mul, upper[1:], accumulate(lower)))
 
 
-def _count_digits(filled: DataFrame) -> DataFrame:
-    """Per branch and first rank, how many rows have each digit in their second rank."""
-    # No filled rank exceeds the length of its list.
+def _shifts() -> Column:
+    """The bit positions of a rank's digits. No filled rank exceeds the length of its list."""
     bits = F.length(F.bin(F.col("length") - 1))
+    return F.sequence(F.lit(0), bits - 1, F.lit(_DIGIT_BITS))
+
+
+def _digit_per_row(filled: DataFrame) -> DataFrame:
+    """For each pair of rankings, every digit of the second rank with its branch."""
     leading = F.call_function("shiftright", F.col("second") - 1, F.col("shift"))
     return (
-        filled.withColumn("shift", F.explode(F.sequence(F.lit(0), bits - 1, F.lit(_DIGIT_BITS))))
+        filled.withColumn("shift", F.explode(_shifts()))
         .select(*LIST, "shift", each_pair())
         .withColumn("prefix", F.shiftright(leading, _DIGIT_BITS))
-        .groupBy(*LIST, *_BRANCH, "first")
-        .agg(*(F.count_if(leading % len(_DIGITS) == d).alias(f"here_{d}") for d in _DIGITS))
+        .select(*LIST, *_BRANCH, "first", (leading % len(_DIGITS)).alias("digit"))
     )
+
+
+def _count_digits(digits: DataFrame) -> DataFrame:
+    """Per branch and first rank, how many rows have each digit in their second rank."""
+    counts = (F.count_if(F.col("digit") == d).alias(f"here_{d}") for d in _DIGITS)
+    return digits.groupBy(*LIST, *_BRANCH, "first").agg(*counts)

@@ -61,6 +61,7 @@ class Groups:
 
     ``short`` holds the groups that had at most `max_group_rows` rows when they were measured.
     ``long`` holds the rest, if there is any, and ``pieces`` says into how many parts to cut it.
+    ``size`` is how many rows there were in all.
     Where a method takes ``within``, those columns divide the groups further.
     """
 
@@ -68,24 +69,33 @@ class Groups:
     short: DataFrame
     long: DataFrame | None = None
     pieces: int = 0
+    size: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str]) -> Groups:
-        """Compute the rows once, into a checkpoint, and measure their groups."""
-        stored, total = checkpoint_measured(rows, F.count("*"))
+    def of(cls, rows: DataFrame, by: Sequence[str], weight: Column | int = 1) -> Groups:
+        """Compute the rows once, into a checkpoint, and measure their groups.
+
+        A row that is about to become many counts as ``weight`` rows.
+        """
+        stored, total = checkpoint_measured(rows, F.coalesce(F.sum(F.lit(weight)), F.lit(0)))
         if total <= max_group_rows(rows.sparkSession):
-            return cls(tuple(by), stored)
-        return cls.of_stored(stored, by)
+            return cls(tuple(by), stored, size=total)
+        return cls.of_stored(stored, by, weight)
 
     @classmethod
-    def of_stored(cls, rows: DataFrame, by: Sequence[str]) -> Groups:
+    def of_stored(cls, rows: DataFrame, by: Sequence[str], weight: Column | int = 1) -> Groups:
         """Measure the groups of rows that are cheap to read again, such as those of a table."""
         limit = max_group_rows(rows.sparkSession)
         bucket = F.pmod(F.xxhash64(*by), F.lit(_BUCKETS))
-        sizes = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_size"))
-        full, long_rows = checkpoint_measured(sizes.where(F.col("_size") > limit), F.sum("_size"))
+        sizes = rows.groupBy(bucket.alias("_bucket")).agg(F.sum(F.lit(weight)).alias("_size"))
+        # The buckets that aren't full are added up under null, which matches no row.
+        if_full = F.when(F.col("_size") > limit, F.col("_bucket")).alias("_bucket")
+        full, (total, long_rows) = checkpoint_measured(
+            sizes.groupBy(if_full).agg(F.sum("_size").alias("_size")),
+            F.array(F.sum("_size"), F.sum(F.when(F.col("_bucket").isNotNull(), F.col("_size")))),
+        )
         if not long_rows:
-            return cls(tuple(by), rows)
+            return cls(tuple(by), rows, size=total or 0)
         short, long = (
             rows.join(F.broadcast(full), bucket == F.col("_bucket"), how)
             for how in ("left_anti", "left_semi")
@@ -93,16 +103,22 @@ class Groups:
         # Beyond a few pieces for each task of a shuffle, more are made only to bound their size.
         pieces = min(2 * long_rows / limit, 4 * shuffle_tasks(rows.sparkSession))
         needed = 2 * long_rows / max(limit, DEFAULT_MAX_GROUP_ROWS)
-        return cls(tuple(by), short, long, math.ceil(max(pieces, needed)))
+        return cls(tuple(by), short, long, math.ceil(max(pieces, needed)), total)
 
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
         return self.short if self.long is None else self.short.unionByName(self.long)
 
-    def gathered(self) -> Groups:
-        """Bring each short group into one partition now, so that steps ``within`` it need not."""
-        return replace(self, short=self.short.repartition(*self.by))
+    def gathered(self, in_ranges: bool = False) -> Groups:
+        """`gather` each short group now, so that steps ``within`` it need no shuffle."""
+        return replace(self, short=gather(self.short, self.by, self.size, in_ranges))
+
+    def spread(self, within: Sequence[str]) -> Groups:
+        """Deal the finer groups of the long ones over as many tasks as they have pieces."""
+        if self.long is None:
+            return self
+        return replace(self, long=self.long.repartition(self.pieces, *self.by, *within))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
         """Apply a step that treats each group on its own, and at most multiplies it a few times."""
@@ -160,7 +176,7 @@ class Groups:
     def _subdivided(self, within: Sequence[str], step: Callable[[Groups], Groups]) -> Groups:
         """Apply a step to finer groups. Those of long groups are measured, as most are short."""
         keys = (*self.by, *within)
-        long = None if self.long is None else step(Groups.of(self.long, keys)).rows
+        long = None if self.long is None else step(Groups.of(self.long, keys).gathered()).rows
         return replace(self, short=step(Groups(keys, self.short)).rows, long=long)
 
     def _accumulate(

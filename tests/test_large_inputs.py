@@ -3,11 +3,32 @@
 from pathlib import Path
 from unittest import mock
 
+import pytest
+from pyspark.sql import functions as F
+
+from rankflow.analytics.kendall import kendall_correlations
 from rankflow.jobs import ingest
+from rankflow.operators.filling import fill_ranks
+from rankflow.operators.groups import ROWS_PER_TASK
 from rankflow.runtime import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import deliver, json_line
-from tests.support.tables import DAY, action
+from tests.support.tables import DAY, action, ranked_lists
+
+
+@pytest.fixture
+def small_tasks(configure):
+    configure(ROWS_PER_TASK, 50)
+
+
+def tasks_of(rows):
+    return rows.select(F.spark_partition_id(), F.struct("*")).toPandas().iloc[:, 0].nunique()
+
+
+def agreeing_lists(spark, *days):
+    """On each day, 100 titles with ten SPUs in the same order by all three rankings."""
+    entries = [(day, f"title {i}", r) for day in days for i in range(100) for r in range(1, 11)]
+    return ranked_lists(spark, [(day, title, f"spu {r}", r, r, r) for day, title, r in entries])
 
 
 def test_a_load_caches_no_lines_and_leaves_no_copy_of_them(spark, warehouse, tmp_path):
@@ -19,3 +40,10 @@ def test_a_load_caches_no_lines_and_leaves_no_copy_of_them(spark, warehouse, tmp
     assert set(Path(shared_folder(spark)).glob("step_*")) == steps_before
     summary = ingest.action_load_summary(warehouse)
     assert_same_rows(summary.select("quarantined", "stored"), [(1, 1)])
+
+
+def test_couples_are_counted_in_tasks_sized_for_all_digits(spark, configure):
+    configure(ROWS_PER_TASK, 200)
+    correlations = kendall_correlations(fill_ranks(agreeing_lists(spark, DAY)))
+    assert tasks_of(correlations) > 20
+    assert_same_rows(correlations.select("concordant", "tau_b"), [(45, 1.0)] * 300)
