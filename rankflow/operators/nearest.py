@@ -7,9 +7,11 @@ many pairs that are merely alike are mostly never formed. See Aumüller et al.,
 Parameterless and Universally Fast Finding of Nearest Neighbors" (2019).
 """
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.joins import spread_join, stack
@@ -20,6 +22,12 @@ MISS_PROBABILITY = 0.02
 
 _HASHES = 256
 _BAND_WIDTHS = (16, 8, 4, 3, 2, 1)
+_PARITIES = ("low_parities", "high_parities")
+
+# A distance and a set's number are compared as one decimal. The least of a struct would be found
+# by sorting all pairs.
+_DISTANCE_STEPS = 10**15
+_NUMBERS = Decimal(10**19)
 
 
 def nearest_sets(queries: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -28,7 +36,7 @@ def nearest_sets(queries: DataFrame, known: DataFrame, threshold: float) -> Data
     Both inputs have a unique ``id`` and a non-empty array of distinct ``tokens``. The similarity
     is exact. Of equally similar candidates, the least id is taken.
     """
-    queries, known = checkpoint(_signed(queries)), checkpoint(_signed(known))
+    queries, known = checkpoint(_signed(queries)), checkpoint(_signed(known.orderBy("id")))
     matches = []
     for width in _BAND_WIDTHS:
         sure_from = (1 - MISS_PROBABILITY ** (1 / (_HASHES // width))) ** (1 / width)
@@ -54,29 +62,50 @@ def _signed(sets: DataFrame) -> DataFrame:
     # Numbers are far cheaper than texts to shuffle and to compare, pair by pair.
     hashed = sets.withColumn("tokens", F.transform("tokens", lambda token: F.xxhash64(token)))
     signed = hashed.withColumn("signature", min_hashes("tokens"))
-    return signed.withColumn("number", F.monotonically_increasing_id())
+    codes = F.array_distinct(F.transform("tokens", lambda token: F.hash(token)))
+    parities = {name: _parities(word) for word, name in enumerate(_PARITIES)}
+    coded = signed.withColumn("codes", codes).withColumns(parities)
+    return coded.withColumn("number", F.monotonically_increasing_id())
+
+
+def _parities(word: int) -> Column:
+    """64 bits of a bitmap in which each of a set's ``codes`` flips one.
+
+    Two sets differ in at least as many codes as their bitmaps do in bits.
+    """
+
+    def flip(bits: Column, code: Column) -> Column:
+        in_word = F.pmod(F.shiftright(code, 6), F.lit(len(_PARITIES))) == word
+        bit = F.call_function("shiftleft", in_word.cast("long"), code.bitwiseAND(63))
+        return bits.bitwiseXOR(bit)
+
+    return F.aggregate("codes", F.lit(0).cast("long"), flip)
 
 
 def _buckets(sets: DataFrame, width: int, name: str) -> DataFrame:
-    """A row per set and band: its ``bucket``, and the set with its buckets of the earlier bands."""
+    """A row per set and band: its ``bucket``, and what it takes to compare the set."""
     starts = F.sequence(F.lit(1), F.lit(_HASHES - width + 1), F.lit(width))
-    bands = F.transform(starts, lambda start: F.xxhash64(start, F.slice("signature", start, width)))
-    earlier = F.slice("bands", 1, F.col("band")).alias("earlier")
-    return (
-        sets.select("number", F.size("tokens").alias("size"), bands.alias("bands"))
-        .select("*", F.posexplode("bands").alias("band", "bucket"))
-        .select("bucket", F.struct("number", "size", earlier).alias(name))
-    )
+    bucket = F.xxhash64("start", F.slice("signature", F.col("start"), width))
+    compared = F.struct("number", F.size("codes").alias("size"), "codes", *_PARITIES)
+    banded = sets.withColumn("start", F.explode(starts))
+    return banded.select(bucket.alias("bucket"), compared.alias(name))
 
 
 def _candidates(queries: DataFrame, known: DataFrame, width: int, at_least: float) -> DataFrame:
-    """The pairs of fitting sizes that share a bucket, each from the first band in which they do."""
-    sizes = "own.size", "theirs.size"
+    """For each query, the closest by 32-bit codes of the sets that it shares a bucket with.
+
+    The pairs grow faster than the sets do, so they are compared in the task that forms them.
+    """
+    sizes = F.col("own.size") + F.col("theirs.size")
+    unshared = sum(F.bit_count(F.col("own")[p].bitwiseXOR(F.col("theirs")[p])) for p in _PARITIES)
+    distance = 2 - sizes / F.size(F.array_union("own.codes", "theirs.codes"))
+    steps = F.floor(distance * _DISTANCE_STEPS).cast("decimal(16)")
+    closest = F.min(steps * F.lit(_NUMBERS) + F.col("theirs.number"))
     return (
         spread_join(_buckets(queries, width, "own"), _buckets(known, width, "theirs"), "bucket")
-        .where(F.least(*sizes) >= at_least * F.greatest(*sizes) - 1e-9)
-        .where(~F.arrays_overlap("own.earlier", "theirs.earlier"))
-        .selectExpr("own.number", "theirs.number AS candidate")
+        .where(sizes - unshared >= at_least * (sizes + unshared) - 1e-9)
+        .groupBy(F.col("own.number").alias("number"))
+        .agg((closest % F.lit(_NUMBERS)).cast("long").alias("candidate"))
     )
 
 

@@ -10,9 +10,11 @@ from rankflow.analytics.kendall import kendall_correlations
 from rankflow.jobs import ingest
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
+from rankflow.operators.nearest import nearest_sets
 from rankflow.runtime import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import deliver, json_line
+from tests.support.effort import shuffled_by
 from tests.support.tables import DAY, action, ranked_lists
 
 
@@ -47,3 +49,13 @@ def test_couples_are_counted_in_tasks_sized_for_all_digits(spark, configure):
     correlations = kendall_correlations(fill_ranks(agreeing_lists(spark, DAY)))
     assert tasks_of(correlations) > 20
     assert_same_rows(correlations.select("concordant", "tau_b"), [(45, 1.0)] * 300)
+
+
+def test_the_pairs_of_a_crowd_of_alike_sets_are_not_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    sets = spark.range(2000).selectExpr("id", "array(-1, -2, -3, -4, id) AS tokens")
+    with shuffled_by(spark) as shuffled:
+        found = nearest_sets(sets.where("id < 1000"), sets.where("id >= 1000"), 0.5)
+    assert shuffled.rows < 1000 * 1000 / 2
+    assert_same_rows(found.select("similarity").distinct(), [(4 / 6,)])
+    assert found.count() >= 980
