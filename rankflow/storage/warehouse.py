@@ -73,9 +73,10 @@ class Warehouse:
         """Add a few bookkeeping rows as a single file, so that they appear all at once or not."""
         rows.select(*table.columns).coalesce(1).write.insertInto(self.open(table))
 
-    def extend(self, table: Table, rows: DataFrame) -> Days:
+    def extend(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Days:
         """Add rows to a partitioned table, in new files; return their days."""
-        written = self._insert(table, _rebalanced(table, rows), overwrite=False)
+        dealt = _rebalanced(table, rows) if rebalance else rows
+        written = self._insert(table, dealt, overwrite=False)
         return Days.of(partition[0] for partition in written)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:

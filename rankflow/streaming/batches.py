@@ -9,6 +9,7 @@ checkpoint lies next to its tables, as the two are only valid together.
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import accumulate
 from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rankflow.days import Days, among
 from rankflow.functions.calendar import day_of_hour
 from rankflow.jobs.logs import logged_run
-from rankflow.runtime import cached
+from rankflow.runtime import cached, small_frame
 from rankflow.storage.compaction import Combine, count_files, finish_rewrite, rewrite_days
 from rankflow.storage.table import Field, Table, fields_of
 from rankflow.storage.warehouse import Warehouse
@@ -28,6 +29,14 @@ BATCH_ID = "batch_id"
 # A day is compacted once it has this many files beyond twice those that its rows need.
 SPARE_FILES = 12
 
+# Enough for files that need no compaction, and few enough to be sorted in memory.
+EVENTS_PER_TASK = 500_000
+
+# This many stored ids take about the room of one whole event.
+_IDS_PER_EVENT = 8
+
+_TASK = "_task"
+
 
 def start_job(
     stream: DataFrame,
@@ -58,13 +67,14 @@ def batch_table(
     columns: Mapping[str, str],
     day: str = "imp_date",
     sort_by: tuple[str, ...] = (),
+    compression: str | None = None,
 ) -> Table:
     """A table of the given columns and the batch that brought each row, partitioned by a day."""
     added = (
         Field(BATCH_ID, "bigint", "Micro-batch that brought the row"),
         Field(day, "bigint", "Day, as yyyyMMdd"),
     )
-    return Table(name, comment, (*fields_of(columns), *added), (day,), sort_by)
+    return Table(name, comment, (*fields_of(columns), *added), (day,), sort_by, compression)
 
 
 class BatchLog:
@@ -78,10 +88,11 @@ class BatchLog:
         self._warehouse, self._table, self._combine = warehouse, table, combine
         self._resumed = False
 
-    def add(self, rows: DataFrame, batch_id: int) -> Days:
+    def add(self, rows: DataFrame, batch_id: int, rebalance: bool = True) -> Days:
         """Store the rows as all that the batch adds; return their days."""
         self._resume(batch_id)
-        days = self._warehouse.extend(self._table, rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        marked = rows.withColumn(BATCH_ID, F.lit(batch_id))
+        days = self._warehouse.extend(self._table, marked, rebalance)
         self._compact(days, batch_id)
         return days
 
@@ -92,10 +103,18 @@ class BatchLog:
         """
         self._resume(batch_id)
         with cached(events):
-            hours = {value for (value,) in events.select(hour).distinct().collect()}
-            new = events.distinct().join(self.read_hours(hour, hours), "event_id", "left_anti")
-            self.add(new.withColumn(self._table.day_column, day_of_hour(F.col(hour))), batch_id)
-        return hours
+            sizes = Counter(dict(events.groupBy(hour).count().collect()))
+            if not sizes:
+                return set()
+            stored = self.read_hours(hour, sizes).select(hour, "event_id")
+            for value, ids in stored.groupBy(hour).count().collect():
+                sizes[value] += ids // _IDS_PER_EVENT
+            # One shuffle serves for dropping the copies, for the join and for writing by day.
+            arrived, known = (_dealt_by_hour(rows, hour, sizes) for rows in (events, stored))
+            new = arrived.distinct().join(known, [_TASK, "event_id"], "left_anti")
+            dated = new.withColumn(self._table.day_column, day_of_hour(F.col(hour)))
+            self.add(dated, batch_id, rebalance=False)
+        return set(sizes)
 
     def read(self, days: Days) -> DataFrame:
         """The rows of the given days, combined."""
@@ -134,6 +153,20 @@ class BatchLog:
             rewrite_days(self._warehouse, self._table, days, self._combine and combine_earlier)
 
 
+def _dealt_by_hour(events: DataFrame, hour: str, sizes: Mapping[int, int]) -> DataFrame:
+    """Lay the hours end to end, each as long as its size, and give every task an equal stretch.
+
+    An event's place within its hour follows from its id, so its copies meet in one task.
+    """
+    hours, lengths = zip(*sorted(sizes.items()))
+    *starts, total = accumulate(lengths, initial=0)
+    spans = small_frame(events.sparkSession, **{hour: hours}, _start=starts, _length=lengths)
+    place = F.col("_start") + F.pmod(F.xxhash64("event_id"), F.col("_length"))
+    task = (place / EVENTS_PER_TASK).cast("int").alias(_TASK)
+    placed = events.join(F.broadcast(spans), hour).select(*events.columns, task)
+    return placed.repartitionById((total - 1) // EVENTS_PER_TASK + 1, _TASK)
+
+
 def summing(*by: str) -> Combine:
     """Combine the rows of each key by adding up their other columns."""
     return _combining(by, F.sum)

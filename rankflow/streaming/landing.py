@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankflow.functions.calendar import hour_number
 from rankflow.sources.schemas import APP_ACTIONS
+from rankflow.storage.table import TEXT_COMPRESSION
 from rankflow.storage.warehouse import Warehouse
 from rankflow.streaming.batches import BatchLog, batch_table, start_job
 
@@ -14,6 +15,7 @@ DISTINCT_ACTIONS = batch_table(
     "Each action once, by the day of its imp_hour",
     APP_ACTIONS,
     sort_by=("imp_hour",),
+    compression=TEXT_COMPRESSION,
 )
 
 

@@ -12,10 +12,11 @@ from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
 from rankflow.operators.nearest import nearest_sets
 from rankflow.runtime import shared_folder
+from rankflow.streaming import batches, landing
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import deliver, json_line
 from tests.support.effort import shuffled_by
-from tests.support.tables import DAY, action, ranked_lists
+from tests.support.tables import DAY, action, make_sources, ranked_lists
 
 
 @pytest.fixture
@@ -59,3 +60,17 @@ def test_the_pairs_of_a_crowd_of_alike_sets_are_not_shuffled(spark, configure):
     assert shuffled.rows < 1000 * 1000 / 2
     assert_same_rows(found.select("similarity").distinct(), [(4 / 6,)])
     assert found.count() >= 980
+
+
+def test_landing_shuffles_an_action_once(spark, warehouse, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(batches, "EVENTS_PER_TASK", 300, raising=False)
+    rows = [action(at=f"{DAY + i % 2} 10:00") for i in range(1000)]
+    first, second = (make_sources(spark, app_actions=r) for r in (rows[:100], rows + rows[-100:]))
+    log = batches.BatchLog(warehouse, landing.DISTINCT_ACTIONS)
+    log.add_new_events(first.app_actions, 0, "imp_hour")
+    with shuffled_by(spark) as shuffled:
+        log.add_new_events(second.app_actions, 1, "imp_hour")
+    assert shuffled.rows < 1300
+    landed = warehouse.read(landing.DISTINCT_ACTIONS).select("event_id")
+    assert_same_rows(landed, [(row["event_id"],) for row in rows])
