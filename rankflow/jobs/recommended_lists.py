@@ -8,8 +8,7 @@ from rankflow.jobs.logs import logged_run
 from rankflow.operators import catalogs
 from rankflow.operators.collection import merge_ranks
 from rankflow.operators.groups import Groups
-from rankflow.operators.joins import look_up
-from rankflow.operators.keys import LIST
+from rankflow.operators.keys import ENTRY, LIST
 from rankflow.operators.rankings import rank_all
 from rankflow.sources.tables import Sources
 from rankflow.storage.rank_tables import DAY, TITLE
@@ -37,28 +36,31 @@ _BASES = {
     "operation": "r1_operation",
     "sales": "r2_product_num",
 }
-_MISSING = (1 << 63) - 1
+_DAILY_SPU = ["imp_date", "spu"]
 
 
 def recommended_lists(merged: DataFrame, sources: Sources) -> DataFrame:
     """Number each list's goods by their SPU's preference, position, sales and name, then by id."""
     filed = catalogs.goods_spus(sources.goods_snapshots, catalogs.distinct_mapping(sources.spu_map))
-    goods = filed.select("imp_date", "spu", "goods_id").dropna().distinct()
-    ranks = (F.coalesce(rank, F.lit(_MISSING)).alias(basis) for basis, rank in _BASES.items())
-    offered = (
-        look_up(merged, goods, ["imp_date", "spu"], "inner")
-        .groupBy(*LIST, "goods_id")
-        .agg(F.min(F.struct(*ranks, "spu")).alias("best"))
-        .select(*LIST, "goods_id", "best.*")
+    # The catalog's repeats are dropped in the shuffle that the join needs anyway.
+    goods = filed.select(*_DAILY_SPU, "goods_id").dropna().repartition(*_DAILY_SPU).distinct()
+    offered = merged.select(*ENTRY, *_BASES.values()).join(goods, _DAILY_SPU)
+    best_first = [*(F.col(rank).asc_nulls_last() for rank in _BASES.values()), "spu"]
+    lists = (
+        Groups.of(offered, LIST)
+        .gathered(in_ranges=True)
+        .numbered("offer", best_first, within=["goods_id"])
+        .where(F.col("offer") == 1)
+        .numbered("place", [*best_first, "goods_id"])
     )
-    lists = Groups.of(offered, LIST).numbered("place", [*_BASES, "spu", "goods_id"])
+    bases = (F.when(F.col(rank).isNotNull(), basis) for basis, rank in _BASES.items())
     return lists.rows.select(
         *LIST,
         "goods_id",
         (F.col("place") - 1).alias("item_idx"),
         "spu",
-        F.coalesce(*(F.when(F.col(basis) < _MISSING, basis) for basis in _BASES)).alias("basis"),
-        (F.col("operation") == _MISSING).alias("is_new"),
+        F.coalesce(*bases).alias("basis"),
+        F.col("r1_operation").isNull().alias("is_new"),
     )
 
 
@@ -67,5 +69,5 @@ def store_recommended_lists(sources: Sources, warehouse: Warehouse, days: DaysLi
     days = Days.parse(days)
     with logged_run(RECOMMENDED_LIST.name, days):
         lists = recommended_lists(merge_ranks(rank_all(sources.on(days))).rows, sources.on(days))
-        warehouse.replace_days(RECOMMENDED_LIST, lists, days)
+        warehouse.replace_days(RECOMMENDED_LIST, lists, days, rebalance=False)
     return warehouse.read(RECOMMENDED_LIST, days)

@@ -92,10 +92,12 @@ class Warehouse:
         nothing = ", ".join("NULL" for _ in table.data_columns)
         self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nothing} WHERE false")
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
+    def replace_days(
+        self, table: Table, rows: DataFrame, days: Days, rebalance: bool = True
+    ) -> None:
         """Make the given days hold exactly their part of ``rows``. Other days stay untouched."""
         within = rows if days == ALL_DAYS else rows.where(days.covers(table.day_column))
-        self.replace(table, within, table.day_column, days)
+        self.replace(table, within, table.day_column, days, rebalance)
 
     def replace(
         self,

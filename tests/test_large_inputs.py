@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rankflow.analytics.kendall import kendall_correlations
 from rankflow.jobs import ingest
+from rankflow.jobs.recommended_lists import store_recommended_lists
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
 from rankflow.operators.nearest import nearest_sets
@@ -16,7 +17,7 @@ from rankflow.streaming import batches, landing
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import deliver, json_line
 from tests.support.effort import shuffled_by
-from tests.support.tables import DAY, action, make_sources, ranked_lists
+from tests.support.tables import DAY, action, goods, grade, make_sources, ranked_lists
 
 
 @pytest.fixture
@@ -74,3 +75,15 @@ def test_landing_shuffles_an_action_once(spark, warehouse, configure, monkeypatc
     assert shuffled.rows < 1300
     landed = warehouse.read(landing.DISTINCT_ACTIONS).select("event_id")
     assert_same_rows(landed, [(row["event_id"],) for row in rows])
+
+
+def test_published_goods_are_shuffled_once(spark, warehouse):
+    sources = make_sources(
+        spark,
+        goods_snapshots=[goods(goods_id) for goods_id in range(100)] * 2,
+        preference_grades=[grade(name=f"title {i}") for i in range(50)],
+    )
+    with shuffled_by(spark) as shuffled:
+        lists = store_recommended_lists(sources, warehouse, DAY)
+    assert shuffled.rows < 1.5 * 5000
+    assert_same_rows(lists.select("goods_id", "item_idx"), [(i, i) for i in range(100)] * 50)
