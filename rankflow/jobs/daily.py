@@ -38,11 +38,16 @@ MANIFEST_TABLES = {
 
 
 def _store(
-    warehouse: Warehouse, table: Table, days: DaysLike, build: Callable[[Days], DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    days: DaysLike,
+    build: Callable[[Days], DataFrame],
+    rebalance: bool = False,
 ) -> DataFrame:
+    """Lists that were gathered in ranges are written as they lie; others have to ``rebalance``."""
     days = Days.parse(days)
     with logged_run(table.name, days):
-        warehouse.replace_days(table, build(days), days)
+        warehouse.replace_days(table, build(days), days, rebalance)
     return warehouse.read(table, days)
 
 
@@ -82,7 +87,7 @@ def rebuild_rank_collection(sources: Sources, warehouse: Warehouse, days: DaysLi
     def build(run: Days) -> DataFrame:
         return collect_ranks(rank_all(sources.on(run))).rows
 
-    return _store(warehouse, RANK_COLLECTION, days, build)
+    return _store(warehouse, RANK_COLLECTION, days, build, rebalance=True)
 
 
 def store_all_ranks(sources: Sources, warehouse: Warehouse, days: DaysLike) -> DataFrame:

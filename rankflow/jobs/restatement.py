@@ -13,8 +13,9 @@ from rankflow.functions.calendar import day_of_hour
 from rankflow.jobs.daily import store_position_ranks, store_rank_collection
 from rankflow.jobs.logs import logged_run
 from rankflow.operators.collection import collect_ranks
-from rankflow.operators.joins import near_keys
-from rankflow.operators.keys import ENTRY
+from rankflow.operators.groups import Groups
+from rankflow.operators.joins import near_keys, stack
+from rankflow.operators.keys import ENTRY, LIST
 from rankflow.operators.orders import paid_orders, refunds
 from rankflow.operators.rankings import position_ranks, sales_ranks, stack_rankings
 from rankflow.runtime import checkpoint_measured, concurrently, small_frame
@@ -152,7 +153,7 @@ def restate_mapping(sources: Sources, warehouse: Warehouse, days: DaysLike = ALL
                 warehouse.replace_days(RANK_COLLECTION, collect_ranks(stacked).rows, collected)
             for table, change in ((POSITION_RANK, position), (SALES_RANK, sales)):
                 if change.days:
-                    warehouse.replace_days(table, change.ranks, change.days)
+                    warehouse.replace_days(table, change.ranks, change.days, rebalance=False)
     return moves
 
 
@@ -165,21 +166,21 @@ class _Change(NamedTuple):
 def _compare(
     warehouse: Warehouse, table: Table, name: str, ranks: DataFrame, days: Days
 ) -> _Change:
-    def side(rows: DataFrame, role: str) -> DataFrame:
-        values = F.struct(*(column for column in table.columns if column not in ENTRY))
-        # As fields of a struct, null titles equal each other.
-        return rows.select(F.struct(*ENTRY).alias("entry"), values.alias(role))
-
-    both = side(warehouse.read(table, days), "old").join(side(ranks, "new"), "entry", "full")
-    # The differences are set aside first, because the write replaces the files they come from.
-    differences, changed = checkpoint_measured(
-        both.where(~F.col("old").eqNullSafe(F.col("new"))), F.collect_set("entry.imp_date")
+    values = [column for column in table.columns if column not in ENTRY]
+    old_names = {column: f"old_{column}" for column in values}
+    stored = warehouse.read(table, days).withColumnsRenamed(old_names)
+    # Both are set aside first, because the write replaces the files that the old ranks come from.
+    lists = Groups.of(stack(stored, ranks), LIST).gathered(in_ranges=True)
+    sides = (F.max(column).alias(column) for column in (*values, *old_names.values()))
+    differs = ~F.struct(*values).eqNullSafe(F.struct(*old_names.values()))
+    both, changed = checkpoint_measured(
+        lists.summarise(*sides, within=["spu"]), F.collect_set(F.when(differs, F.col("imp_date")))
     )
-    old, new = F.col("old.rank_num"), F.col("new.rank_num")
-    moves = differences.where(~old.eqNullSafe(new)).select(
-        F.lit(name).alias("ranking"), "entry.*", old.alias("old_rank"), new.alias("new_rank")
+    old, new = F.col("old_rank_num"), F.col("rank_num")
+    moves = both.where(~old.eqNullSafe(new)).select(
+        F.lit(name).alias("ranking"), *ENTRY, old.alias("old_rank"), new.alias("new_rank")
     )
-    return _Change(ranks, moves, Days.of(changed))
+    return _Change(both.where(new.isNotNull()).select(*table.columns), moves, Days.of(changed))
 
 
 def _keep_changes(warehouse: Warehouse, moves: DataFrame) -> None:

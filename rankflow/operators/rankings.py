@@ -33,8 +33,13 @@ def mean_positions(weighted_totals: DataFrame) -> DataFrame:
 
 def daily_positions(sources: Sources) -> DataFrame:
     """`mean_positions` of all the card impressions in the sources, in one scan of the log."""
+    return mean_positions(_weighted_totals(sources))
+
+
+def _weighted_totals(sources: Sources) -> DataFrame:
     totals = impressions.display_totals(impressions.card_impressions(sources.app_actions))
-    return mean_positions(impressions.weigh_by_entry(totals, sources))
+    weighted = impressions.weigh_by_entry(totals, sources)
+    return weighted.select(*ENTRY, "slot_sum", "slot_count", "copies")
 
 
 def is_ranked_grade() -> Column:
@@ -70,23 +75,29 @@ def best_grade_first() -> Column:
 
 def rank_by_position(positions: DataFrame) -> DataFrame:
     """Add ``rank_num`` to mean positions, per day and title."""
-    return Groups.of(positions, LIST).numbered("rank_num", [highest_display_first(), "spu"]).rows
+    return _ranked(Groups.of(positions, LIST).gathered(), highest_display_first())
 
 
 def rank_by_sales(units: DataFrame) -> DataFrame:
     """Add ``rank_num`` to the units sold, per day and title."""
-    return Groups.of(units, LIST).numbered("rank_num", [most_units_first(), "spu"]).rows
+    return _ranked(Groups.of(units, LIST).gathered(in_ranges=True), most_units_first())
 
 
 def rank_by_preference(grades: DataFrame) -> DataFrame:
     """Add ``rank_num`` to grades, per day, type and name. Repeated rows rank separately."""
-    lists = Groups.of_stored(grades, PREFERENCE_LIST)
-    return lists.numbered("rank_num", [best_grade_first(), "spu"]).rows
+    lists = Groups.of_stored(grades, PREFERENCE_LIST).gathered(in_ranges=True)
+    return _ranked(lists, best_grade_first())
+
+
+def _ranked(lists: Groups, best_first: Column) -> DataFrame:
+    return lists.numbered("rank_num", [best_first, "spu"]).rows
 
 
 def position_ranks(sources: Sources) -> DataFrame:
     """(imp_date, cid_title, spu, new_item_idx, rank_num)"""
-    return rank_by_position(daily_positions(sources))
+    # The means are taken in the shuffle that the ranking needs anyway.
+    totals = Groups.of(_weighted_totals(sources), LIST).gathered(in_ranges=True)
+    return _ranked(totals.transform(mean_positions), highest_display_first())
 
 
 def sales_ranks(sources: Sources) -> DataFrame:
@@ -120,7 +131,7 @@ def stack_rankings(position: DataFrame, sales: DataFrame, preference: DataFrame)
     a sales row also has its ``units``.
     """
     lists = Groups.of_stored(_labelled(position, sales, preference), LIST)
-    return _one_column_each(lists).gathered()
+    return _one_column_each(lists).gathered(in_ranges=True)
 
 
 def _labelled(position: DataFrame, sales: DataFrame, preference: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow.analytics.kendall import kendall_correlations
-from rankflow.jobs import ingest
+from rankflow.jobs import daily, ingest, restatement
 from rankflow.jobs.recommended_lists import store_recommended_lists
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
@@ -17,7 +17,7 @@ from rankflow.streaming import batches, landing
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import deliver, json_line
 from tests.support.effort import shuffled_by
-from tests.support.tables import DAY, action, goods, grade, make_sources, ranked_lists
+from tests.support.tables import DAY, action, content, filing, goods, grade, make_sources, order, ranked_lists
 
 
 @pytest.fixture
@@ -35,6 +35,20 @@ def agreeing_lists(spark, *days):
     return ranked_lists(spark, [(day, title, f"spu {r}", r, r, r) for day, title, r in entries])
 
 
+def wide_shop(spark, **tables):
+    """100 titles that each display ten goods, grade them in that order and sell the last one."""
+    titles = [f"title {i}" for i in range(100)]
+    return make_sources(
+        spark,
+        app_actions=[action(i, str(i), title) for title in titles for i in range(10)],
+        content_snapshots=[content(title, title) for title in titles],
+        goods_snapshots=[goods(i, f"spu {i}") for i in range(10)],
+        trade_orders=[order("spu 9", cid=title) for title in titles],
+        preference_grades=[grade(f"spu {i}", 1 - i / 10, t) for t in titles for i in range(10)],
+        **tables,
+    )
+
+
 def test_a_load_caches_no_lines_and_leaves_no_copy_of_them(spark, warehouse, tmp_path):
     deliver(tmp_path / f"load_date={DAY}", [json_line(action()), "{"])
     steps_before = set(Path(shared_folder(spark)).glob("step_*"))
@@ -87,3 +101,13 @@ def test_published_goods_are_shuffled_once(spark, warehouse):
         lists = store_recommended_lists(sources, warehouse, DAY)
     assert shuffled.rows < 1.5 * 5000
     assert_same_rows(lists.select("goods_id", "item_idx"), [(i, i) for i in range(100)] * 50)
+
+
+def test_a_restatement_compares_and_writes_in_one_shuffle(spark, warehouse):
+    daily.store_position_ranks(wide_shop(spark), warehouse, DAY)
+    remapped = wide_shop(spark, spu_map=[filing("spu 0", "first")])
+    with shuffled_by(spark) as shuffled:
+        moves = restatement.restate_mapping(remapped, warehouse)
+    assert shuffled.rows < 6000
+    moved = moves.where("ranking = 'position'").select("spu", "old_rank", "new_rank")
+    assert_same_rows(moved, [("spu 0", 1, None), ("first", None, 1)] * 100)
