@@ -8,6 +8,7 @@ is recorded after the day is written, so a refresh that was stopped is finished
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from rankflow.operators.disagreement import collection_distances
 from rankflow.operators.groups import Groups
 from rankflow.operators.joins import stack
 from rankflow.operators.keys import LIST
-from rankflow.runtime import small_frame
+from rankflow.runtime import concurrently, small_frame
 from rankflow.sources.tables import Sources
 from rankflow.storage import rank_tables
 from rankflow.storage.rank_tables import RANK_COLLECTION, RANK_DISTANCES
@@ -58,6 +59,17 @@ _POSITION_INPUTS = ["impressions", "content", "goods", "mapping"]
 _SALES_INPUTS = ["orders", "content", "mapping"]
 _ALL_INPUTS = ["impressions", "orders", "grades", "content", "goods", "mapping"]
 
+# The tables of one wave don't depend on each other, and are built side by side.
+_WAVES = (
+    (rank_tables.POSITION_RANK, rank_tables.SALES_RANK, rank_tables.PREFERENCE_RANK),
+    (RANK_COLLECTION,),
+    (DISTANCE_CHANGES,),
+    (RANK_DISTANCES,),
+)
+
+# Hashes are added up in three parts, whose sums fit 64 bits. Decimals would be far slower.
+_PART_BITS = 22
+
 
 def refresh_ranks(
     sources: Sources, warehouse: Warehouse, days: DaysLike = ALL_DAYS
@@ -77,16 +89,23 @@ def refresh_ranks(
         DISTANCE_CHANGES: (_ALL_INPUTS, _store_changes),
         RANK_DISTANCES: (_ALL_INPUTS, _store_distances),
     }
-    builds, rewritten = _current_builds(warehouse), {}
-    for table, (inputs, store) in steps.items():
+    builds, recording = _current_builds(warehouse), Lock()
+
+    def rebuild(table: Table) -> tuple[str, Days]:
+        inputs, store = steps[table]
         built, present = builds[table.name], _inputs_by_day(digests, inputs)
         known = {day for day in built.keys() | present.keys() if day in days}
         stale = Days.of(day for day in known if built.get(day, (0, ""))[1] != present.get(day, ""))
         if stale:
             with logged_run(f"refresh of {table.name}", stale):
                 store(warehouse, stale)
-            _record(warehouse, table, 1 + max(built.values(), default=(0,))[0], stale, present)
-        rewritten[table.name] = stale
+            with recording:
+                _record(warehouse, table, 1 + max(built.values(), default=(0,))[0], stale, present)
+        return table.name, stale
+
+    rewritten = {}
+    for wave in _WAVES:
+        rewritten.update(concurrently(warehouse.spark, *(partial(rebuild, t) for t in wave)))
     return rewritten
 
 
@@ -116,12 +135,18 @@ def _digests(sources: Sources) -> dict[tuple[str, int | None], str]:
 
     def hashed(name: str, rows: DataFrame) -> DataFrame:
         # The hash skips nulls, so it is told where they are.
-        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
         return rows.select(F.lit(name).alias("input"), "imp_date", row_hash.alias("hash"))
 
     rows = stack(*(hashed(name, rows) for name, rows in inputs.items()))
-    sums = rows.groupBy("input", "imp_date").agg(F.concat_ws("/", F.count("*"), F.sum("hash")))
-    return {(name, day): digest for name, day, digest in sums.collect()}
+    low, middle, high = (F.shiftright("hash", part * _PART_BITS) for part in range(3))
+    mask = (1 << _PART_BITS) - 1
+    parts = low.bitwiseAND(mask), middle.bitwiseAND(mask), high
+    totals = rows.groupBy("input", "imp_date").agg(F.count("*"), *map(F.sum, parts))
+    return {
+        (name, day): f"{count}/{sum(total << part * _PART_BITS for part, total in enumerate(sums))}"
+        for name, day, count, *sums in totals.collect()
+    }
 
 
 def _inputs_by_day(digests: Mapping[tuple, str], inputs: Sequence[str]) -> dict[int, str]:
@@ -152,7 +177,8 @@ def _record(
 
 
 def _store_changes(warehouse: Warehouse, days: Days) -> None:
-    new = collection_distances(Groups.of_stored(warehouse.read(RANK_COLLECTION, days), LIST))
+    lists = Groups.of_stored(warehouse.read(RANK_COLLECTION, days), LIST)
+    new = collection_distances(lists.gathered())
     old_names = {field.name: f"old_{field.name}" for field in _MEASURES}
     old = warehouse.read(RANK_DISTANCES, days).withColumnsRenamed(old_names)
     warehouse.replace_days(DISTANCE_CHANGES, old.join(new, LIST, "full"), days)

@@ -1,13 +1,14 @@
 """What keeps the jobs within disk and memory on large inputs, shown on small made-up ones."""
 
 from pathlib import Path
+from threading import Barrier
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from rankflow.analytics.kendall import kendall_correlations
-from rankflow.jobs import daily, ingest, restatement
+from rankflow.jobs import daily, ingest, refresh, restatement
 from rankflow.jobs.recommended_lists import store_recommended_lists
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
@@ -17,7 +18,7 @@ from rankflow.streaming import batches, landing
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import deliver, json_line
 from tests.support.effort import shuffled_by
-from tests.support.tables import DAY, action, content, filing, goods, grade, make_sources, order, ranked_lists
+from tests.support.tables import DAY, action, content, filing, goods, grade, make_sources, order, ranked_lists, small_shop
 
 
 @pytest.fixture
@@ -111,3 +112,17 @@ def test_a_restatement_compares_and_writes_in_one_shuffle(spark, warehouse):
     assert shuffled.rows < 6000
     moved = moves.where("ranking = 'position'").select("spu", "old_rank", "new_rank")
     assert_same_rows(moved, [("spu 0", 1, None), ("first", None, 1)] * 100)
+
+
+def test_a_refresh_builds_the_three_rankings_side_by_side(spark, warehouse, monkeypatch):
+    all_started = Barrier(3, timeout=60)
+    for name in ("store_position_ranks", "store_sales_ranks", "store_preference_ranks"):
+
+        def store_together(*arguments, store=getattr(daily, name)):
+            all_started.wait()
+            store(*arguments)
+
+        monkeypatch.setattr(daily, name, store_together)
+    refresh.refresh_ranks(make_sources(spark, **small_shop(DAY)), warehouse)
+    distances = refresh.distances_before_and_after(warehouse)
+    assert_same_rows(distances.select("n", "r1_r2"), [(2, 1.0)])
