@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.calendar import MICROS_PER_SECOND, epoch_micros, floor_div, hour_of
 from rankflow.operators import impressions
+from rankflow.operators.groups import gather
 from rankflow.operators.impressions import CART, CLICK, IMPRESSION, is_card_action
-from rankflow.operators.joins import look_up
-from rankflow.runtime import checkpoint
 
 _VIEWER = ["user_id", "cid"]
+_PERIOD = [*_VIEWER, "period"]
 
 # How the measures of two parts of a visit add up.
 _MEASURES = {
@@ -33,21 +33,20 @@ def list_visits(app_actions: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     """
     max_gap = max_gap_minutes * 60 * MICROS_PER_SECOND
     measures = [combine(name).alias(name) for name, combine in _MEASURES.items()]
-    period = floor_div(F.col("began"), max_gap).alias("period")
-    parts = checkpoint(_actions(app_actions).groupBy(*_VIEWER, period, "seen").agg(*measures))
+    size = app_actions.count()
+    actions = _actions(app_actions, max_gap, size)
+    periods = actions.groupBy(*_PERIOD).agg(*measures, F.collect_set("seen").alias("seen"))
 
     in_time = Window.partitionBy(*_VIEWER).orderBy("period")
-    after_gap = F.col("began") - F.lag("ended").over(in_time) > max_gap
-    numbers = (
-        parts.groupBy(*_VIEWER, "period")
-        .agg(*measures)
-        .withColumn("after_gap", after_gap)
-        .select(*_VIEWER, "period", (F.count_if("after_gap").over(in_time) + 1).alias("visit_no"))
-    )
+    visit = Window.partitionBy(*_VIEWER, "visit_no")
     return (
-        look_up(parts, numbers, [*_VIEWER, "period"])
-        .groupBy(*_VIEWER, "visit_no")
-        .agg(*measures, F.count_distinct("seen").alias("goods_seen"))
+        gather(periods, _VIEWER, size)
+        .withColumn("after_gap", F.col("began") - F.lag("ended").over(in_time) > max_gap)
+        .withColumn("visit_no", F.count_if("after_gap").over(in_time) + 1)
+        .withColumns({name: combine(name).over(visit) for name, combine in _MEASURES.items()})
+        .withColumn("seen", F.explode_outer("seen"))
+        .groupBy(*_VIEWER, "visit_no", *_MEASURES)
+        .agg(F.count_distinct("seen").alias("goods_seen"))
         .select(
             *_VIEWER,
             "visit_no",
@@ -64,19 +63,23 @@ def list_visits(app_actions: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def _actions(app_actions: DataFrame) -> DataFrame:
-    """Each action on a goods list once, measured as if it were a visit by itself."""
+def _actions(app_actions: DataFrame, period_micros: int, size: int) -> DataFrame:
+    """Each action on a goods list once, gathered by period and measured like a visit."""
     on_list = app_actions.where(F.col("pgid") == impressions.GOODS_LIST_PAGE)
     shown, clicked = is_card_action(IMPRESSION), is_card_action(CLICK)
     kinds = {"impressions": shown, "click_count": clicked, "cart_count": F.col("ei") == CART}
     micros = epoch_micros(F.col("event_time"))
-    return (
+    timed = (
         impressions.parse_actions(on_list)
         .select("event_id", *_VIEWER, "event_time", "pgid", "eid", "ei", "goods_id", "slot")
         .dropna(subset=[*_VIEWER, "event_time"])
+        .withColumn("period", floor_div(micros, period_micros))
+    )
+    return (
+        gather(timed, _PERIOD, size)
         .distinct()
         .select(
-            *_VIEWER,
+            *_PERIOD,
             hour_of(F.col("event_time")).alias("start_hour"),
             micros.alias("began"),
             micros.alias("ended"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow.analytics.kendall import kendall_correlations
+from rankflow.analytics.visits import list_visits
 from rankflow.jobs import daily, ingest, refresh, restatement
 from rankflow.jobs.recommended_lists import store_recommended_lists
 from rankflow.operators.filling import fill_ranks
@@ -15,7 +16,7 @@ from rankflow.operators.groups import ROWS_PER_TASK
 from rankflow.operators.nearest import nearest_sets
 from rankflow.runtime import shared_folder
 from rankflow.streaming import batches, landing
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.deliveries import deliver, json_line
 from tests.support.effort import shuffled_by
 from tests.support.tables import DAY, action, content, filing, goods, grade, make_sources, order, ranked_lists, small_shop
@@ -126,3 +127,12 @@ def test_a_refresh_builds_the_three_rankings_side_by_side(spark, warehouse, monk
     refresh.refresh_ranks(make_sources(spark, **small_shop(DAY)), warehouse)
     distances = refresh.distances_before_and_after(warehouse)
     assert_same_rows(distances.select("n", "r1_r2"), [(2, 1.0)])
+
+
+def test_the_actions_of_visits_are_shuffled_once(spark):
+    rows = [action(goods_id, user_id=user) for user in range(20) for goods_id in range(50)]
+    with shuffled_by(spark) as shuffled:
+        visits = list_visits(make_sources(spark, app_actions=rows).app_actions)
+        counts = tuples(visits.select("actions", "goods_seen"))
+    assert shuffled.rows < 1.5 * len(rows)
+    assert counts == [(50, 50)] * 20
