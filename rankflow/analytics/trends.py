@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.calendar import DAYS_PER_WEEK, add_days, day_number, week_start
 from rankflow.functions.distances import displacement, footrule, greatest_displacement
 from rankflow.operators import impressions, orders, rankings
-from rankflow.operators.comparison import rank_per_row, renumber_shared
+from rankflow.operators.comparison import renumber_shared
 from rankflow.operators.disagreement import list_distances
 from rankflow.operators.groups import Groups
 from rankflow.operators.joins import look_up, stack
@@ -21,27 +21,34 @@ def day_to_day_changes(merged: DataFrame) -> DataFrame:
     ``footrule`` is the distance between the two days' orders of the SPUs that were kept.
     """
     names = {
-        "operation": F.col("r1_operation"),
-        "sales": F.col("r2_product_num"),
-        "recommendation": F.col("r3_recommendation"),
+        "operation": "r1_operation",
+        "sales": "r2_product_num",
+        "recommendation": "r3_recommendation",
     }
-    day, rank, no_rank = F.col("imp_date"), F.col("rank"), F.lit(None).cast("long")
     # A rank is the later one of its own day's comparison and the earlier one of the next day's.
-    roles = F.array(
-        F.struct(day.alias("imp_date"), no_rank.alias("first"), rank.alias("second")),
-        F.struct(add_days(day, 1).alias("imp_date"), rank.alias("first"), no_rank.alias("second")),
-    )
-    paired = (
-        rank_per_row(merged, ENTRY, names)
-        .select("cid_title", "spu", "ranking", F.inline(roles))
-        .groupBy(*ENTRY, "ranking")
-        .agg(F.min("first").alias("first"), F.min("second").alias("second"))
-    )
-    changes = renumber_shared(Groups.of(paired, [*LIST, "ranking"])).summarise(
+    day, later = F.col("imp_date"), F.col("later")
+    roles = merged.select(*ENTRY, *names.values(), F.explode(F.lit([True, False])).alias("later"))
+    dated = roles.withColumn("imp_date", F.when(later, day).otherwise(add_days(day, 1)))
+    both_days = [
+        F.struct(
+            F.lit(name).alias("ranking"),
+            F.min(F.when(~later, F.col(rank))).alias("first"),
+            F.min(F.when(later, F.col(rank))).alias("second"),
+        )
+        for name, rank in names.items()
+    ]
+
+    def pair_days(rows: DataFrame) -> DataFrame:
+        entries = rows.groupBy(*ENTRY).agg(F.array(*both_days).alias("ranks"))
+        return entries.select(*ENTRY, F.inline("ranks")).dropna("all", subset=["first", "second"])
+
+    paired = Groups.of(dated, LIST).gathered().transform(pair_days)
+    changes = renumber_shared(paired, ["ranking"]).summarise(
         F.count("first_place").alias("kept"),
         F.count_if(F.col("first").isNull()).alias("entered"),
         F.count_if(F.col("second").isNull()).alias("dropped"),
         footrule("first_place", "second_place").alias("footrule"),
+        within=["ranking"],
     )
     return changes.where(F.col("kept") + F.least("entered", "dropped") > 0)
 

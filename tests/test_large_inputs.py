@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow.analytics.kendall import kendall_correlations
+from rankflow.analytics.trends import day_to_day_changes
 from rankflow.analytics.visits import list_visits
 from rankflow.jobs import daily, ingest, refresh, restatement
 from rankflow.jobs.recommended_lists import store_recommended_lists
@@ -136,3 +137,9 @@ def test_the_actions_of_visits_are_shuffled_once(spark):
         counts = tuples(visits.select("actions", "goods_seen"))
     assert shuffled.rows < 1.5 * len(rows)
     assert counts == [(50, 50)] * 20
+
+
+def test_two_days_are_compared_in_as_many_tasks_as_their_rows_need(spark, small_tasks):
+    changes = day_to_day_changes(agreeing_lists(spark, DAY, DAY + 1).rows)
+    assert tasks_of(changes) > 20
+    assert_same_rows(changes.select("kept", "footrule"), [(10, 0.0)] * 300)
