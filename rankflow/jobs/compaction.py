@@ -8,7 +8,7 @@ from rankflow.jobs.logs import logged_run
 from rankflow.sources.schemas import APP_ACTIONS
 from rankflow.storage.compaction import count_files, finish_rewrite, rewrite_days
 from rankflow.storage.rank_tables import DAY
-from rankflow.storage.table import Table, fields_of
+from rankflow.storage.table import TEXT_COMPRESSION, Table, fields_of
 from rankflow.storage.warehouse import Warehouse
 
 HOURLY_ACTION_LOG = Table(
@@ -16,6 +16,7 @@ HOURLY_ACTION_LOG = Table(
     "The action log by the day of each action, to which every hourly load adds files",
     (*fields_of(APP_ACTIONS), DAY),
     sort_by=("pgid", "eid", "ei", "imp_hour"),
+    compression=TEXT_COMPRESSION,
 )
 
 # For how many days after its own an action may still be loaded.
@@ -47,10 +48,18 @@ def action_log_summary(warehouse: Warehouse) -> DataFrame:
     """Per day, whether it is closed, what the stored log holds of it, and in how many files."""
     log = warehouse.read(HOURLY_ACTION_LOG)
     closed = closed_days(warehouse).covers("imp_date").alias("closed")
-    contents = log.groupBy("imp_date", closed).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("event_id").alias("actions"),
-        F.size(F.collect_set("load_hour")).cast("long").alias("loads"),
-        F.zeroifnull(F.sum(F.length("udf_kv"))).alias("payload_chars"),
+    loads = log.groupBy("imp_date", "load_hour").agg(
+        F.count("*").alias("rows"), F.sum(F.length("udf_kv")).alias("chars")
+    )
+    contents = loads.groupBy("imp_date").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("load_hour").alias("loads"),
+        F.zeroifnull(F.sum("chars")).alias("payload_chars"),
+    )
+    # Counted apart, the ids don't carry the other sums through their shuffle.
+    actions = log.groupBy("imp_date").agg(F.count_distinct("event_id").alias("actions"))
+    return (
+        contents.join(actions, "imp_date")
+        .join(count_files(log, "imp_date"), "imp_date")
+        .select("imp_date", closed, "row_count", "actions", "loads", "payload_chars", "files")
     )
-    return contents.join(count_files(log, "imp_date").drop("need"), "imp_date")

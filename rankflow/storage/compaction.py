@@ -7,6 +7,7 @@ writes to the table next has to call it first.
 
 from collections.abc import Callable
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from rankflow.storage.warehouse import Warehouse
 
 ROWS_PER_FILE = 1_000_000
 
+# Neighbouring rows are alike, and compress better if runs of 2^10 of them stay together.
+_RUN_BITS = 10
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -43,21 +47,28 @@ def finish_rewrite(warehouse: Warehouse, table: Table) -> None:
     """Put the staged rows of the days in the journal, if any, into as few files as they need."""
     if not (days := Days.found_in(warehouse.read(_journal(table)), "day")):
         return
-    day, staged = table.day_column, warehouse.read(_staging(table))
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = (
-        staged.withColumn("_place", place)
-        .join(F.broadcast(count_files(staged, day)), day)
-        .repartition(day, F.pmod("_place", "need"))
-    )
-    warehouse.replace(table, dealt, day, days, rebalance=False)
+    dealt = _task_per_file(warehouse.read(_staging(table)), table.day_column)
+    warehouse.replace(table, dealt, table.day_column, days, rebalance=False)
     warehouse.clear(_journal(table))
     warehouse.clear(_staging(table))
 
 
+def _task_per_file(staged: DataFrame, day: str) -> DataFrame:
+    """Give each day tasks of its own, one for every file that it needs."""
+    if not (found := count_files(staged, day).select(day, "need").collect()):
+        return staged
+    days, needs = zip(*found)
+    *firsts, tasks = accumulate(needs, initial=0)
+    by_day = small_frame(staged.sparkSession, **{day: days}, _first=firsts, _need=needs)
+    run = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", _RUN_BITS))
+    task = (F.col("_first") + F.pmod("_run", "_need")).cast("int")
+    placed = staged.withColumn("_run", run).join(F.broadcast(by_day), day)
+    return placed.repartitionById(tasks, task)
+
+
 def _staging(table: Table) -> Table:
     comment = f"Rows that are about to replace days of {table.name}"
-    return replace(table, name=f"{table.name}_staged", comment=comment, partition_by=())
+    return replace(table, name=f"{table.name}_staged", comment=comment, partition_by=(), sort_by=())
 
 
 def _journal(table: Table) -> Table:

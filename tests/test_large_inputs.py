@@ -7,19 +7,24 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from rankflow import Days
 from rankflow.analytics.kendall import kendall_correlations
 from rankflow.analytics.trends import day_to_day_changes
 from rankflow.analytics.visits import list_visits
 from rankflow.jobs import daily, ingest, refresh, restatement
+from rankflow.jobs.compaction import HOURLY_ACTION_LOG
 from rankflow.jobs.recommended_lists import store_recommended_lists
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
+from rankflow.operators.impressions import parse_actions
 from rankflow.operators.nearest import nearest_sets
 from rankflow.runtime import shared_folder
+from rankflow.storage import compaction
 from rankflow.streaming import batches, landing
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.deliveries import deliver, json_line
 from tests.support.effort import shuffled_by
+from tests.support.faults import stored_files
 from tests.support.tables import DAY, action, content, filing, goods, grade, make_sources, order, ranked_lists, small_shop
 
 
@@ -143,3 +148,12 @@ def test_two_days_are_compared_in_as_many_tasks_as_their_rows_need(spark, small_
     changes = day_to_day_changes(agreeing_lists(spark, DAY, DAY + 1).rows)
     assert tasks_of(changes) > 20
     assert_same_rows(changes.select("kept", "footrule"), [(10, 0.0)] * 300)
+
+
+def test_every_compacted_file_has_a_task_of_its_own(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_FILE", 20_000)
+    one = parse_actions(make_sources(spark, app_actions=[action()]).app_actions)
+    warehouse.extend(HOURLY_ACTION_LOG, one.crossJoin(spark.range(60_000)))
+    compaction.rewrite_days(warehouse, HOURLY_ACTION_LOG, Days.of([DAY]))
+    assert len(stored_files(warehouse, HOURLY_ACTION_LOG)) == 3
+    assert warehouse.read(HOURLY_ACTION_LOG).count() == 60_000
