@@ -18,18 +18,22 @@ from rankflow.functions.calendar import day_number
 from rankflow.functions.distances import pairwise_footrules
 from rankflow.models.linear import fit_linear
 from rankflow.operators.filling import compared_rows
-from rankflow.operators.groups import Groups
+from rankflow.operators.groups import Groups, gather
 from rankflow.operators.keys import ENTRY, LIST, RANK_COLUMNS
 from rankflow.runtime import concurrently
 
+_OFFER = ["cid_title", "spu"]
+
 
 def impute_ranks(merged: Groups, nearby_days: int = 3) -> Groups:
     """Number the displayed or sold SPUs of each list 1..n as r1, r2 and r3.
 
     ``r1_imputed``, ``r2_imputed`` and ``r3_imputed`` tell which places come from the model.
     """
-    lists = Groups.of(_with_nearby_days(_standings(compared_rows(merged)), nearby_days), LIST)
-    fits = (partial(_fit, lists.rows, ranking) for ranking in RANK_COLUMNS)
+    standings = gather(_standings(compared_rows(merged)), _OFFER, merged.size)
+    known = Groups.of(_with_nearby_days(standings, nearby_days), LIST)
+    fits = (partial(_fit, known.rows, ranking) for ranking in RANK_COLUMNS)
+    lists = known.gathered()
     for ranking, expected in zip(RANK_COLUMNS, concurrently(lists.short.sparkSession, *fits)):
         standing = F.col(f"{ranking}_standing")
         sellers_first = ["r2_imputed"] if ranking == "r2" else []
@@ -58,7 +62,7 @@ def _standings(lists: Groups) -> DataFrame:
 
 
 def _with_nearby_days(standings: DataFrame, reach: int) -> DataFrame:
-    around = Window.partitionBy("cid_title", "spu").orderBy("day").rangeBetween(-reach, reach)
+    around = Window.partitionBy(*_OFFER).orderBy("day").rangeBetween(-reach, reach)
 
     def other_days_mean(standing: Column) -> Column:
         total = F.sum(standing).over(around) - F.zeroifnull(standing)

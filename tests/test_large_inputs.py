@@ -14,6 +14,7 @@ from rankflow.analytics.visits import list_visits
 from rankflow.jobs import daily, ingest, refresh, restatement
 from rankflow.jobs.compaction import HOURLY_ACTION_LOG
 from rankflow.jobs.recommended_lists import store_recommended_lists
+from rankflow.models.imputation import imputed_distances
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
 from rankflow.operators.impressions import parse_actions
@@ -157,3 +158,9 @@ def test_every_compacted_file_has_a_task_of_its_own(spark, warehouse, monkeypatc
     compaction.rewrite_days(warehouse, HOURLY_ACTION_LOG, Days.of([DAY]))
     assert len(stored_files(warehouse, HOURLY_ACTION_LOG)) == 3
     assert warehouse.read(HOURLY_ACTION_LOG).count() == 60_000
+
+
+def test_ranks_are_imputed_in_as_many_tasks_as_their_rows_need(spark, small_tasks):
+    distances = imputed_distances(agreeing_lists(spark, DAY, DAY + 1))
+    assert tasks_of(distances) > 20
+    assert_same_rows(distances.select("n", "r1_r2"), [(10, 0.0)] * 200)
