@@ -14,11 +14,14 @@ from rankflow.analytics.visits import list_visits
 from rankflow.jobs import daily, ingest, refresh, restatement
 from rankflow.jobs.compaction import HOURLY_ACTION_LOG
 from rankflow.jobs.recommended_lists import store_recommended_lists
+from rankflow.models.consensus import median_consensus
 from rankflow.models.imputation import imputed_distances
+from rankflow.operators.collection import merge_ranks
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
 from rankflow.operators.impressions import parse_actions
 from rankflow.operators.nearest import nearest_sets
+from rankflow.operators.rankings import rank_all
 from rankflow.runtime import shared_folder
 from rankflow.storage import compaction
 from rankflow.streaming import batches, landing
@@ -164,3 +167,9 @@ def test_ranks_are_imputed_in_as_many_tasks_as_their_rows_need(spark, small_task
     distances = imputed_distances(agreeing_lists(spark, DAY, DAY + 1))
     assert tasks_of(distances) > 20
     assert_same_rows(distances.select("n", "r1_r2"), [(10, 0.0)] * 200)
+
+
+def test_a_consensus_is_found_in_as_many_tasks_as_its_rows_need(spark, small_tasks):
+    consensus = median_consensus(merge_ranks(rank_all(wide_shop(spark))))
+    assert tasks_of(consensus) > 20
+    assert consensus.where("consensus_rank = r1").count() == 1000
