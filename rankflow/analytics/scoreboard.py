@@ -48,7 +48,8 @@ def largest_gaps(filled: DataFrame, size: int = 10) -> DataFrame:
         displacement("r1", "r2").alias("gap"),
         F.sum(F.col("r1") - F.col("r2")).alias("net_gap"),
     )
-    titles = Groups.of(gaps.where(F.col("gap") > 0), ["cid_title"]).with_totals(gaps=F.col("gap"))
+    titles = Groups.of(gaps.where(F.col("gap") > 0), ["cid_title"]).gathered()
+    titles = titles.with_totals(gaps=F.col("gap"))
     top = top_rows(titles.rows, ["cid_title"], [F.col("gap").desc(), "spu"], size, "place")
     share = (F.col("gap") / F.col("gaps")).alias("gap_share")
     return top.select("cid_title", "place", "spu", "days", "gap", "net_gap", share)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankflow import Days
 from rankflow.analytics.kendall import kendall_correlations
+from rankflow.analytics.scoreboard import largest_gaps
 from rankflow.analytics.trends import day_to_day_changes
 from rankflow.analytics.visits import list_visits
 from rankflow.jobs import daily, ingest, refresh, restatement
@@ -16,7 +17,7 @@ from rankflow.jobs.compaction import HOURLY_ACTION_LOG
 from rankflow.jobs.recommended_lists import store_recommended_lists
 from rankflow.models.consensus import median_consensus
 from rankflow.models.imputation import imputed_distances
-from rankflow.operators.collection import merge_ranks
+from rankflow.operators.collection import collect_ranks, merge_ranks
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
 from rankflow.operators.impressions import parse_actions
@@ -173,3 +174,10 @@ def test_a_consensus_is_found_in_as_many_tasks_as_its_rows_need(spark, small_tas
     consensus = median_consensus(merge_ranks(rank_all(wide_shop(spark))))
     assert tasks_of(consensus) > 20
     assert consensus.where("consensus_rank = r1").count() == 1000
+
+
+def test_gaps_are_filled_and_placed_in_as_many_tasks_as_their_rows_need(spark, small_tasks):
+    filled = fill_ranks(collect_ranks(rank_all(wide_shop(spark)))).rows
+    gaps = largest_gaps(filled, size=1)
+    assert tasks_of(filled) > 20 and tasks_of(gaps) > 10
+    assert_same_rows(gaps.select("spu", "gap"), [("spu 0", 9)] * 100)
