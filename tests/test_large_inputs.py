@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow import Days
+from rankflow.analytics.agreement import top_overlap
 from rankflow.analytics.kendall import kendall_correlations
 from rankflow.analytics.scoreboard import largest_gaps
 from rankflow.analytics.trends import day_to_day_changes
@@ -181,3 +182,9 @@ def test_gaps_are_filled_and_placed_in_as_many_tasks_as_their_rows_need(spark, s
     gaps = largest_gaps(filled, size=1)
     assert tasks_of(filled) > 20 and tasks_of(gaps) > 10
     assert_same_rows(gaps.select("spu", "gap"), [("spu 0", 9)] * 100)
+
+
+def test_top_lists_are_compared_in_as_many_tasks_as_their_rows_need(spark, small_tasks):
+    overlaps = top_overlap(merge_ranks(rank_all(wide_shop(spark))))
+    assert tasks_of(overlaps) > 20
+    assert_same_rows(overlaps.select("shared"), [(1,), (1,), (10,)] * 100)
