@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.calendar import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros, floor_div
 from rankflow.functions.parsing import pay_time
+from rankflow.operators.groups import gather
 from rankflow.operators.impressions import card_impressions
 from rankflow.operators.orders import paid_orders
 
 _PURCHASE = ["user_id", "goods_id"]
 _MOMENT = [*_PURCHASE, "second"]
+_TIMELINE = [*_PURCHASE, "day"]
 
 
 def attribute_orders(trade_orders: DataFrame, app_actions: DataFrame) -> DataFrame:
@@ -28,28 +30,39 @@ def attribute_orders(trade_orders: DataFrame, app_actions: DataFrame) -> DataFra
     payments = paid.select(*_MOMENT).dropna().distinct()
     shown = card_impressions(app_actions).where(F.col("event_time").isNotNull())
     impression = F.struct(epoch_micros(F.col("event_time")).alias("micros"), "event_id", "slot")
-    # Most impressions lead to no order, and leave here.
-    relevant = shown.select(*_PURCHASE, impression.alias("impression")).join(
-        payments, _PURCHASE, "left_semi"
-    )
-    return paid.join(_last_seen(payments, relevant), _MOMENT, "left").select(
+    seen = shown.select(*_PURCHASE, impression.alias("impression")).dropna(subset=_PURCHASE)
+    size = app_actions.count() + trade_orders.count()
+    last_seen = _last_seen(payments, _near_payments(seen, payments, size), size)
+    return paid.join(last_seen, _MOMENT, "left").select(
         "order_id", "imp_date", "event_id", "slot", "wait_seconds"
     )
 
 
-def _last_seen(payments: DataFrame, shown: DataFrame) -> DataFrame:
+def _near_payments(shown: DataFrame, payments: DataFrame, size: int) -> DataFrame:
+    """The few impressions whose viewer paid for the goods on that day or the next."""
+    pay_day = floor_div(F.col("second"), SECONDS_PER_DAY)
+    wanted = payments.select(*_PURCHASE, F.explode(F.array(pay_day - 1, pay_day)).alias("day"))
+    day = floor_div(F.col("impression.micros"), SECONDS_PER_DAY * MICROS_PER_SECOND)
+    dated = gather(shown.withColumn("day", day), _TIMELINE, size)
+    return dated.join(gather(wanted, _TIMELINE, size), _TIMELINE, "left_semi").drop("day")
+
+
+def _last_seen(payments: DataFrame, shown: DataFrame, size: int) -> DataFrame:
     # Pay times are whole seconds, so an impression counts from the next whole second on.
     # It is entered again at the following midnight, for the payments of the next day.
     counts_from = floor_div(F.col("impression.micros") + (MICROS_PER_SECOND - 1), MICROS_PER_SECOND)
     next_midnight = (floor_div(counts_from, SECONDS_PER_DAY) + 1) * SECONDS_PER_DAY
-    timeline = (
+    entries = (
         shown.withColumn("second", F.explode(F.array(counts_from, next_midnight)))
         .unionByName(payments.withColumn("paid", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_MOMENT)
+        .withColumn("day", floor_div(F.col("second"), SECONDS_PER_DAY))
+    )
+    timeline = (
+        gather(entries, _TIMELINE, size)
+        .groupBy(*_TIMELINE, "second")
         .agg(F.max("impression").alias("impression"), F.bool_or("paid").alias("paid"))
     )
-    day = floor_div(F.col("second"), SECONDS_PER_DAY)
-    latest = F.max("impression").over(Window.partitionBy(*_PURCHASE, day).orderBy("second"))
+    latest = F.max("impression").over(Window.partitionBy(*_TIMELINE).orderBy("second"))
     wait = F.col("second") * MICROS_PER_SECOND - F.col("impression.micros")
     return (
         timeline.withColumn("impression", latest)

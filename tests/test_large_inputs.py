@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankflow import Days
 from rankflow.analytics.agreement import top_overlap
+from rankflow.analytics.attribution import attribute_orders
 from rankflow.analytics.kendall import kendall_correlations
 from rankflow.analytics.scoreboard import largest_gaps
 from rankflow.analytics.trends import day_to_day_changes
@@ -188,3 +189,14 @@ def test_top_lists_are_compared_in_as_many_tasks_as_their_rows_need(spark, small
     overlaps = top_overlap(merge_ranks(rank_all(wide_shop(spark))))
     assert tasks_of(overlaps) > 20
     assert_same_rows(overlaps.select("shared"), [(1,), (1,), (10,)] * 100)
+
+
+def test_impressions_long_before_a_payment_stay_off_its_timeline(spark, configure, small_tasks):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    old = [action(at=f"{DAY - 2} 10:{m:02}:{s:02}") for m in range(20) for s in range(50)]
+    last = action(at=f"{DAY - 1} 12:00")
+    sources = make_sources(spark, app_actions=[*old, last], trade_orders=[order()])
+    with shuffled_by(spark) as shuffled:
+        credited = tuples(attribute_orders(sources.trade_orders, sources.app_actions))
+    assert shuffled.rows < 1.5 * len(old)
+    assert [row[2:] for row in credited] == [(last["event_id"], 1, 86_400)]
