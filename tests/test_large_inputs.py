@@ -26,13 +26,26 @@ from rankflow.operators.impressions import parse_actions
 from rankflow.operators.nearest import nearest_sets
 from rankflow.operators.rankings import rank_all
 from rankflow.runtime import shared_folder
+from rankflow.sources.files import read_stream
 from rankflow.storage import compaction
-from rankflow.streaming import batches, landing
+from rankflow.streaming import batches, landing, slot_changes
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.deliveries import deliver, json_line
 from tests.support.effort import shuffled_by
 from tests.support.faults import stored_files
-from tests.support.tables import DAY, action, content, filing, goods, grade, make_sources, order, ranked_lists, small_shop
+from tests.support.tables import (
+    DAY,
+    action,
+    content,
+    filing,
+    goods,
+    grade,
+    make_sources,
+    order,
+    ranked_lists,
+    small_shop,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -200,3 +213,14 @@ def test_impressions_long_before_a_payment_stay_off_its_timeline(spark, configur
         credited = tuples(attribute_orders(sources.trade_orders, sources.app_actions))
     assert shuffled.rows < 1.5 * len(old)
     assert [row[2:] for row in credited] == [(last["event_id"], 1, 86_400)]
+
+
+def test_slot_changes_shuffle_an_impression_once(spark, warehouse, tmp_path):
+    rows = [action(1, slot, at=f"{DAY} 1{slot}:00") for slot in "05" for _ in range(500)]
+    write_table(tmp_path / "part.parquet", "app_actions", rows)
+    stream = read_stream(spark, "app_actions", str(tmp_path))
+    with shuffled_by(spark) as shuffled:
+        slot_changes.start_slot_changes(stream, warehouse).awaitTermination()
+    assert shuffled.rows < 1.5 * len(rows)
+    changes = warehouse.read(slot_changes.SLOT_CHANGES)
+    assert_same_rows(changes.select("old_slot", "new_slot"), [(1, 6)])
