@@ -79,8 +79,10 @@ def enrich_impressions(sources: Sources) -> DataFrame:
 def weigh_by_spu(summaries: DataFrame, sources: Sources) -> DataFrame:
     """Add ``spu`` by day and goods_id, and in ``copies`` how often the match is repeated."""
     mapped = catalogs.goods_spus(sources.goods_snapshots, catalogs.mapping_rows(sources.spu_map))
-    spus = catalogs.count_copies(mapped.select("imp_date", "goods_id", "spu"), "copies")
-    return summaries.join(spus, ["imp_date", "goods_id"])
+    # The copies are counted in the shuffle that the join needs anyway.
+    key = ["imp_date", "goods_id"]
+    spus = catalogs.count_copies(mapped.select(*key, "spu").repartition(*key), "copies")
+    return summaries.join(spus, key)
 
 
 def weigh_by_entry(summaries: DataFrame, sources: Sources) -> DataFrame:

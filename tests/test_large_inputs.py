@@ -22,7 +22,7 @@ from rankflow.models.imputation import imputed_distances
 from rankflow.operators.collection import collect_ranks, merge_ranks
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
-from rankflow.operators.impressions import parse_actions
+from rankflow.operators.impressions import parse_actions, weigh_by_spu
 from rankflow.operators.nearest import nearest_sets
 from rankflow.operators.rankings import rank_all
 from rankflow.runtime import shared_folder
@@ -38,6 +38,7 @@ from tests.support.tables import (
     action,
     content,
     filing,
+    frame,
     goods,
     grade,
     make_sources,
@@ -224,3 +225,14 @@ def test_slot_changes_shuffle_an_impression_once(spark, warehouse, tmp_path):
     assert shuffled.rows < 1.5 * len(rows)
     changes = warehouse.read(slot_changes.SLOT_CHANGES)
     assert_same_rows(changes.select("old_slot", "new_slot"), [(1, 6)])
+
+
+def test_the_mapped_goods_are_counted_and_joined_in_one_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    catalog = [goods(goods_id) for goods_id in (0, *range(1000))]
+    sources = make_sources(spark, goods_snapshots=catalog, spu_map=[filing("mug", "cups")])
+    shown = frame(spark, "imp_date bigint, goods_id bigint", [(DAY, 0), (DAY, 1)])
+    with shuffled_by(spark) as shuffled:
+        weighed = tuples(weigh_by_spu(shown, sources))
+    assert shuffled.rows < 2.5 * len(catalog)
+    assert_same_rows(weighed, [(DAY, 0, "cups", 2), (DAY, 1, "cups", 1)])
