@@ -5,13 +5,15 @@ under one content id. The two are fitted in turn. Only the first step reads the
 on the counts per item and slot.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.groups import Groups
 from rankflow.operators.impressions import CLICK, IMPRESSION, count_distinct_actions, is_card_action
 from rankflow.operators.joins import measured_side
-from rankflow.runtime import checkpoint_measured
+from rankflow.runtime import cached, checkpoint_measured
 
 _ITEM = ["cid", "goods_id"]
 
@@ -19,9 +21,17 @@ _ITEM = ["cid", "goods_id"]
 def slot_biases(app_actions: DataFrame, iterations: int = 10) -> DataFrame:
     """Per slot, its impressions and clicks, and as ``bias`` its factor relative to slot 1's."""
     actions = app_actions.where(is_card_action(IMPRESSION, CLICK))
-    cells = count_distinct_actions(actions, [*_ITEM, "slot"]).drop("cart_count")
-    items = Groups.of(cells.where(F.col("impressions") > 0), _ITEM).dropna()
+    cells = count_distinct_actions(
+        actions, [*_ITEM, "slot"], together=["imp_date", "cid"], size=app_actions.count()
+    )
+    items = Groups.of(cells.drop("cart_count").where(F.col("impressions") > 0), _ITEM).dropna()
+    # Unlike a checkpoint, a filled cache keeps its order, so no iteration shuffles or sorts again.
+    with cached(items.gathered().short.sortWithinPartitions(*_ITEM)) as short:
+        short.count()
+        return _fit(replace(items, short=short), iterations)
+
 
+def _fit(items: Groups, iterations: int) -> DataFrame:
     slots = _refit(items.with_columns(factor=F.lit(1.0)))
     for _ in range(iterations - 1):
         slots = _refit(items.join(measured_side(slots.select("slot", "factor")), "slot"))

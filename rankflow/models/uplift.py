@@ -42,12 +42,17 @@ def recommended_slots(positions: DataFrame, preference_grades: DataFrame) -> Dat
     slots = positions.dropna().select(*ENTRY, F.greatest("new_item_idx", F.lit(1.0)).alias("slot"))
     placed = (
         Groups.of(slots.join(grades, ENTRY), LIST)
+        .gathered()
         .numbered("place", ["slot", "spu"])
         .numbered("new_place", [F.col("grade").desc(), "place"])
-        .rows
     )
-    offered = placed.selectExpr(*LIST, "place AS new_place", "slot AS new_slot")
-    return placed.join(offered, [*LIST, "new_place"]).select(*ENTRY, "slot", "new_slot")
+    # Every place is left by one SPU and taken by one, which meet without leaving their list's task.
+    ends = F.posexplode(F.array("place", "new_place")).alias("end", "place")
+    takes = F.col("end") == 1
+    traded = placed.select(*ENTRY, "slot", ends).with_totals(
+        within=["place"], new_slot=F.when(~takes, F.col("slot"))
+    )
+    return traded.where(takes).rows.select(*ENTRY, "slot", "new_slot")
 
 
 def estimate_uplift(moves: DataFrame, sales: DataFrame, decay: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.calendar import MICROS_PER_SECOND, day_of_hour
 from rankflow.functions.parsing import content_id, display_slot
 from rankflow.operators import catalogs
-from rankflow.operators.groups import Groups
+from rankflow.operators.groups import Groups, gather
 from rankflow.operators.keys import ENTRY
 from rankflow.sources.tables import Sources
 
@@ -51,10 +51,17 @@ def card_impressions(app_actions: DataFrame) -> DataFrame:
     return parse_actions(app_actions.where(is_card_action(IMPRESSION)))
 
 
-def count_distinct_actions(app_actions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``impressions``, ``click_count`` and ``cart_count`` per group, with each event_id once."""
+def count_distinct_actions(
+    app_actions: DataFrame, by: Sequence[str], together: Sequence[str] = (), size: int = 0
+) -> DataFrame:
+    """``impressions``, ``click_count`` and ``cart_count`` per group, with each event_id once.
+
+    Given the columns that keep alike actions ``together``, about ``size`` actions are gathered by
+    those instead of being scattered. They then compress better and leave fewer partial counts.
+    """
     kinds = {"impressions": IMPRESSION, "click_count": CLICK, "cart_count": CART}
-    events = parse_actions(app_actions).select("event_id", "ei", *by).distinct()
+    actions = parse_actions(app_actions).select("event_id", "ei", *dict.fromkeys([*by, *together]))
+    events = (gather(actions, together, size) if together else actions).distinct()
     return events.groupBy(*by).agg(*(F.count_if(F.col("ei") == kinds[k]).alias(k) for k in kinds))
 
 

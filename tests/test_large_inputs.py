@@ -19,6 +19,8 @@ from rankflow.jobs.compaction import HOURLY_ACTION_LOG
 from rankflow.jobs.recommended_lists import store_recommended_lists
 from rankflow.models.consensus import median_consensus
 from rankflow.models.imputation import imputed_distances
+from rankflow.models.position_bias import slot_biases
+from rankflow.models.uplift import recommended_slots
 from rankflow.operators.collection import collect_ranks, merge_ranks
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
@@ -236,3 +238,23 @@ def test_the_mapped_goods_are_counted_and_joined_in_one_shuffle(spark, configure
         weighed = tuples(weigh_by_spu(shown, sources))
     assert shuffled.rows < 2.5 * len(catalog)
     assert_same_rows(weighed, [(DAY, 0, "cups", 2), (DAY, 1, "cups", 1)])
+
+
+def test_the_iterations_of_a_bias_fit_leave_the_cells_where_they_are(spark):
+    rows = [action(i, slot, ei=ei) for i in range(500) for slot in "01" for ei in ("imp", "click")]
+    actions = make_sources(spark, app_actions=rows + rows[:100]).app_actions
+    with shuffled_by(spark) as shuffled:
+        biases = tuples(slot_biases(actions))
+    assert shuffled.rows < 2.5 * len(rows)
+    assert_same_rows(biases, [(1, 500, 500, 1.0), (2, 500, 500, 1.0)])
+
+
+def test_slots_are_traded_in_one_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    slots = [(DAY, f"title {t}", f"spu {i}", 10.0 - i) for t in range(100) for i in range(10)]
+    columns = "imp_date bigint, cid_title string, spu string, new_item_idx double"
+    moves = recommended_slots(frame(spark, columns, slots), wide_shop(spark).preference_grades)
+    with shuffled_by(spark) as shuffled:
+        traded = tuples(moves)
+    assert shuffled.rows == len(slots)
+    assert_same_rows(traded, [(*row, 11 - row[3]) for row in slots])
