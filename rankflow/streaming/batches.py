@@ -118,9 +118,13 @@ class BatchLog:
 
     def read(self, days: Days) -> DataFrame:
         """The rows of the given days, combined."""
-        rows = self._warehouse.read(self._table, days)
+        rows = self.read_parts(days)
         return self._combine(rows) if self._combine else rows
 
+    def read_parts(self, days: Days) -> DataFrame:
+        """The rows of the given days as stored, for a step that combines them anyway."""
+        return self._warehouse.read(self._table, days)
+
     def read_hours(self, hour: str, hours: Collection[int]) -> DataFrame:
         """The rows whose column ``hour`` holds one of the yyyyMMddHH hours."""
         return self.read(Days.of_hours(hours)).where(among(hour, hours))

@@ -69,7 +69,7 @@ def start_position_ranks(
 
     def refresh(shown: DataFrame, batch_id: int) -> None:
         if days := displays.add(impressions.display_totals(shown), batch_id):
-            positions = _positions(displays.read(days), sources.on(days))
+            positions = _positions(displays.read_parts(days), sources.on(days))
             warehouse.replace_days(LIVE_POSITION_RANK, rankings.rank_by_position(positions), days)
 
     return start_job(_shown(actions), warehouse, LIVE_POSITION_RANK.name, refresh, interval)
@@ -90,7 +90,7 @@ def start_sales_board(
 
     def refresh(paid: DataFrame, batch_id: int) -> None:
         if days := sales.add(orders.product_totals(paid), batch_id):
-            units = orders.units_sold(sales.read(days), sources.on(days))
+            units = orders.units_sold(sales.read_parts(days), sources.on(days))
             warehouse.replace_days(SALES_BOARD, best_sellers(units, size), days)
 
     return start_job(_paid(trade_orders), warehouse, SALES_BOARD.name, refresh, interval)
@@ -108,7 +108,7 @@ def start_distances(
 
     They are united into one query, so that two of them never rebuild a day at the same time.
     """
-    streams = _shown(actions), _paid(trade_orders), preference_grades
+    streams = _shown(actions), _paid(trade_orders), rankings.ranked_grades(preference_grades)
     reducers = impressions.display_totals, orders.product_totals, rankings.ranked_grades
     logs = [log(warehouse, LIVE_DISTANCES) for log in (_display_log, _sales_log, _grade_log)]
 
@@ -120,7 +120,7 @@ def start_distances(
             stores = (partial(store, number, batch, batch_id) for number in range(len(logs)))
             displayed, sold, graded = concurrently(warehouse.spark, *stores)
         if days := displayed | sold | graded:
-            displays, sales, grades = (log.read(days) for log in logs)
+            displays, sales, grades = (log.read_parts(days) for log in logs)
             ranks = rankings.rank_scores(
                 _positions(displays, sources.on(days)),
                 orders.units_sold(sales, sources.on(days)),

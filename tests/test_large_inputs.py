@@ -30,7 +30,7 @@ from rankflow.operators.rankings import rank_all
 from rankflow.runtime import shared_folder
 from rankflow.sources.files import read_stream
 from rankflow.storage import compaction
-from rankflow.streaming import batches, landing, slot_changes
+from rankflow.streaming import batches, landing, ranks, slot_changes
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.deliveries import deliver, json_line
 from tests.support.effort import shuffled_by
@@ -258,3 +258,19 @@ def test_slots_are_traded_in_one_shuffle(spark, configure):
         traded = tuples(moves)
     assert shuffled.rows == len(slots)
     assert_same_rows(traded, [(*row, 11 - row[3]) for row in slots])
+
+
+def test_live_distances_add_their_stored_sums_up_once(spark, warehouse, tmp_path):
+    tables = {
+        "app_actions": [action(i) for i in range(1000)],
+        "trade_orders": [order()],
+        "preference_grades": [grade("mug")],
+    }
+    for name, rows in tables.items():
+        write_table(tmp_path / name / "part.parquet", name, rows)
+    streams = [read_stream(spark, name, str(tmp_path / name)) for name in tables]
+    sources = make_sources(spark, content_snapshots=[content()], goods_snapshots=[goods()])
+    with shuffled_by(spark) as shuffled:
+        ranks.start_distances(*streams, sources, warehouse).awaitTermination()
+    assert shuffled.rows < 2.5 * 1000
+    assert_same_rows(warehouse.read(ranks.LIVE_DISTANCES), [(DAY, "Show", 1, None, None, None)])
