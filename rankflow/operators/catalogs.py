@@ -1,9 +1,12 @@
 """Each day's version of the content and goods catalogs, and the SPU mapping."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.calendar import day_of_hour
+from rankflow.operators.groups import gather, tasks_needed
 from rankflow.sources.tables import Sources
 
 
@@ -56,6 +59,16 @@ def count_copies(catalog: DataFrame, name: str) -> DataFrame:
     return catalog.groupBy(*catalog.columns).agg(F.count("*").alias(name))
 
 
+def counted_for_join(catalog: DataFrame, key: Sequence[str], name: str, size: int) -> DataFrame:
+    """`count_copies` of about ``size`` rows, in the shuffle that a join by ``key`` needs anyway.
+
+    A large catalog is cut into parts that a task can hold. The rows joined to it then stream past
+    their part unsorted, and take no memory however many they are.
+    """
+    counted = count_copies(gather(catalog, key, size), name)
+    return counted.hint("shuffle_hash") if tasks_needed(catalog.sparkSession, size) > 1 else counted
+
+
 def copies_or_one(name: str) -> Column:
     """A number of copies after a left join, in which a row without a match counts once."""
     return F.coalesce(name, F.lit(1))

@@ -40,6 +40,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def tasks_needed(spark: SparkSession, size: int) -> int:
+    """How many tasks it takes to hold ``size`` rows in memory."""
+    return math.ceil(size / int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK))))
+
+
 def gather(rows: DataFrame, keys: Sequence[str], size: int, in_ranges: bool = False) -> DataFrame:
     """Bring the rows of each key together, in as many tasks as about ``size`` rows need.
 
@@ -48,7 +53,7 @@ def gather(rows: DataFrame, keys: Sequence[str], size: int, in_ranges: bool = Fa
     files. The rows are then sampled first, and should be cheap to read again.
     """
     spark = rows.sparkSession
-    needed = math.ceil(size / int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK))))
+    needed = tasks_needed(spark, size)
     if needed <= 1:
         return rows.repartition(*(keys[:1] if in_ranges else keys))
     tasks = max(needed, min(spark.sparkContext.defaultParallelism, shuffle_tasks(spark)))

@@ -86,9 +86,8 @@ def enrich_impressions(sources: Sources) -> DataFrame:
 def weigh_by_spu(summaries: DataFrame, sources: Sources) -> DataFrame:
     """Add ``spu`` by day and goods_id, and in ``copies`` how often the match is repeated."""
     mapped = catalogs.goods_spus(sources.goods_snapshots, catalogs.mapping_rows(sources.spu_map))
-    # The copies are counted in the shuffle that the join needs anyway.
-    key = ["imp_date", "goods_id"]
-    spus = catalogs.count_copies(mapped.select(*key, "spu").repartition(*key), "copies")
+    key, size = ["imp_date", "goods_id"], sources.goods_snapshots.count()
+    spus = catalogs.counted_for_join(mapped.select(*key, "spu"), key, "copies", size)
     return summaries.join(spus, key)
 
 

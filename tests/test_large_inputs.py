@@ -274,3 +274,12 @@ def test_live_distances_add_their_stored_sums_up_once(spark, warehouse, tmp_path
         ranks.start_distances(*streams, sources, warehouse).awaitTermination()
     assert shuffled.rows < 2.5 * 1000
     assert_same_rows(warehouse.read(ranks.LIVE_DISTANCES), [(DAY, "Show", 1, None, None, None)])
+
+
+def test_a_large_goods_catalog_is_joined_in_parts_without_a_sort(spark, small_tasks, capsys):
+    sources = make_sources(spark, goods_snapshots=[goods(i) for i in (0, *range(2000))])
+    shown = frame(spark, "imp_date bigint, goods_id bigint", [(DAY, i) for i in range(-1, 2000)])
+    weighed = weigh_by_spu(shown, sources)
+    weighed.explain()
+    assert tasks_of(weighed) > 20 and "Sort" not in capsys.readouterr().out
+    assert_same_rows(weighed, [(DAY, i, "mug", 1 if i else 2) for i in range(2000)])
