@@ -69,6 +69,12 @@ def counted_for_join(catalog: DataFrame, key: Sequence[str], name: str, size: in
     return counted.hint("shuffle_hash") if tasks_needed(catalog.sparkSession, size) > 1 else counted
 
 
+def counted_content(sources: Sources) -> DataFrame:
+    """`daily_content` with the copies of each row in ``titlings``, to be joined by day and cid."""
+    content = daily_content(sources)
+    return counted_for_join(content, ["imp_date", "cid"], "titlings", content.count())
+
+
 def copies_or_one(name: str) -> Column:
     """A number of copies after a left join, in which a row without a match counts once."""
     return F.coalesce(name, F.lit(1))

@@ -97,8 +97,7 @@ def weigh_by_entry(summaries: DataFrame, sources: Sources) -> DataFrame:
     Sums weighted by ``copies`` equal the sums over `enrich_impressions`. Summarising first keeps
     the log itself out of the joins, and with it the bulk of a popular title or a pinned product.
     """
-    content = catalogs.count_copies(catalogs.daily_content(sources), "titlings")
-    matched = attach_title(weigh_by_spu(summaries, sources), content)
+    matched = attach_title(weigh_by_spu(summaries, sources), catalogs.counted_content(sources))
     copies = F.col("copies") * catalogs.copies_or_one("titlings")
     return matched.withColumn("copies", copies).drop("titlings")
 

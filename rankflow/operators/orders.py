@@ -64,8 +64,7 @@ def product_totals(paid: DataFrame) -> DataFrame:
 
 def units_sold(totals: DataFrame, sources: Sources) -> DataFrame:
     """Per day, title and SPU, in ``tot_product_num``, the units of `product_totals`."""
-    content = catalogs.count_copies(catalogs.daily_content(sources), "titlings")
-    matched = attach_title(_attach_spu(totals, sources.spu_map), content)
+    matched = attach_title(_attach_spu(totals, sources.spu_map), catalogs.counted_content(sources))
     units = F.sum(F.col("product_num") * catalogs.copies_or_one("titlings"))
     return matched.groupBy(*ENTRY).agg(units.alias("tot_product_num"))
 

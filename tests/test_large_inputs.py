@@ -24,7 +24,7 @@ from rankflow.models.uplift import recommended_slots
 from rankflow.operators.collection import collect_ranks, merge_ranks
 from rankflow.operators.filling import fill_ranks
 from rankflow.operators.groups import ROWS_PER_TASK
-from rankflow.operators.impressions import parse_actions, weigh_by_spu
+from rankflow.operators.impressions import parse_actions, weigh_by_entry, weigh_by_spu
 from rankflow.operators.nearest import nearest_sets
 from rankflow.operators.rankings import rank_all
 from rankflow.runtime import shared_folder
@@ -283,3 +283,15 @@ def test_a_large_goods_catalog_is_joined_in_parts_without_a_sort(spark, small_ta
     weighed.explain()
     assert tasks_of(weighed) > 20 and "Sort" not in capsys.readouterr().out
     assert_same_rows(weighed, [(DAY, i, "mug", 1 if i else 2) for i in range(2000)])
+
+
+def test_a_large_content_catalog_is_joined_in_parts_without_a_sort(spark, small_tasks, capsys):
+    catalog = [content(str(i)) for i in (0, *range(2000))]
+    sources = make_sources(spark, content_snapshots=catalog, goods_snapshots=[goods()])
+    rows = [(DAY, cid, 1) for cid in (None, *map(str, range(2000)))]
+    shown = frame(spark, "imp_date bigint, cid string, goods_id bigint", rows)
+    weighed = weigh_by_entry(shown, sources)
+    weighed.explain()
+    assert tasks_of(weighed) > 20 and "Sort" not in capsys.readouterr().out
+    expected = [(None, 1), ("Show", 2), *[("Show", 1)] * 1999]
+    assert_same_rows(weighed.select("cid_title", "copies"), expected)
