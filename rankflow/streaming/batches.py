@@ -171,6 +171,14 @@ def _dealt_by_hour(events: DataFrame, hour: str, sizes: Mapping[int, int]) -> Da
     return placed.repartitionById((total - 1) // EVENTS_PER_TASK + 1, _TASK)
 
 
+def in_ranges(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal stored events over tasks in the order of their keys, which begin with a time.
+
+    What is then computed per key needs no other shuffle, not even to be written by day.
+    """
+    return events.repartitionByRange(events.count() // EVENTS_PER_TASK + 1, *keys)
+
+
 def summing(*by: str) -> Combine:
     """Combine the rows of each key by adding up their other columns."""
     return _combining(by, F.sum)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankflow.days import FIRST_DAY, LAST_DAY, Days, shift_day
+from rankflow.operators.groups import gather
 from rankflow.operators.impressions import card_impressions
 from rankflow.storage.rank_tables import DAY
 from rankflow.storage.table import Field, Table
 from rankflow.storage.warehouse import Warehouse
-from rankflow.streaming.batches import BATCH_ID, BatchLog, batch_table, latest, start_job
+from rankflow.streaming.batches import BATCH_ID, BatchLog, batch_table, in_ranges, latest, start_job
 
 _ITEM = ["cid", "goods_id"]
 
@@ -66,14 +67,17 @@ def start_slot_changes(
     the hourly slots. Of the impressions themselves, a batch reads only the hours that it touches.
     """
     stored = BatchLog(warehouse, _IMPRESSIONS)
-    usual = BatchLog(warehouse, _USUAL_SLOTS, latest(*_ITEM, "imp_hour", "imp_date"))
+    current = latest(*_ITEM, "imp_hour", "imp_date")
+    usual = BatchLog(warehouse, _USUAL_SLOTS, current)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if hours := stored.add_new_events(batch.dropna(), batch_id, "imp_hour"):
-            days = usual.add(usual_slots(stored.read_hours("imp_hour", hours)), batch_id)
+            touched = in_ranges(stored.read_hours("imp_hour", hours), ["imp_hour", *_ITEM])
+            days = usual.add(usual_slots(touched), batch_id, rebalance=False)
             onwards = Days.between(days.first, LAST_DAY)
             opening = _opening_slots(warehouse, usual, days.first)
-            hourly = usual.read(onwards).drop(BATCH_ID).unionByName(opening)
+            slots = _with_opening(usual.read_parts(onwards), opening)
+            hourly = current(gather(slots, _ITEM, slots.count()))
             warehouse.replace_days(SLOT_CHANGES, slot_moves(hourly, min_move), onwards)
 
     shown = card_impressions(actions).select("event_id", *_SLOT_COLUMNS)
@@ -99,6 +103,11 @@ def slot_moves(usual: DataFrame, min_move: int) -> DataFrame:
     )
 
 
+def _with_opening(slots: DataFrame, opening: DataFrame) -> DataFrame:
+    """The opening slots count as older than any batch."""
+    return slots.unionByName(opening.withColumn(BATCH_ID, F.lit(-1)))
+
+
 def _opening_slots(warehouse: Warehouse, usual: BatchLog, day: int) -> DataFrame:
     """Each item's last usual slot before the first day that a batch has changed.
 
@@ -111,9 +120,9 @@ def _opening_slots(warehouse: Warehouse, usual: BatchLog, day: int) -> DataFrame
         outdated = Days.between(shift_day(day, 1), LAST_DAY)
     else:
         outdated = Days.between(day, LAST_DAY)
-        since = usual.read(Days.between(base, shift_day(day, -1))).drop(BATCH_ID)
-        latest = (F.max_by(name, "imp_hour").alias(name) for name in ("imp_hour", "slot"))
-        items = opening.unionByName(since).groupBy(*_ITEM)
-        opening = items.agg(*latest, F.lit(day).cast("long").alias("imp_date"))
+        since = usual.read_parts(Days.between(base, shift_day(day, -1)))
+        last = F.max(F.struct("imp_hour", BATCH_ID, "slot")).alias("last")
+        items = _with_opening(since, opening).groupBy(*_ITEM).agg(last)
+        opening = items.select(*_ITEM, "last.*", F.lit(day).cast("long").alias("imp_date"))
     warehouse.replace_days(_OPENING_SLOTS, opening, outdated)
     return warehouse.read(_OPENING_SLOTS, Days.of([day]))

@@ -276,6 +276,17 @@ def test_live_distances_add_their_stored_sums_up_once(spark, warehouse, tmp_path
     assert_same_rows(warehouse.read(ranks.LIVE_DISTANCES), [(DAY, "Show", 1, None, None, None)])
 
 
+def test_slot_changes_shuffle_an_hourly_slot_twice(spark, warehouse, tmp_path):
+    rows = [action(i, at=f"{DAY} {hour}:00") for i in range(500) for hour in (10, 11)]
+    write_table(tmp_path / "part.parquet", "app_actions", [*rows, action(1, "5", at=f"{DAY} 12")])
+    stream = read_stream(spark, "app_actions", str(tmp_path))
+    with shuffled_by(spark) as shuffled:
+        slot_changes.start_slot_changes(stream, warehouse).awaitTermination()
+    assert shuffled.rows < 3.5 * len(rows)
+    changes = warehouse.read(slot_changes.SLOT_CHANGES)
+    assert_same_rows(changes.select("goods_id", "old_slot", "new_slot"), [(1, 1, 6)])
+
+
 def test_a_large_goods_catalog_is_joined_in_parts_without_a_sort(spark, small_tasks, capsys):
     sources = make_sources(spark, goods_snapshots=[goods(i) for i in (0, *range(2000))])
     shown = frame(spark, "imp_date bigint, goods_id bigint", [(DAY, i) for i in range(-1, 2000)])
