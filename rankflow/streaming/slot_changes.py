@@ -72,8 +72,7 @@ def start_slot_changes(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if hours := stored.add_new_events(batch.dropna(), batch_id, "imp_hour"):
-            touched = in_ranges(stored.read_hours("imp_hour", hours), ["imp_hour", *_ITEM])
-            days = usual.add(usual_slots(touched), batch_id, rebalance=False)
+            days = _add_usual_slots(usual, stored.read_hours("imp_hour", hours), batch_id)
             onwards = Days.between(days.first, LAST_DAY)
             opening = _opening_slots(warehouse, usual, days.first)
             slots = _with_opening(usual.read_parts(onwards), opening)
@@ -103,6 +102,15 @@ def slot_moves(usual: DataFrame, min_move: int) -> DataFrame:
     )
 
 
+def _add_usual_slots(usual: BatchLog, shown: DataFrame, batch_id: int) -> Days:
+    """Shuffle the impressions once, or their counts three times, whichever moves fewer rows."""
+    distinct = F.approx_count_distinct(F.xxhash64(*_SLOT_COLUMNS))
+    impressions, counts = shown.agg(F.count("*"), distinct).first()
+    if 3 * counts < impressions:
+        return usual.add(usual_slots(shown), batch_id)
+    return usual.add(usual_slots(in_ranges(shown, ["imp_hour", *_ITEM])), batch_id, rebalance=False)
+
+
 def _with_opening(slots: DataFrame, opening: DataFrame) -> DataFrame:
     """The opening slots count as older than any batch."""
     return slots.unionByName(opening.withColumn(BATCH_ID, F.lit(-1)))
